@@ -1,0 +1,39 @@
+"""Layers computed straight from a folder of raw tables, for jobs that run without a warehouse."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.banks import BANKS, bank_by_code
+from ledgerloom.models import gold, silver
+from ledgerloom.sources.tables import read_raw
+from ledgerloom.storage.scratch import materialize
+
+
+def read_canonical(spark: SparkSession, data_dir: str, bank: str | None = None) -> DataFrame:
+    """The typed rows of one bank or of all, repeats included."""
+    banks = BANKS if bank is None else [bank_by_code(bank)]
+    return silver.canonical(read_raw(spark, data_dir, banks))
+
+
+def read_movements(spark: SparkSession, data_dir: str, bank: str | None = None) -> DataFrame:
+    """Silver without ``movement_type``, which spares the matching and the other banks' tables."""
+    return silver.latest_copies(read_canonical(spark, data_dir, bank))
+
+
+def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows."""
+    return silver.build_silver(read_raw(spark, data_dir))
+
+
+def read_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly cash flow per holder and bank."""
+    return gold.monthly_cashflow(read_silver(spark, data_dir))
+
+
+def read_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly cash flow per holder."""
+    return gold.monthly_total(read_monthly(spark, data_dir))
+
+
+def computed_once(movements: DataFrame, *extra_columns: str) -> DataFrame:
+    """The identifying columns of the movements and some more, for a report that rereads them."""
+    return materialize(movements.select(*silver.IDENTITY, *extra_columns))
