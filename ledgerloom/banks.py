@@ -12,8 +12,6 @@ class Bank:
     code: str
     name: str
     columns: tuple[str, ...]
-    landing_folder: str
-    extension: str
     preamble_rows: int
     amounts_have_commas: bool
 
@@ -22,13 +20,16 @@ class Bank:
         """Name of the bank's raw table, which is also its stream name in lineage columns."""
         return f"{self.code}_debito"
 
+    @property
+    def landing_folder(self) -> str:
+        """Where the bank's statements land, below a holder's folder."""
+        return f"data/{self.code}/debito"
+
 
 ITAU = Bank(
     code="itau",
     name="Banco Itaú",
     columns=("fecha", "concepto", "referencia", "debito", "credito", "saldo"),
-    landing_folder="data/itau/debito/debito_xls",
-    extension="xls",
     preamble_rows=6,
     amounts_have_commas=False,
 )
@@ -36,8 +37,6 @@ SCOTIA = Bank(
     code="scotia",
     name="Scotiabank",
     columns=("suc", "fecha", "fecha_valor", "descripcion", "comprobante", "debito", "credito"),
-    landing_folder="data/scotia/debito",
-    extension="csv",
     preamble_rows=0,
     amounts_have_commas=True,
 )
@@ -45,8 +44,6 @@ BBVA = Bank(
     code="bbva",
     name="Banco BBVA",
     columns=("fecha", "concepto", "referencia", "debito", "credito", "saldo"),
-    landing_folder="data/bbva/debito",
-    extension="csv",
     preamble_rows=5,
     amounts_have_commas=True,
 )

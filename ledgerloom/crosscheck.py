@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the queries return, for checking them on small data.
 
 Each package keeps its statements in ``sql/``. They are written for clarity and not for scale, and
-read views named after the input tables. A first line such as ``-- uses: silver, pairs`` names
+read views named after the input tables. A line such as ``-- uses: silver, pairs AS p`` names
 other statements, which are put in front as common table expressions.
 """
 
@@ -29,14 +29,15 @@ def crosscheck_sql(name: str) -> str:
 
 def expand_sql(statement: str) -> str:
     """A statement with all that it uses, directly or not, in front of it."""
-    used = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in _used_by(statement))
+    used = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(statement).items())
     return f"WITH {used}\nSELECT * FROM (\n{statement})" if used else statement
 
 
-def _used_by(statement: str) -> list[str]:
-    first_line = statement.partition("\n")[0]
-    names = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-    ordered = []
-    for name in map(str.strip, names):
-        ordered += [*_used_by(_statements()[name]), name]
-    return list(dict.fromkeys(ordered))
+def _used_by(statement: str) -> dict[str, str]:
+    used: dict[str, str] = {}
+    for line in statement.splitlines():
+        for entry in line.removeprefix(_USES).split(",") if line.startswith(_USES) else []:
+            name, _, alias = entry.strip().partition(" AS ")
+            text = _statements()[name]
+            used |= _used_by(text) | {alias or name: text}
+    return used

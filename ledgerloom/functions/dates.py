@@ -1,7 +1,7 @@
 """Reading dates and labelling periods. Nothing here depends on the session's time zone."""
 
 import re
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def parse_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
+def utc_now() -> datetime:
+    """The time on the UTC clock in whole seconds, without a zone like all times in the tables."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

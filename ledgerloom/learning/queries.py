@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.functions.dates import wall_clock
+from ledgerloom.inputs import for_rereading, read_monthly_total, read_movements, read_silver
 from ledgerloom.learning import anomalies, categories, forecast, registry, segments, transfer_scores
-from ledgerloom.models.inputs import computed_once, read_monthly_total, read_movements, read_silver
 from ledgerloom.models.silver import TRANSFER, is_type
 from ledgerloom.reports import imbalance
 from ledgerloom.sources.tables import read_table
@@ -48,7 +48,7 @@ def transfer_likelihood_model(
 ) -> DataFrame:
     """Learn what transfers look like from the earlier movements and score the later ones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    silver = computed_once(read_silver(spark, data_dir), "movement_type", "description")
+    silver = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type", "description")
     is_training = F.col("transaction_date") < wall_clock(held_out_from)
     if model := transfer_scores.train(silver.where(is_training)):
         registry.save_model(warehouse, transfer_scores.MODEL_NAME, model)
@@ -79,5 +79,5 @@ def holder_segments(
 
 def unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five movements most worth a look in each month whose imbalance no cycle explains."""
-    silver = computed_once(read_silver(spark, data_dir), "movement_type", "description")
+    silver = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type", "description")
     return as_doubles(anomalies.rank_unusual(silver, imbalance.unexplained_months(silver)))

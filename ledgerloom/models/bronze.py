@@ -1,6 +1,7 @@
 """The rules that keep statement lines which are not movements out of bronze."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ OPENING_BALANCE = "SALDO ANTERIOR"
 CLOSING_BALANCE = "SALDO FINAL"
 
 
+@cache
 def filter_cause() -> Column:
     """Why a unified raw row is kept out of bronze: ``balance``, ``blank``, or null if it is not."""
     return _cause(F.col("bank_code"), F.col("description"), F.col("date_text"))

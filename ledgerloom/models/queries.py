@@ -7,8 +7,8 @@ checkpoint folder, and run the checks declared on it.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.amounts import as_doubles
+from ledgerloom.inputs import read_canonical, read_monthly, read_movements, read_silver
 from ledgerloom.models import gold, silver, tables, transfers
-from ledgerloom.models.inputs import read_canonical, read_monthly, read_movements, read_silver
 from ledgerloom.plans.build import publish
 from ledgerloom.storage.warehouse import Table, Warehouse
 
@@ -28,11 +28,17 @@ def transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(transfers.transfer_pairs(read_movements(spark, data_dir)))
 
 
+def transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each debit and credit that has a match, with its earliest partner's bank and day."""
+    return as_doubles(transfers.matched_legs(read_movements(spark, data_dir)))
+
+
 def silver_movements(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store every movement once, classified as income, expense or transfer."""
-    return _published(tables.SILVER, read_silver(spark, data_dir), warehouse_dir)
+    rows = silver.classified(read_canonical(spark, data_dir))
+    return _published(tables.SILVER, rows, warehouse_dir)
 
 
 def movement_type_history(
@@ -65,7 +71,8 @@ def agg_monthly_cashflow(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store income, expense and counts per holder, month and bank."""
-    return _published(tables.MONTHLY, read_monthly(spark, data_dir), warehouse_dir)
+    rows = gold.monthly_cashflow(read_silver(spark, data_dir))
+    return _published(tables.MONTHLY, rows, warehouse_dir)
 
 
 def agg_monthly_cashflow_total(

@@ -1,4 +1,10 @@
-"""Silver: every bank's movements typed, freed of repeats and classified."""
+"""Silver: every bank's movements typed, freed of repeats and classified.
+
+Expressions that every job and micro-batch needs are built once, since each step of building one is
+a call into the JVM. No data is cached.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,24 +61,17 @@ IDENTITY = [
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Unified raw rows with dates and signed amounts parsed; unreadable values are null."""
-    bank_code = F.col("bank_code")
-    return raw.withColumns(
-        {
-            "transaction_date": parse_date(F.col("date_text")),
-            "value_date": parse_date(F.col("value_date_text")),
-            "signed_debit": parse_amount(F.col("debit_text"), bank_code),
-            "signed_credit": parse_amount(F.col("credit_text"), bank_code),
-            "balance_amount": parse_amount(F.col("balance_text"), bank_code),
-        }
-    )
+    return raw.withColumns(_parsed_columns())
 
 
 def fingerprinted(typed: DataFrame) -> DataFrame:
     """``typed_rows`` with absolute amounts and ``row_hash``, which equal movements share."""
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _FINGERPRINT_FIELDS]
-    return typed.withColumns(
-        {"debit_amount": F.abs("signed_debit"), "credit_amount": F.abs("signed_credit")}
-    ).withColumns({"currency": F.lit(CURRENCY), "row_hash": F.md5(F.concat_ws("|", *fields))})
+    return typed.selectExpr(
+        "*",
+        "abs(signed_debit) AS debit_amount",
+        "abs(signed_credit) AS credit_amount",
+        f"'{CURRENCY}' AS currency",
+    ).withColumn("row_hash", _fingerprint())
 
 
 def canonical(raw: DataFrame) -> DataFrame:
@@ -81,6 +80,7 @@ def canonical(raw: DataFrame) -> DataFrame:
     return fingerprinted(dated).select(CANONICAL_COLUMNS)
 
 
+@cache
 def copy_details() -> Column:
     """What may differ between copies of a movement, as a struct whose greatest is the one to keep.
 
@@ -181,16 +181,19 @@ def type_history(rows: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def is_type(kind: str) -> Column:
     """Whether a silver row has this movement type."""
     return F.col("movement_type") == kind
 
 
+@cache
 def income_amount() -> Column:
     """A silver row's credit if it is income, else 0."""
     return or_zero(F.when(is_type(INCOME), F.col("credit_amount")))
 
 
+@cache
 def expense_amount() -> Column:
     """A silver row's debit if it is expense, else 0."""
     return or_zero(F.when(is_type(EXPENSE), F.col("debit_amount")))
@@ -203,3 +206,21 @@ def restrict(movements: DataFrame, bank: str | None = None, month: str | None =
     if month is not None:
         movements = movements.where(in_month(F.col("transaction_date"), month))
     return movements
+
+
+@cache
+def _parsed_columns() -> dict[str, Column]:
+    bank_code = F.col("bank_code")
+    return {
+        "transaction_date": parse_date(F.col("date_text")),
+        "value_date": parse_date(F.col("value_date_text")),
+        "signed_debit": parse_amount(F.col("debit_text"), bank_code),
+        "signed_credit": parse_amount(F.col("credit_text"), bank_code),
+        "balance_amount": parse_amount(F.col("balance_text"), bank_code),
+    }
+
+
+@cache
+def _fingerprint() -> Column:
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _FINGERPRINT_FIELDS]
+    return F.md5(F.concat_ws("|", *fields))

@@ -5,6 +5,8 @@ equal amounts at two decimals, and the credit is dated 0 to 7 days after the deb
 up: one leg may match many. A row with both sides positive has two legs.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,27 +36,22 @@ def first_partners(movements: DataFrame, rank: Column) -> DataFrame:
     rows collapse to signatures before the shuffle, so an amount that a holder moves a million
     times a day takes one row a day in the window that looks for partners.
     """
-    sides = [
-        F.struct(F.lit(side).alias("side"), F.col(f"{side}_leg").alias("amount"))
-        for side in (DEBIT, CREDIT)
-    ]
     legs = (
         with_signature(movements)
         .groupBy(SIGNATURE)
         .agg(F.min(rank).alias("rank"), F.count("*").alias("movements"))
-        .select("*", F.unix_date("transaction_date").alias("day"), F.inline(F.array(*sides)))
-        .where(F.col("amount") != _NO_LEG)
+        .selectExpr(
+            "*",
+            "unix_date(transaction_date) AS day",
+            f"stack(2, '{DEBIT}', debit_leg, '{CREDIT}', credit_leg) AS (side, amount)",
+        )
+        .where(f"amount != {_NO_LEG}")
     )
     firsts = {f"first_at_{code}": _first_partner_at(code) for code in BANK_CODES}
-    partners = [
-        F.struct(F.col(f"first_at_{code}").alias("rank"), F.lit(code).alias("bank_code"))
-        for code in BANK_CODES
-    ]
-    found = F.filter(F.array(*partners), lambda partner: partner["rank"].isNotNull())
     return (
         legs.withColumns(firsts)
         .where(F.coalesce(*firsts).isNotNull())
-        .select(*SIGNATURE, "side", "amount", "movements", found.alias("partners"))
+        .select(*SIGNATURE, "side", "amount", "movements", _partners_found())
     )
 
 
@@ -72,6 +69,25 @@ def flag_transfers(movements: DataFrame, among: DataFrame) -> DataFrame:
     )
 
 
+def matched_legs(movements: DataFrame) -> DataFrame:
+    """One row per leg that has a match, however many, with the day and bank of the earliest."""
+    earliest = F.array_min("partners")
+    return (
+        with_signature(movements)
+        .join(first_partners(movements, F.col("transaction_date")), SIGNATURE)
+        .select(
+            "holder_id",
+            "row_hash",
+            "side",
+            "amount",
+            "bank_code",
+            "transaction_date",
+            earliest["bank_code"].alias("partner_bank"),
+            earliest["rank"].alias("partner_date"),
+        )
+    )
+
+
 def transfer_pairs(movements: DataFrame) -> DataFrame:
     """Every matching pair of distinct movements, from a table or from a stream.
 
@@ -104,11 +120,13 @@ def transfer_pairs(movements: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _leg_amount(side: str) -> Column:
     amount = F.col(f"{side}_amount")
     return F.when(amount > 0, F.round(amount, 2)).otherwise(_NO_LEG)
 
 
+@cache
 def _first_partner_at(bank_code: str) -> Column:
     by_day = Window.partitionBy("amount", "holder_id").orderBy("day")
     at_bank, is_debit = F.col("bank_code") == bank_code, F.col("side") == DEBIT
@@ -121,6 +139,15 @@ def _first_partner_at(bank_code: str) -> Column:
     )
 
 
+@cache
+def _partners_found() -> Column:
+    partners = [
+        F.struct(F.col(f"first_at_{code}").alias("rank"), F.lit(code).alias("bank_code"))
+        for code in BANK_CODES
+    ]
+    return F.filter(F.array(*partners), lambda found: found["rank"].isNotNull()).alias("partners")
+
+
 def _side(movements: DataFrame, side: str) -> DataFrame:
     return movements.where(F.col(f"{side}_amount") > 0).select(
         "holder_id",

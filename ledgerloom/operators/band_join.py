@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import day_block
 
+# A slice of amounts must be narrower than the band proper, which ``reach`` slightly overstates.
+_SLICE_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class Ratio:
@@ -121,7 +124,7 @@ def extreme_amounts(right: DataFrame, band: Band) -> DataFrame:
     """
     amount, day = f"{band.right}_amt", f"{band.right}_date"
     low, high = band.amounts.reach
-    amount_slice = F.floor(band.amounts.position(F.col(amount)) / ((high - low) * 0.75))
+    amount_slice = F.floor(band.amounts.position(F.col(amount)) / ((high - low) * _SLICE_SHARE))
     return _ends(right.withColumn("_slice", amount_slice), amount, day)
 
 

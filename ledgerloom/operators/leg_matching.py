@@ -30,7 +30,10 @@ _BLOCK_DAYS = 16
 _ROWS_PER_BATCH = 10_000
 _QUEUE = ["cents", "holder_id", "day", "side"]
 _BLOCK = ["cents", "holder_id", "block"]
-_STRETCH = ["cents", "holder_id", "day", "lag_days", "debit_place", "credit_place", "legs"]
+_STRETCH_SCHEMA = (
+    "cents bigint, holder_id bigint, day int, lag_days int, "
+    "debit_place int, credit_place int, legs int"
+)
 
 
 @dataclass
@@ -62,20 +65,12 @@ def match_one_to_one(legs: DataFrame, max_lag: int) -> DataFrame:
         ).withColumn("place", F.row_number().over(Window.partitionBy(_QUEUE).orderBy("row_hash")))
     )
     seats = _seats(_accepted_stretches(_runs(queued), max_lag))
-    same_pair = Window.partitionBy("cents", "holder_id", "pair")
-    partner = F.when(F.col("side") == "debit", F.lag("row_hash").over(same_pair.orderBy("side")))
     # A leg left over forms a pair of its own, so the left-overs of an amount don't pile up.
-    own_pair = F.struct("day", "place", "side").cast(seats.schema["pair"].dataType.simpleString())
-    return (
-        queued.join(seats, [*_QUEUE, "place"], "left")
-        .withColumn("pair", F.coalesce("pair", own_pair))
-        .select(
-            *legs.columns,
-            partner.otherwise(F.lead("row_hash").over(same_pair.orderBy("side"))).alias(
-                "partner_hash"
-            ),
-            F.col("lag_days").cast("int"),
-        )
+    pair = F.coalesce("pair", F.struct("day", "place", "side"))
+    same_pair = Window.partitionBy("cents", "holder_id", pair).orderBy("side")
+    partner = F.coalesce(F.lag("row_hash").over(same_pair), F.lead("row_hash").over(same_pair))
+    return queued.join(seats, [*_QUEUE, "place"], "left").select(
+        *legs.columns, partner.alias("partner_hash"), "lag_days"
     )
 
 
@@ -98,14 +93,14 @@ def _accepted_stretches(runs: DataFrame, max_lag: int) -> DataFrame:
             if day // _BLOCK_DAYS == block
         )
         while batch := list(islice(stretches, _ROWS_PER_BATCH)):
-            yield pd.DataFrame(batch, columns=_STRETCH)
+            yield pd.DataFrame(batch)
 
     blocks = day_blocks(F.date_from_unix_date("day"), _BLOCK_DAYS, before=max_lag, after=0)
     return (
         runs.withColumn("block", F.explode(blocks))
         .repartition(*_BLOCK)
         .sortWithinPartitions(*_BLOCK, "day", "place")
-        .mapInPandas(match_blocks, ", ".join(f"{name} bigint" for name in _STRETCH))
+        .mapInPandas(match_blocks, _STRETCH_SCHEMA)
     )
 
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.inputs import read_raw
 from ledgerloom.models import gold, silver, tables
 from ledgerloom.quality import checks
 from ledgerloom.session import in_parallel, literal_table
@@ -77,6 +78,12 @@ def build(
         raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
     unsound: set[Table] = set()
 
+    def compute(model: Model) -> DataFrame:
+        return model.compute(read(model.source) if model.source else raw)
+
+    def read(table: Table) -> DataFrame:
+        return warehouse.read(table) if warehouse.exists(table) else compute(MODELS[table])
+
     def run(model: Model) -> ModelResult | None:
         table = model.table
         if unsound.intersection([model.source, *model.checked_against]):
@@ -85,8 +92,8 @@ def build(
             return None
         if table in unsound:
             return ModelResult(table.name, table.layer, None, 0, 0, SKIPPED)
-        warehouse.replace(table, _compute(model, warehouse, raw))
-        row_count, results = checks.check_table(warehouse.read, table) if test else (None, [])
+        warehouse.replace(table, compute(model))
+        row_count, results = checks.check_table(read, table) if test else (None, [])
         if failures := sum(not result.passed for result in results):
             unsound.add(table)
         status = FAILED if failures else BUILT
@@ -97,11 +104,12 @@ def build(
     return [result for result in outcomes if result]
 
 
-def open_or_build(raw: DataFrame, root: str | None, needed: Collection[Table]) -> Warehouse:
-    """The warehouse at ``root`` as it is, or without a root a new one with the needed tables."""
-    warehouse = Warehouse(raw.sparkSession, root)
-    if root is None:
-        build(warehouse, raw, [table.name for table in needed], test=False)
+def open_or_build(spark: SparkSession, folder: str, needed: Collection[Table]) -> Warehouse:
+    """The warehouse in the folder as it is; for raw tables, a private one built from them."""
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.exists(tables.SILVER):
+        warehouse = Warehouse(spark, private=True)
+        build(warehouse, read_raw(spark, folder), [table.name for table in needed], test=False)
     return warehouse
 
 
@@ -128,11 +136,3 @@ def build_report(spark: SparkSession, results: Sequence[ModelResult]) -> DataFra
         "model string, layer string, row_count bigint, "
         "checks_run int, checks_failed int, status string",
     )
-
-
-def _compute(model: Model, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    if model.source is None:
-        return model.compute(raw)
-    if warehouse.exists(model.source):
-        return model.compute(warehouse.read(model.source))
-    return model.compute(_compute(MODELS[model.source], warehouse, raw))

@@ -7,11 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.banks import ITAU
 from ledgerloom.functions.dates import wall_clock
 from ledgerloom.session import literal_table
 from ledgerloom.sources.tables import SCHEMAS
-from ledgerloom.sources.workbooks import UP_TO_DATE, conversion_status, convert
+from ledgerloom.sources.workbooks import UP_TO_DATE, WORKBOOK_FOLDER, conversion_status, convert
 from ledgerloom.storage.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -58,7 +57,7 @@ def convert_pending(
         _log_unlogged(warehouse, run_time)
 
     if result.failed:
-        logger.error("no workbook found in %s", ITAU.landing_folder)
+        logger.error("no workbook found in %s", WORKBOOK_FOLDER)
     logger.info("workbooks converted: %d, already up to date: %d", *result)
     return result
 

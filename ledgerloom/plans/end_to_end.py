@@ -34,7 +34,7 @@ def run_all(
     for name, stage in stages.items():
         marker = warehouse.path("runs", f"{run_time:%Y%m%dT%H%M%S}", f"{name}.done")
         if not exists(warehouse.spark, marker):
-            logger.info("stage %s", name)
+            logger.info("run %s: %s", run_time.isoformat(), name)
             stage()
             touch(warehouse.spark, marker)
             executed.append(name)

@@ -4,10 +4,12 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.banks import BANKS, CSV_BANKS, ITAU, Bank
 from ledgerloom.models.bronze import is_filtered_record
 from ledgerloom.models.tables import BRONZE
+from ledgerloom.operators.frames import union_all
 from ledgerloom.session import in_parallel
 from ledgerloom.sources import statements, workbooks
 from ledgerloom.sources.tables import unify
@@ -46,6 +48,17 @@ def load_all(
     in_parallel(warehouse.spark, load, BANKS)
 
 
+def unloadable_files(files: DataFrame, landed_workbooks: DataFrame) -> DataFrame:
+    """One row per landed file and defect; for a CSV file, with the lines that have it."""
+    lines = union_all(
+        statements.malformed_lines(statements.statement_lines(files, bank)) for bank in CSV_BANKS
+    )
+    by_file = lines.groupBy("file_id", "holder_id", "file_path", "defect").agg(
+        F.count("*").alias("lines"), F.min("line_no").alias("first_line_no")
+    )
+    return union_all([by_file, workbooks.unreadable_workbooks(workbooks.convert(landed_workbooks))])
+
+
 def read_bronze(warehouse: Warehouse) -> DataFrame:
     """The warehouse's three bronze tables as unified raw rows."""
     return unify({bank: warehouse.read(table) for bank, table in BRONZE.items()})

@@ -1,4 +1,4 @@
-"""One-call load, build and update jobs on a folder of input tables.
+"""One-call load, build and update jobs on a folder of input tables or of landed files.
 
 Tables go to ``warehouse_dir``, or to a new warehouse in the shared checkpoint folder.
 """
@@ -8,15 +8,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.banks import BBVA, ITAU, SCOTIA, Bank
+from ledgerloom.banks import BBVA, ITAU, SCOTIA
 from ledgerloom.functions.amounts import as_doubles
+from ledgerloom.inputs import (
+    read_canonical,
+    read_conversion_log,
+    read_landed,
+    read_raw,
+    read_statement_files,
+    read_workbooks,
+    require_raw_tables,
+)
 from ledgerloom.models import gold, silver, tables
 from ledgerloom.models.bronze import loaded_before
-from ledgerloom.models.inputs import read_canonical
 from ledgerloom.plans import audit, build, convert, end_to_end, export, incremental, load
 from ledgerloom.sources import workbooks
-from ledgerloom.sources.landing import read_statement_folder
-from ledgerloom.sources.tables import read_raw, read_table, require_raw_tables
+from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.scratch import materialize, new_path
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -31,24 +38,22 @@ def load_scotia_statements(
     spark: SparkSession,
     data_dir: str,
     run_time: datetime = RUN_TIME,
-    from_landing_folder: bool = False,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Replace Scotiabank's bronze table from ``statement_files`` or from a landing folder."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return _load_csv(warehouse, data_dir, SCOTIA, run_time, from_landing_folder)
+    """Replace Scotiabank's bronze table with the lines of its CSV statements."""
+    files = read_statement_files(spark, data_dir)
+    return load.load_csv(Warehouse(spark, warehouse_dir), files, SCOTIA, run_time)
 
 
 def load_bbva_statements(
     spark: SparkSession,
     data_dir: str,
     run_time: datetime = RUN_TIME,
-    from_landing_folder: bool = False,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Replace BBVA's bronze table from ``statement_files`` or from a landing folder."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return _load_csv(warehouse, data_dir, BBVA, run_time, from_landing_folder)
+    """Replace BBVA's bronze table with its CSV statements, less preambles and blank lines."""
+    files = read_statement_files(spark, data_dir)
+    return load.load_csv(Warehouse(spark, warehouse_dir), files, BBVA, run_time)
 
 
 def load_itau_statements(
@@ -58,15 +63,14 @@ def load_itau_statements(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Replace Itaú's bronze table with the statement sheets, less their balance rows."""
-    landed = read_table(spark, data_dir, "itau_workbooks")
+    landed = read_workbooks(spark, data_dir)
     return load.load_workbooks(Warehouse(spark, warehouse_dir), landed, run_time)
 
 
 def pending_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed workbooks need converting, by their time against that of their last copy."""
-    status = workbooks.conversion_status(
-        read_table(spark, data_dir, "itau_workbooks"), read_table(spark, data_dir, "conversion_log")
-    )
+    log = read_table(spark, data_dir, "conversion_log")
+    status = workbooks.conversion_status(read_workbooks(spark, data_dir), log)
     return status.drop("date_mode", "sheets")
 
 
@@ -78,8 +82,8 @@ def convert_itau_workbooks(
 ) -> DataFrame:
     """Convert the new and changed workbooks, and return the cells of the stored copies."""
     warehouse = Warehouse(spark, warehouse_dir)
-    landed = read_table(spark, data_dir, "itau_workbooks")
-    log = read_table(spark, data_dir, "conversion_log")
+    landed = read_workbooks(spark, data_dir)
+    log = read_conversion_log(spark, data_dir)
     convert.convert_pending(warehouse, landed, run_time, log)
     return workbooks.converted_cells(warehouse.read(convert.CONVERTED))
 
@@ -88,7 +92,7 @@ def export_statements_jsonl(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, out_dir: str | None = None
 ) -> DataFrame:
     """Export all extracted records as JSON lines, and count the expected fields in the export."""
-    records = export.extract(*_landed(spark, data_dir), run_time)
+    records = export.extract(*read_landed(spark, data_dir), run_time)
     exported = export.export(records, out_dir or new_path(spark, "export"), run_time)
     counts = materialize(export.field_counts(exported))
     if missing := export.missing_fields(counts):
@@ -96,6 +100,11 @@ def export_statements_jsonl(
     return counts
 
 
+def unloadable_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that a load would quarantine wholly or in part, to ask for them again."""
+    return load.unloadable_files(*read_landed(spark, data_dir))
+
+
 def statements_to_cashflow(
     spark: SparkSession,
     data_dir: str,
@@ -104,7 +113,7 @@ def statements_to_cashflow(
 ) -> DataFrame:
     """Load, build and validate everything from the landed files; return the monthly cash flow."""
     warehouse = Warehouse(spark, warehouse_dir)
-    end_to_end.run_all(warehouse, *_landed(spark, data_dir), run_time)
+    end_to_end.run_all(warehouse, *read_landed(spark, data_dir), run_time)
     return as_doubles(warehouse.read(tables.MONTHLY))
 
 
@@ -121,16 +130,12 @@ def build_warehouse(
 
 
 def full_period_audit(
-    spark: SparkSession,
-    data_dir: str,
-    bank: str = ITAU.code,
-    out_dir: str | None = None,
-    warehouse_dir: str | None = None,
+    spark: SparkSession, data_dir: str, bank: str = ITAU.code, out_dir: str | None = None
 ) -> DataFrame:
     """Run the six audit reports and say, per month, whether cycles explain an imbalance."""
     raw = read_raw(spark, data_dir)
     layers = (tables.SILVER, tables.FACT, tables.MONTHLY)
-    warehouse = build.open_or_build(raw, warehouse_dir, layers)
+    warehouse = build.open_or_build(spark, data_dir, layers)
     return as_doubles(audit.run_audit(warehouse, raw, out_dir or new_path(spark, "audit"), bank))
 
 
@@ -169,17 +174,3 @@ def refresh_monthly_cashflow(
     batch = f"refresh{len(warehouse.applied_batches(tables.MONTHLY_TOTAL)) + 1}"
     arrivals = rows.where(~loaded_before(since))
     return as_doubles(incremental.restate_totals(warehouse, rows, arrivals, batch))
-
-
-def _landed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("statement_files", "itau_workbooks")]
-
-
-def _load_csv(
-    warehouse: Warehouse, folder: str, bank: Bank, run_time: datetime, is_landing_folder: bool
-) -> DataFrame:
-    if is_landing_folder:
-        files = read_statement_folder(warehouse.spark, folder)
-    else:
-        files = read_table(warehouse.spark, folder, "statement_files")
-    return load.load_csv(warehouse, files, bank, run_time)

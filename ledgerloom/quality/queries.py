@@ -1,20 +1,26 @@
-"""One-call checks and audits on a folder of raw tables.
+"""One-call checks and audits on a built warehouse, or on a folder of raw tables.
 
-Those that inspect stored layers read them from ``warehouse_dir`` and change none. Without that
-argument they first build the layers in a new warehouse in the shared checkpoint folder.
+Those that inspect stored layers change none. Given raw tables only, they first build a private
+copy of the layers in the shared checkpoint folder.
 """
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.banks import BANKS, ITAU
+from ledgerloom.banks import ITAU
 from ledgerloom.functions.amounts import as_doubles
+from ledgerloom.inputs import (
+    for_rereading,
+    read_canonical,
+    read_movements,
+    read_raw,
+    read_raw_tables,
+    read_silver,
+)
 from ledgerloom.models import tables
-from ledgerloom.models.inputs import computed_once, read_canonical, read_movements, read_silver
 from ledgerloom.plans.build import open_or_build
 from ledgerloom.quality import checks, profiling, reconcile, row_loss, sampling, statements
-from ledgerloom.sources.tables import read_raw, read_table
 from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,9 +43,7 @@ def amount_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every raw business column, to spot missing fields and changed formats."""
-    return profiling.column_profile(
-        {bank: read_table(spark, data_dir, bank.table) for bank in BANKS}
-    )
+    return profiling.column_profile(read_raw_tables(spark, data_dir))
 
 
 def row_loss_by_cause(
@@ -53,7 +57,7 @@ def row_loss_by_cause(
 
 def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the movements of each delivered Itaú statement explain its change in balance."""
-    return as_doubles(statements.balance_check(read_raw(spark, data_dir, [ITAU])))
+    return as_doubles(statements.balance_check(read_raw(spark, data_dir, ITAU.code)))
 
 
 def missing_statement_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def suspected_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 20 movements from every bank, month and type."""
-    movements = computed_once(read_silver(spark, data_dir), "movement_type", "description")
+    movements = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type", "description")
     return as_doubles(sampling.stratified_sample(movements))
 
 
@@ -83,35 +87,27 @@ def reconcile_by_movement_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_layers(
-    spark: SparkSession,
-    data_dir: str,
-    bank: str | None = None,
-    month: str | None = None,
-    warehouse_dir: str | None = None,
+    spark: SparkSession, data_dir: str, bank: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Bronze, silver and gold side by side for every account and month, with a verdict."""
     raw, layers = read_raw(spark, data_dir), (tables.SILVER, tables.MONTHLY)
-    warehouse = open_or_build(raw, warehouse_dir, layers)
+    warehouse = open_or_build(spark, data_dir, layers)
     return as_doubles(reconcile.reconcile_layers(raw, *map(warehouse.read, layers), bank, month))
 
 
 def flow_audit(
-    spark: SparkSession,
-    data_dir: str,
-    bank: str | None = None,
-    month: str | None = None,
-    warehouse_dir: str | None = None,
+    spark: SparkSession, data_dir: str, bank: str | None = None, month: str | None = None
 ) -> DataFrame:
     """How many rows survive from bronze to silver, fact and aggregate in every month."""
     raw, layers = read_raw(spark, data_dir), (tables.SILVER, tables.FACT, tables.MONTHLY)
-    warehouse = open_or_build(raw, warehouse_dir, layers)
+    warehouse = open_or_build(spark, data_dir, layers)
     return reconcile.row_flow(raw, *map(warehouse.read, layers), bank, month)
 
 
-def dq_results(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dq_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each of the 19 declared checks on the silver and gold tables."""
     checked = {check.table for check in checks.CHECKS}
-    warehouse = open_or_build(read_raw(spark, data_dir), warehouse_dir, checked)
+    warehouse = open_or_build(spark, data_dir, checked)
     results = checks.check_warehouse(warehouse)
     for failed in (result for result in results if not result.passed):
         logger.error("check failed: %s", failed)

@@ -1,19 +1,19 @@
-"""One-call reports on a folder of raw tables. Each computes just the part of silver it needs."""
+"""One-call reports on a built warehouse, or straight from a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.banks import ITAU
 from ledgerloom.functions import keywords
 from ledgerloom.functions.amounts import as_doubles
-from ledgerloom.models import gold, silver, tables
-from ledgerloom.models.inputs import (
-    computed_once,
+from ledgerloom.inputs import (
+    for_rereading,
     read_canonical,
     read_monthly,
     read_monthly_total,
     read_movements,
     read_silver,
 )
+from ledgerloom.models import gold, silver, tables
 from ledgerloom.plans.build import publish
 from ledgerloom.reports import (
     cashflow,
@@ -182,7 +182,7 @@ def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer legs linked through shared matches, to expose the ambiguous cases."""
-    return transfers.groups(computed_once(read_movements(spark, data_dir)))
+    return transfers.groups(for_rereading(read_movements(spark, data_dir), data_dir))
 
 
 def transfer_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def transfer_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_transfer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income that is probably a transfer which the rule missed by a fee or a few days."""
-    movements = computed_once(read_silver(spark, data_dir), "movement_type")
+    movements = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type")
     return as_doubles(transfers.near_misses(movements))
 
 
@@ -226,9 +226,10 @@ def approx_frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _described_movements(spark: SparkSession, data_dir: str, bank: str) -> DataFrame:
-    return computed_once(read_movements(spark, data_dir, bank), "description")
+    return for_rereading(read_movements(spark, data_dir, bank), data_dir, "description")
 
 
 def _cycle_movements(spark: SparkSession, data_dir: str, bank: str) -> DataFrame:
     in_cycles = keywords.any_of(keywords.CYCLE_DEBIT, keywords.CYCLE_CREDIT).found_in()
-    return computed_once(read_movements(spark, data_dir, bank).where(in_cycles), "description")
+    movements = read_movements(spark, data_dir, bank).where(in_cycles)
+    return for_rereading(movements, data_dir, "description")

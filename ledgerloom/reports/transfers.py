@@ -14,6 +14,7 @@ from ledgerloom.models.transfers import (
     MAX_LAG_DAYS,
     SIGNATURE,
     first_partners,
+    matched_legs,
     with_signature,
 )
 from ledgerloom.operators.band_join import Band, Ratio, band_join, distinct_points
@@ -80,11 +81,7 @@ def groups(movements: DataFrame) -> DataFrame:
 
 def one_to_one(movements: DataFrame) -> DataFrame:
     """Each transfer leg with a single partner, shortest lags first, or none if it is left over."""
-    legs = (
-        with_signature(movements)
-        .join(first_partners(movements, F.lit(True)), SIGNATURE)
-        .select("holder_id", "row_hash", "side", "amount", "bank_code", "transaction_date")
-    )
+    legs = matched_legs(movements).drop("partner_bank", "partner_date")
     return match_one_to_one(legs, MAX_LAG_DAYS).drop("bank_code", "transaction_date")
 
 
@@ -99,8 +96,9 @@ def near_misses(silver: DataFrame, band: Band = NEAR_MISS) -> DataFrame:
         "debit_bank",
         band.days().alias("lag_days"),
     )
+    paid = distinct_points(expense, DEBIT, "debit_bank")
     candidates = (
-        band_join(distinct_points(expense, DEBIT, "debit_bank"), income.select(point).distinct(), band)
+        band_join(paid, income.select(point).distinct(), band)
         .where(F.col("debit_bank") != F.col("credit_bank"))
         .groupBy(point)
         .agg(F.sum("debit_rows").alias("candidates"), F.min(closeness).alias("best"))

@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 
 def get_session() -> SparkSession:
     """The active session, or a new one; master and sizing come from ``spark-submit``."""
-    return (
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName("ledgerloom")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

@@ -13,11 +13,14 @@ from ledgerloom.functions.dates import wall_clock
 _HOLDER_AND_PATH = r"(?s).*/([0-9]+)/(data/.*)"
 
 
+def lies_in(folder: str, extension: str) -> Column:
+    """Whether ``file_path`` is directly in the folder and has exactly this ending."""
+    return F.col("file_path").rlike(rf"\A{re.escape(folder)}/[^/]+\.{extension}\z")
+
+
 def is_statement_of(bank: Bank) -> Column:
-    """Whether ``file_path`` lies directly in the bank's landing folder and has its ending."""
-    return F.col("file_path").rlike(
-        rf"\A{re.escape(bank.landing_folder)}/[^/]+\.{bank.extension}\z"
-    )
+    """Whether ``file_path`` names one of the bank's CSV statements."""
+    return lies_in(bank.landing_folder, "csv")
 
 
 def with_lineage(records: DataFrame, bank: Bank, run_time: datetime) -> DataFrame:

@@ -52,9 +52,19 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{folder}/{name}.parquet"
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the input table."""
+    return files.exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, which may be a single file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def stream_table(
@@ -74,11 +84,6 @@ def unify(tables: Mapping[Bank, DataFrame]) -> DataFrame:
     return union_all(_with_common_names(rows, bank) for bank, rows in tables.items())
 
 
-def read_raw(spark: SparkSession, folder: str, banks: Iterable[Bank] = BANKS) -> DataFrame:
-    """The unified raw rows of the banks."""
-    return unify({bank: read_table(spark, folder, bank.table) for bank in banks})
-
-
 def stream_raw(
     spark: SparkSession,
     folder: str,
@@ -89,15 +94,10 @@ def stream_raw(
     return unify({bank: stream_table(spark, folder, bank.table, files_per_batch) for bank in banks})
 
 
-def require_raw_tables(spark: SparkSession, folder: str) -> None:
-    """Raise if a raw table or column is missing, which a declared schema would read as nulls."""
-    for bank in BANKS:
-        path = f"{folder}/{bank.table}.parquet"
-        if not files.exists(spark, path):
-            raise MissingInputError(f"table {bank.table} not found at {path}")
-        declared = StructType.fromDDL(raw_schema(bank)).names
-        if missing := set(declared) - set(spark.read.parquet(path).columns):
-            raise MissingInputError(f"table {bank.table} lacks {', '.join(sorted(missing))}")
+def require_columns(name: str, rows: DataFrame) -> None:
+    """Raise if the rows lack a declared column, which a declared schema would read as nulls."""
+    if missing := set(StructType.fromDDL(SCHEMAS[name]).names) - set(rows.columns):
+        raise MissingInputError(f"table {name} lacks {', '.join(sorted(missing))}")
 
 
 def _with_common_names(rows: DataFrame, bank: Bank) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ledgerloom.banks import ITAU
 from ledgerloom.functions.cells import plain_cells
 from ledgerloom.functions.delimited import column_positions, value_at
-from ledgerloom.sources.landing import is_statement_of, with_lineage
+from ledgerloom.sources.landing import lies_in, with_lineage
 
-# The sheet that holds the statement, and where converted copies are said to lie in lineage.
-STATEMENT_SHEET = "Estado de Cuenta"
+# Where workbooks land, where lineage places their converted copies, and the statement's sheet.
+WORKBOOK_FOLDER = "data/itau/debito/debito_xls"
 CONVERTED_FOLDER = "data/itau/debito/debito_xlsx"
+STATEMENT_SHEET = "Estado de Cuenta"
 
 UP_TO_DATE = "up_to_date"
 _MAX_SHEET_NAME = 31
@@ -26,11 +27,8 @@ def conversion_status(workbooks: DataFrame, log: DataFrame) -> DataFrame:
         .when(F.col("modified_at") > F.col("last_written_at"), "changed")
         .otherwise(UP_TO_DATE)
     )
-    return (
-        workbooks.where(is_statement_of(ITAU))
-        .join(written, "file_id", "left")
-        .withColumn("status", status)
-    )
+    landed = workbooks.where(lies_in(WORKBOOK_FOLDER, "xls"))
+    return landed.join(written, "file_id", "left").withColumn("status", status)
 
 
 def convert(workbooks: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def convert(workbooks: DataFrame) -> DataFrame:
         return F.struct(name.alias("sheet_name"), grid.alias("grid"))
 
     stem = F.regexp_extract("file_path", r"/([^/]+)\.xls\z", 1)
-    return workbooks.where(is_statement_of(ITAU)).select(
+    return workbooks.where(lies_in(WORKBOOK_FOLDER, "xls")).select(
         "file_id",
         "holder_id",
         F.concat(F.lit(f"{CONVERTED_FOLDER}/"), stem, F.lit(".xlsx")).alias("file_path"),

@@ -52,9 +52,13 @@ class MissingTableError(Exception):
 
 
 class Warehouse:
-    """The tables below one root folder; by default a new folder in the shared checkpoint area."""
+    """The tables below one root folder; by default a new folder in the shared checkpoint area.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    Written tables are registered as ``<layer>.<table>`` in the catalog unless ``private`` is set.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, private: bool = False):
+        self.private = private
         self.spark = spark
         self.root = files.qualified(spark, root or scratch.new_path(spark, "warehouse"))
         self._schemas: dict[str, StructType] = {}
@@ -103,13 +107,17 @@ class Warehouse:
         """Names of the batches applied since the table was last replaced, oldest first."""
         return [write.batch for write in self._since_replace(table) if write.kind == _BATCH]
 
-    def compact(self, table: Table) -> DataFrame:
+    def compact(self, table: Table) -> None:
         """Fold the batches into one copy, which is read without a shuffle."""
-        return self._write(table, self.read(table), _COMPACT)
+        if len(self._current(table)) > 1:
+            self._write(table, self.read(table), _COMPACT)
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders written before the last replacement, which nothing new will read."""
-        kept = self._since_replace(table)
+        """Folders whose data files no new reader needs.
+
+        Their marker files should stay: they record which batches have been applied.
+        """
+        kept = self._current(table)
         return [write.path for write in self._writes(table) if kept and write.path < kept[0].path]
 
     def _write(self, table: Table, rows: DataFrame, kind: str, batch: str = "") -> DataFrame:
@@ -123,13 +131,14 @@ class Warehouse:
         stored.write.parquet(path)
         files.touch(self.spark, f"{path}/{_MARKER}")
         self._schemas[path] = stored.schema
-        self._register(table, rows.schema)
+        if not self.private:
+            self._register(table, rows.schema)
         return self._scan([path]).drop(_SEQUENCE)
 
     def _stored(self, table: Table) -> DataFrame:
         writes = self._current(table)
         if not writes:
-            raise MissingTableError(f"{table} has not been built in {self.root}")
+            raise MissingTableError(f"{table} not found in {self.root}")
         return union_all(self._scan(paths) for paths in _base_and_batches(writes) if paths)
 
     def _scan(self, paths: list[str]) -> DataFrame:

@@ -1,11 +1,10 @@
 """Loading CSV statements into bronze as they land."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.banks import CSV_BANKS, Bank
+from ledgerloom.functions.dates import utc_now
 from ledgerloom.models.bronze import is_filtered_record
 from ledgerloom.models.tables import BRONZE
 from ledgerloom.operators.frames import union_all
@@ -38,8 +37,7 @@ def _load(warehouse: Warehouse, files: DataFrame, bank: Bank, batch: str) -> Dat
     """Append one bank's lines and return its files' receipts."""
     lines = materialize(statement_lines(files, bank))
     malformed, filtered = F.col("defect").isNotNull(), is_filtered_record(bank)
-    now = datetime.now(UTC).replace(tzinfo=None)
-    warehouse.apply(BRONZE[bank], statement_records(lines, bank, now).where(~filtered), batch)
+    warehouse.apply(BRONZE[bank], statement_records(lines, bank, utc_now()).where(~filtered), batch)
     warehouse.apply(QUARANTINE[bank], malformed_lines(lines), batch)
     counts = lines.groupBy("file_id").agg(
         F.count_if(~malformed & ~filtered).alias("loaded_rows"),
