@@ -6,7 +6,7 @@ it is. Any other is computed on the way from the layer below, and only as far as
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerloom.banks import BANKS, Bank, bank_by_code
 from ledgerloom.models import gold, silver
@@ -77,20 +77,27 @@ def read_canonical(spark: SparkSession, folder: str, bank: str | None = None) ->
     return silver.canonical(read_raw(spark, folder, bank))
 
 
-def read_movements(spark: SparkSession, folder: str, bank: str | None = None) -> DataFrame:
-    """Silver without ``movement_type``, which spares the matching and the other banks' tables."""
+def read_movements(
+    spark: SparkSession, folder: str, bank: str | None = None, only: Column | str = "true"
+) -> DataFrame:
+    """``read_silver`` without the type, which spares the matching and the other banks' tables.
+
+    ``only`` is applied before repeats are removed, so it must hold for all copies or for none.
+    """
     warehouse = Warehouse(spark, folder)
     if warehouse.exists(SILVER):
-        return silver.restrict(warehouse.read(SILVER), bank).drop("movement_type")
-    return silver.latest_copies(read_canonical(spark, folder, bank))
+        stored = silver.restrict(warehouse.read(SILVER), bank)
+        return stored.where(only).drop("movement_type", *silver.INCIDENTALS)
+    rows = read_canonical(spark, folder, bank).where(only)
+    return silver.latest_copies(rows.drop(*silver.INCIDENTALS))
 
 
 def read_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver rows."""
+    """The silver rows, with the columns that reports use."""
     warehouse = Warehouse(spark, folder)
     if warehouse.exists(SILVER):
-        return warehouse.read(SILVER)
-    return silver.classified(read_canonical(spark, folder))
+        return warehouse.read(SILVER).drop(*silver.INCIDENTALS)
+    return silver.classified(read_canonical(spark, folder).drop(*silver.INCIDENTALS))
 
 
 def read_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,9 +38,9 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 def accuracy(model: PipelineModel | None, labels: DataFrame) -> tuple[float | None, int]:
     """The share of usable labels that the model agrees with, and their number."""
-    judged = predict(model, labels.dropna(subset=["description", "category"]))
+    predicted = predict(model, labels.dropna(subset=["description", "category"]))
     agrees = F.col("predicted_category") == F.col("category")
-    return tuple(judged.agg(F.avg(agrees.cast("double")), F.count("*")).first())
+    return tuple(predicted.agg(F.avg(agrees.cast("double")), F.count("*")).first())
 
 
 def known_descriptions(movements: DataFrame, labels: DataFrame) -> DataFrame:

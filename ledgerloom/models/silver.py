@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.banks import CURRENCY, bank_by_code
 from ledgerloom.functions.amounts import or_zero, parse_amount
 from ledgerloom.functions.dates import in_month, parse_date
+from ledgerloom.functions.keywords import Keywords, any_of
 from ledgerloom.models import transfers
 from ledgerloom.models.bronze import bronze_rows
 
@@ -58,10 +59,20 @@ IDENTITY = [
     "credit_amount",
 ]
 
+# Carried along into the stored table; no rule or report looks at them.
+INCIDENTALS = [
+    "source_file",
+    "source_stream",
+    "account_id_raw",
+    "value_date",
+    "balance_amount",
+    "currency",
+]
+
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Unified raw rows with dates and signed amounts parsed; unreadable values are null."""
-    return raw.withColumns(_parsed_columns())
+    return raw.withColumn("transaction_date", _booking_date()).withColumns(_parsed_columns())
 
 
 def fingerprinted(typed: DataFrame) -> DataFrame:
@@ -77,36 +88,36 @@ def fingerprinted(typed: DataFrame) -> DataFrame:
 def canonical(raw: DataFrame) -> DataFrame:
     """The dated bronze rows in one typed schema, repeats included."""
     dated = typed_rows(bronze_rows(raw)).where(F.col("transaction_date").isNotNull())
-    return fingerprinted(dated).select(CANONICAL_COLUMNS)
+    return fingerprinted(dated).selectExpr(*CANONICAL_COLUMNS)
 
 
-@cache
-def copy_details() -> Column:
+def copy_details(rows: DataFrame) -> Column:
     """What may differ between copies of a movement, as a struct whose greatest is the one to keep.
 
     The latest load wins, null being oldest; the other fields settle ties the same way every run.
     """
-    return F.struct(
-        "ingested_at",
-        "reference_number",
-        "description",
-        "source_file",
-        "source_stream",
-        "account_id_raw",
-        "value_date",
-        "balance_amount",
-        "currency",
-    )
+    fields = _present(rows, ["ingested_at", "reference_number", "description", *INCIDENTALS])
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def latest_copies(rows: DataFrame) -> DataFrame:
-    """One ``canonical`` row per holder and fingerprint.
+    """One ``canonical`` row per holder and fingerprint; ``INCIDENTALS`` may be left out.
 
     An aggregate rather than a window: copies fold before the shuffle, and a reader of the
     ``IDENTITY`` columns alone gets a plain distinct that never carries the details.
     """
-    newest = rows.groupBy(IDENTITY).agg(F.max(copy_details()).alias("copy"))
-    return newest.select(*IDENTITY, "copy.*").select(CANONICAL_COLUMNS)
+    newest = rows.groupBy(IDENTITY).agg(F.max(copy_details(rows)).alias("copy"))
+    return newest.selectExpr(*[n if n in IDENTITY else f"copy.{n}" for n in rows.columns])
+
+
+def may_mention(*sets: Keywords) -> Column:
+    """A filter on ``canonical`` rows that keeps every copy of a movement that the sets would find.
+
+    Copies can split one text differently between reference and description, so both are searched.
+    """
+    wanted = any_of(*sets)
+    texts = F.concat_ws("|", "reference_number", "description")
+    return Keywords(wanted.words + wanted.prefixes).found_in(texts)
 
 
 def copy_counts(rows: DataFrame) -> DataFrame:
@@ -139,8 +150,8 @@ def movement_type(is_transfer: Column) -> Column:
 def classified(rows: DataFrame) -> DataFrame:
     """The silver rows that ``canonical`` rows amount to."""
     flagged = transfers.flag_transfers(latest_copies(rows), among=rows)
-    kind = movement_type(F.col("is_transfer"))
-    return flagged.withColumn("movement_type", kind).select(SILVER_COLUMNS)
+    typed = flagged.withColumn("movement_type", movement_type(F.col("is_transfer")))
+    return typed.selectExpr(*_present(typed, SILVER_COLUMNS))
 
 
 def build_silver(raw: DataFrame) -> DataFrame:
@@ -208,11 +219,22 @@ def restrict(movements: DataFrame, bank: str | None = None, month: str | None =
     return movements
 
 
+def _present(rows: DataFrame, names: list[str]) -> list[str]:
+    columns = set(rows.columns)
+    return [name for name in names if name in columns]
+
+
+@cache
+def _booking_date() -> Column:
+    # Made by a generator, the date is parsed once: a filter on it cannot be pushed below and parse
+    # it again. The parsing also stays above the banks' union, so it is compiled once for all.
+    return F.explode(F.array(parse_date(F.col("date_text"))))
+
+
 @cache
 def _parsed_columns() -> dict[str, Column]:
     bank_code = F.col("bank_code")
     return {
-        "transaction_date": parse_date(F.col("date_text")),
         "value_date": parse_date(F.col("value_date_text")),
         "signed_debit": parse_amount(F.col("debit_text"), bank_code),
         "signed_credit": parse_amount(F.col("credit_text"), bank_code),

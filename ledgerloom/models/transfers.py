@@ -89,7 +89,7 @@ def matched_legs(movements: DataFrame) -> DataFrame:
 
 
 def transfer_pairs(movements: DataFrame) -> DataFrame:
-    """Every matching pair of distinct movements, from a table or from a stream.
+    """Every matching pair, from a table of movements or a stream in which they may repeat.
 
     The join key holds the paying bank and a block of days besides holder and amount, so a popular
     amount is spread over many keys and legs at one bank never meet.
@@ -149,10 +149,11 @@ def _partners_found() -> Column:
 
 
 def _side(movements: DataFrame, side: str) -> DataFrame:
-    return movements.where(F.col(f"{side}_amount") > 0).select(
+    legs = movements.where(F.col(f"{side}_amount") > 0).select(
         "holder_id",
         F.round(f"{side}_amount", 2).alias("amount"),
         F.col("row_hash").alias(f"{side}_hash"),
         F.col("bank_code").alias(f"{side}_bank"),
         F.col("transaction_date").alias(f"{side}_date"),
     )
+    return legs.dropDuplicates(["holder_id", f"{side}_hash"]) if legs.isStreaming else legs

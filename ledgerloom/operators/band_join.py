@@ -3,7 +3,7 @@
 Spark has no range join: joined on the holder alone, all of one holder's debits would meet all of
 their credits in one task. Here the plane of amounts and days is cut into cells the size of the
 band. One side is copied to the at most four cells it can reach, the sides are equi-joined on
-holder and cell, and the exact decimal test decides. Every pair is found exactly once.
+holder and cell, and an exact test on whole millionths decides. Every pair is found exactly once.
 
 A side named ``debit`` has the columns ``holder_id``, ``debit_amt`` and ``debit_date``.
 """
@@ -20,6 +20,7 @@ from ledgerloom.functions.dates import day_block
 
 # A slice of amounts must be narrower than the band proper, which ``reach`` slightly overstates.
 _SLICE_SHARE = 0.75
+_MILLION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,9 @@ class Ratio:
     low: Decimal
     high: Decimal
 
-    def holds(self, left: Column, right: Column) -> Column:
-        """The exact test."""
-        return right.between(left * self.low, left * self.high)
+    def bounds(self, left: Column) -> tuple[Column, Column]:
+        """The least and the greatest right amount, in millionths."""
+        return F.ceil(left * (self.low * _MILLION)), F.floor(left * (self.high * _MILLION))
 
     def position(self, amount: Column) -> Column:
         """The amount on a scale where the band has one width everywhere."""
@@ -49,9 +50,9 @@ class Tolerance:
 
     limit: Decimal
 
-    def holds(self, left: Column, right: Column) -> Column:
-        """The exact test."""
-        return F.abs(right - left) < self.limit
+    def bounds(self, left: Column) -> tuple[Column, Column]:
+        """The least and the greatest right amount, in millionths."""
+        return (left - self.limit) * _MILLION + 1, (left + self.limit) * _MILLION - 1
 
     def position(self, amount: Column) -> Column:
         """The amount on a scale where the band has one width everywhere."""
@@ -77,33 +78,34 @@ class Band:
         """Days from the left row to the right row."""
         return F.datediff(f"{self.right}_date", f"{self.left}_date")
 
-    def holds(self) -> Column:
-        """Whether a left and a right row are partners."""
-        days = self.days()
-        fits = self.amounts.holds(F.col(f"{self.left}_amt"), F.col(f"{self.right}_amt"))
-        fits &= days >= self.min_days
-        return fits if self.max_days is None else fits & (days <= self.max_days)
-
 
 def band_join(
     left: DataFrame, right: DataFrame, band: Band, how: str = "inner", copy_left: bool = False
 ) -> DataFrame:
     """Join each left row to its partners; ``how`` is inner, left, left_semi or left_anti.
 
-    The right side is the one that is copied, so each left row is judged once. An inner join with
+    The right side is the one that is copied, so each left row is met once. An inner join with
     few left rows is cheaper with ``copy_left``.
     """
     if copy_left and how != "inner":
         raise ValueError("only an inner join can copy the left side")
-    left_cells = _with_cells(left, band, band.left, direction=1 if copy_left else 0)
-    right_cells = _with_cells(right, band, band.right, direction=0 if copy_left else -1)
-    keys = ["holder_id", *left_cells.columns[len(left.columns) :]]
-    condition = band.holds()
-    for key in keys:
-        condition &= F.col(key) == F.col(f"_right_{key}")
+    low, high = band.amounts.bounds(F.col(f"{band.left}_amt"))
+    left = left.withColumns({"_low": low.cast("bigint"), "_high": high.cast("bigint")})
+    right = right.withColumn("_amount", (F.col(f"{band.right}_amt") * _MILLION).cast("bigint"))
+    condition = F.col("_amount").between(F.col("_low"), F.col("_high"))
+    condition &= band.days() >= band.min_days
+    keys = ["holder_id", "_amount_cell"]
+    if band.max_days is not None:
+        condition &= band.days() <= band.max_days
+        keys.append("_day_cell")
+
     right_keys = {key: f"_right_{key}" for key in keys}
-    joined = left_cells.join(right_cells.withColumnsRenamed(right_keys), condition, how)
-    return joined.drop(*keys[1:], *right_keys.values())
+    for key, right_key in right_keys.items():
+        condition &= F.col(key) == F.col(right_key)
+    left = _with_cells(left, band, band.left, direction=1 if copy_left else 0)
+    right = _with_cells(right, band, band.right, direction=0 if copy_left else -1)
+    joined = left.join(right.withColumnsRenamed(right_keys), condition, how)
+    return joined.drop("_low", "_high", "_amount", *keys[1:], *right_keys.values())
 
 
 def distinct_points(rows: DataFrame, side: str, *also_by: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgerloom.models import gold, silver
 from ledgerloom.models.tables import MONTHLY, MONTHLY_TOTAL, SILVER
 from ledgerloom.models.transfers import MAX_LAG_DAYS, flag_transfers
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -81,9 +82,11 @@ def refresh_monthly(warehouse: Warehouse, changes: DataFrame, batch: str) -> Dat
     def with_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("year_month", dates.year_month("transaction_date"))
 
-    key = list(MONTHLY.key)
-    months = with_month(changes).select(key).distinct()
-    movements = warehouse.read(SILVER, lambda rows: with_month(rows).join(months, key, "left_semi"))
+    def of_changed_months(stored: DataFrame) -> DataFrame:
+        recent = with_month(_from_earliest(stored, changes))
+        return possibly_among(recent, with_month(changes), MONTHLY.key)
+
+    movements = warehouse.read(SILVER, of_changed_months)
     return warehouse.apply(MONTHLY, gold.monthly_cashflow(movements), batch)
 
 
@@ -96,8 +99,8 @@ def restate_totals(
     and their published values.
     """
     key = list(MONTHLY_TOTAL.key)
-    months = _with_months_in_reach(arrivals).select(key).distinct()
-    context = _with_months_in_reach(rows).join(months, key, "left_semi")
+    months = materialize(_with_months_in_reach(arrivals).select(key).distinct())
+    context = possibly_among(_with_months_in_reach(rows), months, key)
     totals = gold.monthly_total(gold.monthly_cashflow(silver.classified(context)))
     old = [f"old_{name}" for name in _MEASURES]
     published = warehouse.read(MONTHLY_TOTAL).select(*key, *_MEASURES).toDF(*key, *old)
@@ -112,32 +115,38 @@ def restate_totals(
 
 
 def _near(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """At least those stored rows that lie within the transfer window of an arrival."""
     day = F.col("transaction_date")
     reach = F.explode(dates.day_blocks(day, _BLOCK_DAYS, MAX_LAG_DAYS, MAX_LAG_DAYS))
-    blocks = arrivals.select("holder_id", reach.alias("block")).distinct()
-    with_block = stored.withColumn("block", dates.day_block(day, _BLOCK_DAYS))
-    return with_block.join(blocks, ["holder_id", "block"], "left_semi").drop("block")
+    return possibly_among(
+        _from_earliest(stored, arrivals).withColumn("block", dates.day_block(day, _BLOCK_DAYS)),
+        arrivals.withColumn("block", reach),
+        ["holder_id", "block"],
+    )
+
+
+def _from_earliest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows from the first month that arrivals can affect; the scan skips the rest."""
+    first_day = F.trunc(F.date_sub(F.min("transaction_date"), MAX_LAG_DAYS), "month")
+    return stored.where(F.col("transaction_date") >= arrivals.agg(first_day).scalar())
 
 
 def _changes(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Silver rows that are new or differ; ``neighbours`` may hold outdated versions of a row."""
-    is_stored, copy = F.col("movement_type").isNotNull(), silver.copy_details()
-    merged = materialize(
-        union_all([neighbours, arrivals])
-        .groupBy(silver.IDENTITY)
-        .agg(
-            F.max(copy).alias("copy"),
-            F.max(copy).eqNullSafe(F.max(F.when(is_stored, copy))).alias("same_copy"),
-            (F.count_if(silver.is_type(silver.TRANSFER)) > 0).alias("was_transfer"),
-        )
-        .select(*silver.IDENTITY, "copy.*", "same_copy", "was_transfer")
+    versions = union_all([neighbours, arrivals])
+    is_stored, copy = F.col("movement_type").isNotNull(), silver.copy_details(arrivals)
+    merged = versions.groupBy(silver.IDENTITY).agg(
+        F.max(copy).alias("copy"),
+        F.max(copy).eqNullSafe(F.max(F.when(is_stored, copy))).alias("same_copy"),
+        (F.count_if(silver.is_type(silver.TRANSFER)) > 0).alias("was_transfer"),
     )
     is_transfer, was_transfer = F.col("is_transfer"), F.col("was_transfer")
+    movement_type = silver.movement_type(is_transfer | was_transfer).alias("movement_type")
     return (
-        flag_transfers(merged, among=merged)
+        flag_transfers(merged, among=versions)
         .where(~F.col("same_copy") | (is_transfer & ~was_transfer))
-        .withColumn("movement_type", silver.movement_type(is_transfer | was_transfer))
-        .select(silver.SILVER_COLUMNS)
+        .select("*", "copy.*", movement_type)
+        .selectExpr(*silver.SILVER_COLUMNS)
     )
 
 

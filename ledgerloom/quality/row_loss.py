@@ -20,13 +20,13 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     silver keeps, which unlike a window lets Spark split a movement with very many copies.
     """
     cause = F.coalesce(filter_cause(), F.when(F.col("transaction_date").isNull(), "undated"))
-    judged = typed_rows(raw).withColumn("cause", cause)
-    unusable = judged.where(F.col("cause").isNotNull()).withColumn("copies", F.lit(1))
+    sorted_out = typed_rows(raw).withColumn("cause", cause)
+    unusable = sorted_out.where(F.col("cause").isNotNull()).withColumn("copies", F.lit(1))
 
     key = ["row_hash", "holder_id"]
     texts = [name for name in raw.columns if name.endswith("_text")]
-    copy = F.struct(copy_details(), *texts)
-    usable = fingerprinted(judged.where(F.col("cause").isNull()))
+    usable = fingerprinted(sorted_out.where(F.col("cause").isNull()))
+    copy = F.struct(copy_details(usable), *texts)
     kept = usable.groupBy(key).agg(F.max(copy).alias("kept"), F.count("*").alias("found"))
     repeated = (
         usable.join(kept.where(F.col("found") > 1), key)

@@ -3,7 +3,7 @@ WITH cells AS (
     SELECT holder_id, bank_code, unnest(['debito', 'credito']) AS column_name,
            unnest([debito, credito]) AS cell, unnest(amounts[:2]) AS standard
     FROM raw_rows
-), judged AS (
+), compared AS (
     SELECT *, replace(replace(cell, ' ', ''), ',', '.') AS packed,
            regexp_full_match(packed, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                AND TRY_CAST(packed AS DECIMAL(18, 6)) IS NOT NULL AS has_strict,
@@ -17,5 +17,5 @@ WITH cells AS (
 )
 SELECT bank_code, column_name, outcome, count(*) AS cells, count(DISTINCT holder_id) AS holders,
        min(cell) FILTER (outcome <> 'blank') AS example
-FROM judged
+FROM compared
 GROUP BY ALL

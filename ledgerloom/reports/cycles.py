@@ -6,7 +6,7 @@ of debits.
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import keywords
@@ -151,7 +151,7 @@ def recovery_by_month(movements: DataFrame, band: Band = EXACT) -> DataFrame:
     """The share of each month's debits that came back, by the pairing of ``exact_cycles``."""
     point = ["debit_amt", "holder_id", "debit_date", "debit_rows"]
     witnesses = extreme_dates(_side(movements, "credit"), band)
-    judged = (
+    outcomes = (
         band_join(distinct_points(debits(movements), "debit"), witnesses, band, "left")
         .groupBy(point)
         .agg((F.count("credit_date") > 0).alias("came_back"))
@@ -159,7 +159,7 @@ def recovery_by_month(movements: DataFrame, band: Band = EXACT) -> DataFrame:
     rows, came_back = F.col("debit_rows"), F.col("came_back")
     amount = F.col("debit_amt") * rows
     return (
-        judged.groupBy("holder_id", year_month("debit_date").alias("year_month"))
+        outcomes.groupBy("holder_id", year_month("debit_date").alias("year_month"))
         .agg(
             total(rows).alias("debits"),
             total(amount).alias("debit_total"),

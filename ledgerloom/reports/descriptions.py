@@ -28,8 +28,10 @@ def families(movements: DataFrame) -> DataFrame:
     """Cleaned descriptions in families linked by single edits, named after their most used text."""
     # The ids are stable because they are stored before anything refers to them.
     texts = materialize(
-        movements.groupBy(wording("description").alias("text"))
-        .agg(F.count("*").alias("movements"))
+        movements.groupBy("description")
+        .count()
+        .groupBy(wording("description").alias("text"))
+        .agg(F.sum("count").alias("movements"))
         .where(F.col("text") != "")
         .withColumn("id", F.monotonically_increasing_id())
     )

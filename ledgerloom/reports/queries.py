@@ -1,6 +1,7 @@
 """One-call reports on a built warehouse, or straight from a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.banks import ITAU
 from ledgerloom.functions import keywords
@@ -13,7 +14,8 @@ from ledgerloom.inputs import (
     read_movements,
     read_silver,
 )
-from ledgerloom.models import gold, silver, tables
+from ledgerloom.models import gold, tables
+from ledgerloom.models.silver import TRANSFER, classified, is_type, may_mention, restrict
 from ledgerloom.plans.build import publish
 from ledgerloom.reports import (
     cashflow,
@@ -30,22 +32,25 @@ from ledgerloom.storage.warehouse import Warehouse
 
 def investment_descriptions(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """Each holder's distinct descriptions that look like investments or retentions."""
-    return investments.descriptions(read_movements(spark, data_dir, bank))
+    movements = read_movements(spark, data_dir, bank, may_mention(keywords.CONCEPTS))
+    return investments.descriptions(movements)
 
 
 def investment_frequency(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """Count and totals of each investment description, to see which products a holder uses."""
-    return as_doubles(investments.frequency(read_movements(spark, data_dir, bank)))
+    movements = read_movements(spark, data_dir, bank, may_mention(keywords.FREQUENCY))
+    return as_doubles(investments.frequency(movements))
 
 
 def investment_by_month(spark: SparkSession, data_dir: str, bank: str | None = None) -> DataFrame:
     """Investment movements by month and description, as context for a month's imbalance."""
-    return as_doubles(investments.by_month(read_movements(spark, data_dir, bank)))
+    movements = read_movements(spark, data_dir, bank, may_mention(keywords.MONTHLY))
+    return as_doubles(investments.by_month(movements))
 
 
 def open_investments(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """Investment debits that have not come back, per holder and age."""
-    return as_doubles(investments.open_placements(read_movements(spark, data_dir, bank)))
+    return as_doubles(investments.open_placements(_open_ended_movements(spark, data_dir, bank)))
 
 
 def reinvestment_chains(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
@@ -71,12 +76,12 @@ def cycles_exact_tally(spark: SparkSession, data_dir: str, bank: str = ITAU.code
 
 def cycles_keyword(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """Investment debits with the investment credits within 15% about six months later, if any."""
-    return as_doubles(cycles.keyword_cycles(read_movements(spark, data_dir, bank)))
+    return as_doubles(cycles.keyword_cycles(_cycle_movements(spark, data_dir, bank)))
 
 
 def cycle_monthly_impact(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """How six-month cycles push a month's balance down as they open and up as they close."""
-    pairs = cycles.keyword_cycles(read_movements(spark, data_dir, bank))
+    pairs = cycles.keyword_cycles(_cycle_movements(spark, data_dir, bank))
     return as_doubles(cycles.monthly_impact(pairs))
 
 
@@ -87,7 +92,7 @@ def cycles_six_month(spark: SparkSession, data_dir: str, bank: str = ITAU.code)
 
 def cycles_open_ended(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """Each holder's newest 30 rows of investment debits with any later credit within 10%."""
-    return as_doubles(cycles.open_ended_cycles(read_movements(spark, data_dir, bank)))
+    return as_doubles(cycles.open_ended_cycles(_open_ended_movements(spark, data_dir, bank)))
 
 
 def deep_cycle_summary(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
@@ -105,7 +110,7 @@ def recovery_rate_by_month(spark: SparkSession, data_dir: str, bank: str = ITAU.
 
 def monthly_imbalance(spark: SparkSession, data_dir: str, bank: str | None = None) -> DataFrame:
     """Expense against income in each account's newest 12 months, flagged where far apart."""
-    months = imbalance.account_months(silver.restrict(read_silver(spark, data_dir), bank))
+    months = imbalance.account_months(restrict(read_silver(spark, data_dir), bank))
     return as_doubles(imbalance.recent_months(months))
 
 
@@ -143,7 +148,7 @@ def bank_calendar_cashflow(
     """Store the bank dimension, and report cash flow by bank, half-year and kind of day."""
     dim_bank = publish(Warehouse(spark, warehouse_dir), tables.DIM_BANK, gold.dim_bank(spark))
     rows = read_canonical(spark, data_dir)
-    fact = gold.fact_transactions(silver.classified(rows))
+    fact = gold.fact_transactions(classified(rows))
     return as_doubles(cashflow.by_bank_and_calendar(fact, dim_bank, gold.dim_date(rows)))
 
 
@@ -159,19 +164,19 @@ def recurring_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_summary(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Each month's income: how much, in how many movements, banks and descriptions."""
-    return as_doubles(income.summary(silver.restrict(read_silver(spark, data_dir), month=month)))
+    return as_doubles(income.summary(restrict(read_silver(spark, data_dir), month=month)))
 
 
 def income_by_bank(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Each month's income by the bank that received it, largest first."""
-    return as_doubles(income.by_bank(silver.restrict(read_silver(spark, data_dir), month=month)))
+    return as_doubles(income.by_bank(restrict(read_silver(spark, data_dir), month=month)))
 
 
 def income_top_descriptions(
     spark: SparkSession, data_dir: str, month: str | None = None
 ) -> DataFrame:
     """The ten descriptions that brought each holder the most income in each month."""
-    movements = silver.restrict(read_silver(spark, data_dir), month=month)
+    movements = restrict(read_silver(spark, data_dir), month=month)
     return as_doubles(income.top_descriptions(movements))
 
 
@@ -182,7 +187,8 @@ def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer legs linked through shared matches, to expose the ambiguous cases."""
-    return transfers.groups(for_rereading(read_movements(spark, data_dir), data_dir))
+    matched = read_silver(spark, data_dir).where(is_type(TRANSFER))
+    return transfers.groups(for_rereading(matched, data_dir))
 
 
 def transfer_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +204,8 @@ def missed_transfer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptions that each of the six keyword sets catches."""
-    return descriptions.keyword_matches(read_movements(spark, data_dir))
+    movements = read_movements(spark, data_dir, only=may_mention(*keywords.KEYWORD_SETS.values()))
+    return descriptions.keyword_matches(movements)
 
 
 def description_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +237,10 @@ def _described_movements(spark: SparkSession, data_dir: str, bank: str) -> DataF
 
 
 def _cycle_movements(spark: SparkSession, data_dir: str, bank: str) -> DataFrame:
-    in_cycles = keywords.any_of(keywords.CYCLE_DEBIT, keywords.CYCLE_CREDIT).found_in()
-    movements = read_movements(spark, data_dir, bank).where(in_cycles)
-    return for_rereading(movements, data_dir, "description")
+    relevant = may_mention(keywords.CYCLE_DEBIT, keywords.CYCLE_CREDIT)
+    return for_rereading(read_movements(spark, data_dir, bank, relevant), data_dir, "description")
+
+
+def _open_ended_movements(spark: SparkSession, data_dir: str, bank: str) -> DataFrame:
+    relevant = may_mention(keywords.OPEN_ENDED) | (F.col("credit_amount") > 0)
+    return read_movements(spark, data_dir, bank, relevant)

@@ -181,10 +181,10 @@ class Warehouse:
             if spark.catalog.tableExists(name):
                 is_view = spark.catalog.getTable(name).tableType == "VIEW"
                 spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
-            if batches:
+            if len(base + batches) > 1:
                 spark.sql(f"CREATE VIEW {name} AS {_view_sql(table, schema.names, base, batches)}")
             else:
-                spark.catalog.createTable(name, base[0], "parquet", schema.toNullable())
+                spark.catalog.createTable(name, (base + batches)[0], "parquet", schema.toNullable())
 
 
 def _base_and_batches(writes: list[_Write]) -> tuple[list[str], list[str]]:

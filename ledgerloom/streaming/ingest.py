@@ -1,5 +1,7 @@
 """Loading CSV statements into bronze as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ledgerloom.models.bronze import is_filtered_record
 from ledgerloom.models.tables import BRONZE
 from ledgerloom.operators.frames import union_all
 from ledgerloom.plans.load import QUARANTINE
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.landing import is_statement_of
 from ledgerloom.sources.statements import malformed_lines, statement_lines, statement_records
 from ledgerloom.storage.scratch import materialize, scratch_scope
@@ -26,14 +29,14 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = Non
 
     def load_batch(batch: DataFrame, name: str) -> None:
         with scratch_scope(warehouse.spark):
-            landed = materialize(batch)
-            receipts = [_load(warehouse, landed, bank, name) for bank in CSV_BANKS]
+            load_bank = partial(_load, warehouse, materialize(batch), name)
+            receipts = in_parallel(warehouse.spark, load_bank, CSV_BANKS)
             warehouse.apply(RECEIPTS, union_all(receipts), name)
 
     return run_batches(warehouse, RECEIPTS, files, load_batch, every)
 
 
-def _load(warehouse: Warehouse, files: DataFrame, bank: Bank, batch: str) -> DataFrame:
+def _load(warehouse: Warehouse, files: DataFrame, batch: str, bank: Bank) -> DataFrame:
     """Append one bank's lines and return its files' receipts."""
     lines = materialize(statement_lines(files, bank))
     malformed, filtered = F.col("defect").isNotNull(), is_filtered_record(bank)

@@ -1,5 +1,7 @@
 """The status of every investment debit, from a stream of one bank's unified raw rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ledgerloom.functions.keywords import OPEN_ENDED
 from ledgerloom.models import silver
 from ledgerloom.operators.band_join import extreme_amounts
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.reports import cycles
 from ledgerloom.reports.investments import placement_status
 from ledgerloom.storage.scratch import materialize, scratch_scope
@@ -22,28 +25,24 @@ def track_placements(warehouse: Warehouse, raw: DataFrame, every: str | None = N
     """Upsert each placement as open or recovered, whether it or its credit arrives first.
 
     Only debits with a keyword and the extremes of each day's credits are remembered. A batch
-    re-judges the placements of the holders it mentions and writes those whose status differs.
+    rechecks the placements of the holders it mentions and writes those whose status differs.
     """
-    # Copies may split one text differently between reference and description, so a debit is
-    # remembered if either has a keyword. The copy that silver keeps decides.
-    has_keyword = OPEN_ENDED.found_in(F.concat_ws("|", "reference_number", "description"))
-    is_candidate = (F.col("debit_amount") > 0) & has_keyword
+    is_candidate = (F.col("debit_amount") > 0) & silver.may_mention(OPEN_ENDED)
 
     def update(batch: DataFrame, name: str) -> None:
         with scratch_scope(warehouse.spark):
             rows = materialize(batch)
             warehouse.apply(_CANDIDATES, rows.where(is_candidate), name)
-            warehouse.apply(_CREDITS, extreme_amounts(cycles.credits(rows), cycles.OPEN_ENDED), name)
-            warehouse.apply(STATUS, _changes(warehouse, rows.select("holder_id").distinct()), name)
+            credits = extreme_amounts(cycles.credits(rows), cycles.OPEN_ENDED)
+            warehouse.apply(_CREDITS, credits, name)
+            warehouse.apply(STATUS, _changes(warehouse, rows), name)
 
     relevant = silver.canonical(raw).where(is_candidate | (F.col("credit_amount") > 0))
     return run_batches(warehouse, STATUS, relevant, update, every).dropna(subset="status")
 
 
-def _changes(warehouse: Warehouse, holders: DataFrame) -> DataFrame:
-    def of_holders(rows: DataFrame) -> DataFrame:
-        return rows.join(holders, "holder_id", "left_semi")
-
+def _changes(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
+    of_holders = partial(possibly_among, keys=arrivals, on=["holder_id"])
     candidates = silver.latest_copies(warehouse.read(_CANDIDATES, of_holders))
     credits = warehouse.read(_CREDITS, of_holders)
     current = placement_status(cycles.debits(candidates, OPEN_ENDED), credits)

@@ -1,6 +1,7 @@
 """Watching the loads themselves, from a stream of unified raw rows."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.banks import BANK_CODES
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.models.bronze import filter_cause
+from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.storage.scratch import materialize, scratch_scope
 from ledgerloom.storage.warehouse import Table, Warehouse
 from ledgerloom.streaming.runner import run_batches, run_into
@@ -26,6 +28,7 @@ _ROW_COUNTS = ["raw_rows", *[f"{code}_rows" for code in BANK_CODES]]
 def watch_quality(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Keep counts of filtered, undated and late rows per bank and day of loading, with an alert."""
     kept, day = filter_cause().isNull(), F.col("transaction_date")
+    is_late = F.datediff("ingested_at", day) > LATE_AFTER_DAYS
     counts = (
         raw.where(F.col("ingested_at").isNotNull())
         .withColumn("transaction_date", parse_date(F.col("date_text")))
@@ -34,7 +37,7 @@ def watch_quality(warehouse: Warehouse, raw: DataFrame, every: str | None = None
             F.count("*").alias("raw_rows"),
             F.count_if(~kept).alias("filtered_rows"),
             F.count_if(kept & day.isNull()).alias("undated_rows"),
-            F.count_if(kept & (F.datediff("ingested_at", day) > LATE_AFTER_DAYS)).alias("late_rows"),
+            F.count_if(kept & is_late).alias("late_rows"),
         )
     )
     kept_rows = F.col("raw_rows") - F.col("filtered_rows")
@@ -53,11 +56,8 @@ def track_sessions(warehouse: Warehouse, raw: DataFrame, every: str | None = Non
         with scratch_scope(warehouse.spark):
             spans = materialize(_spans(batch))
             if warehouse.exists(UPLOAD_SESSIONS):
-                holders = spans.select("holder_id").distinct()
-                stored = warehouse.read(
-                    UPLOAD_SESSIONS, lambda rows: rows.join(holders, "holder_id", "left_semi")
-                )
-                spans = spans.unionByName(stored)
+                of_holders = partial(possibly_among, keys=spans, on=["holder_id"])
+                spans = spans.unionByName(warehouse.read(UPLOAD_SESSIONS, of_holders))
             warehouse.apply(UPLOAD_SESSIONS, _sessions(spans), name)
 
     loads = raw.select("holder_id", "bank_code", "ingested_at").dropna(subset="ingested_at")

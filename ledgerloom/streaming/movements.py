@@ -15,12 +15,16 @@ TRANSFER_PAIRS = Table("silver", "transfer_pairs")
 
 def publish_first_seen(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Append each movement when its first copy arrives, and never again."""
-    return run_into(warehouse, FIRST_SEEN, _first_seen(raw), every)
+    key = ["holder_id", "row_hash"]
+    shared = [name for name in silver.IDENTITY if name not in key]
+    first_seen = silver.canonical(raw).select(*key, *shared, "source_file").dropDuplicates(key)
+    return run_into(warehouse, FIRST_SEEN, first_seen, every)
 
 
 def publish_transfers(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Append each transfer pair when its second leg arrives, whichever that is."""
-    return run_into(warehouse, TRANSFER_PAIRS, transfers.transfer_pairs(_first_seen(raw)), every)
+    pairs = transfers.transfer_pairs(silver.canonical(raw))
+    return run_into(warehouse, TRANSFER_PAIRS, pairs, every)
 
 
 def maintain_cashflow(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
@@ -31,9 +35,3 @@ def maintain_cashflow(warehouse: Warehouse, raw: DataFrame, every: str | None =
             refresh_monthly(warehouse, merge_batch(warehouse, materialize(batch), name), name)
 
     return run_batches(warehouse, MONTHLY, silver.canonical(raw), update, every)
-
-
-def _first_seen(raw: DataFrame) -> DataFrame:
-    shared = ["holder_id", "row_hash", "bank_code", "transaction_date"]
-    shared += ["debit_amount", "credit_amount"]
-    return silver.canonical(raw).select(*shared, "source_file").dropDuplicates(shared[:2])

@@ -13,6 +13,7 @@ which it keeps looking for files.
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from ledgerloom.storage.warehouse import Table, Warehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+_START_LOCK = Lock()
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +53,7 @@ def run_batches(
     )
     # State is split once and for all when a stream first starts: by default, one store per core.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, _STATE_DEFAULTS | partitions):
+    with _START_LOCK, _defaults(spark, _STATE_DEFAULTS | partitions):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.banks import BANKS, bank_by_code
+from ledgerloom.inputs import read_raw
+from ledgerloom.models.silver import build_silver
 
 DAY_ZERO = date(2024, 1, 1)
 LOADED = datetime(2024, 12, 1)
@@ -118,6 +120,10 @@ def write_raw(folder: Path, *raw_rows: dict) -> str:
     return write_tables(folder, by_table(raw_rows))
 
 
+def rebuilt_silver(spark: SparkSession, folder: str) -> DataFrame:
+    return build_silver(read_raw(spark, folder))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -2,11 +2,19 @@ from datetime import datetime
 
 import pytest
 
-from ledgerloom.inputs import read_canonical, read_monthly_total, read_silver
+from ledgerloom.inputs import read_canonical, read_monthly_total
 from ledgerloom.models.tables import MONTHLY_TOTAL, SILVER
 from ledgerloom.plans import incremental, queries
 from tests import awkward
-from tests.support import Stopped, assert_same, raw_row, rows_of, stop_before_write, write_raw
+from tests.support import (
+    Stopped,
+    assert_same,
+    raw_row,
+    rebuilt_silver,
+    rows_of,
+    stop_before_write,
+    write_raw,
+)
 
 JANUARY, FEBRUARY = datetime(2025, 1, 5), datetime(2025, 2, 5)
 
@@ -16,7 +24,7 @@ def test_batches_in_any_order_give_the_rebuilt_table(spark, warehouse, awkward_d
     for part in range(3):
         arrivals = read_canonical(spark, write_raw(tmp_path / str(part), *rows[part::3]))
         incremental.merge_batch(warehouse, arrivals, f"part{part}")
-    assert_same(warehouse.read(SILVER), read_silver(spark, awkward_dir))
+    assert_same(warehouse.read(SILVER), rebuilt_silver(spark, awkward_dir))
     assert incremental.merge_batch(warehouse, arrivals, "sent-again").isEmpty()
 
 

@@ -14,6 +14,7 @@ from ledgerloom.operators import band_join as bands
 from ledgerloom.operators.chains import chain_ends
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.near_texts import one_edit_links
+from ledgerloom.operators.prefilter import FILTER_WORDS, possibly_among
 from ledgerloom.reports import cycles, queries, transfers
 from ledgerloom.session import literal_table
 from tests.support import DAY_ZERO, raw_row, rows_of, run_sql, write_raw
@@ -114,6 +115,13 @@ def test_extreme_dates_keep_a_partner_for_every_row(spark, name):
     assert found == sorted({(debit[0],) for debit, _ in partners(band)})
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 5000), (FILTER_WORDS, 510)])
+def test_the_prefilter_never_loses_a_key(spark, words, most_kept):
+    keys = spark.range(-2500, 2500, 10)
+    kept = rows_of(possibly_among(spark.range(-2500, 2500), keys, ["id"], words))
+    assert set(rows_of(keys)) <= set(kept) and len(set(kept)) == len(kept) <= most_kept
+
+
 @pytest.mark.parametrize("finishing_edges", [0, 1000])
 def test_components_of_a_long_path_a_hub_and_loose_edges(spark, finishing_edges):
     chance = random.Random(3)

@@ -3,10 +3,9 @@ from hashlib import md5
 
 import pytest
 
-from ledgerloom.inputs import read_silver
 from ledgerloom.models import queries, silver
 from tests import awkward
-from tests.support import LOADED, assert_same, raw_row, rows_of, write_raw
+from tests.support import LOADED, assert_same, raw_row, rebuilt_silver, rows_of, write_raw
 
 IN, OUT, OWN = silver.INCOME, silver.EXPENSE, silver.TRANSFER
 PAID = ("itau", 0, 100, None)
@@ -38,7 +37,7 @@ def classified(spark, tmp_path_factory):
         for holder_id, (case, members) in enumerate(CASES.items())
         for position, (row, _) in enumerate(members)
     ]
-    movements = read_silver(spark, write_raw(tmp_path_factory.mktemp("cases"), *rows))
+    movements = rebuilt_silver(spark, write_raw(tmp_path_factory.mktemp("cases"), *rows))
     return rows_of(movements, "description", "reference_number", "movement_type")
 
 
@@ -51,7 +50,7 @@ def test_classification(classified, case):
 def test_fingerprint_is_the_md5_of_six_fields(spark, tmp_path):
     folder = write_raw(tmp_path, raw_row("scotia", "03/05/2024", "-0,5", "", "Ñandú"))
     expected = md5("scotia|2024-05-03||Ñandú|0.500000|".encode()).hexdigest()
-    assert rows_of(read_silver(spark, folder), "row_hash") == [(expected,)]
+    assert rows_of(rebuilt_silver(spark, folder), "row_hash") == [(expected,)]
 
 
 def test_the_latest_load_wins_whole_and_an_unknown_time_loses(spark, tmp_path):
@@ -62,19 +61,19 @@ def test_the_latest_load_wins_whole_and_an_unknown_time_loses(spark, tmp_path):
         raw_row("itau", 0, 5, saldo=None, loaded=later, _sdc_filename="again"),
         raw_row("itau", 0, "5.0", saldo="7"),
     )
-    kept = rows_of(read_silver(spark, folder), "ingested_at", "source_file", "balance_amount")
+    kept = rows_of(rebuilt_silver(spark, folder), "ingested_at", "source_file", "balance_amount")
     assert kept == [(later, "again", None)]
 
 
 def test_order_and_repeats_change_nothing(spark, awkward_dir, tmp_path):
     twice = write_raw(tmp_path, *reversed(awkward.raw_rows() * 2))
-    assert_same(read_silver(spark, twice), read_silver(spark, awkward_dir))
+    assert_same(rebuilt_silver(spark, twice), rebuilt_silver(spark, awkward_dir))
 
 
 def test_transfers_are_exactly_the_rows_of_the_pairs(spark, awkward_dir):
     pairs = queries.transfer_pairs(spark, awkward_dir).collect()
     named = {(p.holder_id, row_hash) for p in pairs for row_hash in (p.debit_hash, p.credit_hash)}
-    transfers = read_silver(spark, awkward_dir).where(silver.is_type(OWN))
+    transfers = rebuilt_silver(spark, awkward_dir).where(silver.is_type(OWN))
     assert named and named == set(rows_of(transfers, "holder_id", "row_hash"))
 
 
