@@ -48,9 +48,7 @@ def rank_unusual(
     months = unexplained.select(*_MONTH, heavy_side.alias("movement_type"), "net_flow")
 
     scores = [F.col(f"{reason}_score") for reason in _REASONS]
-    strongest = F.greatest(
-        *[F.struct(score.alias("score"), F.lit(r).alias("reason")) for score, r in zip(scores, _REASONS)]
-    )
+    strongest = F.array_max(F.arrays_zip(F.array(*scores), F.lit(list(_REASONS)).alias("reason")))
     share = F.least(F.col("amount").cast("double") / F.abs("net_flow"), F.lit(1.0))
     scored = (
         movements.join(months, [*_MONTH, "movement_type"])

@@ -107,7 +107,7 @@ def latest_copies(rows: DataFrame) -> DataFrame:
     ``IDENTITY`` columns alone gets a plain distinct that never carries the details.
     """
     newest = rows.groupBy(IDENTITY).agg(F.max(copy_details(rows)).alias("copy"))
-    return newest.selectExpr(*[n if n in IDENTITY else f"copy.{n}" for n in rows.columns])
+    return newest.selectExpr("*", "copy.*").selectExpr(*_present(rows, CANONICAL_COLUMNS))
 
 
 def may_mention(*sets: Keywords) -> Column:

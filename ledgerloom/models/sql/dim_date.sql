@@ -5,6 +5,6 @@ SELECT strftime(d, '%Y%m%d')::BIGINT AS date_key, d::DATE AS date_value, year(d)
        ((month(d) + 5) // 6)::INT AS semester, year(d) || '-S' || semester AS year_semester,
        isodow(d) > 5 AS is_weekend
 FROM (
-    SELECT unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY)) AS d
+    SELECT unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY))
     FROM canonical
-)
+) AS days(d)

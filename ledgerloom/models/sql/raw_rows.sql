@@ -1,4 +1,4 @@
--- The three raw tables side by side, with dates and amounts parsed and the loader's filters flagged.
+-- The three raw tables as one, with dates and amounts parsed and the loader's filters flagged.
 WITH unified AS (
     SELECT holder_id, 'itau' AS bank_code, NULL AS suc, fecha, NULL AS fecha_valor,
            concepto AS description, referencia AS reference_number, debito, credito, saldo,

@@ -6,7 +6,8 @@ FROM (
            credit_date AS partner_date
     FROM pairs
     UNION ALL
-    SELECT holder_id, credit_hash, 'credit', amount, credit_bank, credit_date, debit_bank, debit_date
+    SELECT holder_id, credit_hash, 'credit', amount, credit_bank, credit_date, debit_bank,
+           debit_date
     FROM pairs
 )
 ORDER BY partner_date, partner_bank

@@ -28,6 +28,11 @@ def with_signature(movements: DataFrame) -> DataFrame:
     return movements.withColumns({f"{side}_leg": _leg_amount(side) for side in (DEBIT, CREDIT)})
 
 
+def each_other_bank(bank_code: str) -> Column:
+    """One row for each bank but the named column's, which turns "another bank" into a join key."""
+    return F.explode(F.array_remove(F.lit(list(BANK_CODES)), F.col(bank_code)))
+
+
 def first_partners(movements: DataFrame, rank: Column) -> DataFrame:
     """For each leg that has a match, the smallest ``rank`` among its partners at each other bank.
 
@@ -96,10 +101,9 @@ def transfer_pairs(movements: DataFrame) -> DataFrame:
     """
     block_days = MAX_LAG_DAYS + 1
     debits = _side(movements, DEBIT).withColumn("block", day_block("debit_date", block_days))
-    other_banks = F.array_remove(F.lit(list(BANK_CODES)), F.col("credit_bank"))
     credits = (
         _side(movements, CREDIT)
-        .withColumn("debit_bank", F.explode(other_banks))
+        .withColumn("debit_bank", each_other_bank("credit_bank"))
         .withColumn("block", F.explode(day_blocks("credit_date", block_days, MAX_LAG_DAYS, 0)))
     )
     lag_days = F.datediff("credit_date", "debit_date")

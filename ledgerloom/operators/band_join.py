@@ -1,47 +1,64 @@
-"""Joins on an amount band and a range of days, within a holder.
+"""Joins on an amount band and a range of days.
 
 Spark has no range join: joined on the holder alone, all of one holder's debits would meet all of
 their credits in one task. Here the plane of amounts and days is cut into cells the size of the
-band. One side is copied to the at most four cells it can reach, the sides are equi-joined on
-holder and cell, and an exact test on whole millionths decides. Every pair is found exactly once.
+band. Each right row is copied to the at most four cells from which it can be reached, the sides
+are equi-joined on holder and cell, and an exact test on whole millionths decides. Every pair is
+found exactly once.
 
 A side named ``debit`` has the columns ``holder_id``, ``debit_amt`` and ``debit_date``.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import day_block
-
-# A slice of amounts must be narrower than the band proper, which ``reach`` slightly overstates.
-_SLICE_SHARE = 0.75
 _MILLION = 1_000_000
 
 
+def millionths(amount: Column) -> Column:
+    """An amount as a whole number, which compares far faster than a decimal."""
+    return (amount * _MILLION).cast("bigint")
+
+
 @dataclass(frozen=True)
 class Ratio:
     """The right amount is ``low`` to ``high`` times the left one, inclusive; both are positive."""
 
-    low: Decimal
-    high: Decimal
+    low: Fraction
+    high: Fraction
+
+    position_error = 1e-9
+
+    @classmethod
+    def percent(cls, low: int, high: int) -> "Ratio":
+        """From ``low`` to ``high`` percent."""
+        return cls(Fraction(low, 100), Fraction(high, 100))
+
+    def reversed(self) -> "Ratio":
+        """The same rule seen from the right amount."""
+        return Ratio(1 / self.high, 1 / self.low)
 
     def bounds(self, left: Column) -> tuple[Column, Column]:
-        """The least and the greatest right amount, in millionths."""
-        return F.ceil(left * (self.low * _MILLION)), F.floor(left * (self.high * _MILLION))
+        """The least and the greatest right amount, in ``millionths``."""
+
+        def times(factor: Fraction, rounding: int) -> Column:
+            scaled = left * (factor.numerator * _MILLION) + rounding
+            return F.call_function("div", scaled, F.lit(factor.denominator))
+
+        return times(self.low, self.low.denominator - 1), times(self.high, 0)
 
     def position(self, amount: Column) -> Column:
         """The amount on a scale where the band has one width everywhere."""
         return F.log(amount)
 
-    @property
-    def reach(self) -> tuple[float, float]:
-        """Right minus left ``position`` at the band's ends, widened against float error."""
-        return math.log(self.low) - 1e-9, math.log(self.high) + 1e-9
+    def offsets(self) -> tuple[float, float]:
+        """Right minus left ``position`` at the band's ends."""
+        return math.log(self.low), math.log(self.high)
 
 
 @dataclass(frozen=True)
@@ -50,121 +67,82 @@ class Tolerance:
 
     limit: Decimal
 
+    position_error = 1e-3
+
+    def reversed(self) -> "Tolerance":
+        """The same rule seen from the right amount."""
+        return self
+
     def bounds(self, left: Column) -> tuple[Column, Column]:
-        """The least and the greatest right amount, in millionths."""
-        return (left - self.limit) * _MILLION + 1, (left + self.limit) * _MILLION - 1
+        """The least and the greatest right amount, in ``millionths``."""
+        slack = math.ceil(self.limit * _MILLION) - 1
+        return millionths(left) - slack, millionths(left) + slack
 
     def position(self, amount: Column) -> Column:
         """The amount on a scale where the band has one width everywhere."""
         return amount.cast("double")
 
-    @property
-    def reach(self) -> tuple[float, float]:
-        """Right minus left ``position`` at the band's ends, widened against float error."""
-        return -float(self.limit) - 1e-3, float(self.limit) + 1e-3
+    def offsets(self) -> tuple[float, float]:
+        """Right minus left ``position`` at the band's ends."""
+        return -float(self.limit), float(self.limit)
 
 
 @dataclass(frozen=True)
 class Band:
-    """Partners have fitting amounts, and the right one is ``min_days`` to ``max_days`` later."""
+    """Which rows are partners.
+
+    They agree in the columns ``within`` and have fitting amounts, and the right one is dated
+    ``min_days`` to ``max_days`` after the left one.
+    """
 
     amounts: Ratio | Tolerance
-    min_days: int
+    min_days: int | None = None
     max_days: int | None = None
     left: str = "debit"
     right: str = "credit"
+    within: tuple[str, ...] = ("holder_id",)
 
     def days(self) -> Column:
         """Days from the left row to the right row."""
         return F.datediff(f"{self.right}_date", f"{self.left}_date")
 
+    def reversed(self) -> "Band":
+        """The same partners with the sides exchanged."""
+        days = [None if end is None else -end for end in (self.max_days, self.min_days)]
+        return Band(self.amounts.reversed(), *days, self.right, self.left, self.within)
 
-def band_join(
-    left: DataFrame, right: DataFrame, band: Band, how: str = "inner", copy_left: bool = False
-) -> DataFrame:
-    """Join each left row to its partners; ``how`` is inner, left, left_semi or left_anti.
 
-    The right side is the one that is copied, so each left row is met once. An inner join with
-    few left rows is cheaper with ``copy_left``.
-    """
-    if copy_left and how != "inner":
-        raise ValueError("only an inner join can copy the left side")
+def band_join(left: DataFrame, right: DataFrame, band: Band, how: str = "inner") -> DataFrame:
+    """Join each left row to its partners; ``how`` is inner, left, left_semi or left_anti."""
     low, high = band.amounts.bounds(F.col(f"{band.left}_amt"))
-    left = left.withColumns({"_low": low.cast("bigint"), "_high": high.cast("bigint")})
-    right = right.withColumn("_amount", (F.col(f"{band.right}_amt") * _MILLION).cast("bigint"))
-    condition = F.col("_amount").between(F.col("_low"), F.col("_high"))
-    condition &= band.days() >= band.min_days
-    keys = ["holder_id", "_amount_cell"]
+    left = left.withColumns({"_low": low, "_high": high})
+    right = right.withColumn("_amount", millionths(F.col(f"{band.right}_amt")))
+    condition = F.expr("_amount >= _low AND _amount <= _high")
+    if band.min_days is not None:
+        condition &= band.days() >= band.min_days
     if band.max_days is not None:
         condition &= band.days() <= band.max_days
-        keys.append("_day_cell")
-
-    right_keys = {key: f"_right_{key}" for key in keys}
-    for key, right_key in right_keys.items():
-        condition &= F.col(key) == F.col(right_key)
-    left = _with_cells(left, band, band.left, direction=1 if copy_left else 0)
-    right = _with_cells(right, band, band.right, direction=0 if copy_left else -1)
-    joined = left.join(right.withColumnsRenamed(right_keys), condition, how)
-    return joined.drop("_low", "_high", "_amount", *keys[1:], *right_keys.values())
-
 
-def distinct_points(rows: DataFrame, side: str, *also_by: str) -> DataFrame:
-    """One row per holder, day and amount, with its ``<side>_rows`` and smallest ``<side>_hash``.
+    axes = _axes(band)
+    for cell, (at_left, at_right, nearest, farthest) in axes.items():
+        width = farthest - nearest or 1
+        first, last = (F.floor((at_right - offset) / width) for offset in (farthest, nearest))
+        left = left.withColumn(cell, F.floor(at_left / width))
+        right = right.withColumn(cell, F.explode(F.sequence(first, last)))
+    right_keys = {key: f"_right_{key}" for key in (*band.within, *axes)}
+    condition &= F.expr(" AND ".join(f"{key} = {other}" for key, other in right_keys.items()))
 
-    Counting or choosing among points instead of rows makes a popular amount cost one row a day.
-    """
-    return rows.groupBy(f"{side}_amt", "holder_id", f"{side}_date", *also_by).agg(
-        F.count("*").alias(f"{side}_rows"), F.min(f"{side}_hash").alias(f"{side}_hash")
-    )
-
-
-def extreme_amounts(right: DataFrame, band: Band) -> DataFrame:
-    """Few right points that still give every left row a partner on the same days.
-
-    A band covers one end or all of any narrower slice of amounts that it touches, so each day's
-    least and greatest amount in a slice speak for the ones between.
-    """
-    amount, day = f"{band.right}_amt", f"{band.right}_date"
-    low, high = band.amounts.reach
-    amount_slice = F.floor(band.amounts.position(F.col(amount)) / ((high - low) * _SLICE_SHARE))
-    return _ends(right.withColumn("_slice", amount_slice), amount, day)
-
-
-def extreme_dates(right: DataFrame, band: Band) -> DataFrame:
-    """Few right points that still give a partner to every left row that has one.
-
-    The band's days cover one end or all of any block of their own length that they touch, so each
-    amount's first and last day in a block speak for the ones between.
-    """
-    amount, day = f"{band.right}_amt", f"{band.right}_date"
-    block = day_block(day, band.max_days - band.min_days + 1)
-    return _ends(right.withColumn("_slice", block), day, amount)
-
-
-def _ends(sliced: DataFrame, varying: str, fixed: str) -> DataFrame:
-    ends = F.array_distinct(F.array(F.min(varying), F.max(varying)))
-    return (
-        sliced.groupBy("holder_id", fixed, "_slice")
-        .agg(ends.alias("_ends"))
-        .select("holder_id", fixed, F.explode("_ends").alias(varying))
-    )
-
-
-def _with_cells(rows: DataFrame, band: Band, side: str, direction: int) -> DataFrame:
-    """Add the row's own cell (direction 0), or copy it to those it reaches forwards or back."""
-    axes = {"_amount_cell": (band.amounts.position(F.col(f"{side}_amt")), band.amounts.reach)}
-    if band.max_days is not None:
-        axes["_day_cell"] = (F.unix_date(f"{side}_date"), (band.min_days, band.max_days))
-    for name, (position, reach) in axes.items():
-        rows = rows.withColumn(name, _cell(position, reach, direction))
-    return rows
-
-
-def _cell(position: Column, reach: Sequence[float], direction: int) -> Column:
-    width = reach[1] - reach[0] or 1
-    if not direction:
-        return F.floor(position / width)
-    first, last = sorted(direction * offset for offset in reach)
-    return F.explode(
-        F.sequence(F.floor((position + first) / width), F.floor((position + last) / width))
-    )
+    joined = left.join(right.withColumnsRenamed(right_keys), condition, how)
+    return joined.drop("_low", "_high", "_amount", *axes, *right_keys.values())
+
+
+def _axes(band: Band) -> dict[str, tuple[Column, Column, float, float]]:
+    """For each axis, the left and right position and the least and greatest distance between."""
+    sides, rule = (band.left, band.right), band.amounts
+    amounts = [rule.position(F.col(f"{side}_amt")) for side in sides]
+    low, high = rule.offsets()
+    axes = {"_amount_cell": (*amounts, low - rule.position_error, high + rule.position_error)}
+    if None not in (band.min_days, band.max_days):
+        days = [F.unix_date(f"{side}_date") for side in sides]
+        axes["_day_cell"] = (*days, band.min_days, band.max_days)
+    return axes

@@ -50,8 +50,11 @@ def run_audit(
     )
     report("3_exact_cycles", tally=cycles.exact_tally(movements, written["exact"]))
 
-    report("4_keyword_cycles", keyword=cycles.keyword_cycles(movements))
-    report("4_keyword_cycles", monthly_impact=cycles.monthly_impact(written["keyword"]))
+    report(
+        "4_keyword_cycles",
+        keyword=cycles.keyword_cycles(movements),
+        monthly_impact=cycles.monthly_impact(movements),
+    )
 
     report(
         "5_deep_cycles",

@@ -2,8 +2,10 @@
 WITH sizes AS (
     SELECT count(*) AS facts, count(DISTINCT (holder_id, year_month, bank_code)) AS monthly,
            count(DISTINCT (holder_id, year_month)) AS totals,
-           count(DISTINCT (holder_id, date_trunc('quarter', transaction_date), bank_code)) AS quarterly,
-           count(DISTINCT (holder_id, year_month[:4], month(transaction_date) > 6, bank_code)) AS halves,
+           count(DISTINCT (holder_id, date_trunc('quarter', transaction_date), bank_code))
+               AS quarterly,
+           count(DISTINCT (holder_id, year_month[:4], month(transaction_date) > 6, bank_code))
+               AS halves,
            count(DISTINCT (holder_id, year_month[:4], bank_code)) AS yearly,
            (SELECT count(*) FROM dim_date) AS days
     FROM movements

@@ -77,8 +77,8 @@ def suspected_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 20 movements from every bank, month and type."""
-    movements = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type", "description")
-    return as_doubles(sampling.stratified_sample(movements))
+    silver = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type", "description")
+    return as_doubles(sampling.stratified_sample(silver))
 
 
 def reconcile_by_movement_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: canonical
 WITH carried AS (
     SELECT *, count(*) OVER (PARTITION BY holder_id, bank_code, source_file) AS size
-    FROM (SELECT DISTINCT holder_id, bank_code, source_file, row_hash, transaction_date FROM canonical)
+    FROM (SELECT DISTINCT holder_id, bank_code, source_file, row_hash, transaction_date
+          FROM canonical)
 )
 SELECT holder_id, bank_code, a.source_file AS file_a, b.source_file AS file_b,
        count(*) AS shared_movements, a.size AS movements_a, b.size AS movements_b,

@@ -17,7 +17,8 @@ WITH declared AS (
     UNION ALL
     SELECT 'scotia_debito', column_name, cell
     FROM scotia_debito UNPIVOT INCLUDE NULLS
-        (cell FOR column_name IN (suc, fecha, fecha_valor, descripcion, comprobante, debito, credito))
+        (cell FOR column_name IN (suc, fecha, fecha_valor, descripcion, comprobante,
+                                  debito, credito))
 ), counted AS (
     SELECT *, count(*) AS n FROM cells GROUP BY ALL
 )

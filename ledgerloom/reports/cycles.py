@@ -13,22 +13,16 @@ from ledgerloom.functions import keywords
 from ledgerloom.functions.amounts import MONEY, or_zero, total
 from ledgerloom.functions.dates import year_month
 from ledgerloom.functions.keywords import Keywords
-from ledgerloom.operators.band_join import (
-    Band,
-    Ratio,
-    Tolerance,
-    band_join,
-    distinct_points,
-    extreme_dates,
-)
+from ledgerloom.operators.band_join import Band, Ratio, Tolerance, band_join
+from ledgerloom.operators.band_totals import band_totals, distinct_points, extreme_dates
 from ledgerloom.operators.frames import top_per_group
 from ledgerloom.storage.scratch import materialize
 
 # How close a credit must come to the debit, and how many days later, in each kind of cycle.
 EXACT = Band(Tolerance(Decimal("0.01")), min_days=0, max_days=180)
-KEYWORD = Band(Ratio(Decimal("0.85"), Decimal("1.15")), min_days=150, max_days=210)
-SIX_MONTH = Band(Ratio(Decimal("0.95"), Decimal("1.05")), min_days=150, max_days=210)
-OPEN_ENDED = Band(Ratio(Decimal("0.90"), Decimal("1.10")), min_days=0)
+KEYWORD = Band(Ratio.percent(85, 115), min_days=150, max_days=210)
+SIX_MONTH = Band(Ratio.percent(95, 105), min_days=150, max_days=210)
+OPEN_ENDED = Band(Ratio.percent(90, 110), min_days=0)
 
 EXACT_ROWS = 20
 OPEN_ENDED_ROWS = 30
@@ -74,32 +68,42 @@ def keyword_cycles(
     return pairs.withColumn("cycle_days", band.days()).select("holder_id", *_CYCLE_COLUMNS)
 
 
-def monthly_impact(cycles: DataFrame) -> DataFrame:
+def keyword_totals(movements: DataFrame) -> DataFrame:
+    """``keyword_cycles`` as ``band_totals`` for each distinct debit, with nulls if it has none."""
+    placed = _debit_points(movements, keywords.CYCLE_DEBIT)
+    totals = band_totals(placed, credits(movements, keywords.CYCLE_CREDIT), KEYWORD)
+    return placed.join(totals, placed.columns, "left")
+
+
+def monthly_impact(movements: DataFrame) -> DataFrame:
     """What ``keyword_cycles`` take from the month they open in and add to the one they close in.
 
-    Amounts count once per row, so a debit with three credits counts three times.
+    Amounts count once per row of that report, so a debit with three credits counts three times.
     """
-    opens = F.col("end") == 0
-    cycle_days = F.when(opens, F.col("cycle_days"))
-    due = F.when(opens, F.col("credit_date"))
+    opens, copies = F.col("end") == 0, F.col("debit_rows")
+    placed = total(F.col("debit_amt") * copies * F.coalesce("partners", F.lit(1)), opens)
+    returned = total(F.col("partner_amt") * copies, ~opens)
+    count = total(F.col("partners") * copies, opens)
+    days, due = F.when(opens, KEYWORD.days()), F.when(opens, F.col("credit_date"))
     notes = F.format_string(
         "%d cycle(s) of %d to %d days, closing from %s to %s",
-        F.count(cycle_days),
-        F.min(cycle_days),
-        F.max(cycle_days),
+        count,
+        F.min(days),
+        F.max(days),
         year_month(F.min(due)),
         year_month(F.max(due)),
     )
     return (
-        cycles.select("*", F.posexplode(F.array("debit_date", "credit_date")).alias("end", "day"))
+        keyword_totals(movements)
+        .select("*", F.posexplode(F.array("debit_date", "credit_date")).alias("end", "day"))
         .where(F.col("day").isNotNull())
         .groupBy("holder_id", year_month("day").alias("year_month"))
         .agg(
-            total("debit_amt", opens).alias("inv_debits"),
-            total("credit_amt", ~opens).alias("inv_credits"),
-            (total("credit_amt", ~opens) - total("debit_amt", opens)).alias("net_impact"),
-            F.count(cycle_days).alias("cycle_count"),
-            F.when(F.count(cycle_days) == 0, "Credit month").otherwise(notes).alias("notes"),
+            placed.alias("inv_debits"),
+            returned.alias("inv_credits"),
+            (returned - placed).alias("net_impact"),
+            count.alias("cycle_count"),
+            F.when(count == 0, "Credit month").otherwise(notes).alias("notes"),
         )
     )
 
@@ -125,20 +129,13 @@ def open_ended_cycles(
 
 
 def deep_summary(movements: DataFrame, frequency: DataFrame, open_ended: DataFrame) -> DataFrame:
-    """One line per holder on investment descriptions, six-month and ``open_ended_cycles``.
-
-    Six-month cycles are counted between distinct points instead of being listed.
-    """
-    points = band_join(
-        distinct_points(debits(movements), "debit"),
-        distinct_points(credits(movements), "credit"),
-        SIX_MONTH,
-    )
-    pairs = F.sum(F.col("debit_rows") * F.col("credit_rows"))
+    """One line per holder on investment descriptions, six-month and ``open_ended_cycles``."""
+    six_month = band_totals(_debit_points(movements), credits(movements), SIX_MONTH)
+    pairs = F.sum(F.col("debit_rows") * F.col("partners"))
     counts = _per_holder(
         movements,
         frequency.groupBy("holder_id").agg(F.count("*").alias("keyword_descriptions")),
-        points.groupBy("holder_id").agg(pairs.alias("six_month_cycles")),
+        six_month.groupBy("holder_id").agg(pairs.alias("six_month_cycles")),
         _matched_counts(open_ended),
     )
     unmatched, matched = F.col("unmatched_count"), F.col("matched_count")
@@ -149,11 +146,11 @@ def deep_summary(movements: DataFrame, frequency: DataFrame, open_ended: DataFra
 
 def recovery_by_month(movements: DataFrame, band: Band = EXACT) -> DataFrame:
     """The share of each month's debits that came back, by the pairing of ``exact_cycles``."""
-    point = ["debit_amt", "holder_id", "debit_date", "debit_rows"]
+    paid = _debit_points(movements)
     witnesses = extreme_dates(_side(movements, "credit"), band)
     outcomes = (
-        band_join(distinct_points(debits(movements), "debit"), witnesses, band, "left")
-        .groupBy(point)
+        band_join(paid, witnesses, band, "left")
+        .groupBy(paid.columns)
         .agg((F.count("credit_date") > 0).alias("came_back"))
     )
     rows, came_back = F.col("debit_rows"), F.col("came_back")
@@ -185,6 +182,10 @@ def _positive_side(movements: DataFrame, side: str, wording: Keywords | None) ->
     return _side(positive.where(wording.found_in()) if wording else positive, side)
 
 
+def _debit_points(movements: DataFrame, wording: Keywords | None = None) -> DataFrame:
+    return distinct_points(debits(movements, wording), "debit", ["holder_id"]).drop("debit_hash")
+
+
 def _newest_cycles(placed: DataFrame, returned: DataFrame, band: Band, limit: int) -> DataFrame:
     """The first ``limit`` rows per holder of the left band join, newest debit first.
 
@@ -195,7 +196,7 @@ def _newest_cycles(placed: DataFrame, returned: DataFrame, band: Band, limit: in
     debit_order = [F.desc("debit_date"), "debit_hash"]
     order = [*debit_order, "credit_date", "credit_hash"]
     newest = materialize(top_per_group(placed, holder, debit_order, limit))
-    pairs = top_per_group(band_join(newest, returned, band, copy_left=True), holder, order, limit)
+    pairs = top_per_group(band_join(returned, newest, band.reversed()), holder, order, limit)
     rows = newest.join(pairs.select(*debit_key, *_CREDIT_COLUMNS), debit_key, "left")
     return (
         top_per_group(rows, holder, order, limit, rank="row_no")

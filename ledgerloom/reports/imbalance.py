@@ -6,21 +6,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.banks import BANK_CODES
 from ledgerloom.functions import dates
 from ledgerloom.functions.amounts import or_zero, total
-from ledgerloom.models.silver import TRANSFER, expense_amount, income_amount, is_type, restrict
-from ledgerloom.operators.frames import top_per_group, union_all
-from ledgerloom.reports.cycles import keyword_cycles
+from ledgerloom.models.silver import TRANSFER, expense_amount, income_amount, is_type
+from ledgerloom.operators.frames import top_per_group
+from ledgerloom.reports.cycles import keyword_totals
 
 IMBALANCE_LIMIT = 10_000
 HEAVY_FLOW_LIMIT = 100_000
 RECENT_MONTHS = 12
 CYCLE_MONTHS = 6
+
+OUTFLOW, INFLOW, BALANCED = "DEBIT", "CREDIT", "BALANCED"
 INVESTIGATE = "INVESTIGATE"
 
 _ACCOUNT = ["holder_id", "bank_code"]
-_HOLDER_MONTH = ["holder_id", "year_month"]
 _FOCUS_MEASURES = (
     "transactions",
     "total_expense",
@@ -37,7 +37,7 @@ def account_months(silver: DataFrame, limit: int = IMBALANCE_LIMIT) -> DataFrame
     expense, income = total(expense_amount()), total(income_amount())
     both_sides = or_zero("debit_amount") + or_zero("credit_amount")
     net_flow = F.col("net_flow")
-    flag = F.when(net_flow > limit, "DEBIT").when(net_flow < -limit, "CREDIT").otherwise("BALANCED")
+    flag = F.when(net_flow > limit, OUTFLOW).when(net_flow < -limit, INFLOW).otherwise(BALANCED)
     return (
         silver.groupBy(*_ACCOUNT, dates.year_month("transaction_date").alias("year_month"))
         .agg(
@@ -88,44 +88,49 @@ def opposite_months(months: DataFrame, limit: int = HEAVY_FLOW_LIMIT) -> DataFra
     )
 
 
-def explained_by_cycles(months: DataFrame, cycles: DataFrame) -> DataFrame:
-    """One bank's ``account_months`` with whether its ``keyword_cycles`` explain each imbalance.
-
-    An outflow is legitimate if a cycle opens in the month, and an inflow if one closes.
-    """
-    matched = cycles.where(F.col("credit_hash").isNotNull())
-    for side, name in [("debit", "cycles_opened"), ("credit", "cycles_closed")]:
-        month = dates.year_month(f"{side}_date").alias("year_month")
-        counts = matched.groupBy("holder_id", month).agg(F.count_distinct(f"{side}_hash").alias(name))
-        months = months.join(counts, _HOLDER_MONTH, "left").withColumn(name, or_zero(name))
-    flag = F.col("flag")
-    explaining = F.when(flag == "DEBIT", F.col("cycles_opened")).otherwise(F.col("cycles_closed"))
-    conclusion = F.when(flag == "BALANCED", flag).when(explaining > 0, "LEGITIMATE")
-    return months.withColumn("conclusion", conclusion.otherwise(INVESTIGATE))
-
-
 def unexplained_months(silver: DataFrame) -> DataFrame:
-    """The ``account_months`` of all banks that are out of balance with no cycle to explain it."""
-    banks = [restrict(silver, code) for code in BANK_CODES]
-    judged = [explained_by_cycles(account_months(rows), keyword_cycles(rows)) for rows in banks]
-    return union_all(judged).where(F.col("conclusion") == INVESTIGATE)
+    """The ``account_months`` of all banks that ``conclusions`` would want investigated."""
+    # Cycles never cross banks, so each account takes the place of a holder.
+    accounts = silver.withColumn("holder_id", F.struct(*_ACCOUNT))
+    ends = F.create_map(F.lit(OUTFLOW), "debit_date", F.lit(INFLOW), "credit_date")
+    explained = (
+        keyword_totals(accounts)
+        .where(F.col("partners") > 0)
+        .select("holder_id.*", F.explode(ends).alias("flag", "day"))
+        .select(*_ACCOUNT, dates.year_month("day").alias("year_month"), "flag")
+        .distinct()
+    )
+    flagged = account_months(silver).where(F.col("flag") != BALANCED)
+    return flagged.join(explained, explained.columns, "left_anti")
 
 
 def conclusions(
     months: DataFrame, cycles: DataFrame, reconciliation: DataFrame, flow: DataFrame
 ) -> DataFrame:
-    """``explained_by_cycles`` beside each month's reconciliation verdict and lost rows."""
+    """For one bank's ``account_months``, whether its ``keyword_cycles`` explain each imbalance.
+
+    An outflow is legitimate if a cycle opens in the month, and an inflow if one closes. The
+    month's reconciliation verdict and lost rows are shown beside the conclusion.
+    """
+    key = ["holder_id", "year_month"]
+    matched = cycles.where(F.col("credit_hash").isNotNull())
+    for side, name in [("debit", "cycles_opened"), ("credit", "cycles_closed")]:
+        dated = matched.withColumn("year_month", dates.year_month(f"{side}_date"))
+        counts = dated.groupBy(key).agg(F.count_distinct(f"{side}_hash").alias(name))
+        months = months.join(counts, key, "left")
+    flag = F.col("flag")
+    explaining = F.when(flag == OUTFLOW, F.col("cycles_opened")).otherwise(F.col("cycles_closed"))
+    conclusion = F.when(flag == BALANCED, BALANCED).when(explaining > 0, "LEGITIMATE")
     return (
-        explained_by_cycles(months, cycles)
-        .join(reconciliation.select(*_HOLDER_MONTH, "verdict"), _HOLDER_MONTH, "left")
-        .join(flow.select(*_HOLDER_MONTH, "lost_rows"), _HOLDER_MONTH, "left")
+        months.join(reconciliation.select(*key, "verdict"), key, "left")
+        .join(flow.select(*key, "lost_rows"), key, "left")
         .select(
-            *_HOLDER_MONTH,
+            *key,
             F.col("verdict").alias("shift_verdict"),
             "lost_rows",
             "net_flow",
-            "cycles_opened",
-            "cycles_closed",
-            "conclusion",
+            or_zero("cycles_opened").alias("cycles_opened"),
+            or_zero("cycles_closed").alias("cycles_closed"),
+            conclusion.otherwise(INVESTIGATE).alias("conclusion"),
         )
     )

@@ -1,7 +1,5 @@
 """What holders invest in, what is still placed, and what rolls over at which rate."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from ledgerloom.functions import keywords
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import year_month
 from ledgerloom.functions.keywords import Keywords
-from ledgerloom.operators.band_join import Band, Ratio, band_join, distinct_points, extreme_amounts
+from ledgerloom.operators.band_join import Band, Ratio, band_join
+from ledgerloom.operators.band_totals import band_totals, extreme_amounts
 from ledgerloom.operators.chains import chain_ends
 from ledgerloom.reports import cycles
 from ledgerloom.storage.scratch import materialize
@@ -17,7 +16,7 @@ from ledgerloom.storage.scratch import materialize
 TYPICAL_TERM_DAYS = 180
 
 # A return is placed again within ten days, less at most a twentieth.
-ROLLOVER = Band(Ratio(Decimal("0.95"), Decimal("1.00")), 0, 10, left="credit", right="debit")
+ROLLOVER = Band(Ratio.percent(95, 100), min_days=0, max_days=10, left="credit", right="debit")
 
 _NEWTON_STEPS = 12
 
@@ -97,12 +96,12 @@ def placement_returns(movements: DataFrame) -> DataFrame:
     """Each debit of ``keyword_cycles`` with the credit whose term is most typical, if any."""
     band, point = cycles.KEYWORD, ["debit_amt", "holder_id", "debit_date"]
     placed = cycles.debits(movements, keywords.CYCLE_DEBIT)
-    returned = distinct_points(cycles.credits(movements, keywords.CYCLE_CREDIT), "credit")
+    returned = cycles.credits(movements, keywords.CYCLE_CREDIT)
     off_term = F.abs(band.days() - TYPICAL_TERM_DAYS)
     best = (
-        band_join(placed.select(point).distinct(), returned, band)
+        band_totals(placed.select(point).distinct(), returned, band, ["credit_hash", "credit_amt"])
         .groupBy(point)
-        .agg(F.min(F.struct(off_term, "credit_date", "credit_hash", "credit_amt")).alias("best"))
+        .agg(F.min(F.struct(off_term, "credit_date", "best.*")).alias("best"))
     )
     return placed.join(best, point, "left").select(
         "holder_id", "debit_hash", "debit_date", "debit_amt", "best.credit_date", "best.credit_amt"
@@ -115,9 +114,9 @@ def reinvestment_chains(movements: DataFrame) -> DataFrame:
     point = ["credit_amt", "holder_id", "credit_date"]
     returns = placed.select(point).dropna().distinct()
     successors = (
-        band_join(returns, distinct_points(placed, "debit"), ROLLOVER)
+        band_totals(returns, placed, ROLLOVER, prefer=["debit_hash"])
         .groupBy(point)
-        .agg(F.min(F.struct("debit_date", "debit_hash"))["debit_hash"].alias("next_hash"))
+        .agg(F.min(F.struct("debit_date", "best.debit_hash"))["debit_hash"].alias("next_hash"))
     )
     linked = materialize(placed.join(successors, point, "left"))
 
@@ -184,8 +183,8 @@ def _yearly_factor(terms: Column, returned: Column) -> Column:
         def grown(term: Column) -> Column:
             return term["invested"] * F.exp(rate * term["years"])
 
-        value = F.aggregate(terms, F.lit(0.0), lambda sum_, term: sum_ + grown(term))
-        slope = F.aggregate(terms, F.lit(0.0), lambda sum_, term: sum_ + grown(term) * term["years"])
+        value = F.aggregate(terms, F.lit(0.0), lambda acc, term: acc + grown(term))
+        slope = F.aggregate(terms, F.lit(0.0), lambda acc, term: acc + grown(term) * term["years"])
         return rate - (value - returned) / slope
 
     return F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(0.0), improve))

@@ -81,8 +81,7 @@ def cycles_keyword(spark: SparkSession, data_dir: str, bank: str = ITAU.code) ->
 
 def cycle_monthly_impact(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """How six-month cycles push a month's balance down as they open and up as they close."""
-    pairs = cycles.keyword_cycles(_cycle_movements(spark, data_dir, bank))
-    return as_doubles(cycles.monthly_impact(pairs))
+    return as_doubles(cycles.monthly_impact(_cycle_movements(spark, data_dir, bank)))
 
 
 def cycles_six_month(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:

@@ -1,6 +1,6 @@
 """A closer look at transfers between own banks: flows, ambiguous matches and near misses."""
 
-from decimal import Decimal
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,19 @@ from ledgerloom.models.transfers import (
     DEBIT,
     MAX_LAG_DAYS,
     SIGNATURE,
+    each_other_bank,
     first_partners,
     matched_legs,
     with_signature,
 )
-from ledgerloom.operators.band_join import Band, Ratio, band_join, distinct_points
+from ledgerloom.operators.band_join import Band, Ratio
+from ledgerloom.operators.band_totals import band_totals
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.leg_matching import match_one_to_one
 from ledgerloom.storage.scratch import materialize
 
 # A transfer that lost up to 2% in fees, or was booked a day early or up to two weeks late.
-NEAR_MISS = Band(Ratio(Decimal("0.98"), Decimal("1.00")), min_days=-1, max_days=14)
+NEAR_MISS = Band(Ratio.percent(98, 100), min_days=-1, max_days=14)
 
 
 def flows(movements: DataFrame) -> DataFrame:
@@ -90,18 +92,19 @@ def near_misses(silver: DataFrame, band: Band = NEAR_MISS) -> DataFrame:
     income, expense = _side(silver, INCOME, CREDIT), _side(silver, EXPENSE, DEBIT)
     point = ["credit_amt", "holder_id", "credit_date", "credit_bank"]
     closeness = F.struct(
-        (F.col("debit_amt") - F.col("credit_amt")).alias("shortfall"),
+        (F.col("best.debit_amt") - F.col("credit_amt")).alias("shortfall"),
         F.abs(band.days()),
-        "debit_hash",
+        "best.debit_hash",
         "debit_bank",
         band.days().alias("lag_days"),
     )
-    paid = distinct_points(expense, DEBIT, "debit_bank")
+    paying_bank = each_other_bank("credit_bank").alias("debit_bank")
+    sought = income.select(point).distinct().select("*", paying_bank)
+    at_that_bank = replace(band.reversed(), within=("holder_id", "debit_bank"))
     candidates = (
-        band_join(paid, income.select(point).distinct(), band)
-        .where(F.col("debit_bank") != F.col("credit_bank"))
+        band_totals(sought, expense, at_that_bank, prefer=["debit_amt", "debit_hash"])
         .groupBy(point)
-        .agg(F.sum("debit_rows").alias("candidates"), F.min(closeness).alias("best"))
+        .agg(F.sum("partners").alias("candidates"), F.min(closeness).alias("best"))
     )
     return income.join(candidates, point).select(
         "holder_id",

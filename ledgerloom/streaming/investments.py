@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.keywords import OPEN_ENDED
 from ledgerloom.models import silver
-from ledgerloom.operators.band_join import extreme_amounts
+from ledgerloom.operators.band_totals import extreme_amounts
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.reports import cycles

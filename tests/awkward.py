@@ -29,10 +29,11 @@ _ODD_AMOUNTS = [
 ]
 _ODD_DATES = [None, "", "31/02/2024", " 2024-01-01", "2024-01-01\n", "1/1/2024", "0000-01-01"]
 _TEXTS = [
-    *("INVERSION LETRA", "inversion letra", "INVERSIÓN", "DEB. VARIOS 12", "deb. varios", "CAMBIOS"),
-    *("VTO.\nDE LETRA", "LETRA VTO", "RESCATE FONDO", "PLAZO FIJO", "RETENCION", "IMPRENTA SUR"),
-    *("COMPRA  OUTLET", "compra\N{NO-BREAK SPACE}outlet ", "COMPRA OUTLE", "COMPRA OUTLET 🙂"),
-    *("COMPRA OUTLET 🙃", "SALDO FINAL", "MI SALDO ANTERIOR", "SALDO FINAL ", "", " ", None),
+    *("INVERSION LETRA", "inversion letra", "INVERSIÓN", "DEB. VARIOS 12", "deb. varios"),
+    *("CAMBIOS", "VTO.\nDE LETRA", "LETRA VTO", "RESCATE FONDO", "PLAZO FIJO", "RETENCION"),
+    *("IMPRENTA SUR", "COMPRA  OUTLET", "compra\N{NO-BREAK SPACE}outlet ", "COMPRA OUTLE"),
+    *("COMPRA OUTLET 🙂", "COMPRA OUTLET 🙃", "SALDO FINAL", "MI SALDO ANTERIOR", "SALDO FINAL "),
+    *("", " ", None),
 ]
 _LOAD_TIMES = [
     None,

@@ -85,7 +85,8 @@ def by_table(raw_rows) -> dict[str, list[dict]]:
 
 def landed(file_id, file_path, **columns) -> dict:
     """A row of ``statement_files`` or ``itau_workbooks``."""
-    return {"file_id": file_id, "holder_id": 1, "file_path": file_path, "modified_at": LOADED} | columns
+    file = {"file_id": file_id, "holder_id": 1, "file_path": file_path, "modified_at": LOADED}
+    return file | columns
 
 
 def cell(value, kind=None) -> dict:

@@ -24,8 +24,8 @@ from tests.support import (
 def test_categories_agree_with_held_out_labels(spark, medium_dir, warehouse):
     predicted = queries.description_category_model(spark, medium_dir, warehouse_dir=warehouse.root)
     category_of = dict(rows_of(predicted, "description", "predicted_category"))
-    labels = read_table(spark, medium_dir, "description_labels")
-    held_out = rows_of(labels.where("year(reviewed_at) >= 2025").dropna(), "description", "category")
+    labels = read_table(spark, medium_dir, "description_labels").dropna()
+    held_out = rows_of(labels.where("year(reviewed_at) >= 2025"), "description", "category")
     accuracy = np.mean([category_of[text] == category for text, category in held_out])
     assert accuracy >= 0.8
     assert rows_of(warehouse.read(registry.MODEL_QUALITY), "value") == [(pytest.approx(accuracy),)]
@@ -141,8 +141,8 @@ def test_planted_oddities_lead_their_months_and_cycles_are_left_out(spark, tmp_p
         raw_row("itau", "2024-11-10", None, 92_000, "LETRA"),
     ]
     first = queries.unusual_movements(spark, write_raw(tmp_path, *rows)).where("review_rank = 1")
-    found = [(str(day), reason) for day, reason in rows_of(first, "transaction_date", "main_reason")]
-    assert found == [
+    found = rows_of(first, "transaction_date", "main_reason")
+    assert [(str(day), reason) for day, reason in found] == [
         ("2024-02-10", "amount"),
         ("2024-04-20", "timing"),
         ("2024-08-01", "description"),

@@ -66,7 +66,8 @@ def test_landed_workbooks_are_decoded_in_tasks(spark, warehouse, tmp_path):
     book = {"date_mode": 1, "sheets": [statement_sheet([cell(1.0, "date"), "COMPRA", 2.5])]}
     path = "7/data/itau/debito/debito_xls/a.xls"
     folder = land(tmp_path / "landing", path, json.dumps(book).encode())
-    loaded = load.load_workbooks(warehouse, read_workbook_folder(spark, folder, json.loads), RUN_TIME)
+    decoded = read_workbook_folder(spark, folder, json.loads)
+    loaded = load.load_workbooks(warehouse, decoded, RUN_TIME)
     assert rows_of(loaded, "holder_id", "fecha", "debito") == [(7, "1904-01-02", "2.5")]
 
 

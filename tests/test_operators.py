@@ -2,71 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
-from decimal import Decimal
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.crosscheck import crosscheck_sql
-from ledgerloom.operators import band_join as bands
 from ledgerloom.operators.chains import chain_ends
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.near_texts import one_edit_links
 from ledgerloom.operators.prefilter import FILTER_WORDS, possibly_among
-from ledgerloom.reports import cycles, queries, transfers
+from ledgerloom.reports import queries
 from ledgerloom.session import literal_table
-from tests.support import DAY_ZERO, raw_row, rows_of, run_sql, write_raw
-
-BANDS = {
-    "exact": cycles.EXACT,
-    "six month": cycles.SIX_MONTH,
-    "open ended": cycles.OPEN_ENDED,
-    "near miss": transfers.NEAR_MISS,
-    "same day and amount": bands.Band(bands.Ratio(Decimal(1), Decimal(1)), 0, 0),
-}
-
-
-def random_points(seed):
-    chance = random.Random(seed)
-    sizes = ["0.0001", "1", "490", "900000000000"]
-    factors = ["0.9", "0.95", "0.98", "1", "1", "1.05", "1.1"]
-    nudges = ["0", "0", "0.000001", "-0.000001", "0.009999", "0.01"]
-    return [
-        (
-            number,
-            chance.choice([1, 2]),
-            DAY_ZERO + timedelta(chance.choice([0, 14, 150, 180, 210]) + chance.randrange(-1, 2)),
-            Decimal(chance.choice(sizes)) * Decimal(chance.choice(factors))
-            + Decimal(chance.choice(nudges)),
-        )
-        for number in range(400)
-    ]
-
-
-LEFT, RIGHT = random_points(1), random_points(2)
-
-
-def side(spark, name, points):
-    schema = f"{name}_id int, holder_id bigint, {name}_date date, {name}_amt decimal(18,6)"
-    return literal_table(spark, points, schema)
-
-
-def partners(band):
-    def fits(debit, credit):
-        if isinstance(band.amounts, bands.Tolerance):
-            return abs(credit - debit) < band.amounts.limit
-        return debit * band.amounts.low <= credit <= debit * band.amounts.high
-
-    last = 10**6 if band.max_days is None else band.max_days
-    return [
-        (left, right)
-        for left in LEFT
-        for right in RIGHT
-        if left[1] == right[1] and band.min_days <= (right[2] - left[2]).days <= last
-        if fits(left[3], right[3])
-    ]
+from tests.support import raw_row, rows_of, run_sql, write_raw
 
 
 def groups_of(edges):
@@ -83,38 +31,6 @@ def one_edit_apart(a, b):
     return a != b and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
-@pytest.mark.parametrize("copy_left", [False, True])
-@pytest.mark.parametrize("band", BANDS.values(), ids=BANDS)
-def test_band_join_finds_every_pair_once(spark, band, copy_left):
-    left, right = side(spark, "debit", LEFT), side(spark, "credit", RIGHT)
-    found = rows_of(bands.band_join(left, right, band, copy_left=copy_left), "debit_id", "credit_id")
-    assert found and found == [(debit[0], credit[0]) for debit, credit in partners(band)]
-
-
-def test_left_band_join_keeps_an_unmatched_row_once(spark):
-    band = cycles.SIX_MONTH
-    joined = bands.band_join(side(spark, "debit", LEFT), side(spark, "credit", RIGHT), band, "left")
-    matched = {debit for debit, _ in partners(band)}
-    unmatched = [(point[0],) for point in LEFT if point not in matched]
-    assert rows_of(joined.where("credit_id IS NULL"), "debit_id") == unmatched
-
-
-@pytest.mark.parametrize("name", ["exact", "six month", "open ended"])
-def test_extreme_amounts_keep_every_day_with_a_partner(spark, name):
-    band = BANDS[name]
-    few = bands.extreme_amounts(side(spark, "credit", RIGHT), band)
-    found = rows_of(bands.band_join(side(spark, "debit", LEFT), few, band), "debit_id", "credit_date")
-    assert set(found) == {(debit[0], credit[2]) for debit, credit in partners(band)}
-
-
-@pytest.mark.parametrize("name", ["exact", "six month", "near miss"])
-def test_extreme_dates_keep_a_partner_for_every_row(spark, name):
-    band = BANDS[name]
-    few = bands.extreme_dates(side(spark, "credit", RIGHT), band)
-    found = rows_of(bands.band_join(side(spark, "debit", LEFT), few, band, "left_semi"), "debit_id")
-    assert found == sorted({(debit[0],) for debit, _ in partners(band)})
-
-
 @pytest.mark.parametrize(("words", "most_kept"), [(1, 5000), (FILTER_WORDS, 510)])
 def test_the_prefilter_never_loses_a_key(spark, words, most_kept):
     keys = spark.range(-2500, 2500, 10)
@@ -127,7 +43,7 @@ def test_components_of_a_long_path_a_hub_and_loose_edges(spark, finishing_edges)
     chance = random.Random(3)
     edges = [(n, n + 1) for n in range(100)] + [(500, n) for n in range(501, 600)] + [(-1, -1)]
     edges += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(100)]
-    labels = connected_components(literal_table(spark, edges, "a bigint, b bigint"), finishing_edges)
+    labels = connected_components(literal_table(spark, edges, "a long, b long"), finishing_edges)
     members = defaultdict(list)
     for node, component in rows_of(labels):
         members[component].append(node)
@@ -153,9 +69,9 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
             head, tail = base[:place], base[place:]
             variants = [base, head + "x" + tail, head + "y" + tail, head + tail[1:]]
             texts.update(chance.sample([*variants, head + "z" + tail[1:]], 2))
-    texts = sorted(texts)
-    links = rows_of(one_edit_links(literal_table(spark, [*enumerate(texts)], "id int, text string")))
-    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if one_edit_apart(texts[a], texts[b])]
+    numbered = list(enumerate(sorted(texts)))
+    links = rows_of(one_edit_links(literal_table(spark, numbered, "id int, text string")))
+    pairs = [(a, b) for (a, x), (b, y) in combinations(numbered, 2) if one_edit_apart(x, y)]
     assert {tuple(sorted(link)) for link in links} <= set(pairs)
     assert groups_of(links) == groups_of(pairs)
 

@@ -41,13 +41,9 @@ def test_each_check_notices_its_defect(built, check):
 
 
 def test_all_checks_run_and_count_rows_or_values_by_their_kind(built):
-    def read(table):
-        rows = built.read(table)
-        if table == tables.SILVER:
-            return rows.withColumns({"bank_code": F.lit("x"), "row_hash": F.lit(None).cast("string")})
-        return rows
-
-    row_count, results = checks.check_table(read, tables.SILVER)
+    defects = {"bank_code": F.lit("x"), "row_hash": F.lit(None).cast("string")}
+    spoiled = {tables.SILVER: built.read(tables.SILVER).withColumns(defects)}
+    row_count, results = checks.check_table(spoiled.get, tables.SILVER)
     assert [result.failing_rows for result in results] == [0, 1, 0, row_count]
     with pytest.raises(checks.QualityError, match="accepted_values.*not_null"):
         checks.require_passed(results)
@@ -123,7 +119,8 @@ def test_rejected_rows_keep_their_text_cause_and_number(spark, tmp_path):
         *[raw_row("itau", "2024-01-01", 5)] * 3,
         raw_row("itau", "2024-01-02", 5),
     )
-    assert rows_of(row_loss.rejected_rows(read_raw(spark, folder)), "cause", "date_text", "copies") == [
+    rejected = row_loss.rejected_rows(read_raw(spark, folder))
+    assert rows_of(rejected, "cause", "date_text", "copies") == [
         ("balance", None, 1),
         ("blank", None, 1),
         ("repeated", "01/01/2024", 1),

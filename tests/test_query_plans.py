@@ -45,7 +45,8 @@ def plan_of(spark, capsys):
 
 @pytest.mark.parametrize("query", MATCHING_QUERIES)
 def test_matching_needs_no_product_broadcast_or_single_task(spark, stored, plan_of, query):
-    assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan_of(query(spark, stored)))
+    plan = plan_of(query(spark, stored))
+    assert not re.search("Cartesian|Broadcast|SinglePartition|Python", plan)
 
 
 def test_band_joins_are_keyed_by_amount_and_day_as_well_as_holder(spark, stored, plan_of):

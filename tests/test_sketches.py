@@ -22,7 +22,8 @@ def silver(folder):
 
 def test_distinct_counts_are_within_five_percent(spark, folder, silver):
     members = defaultdict(list)
-    for bank, month, *member in rows_of(silver, "bank_code", "year_month", "description", "holder_id"):
+    columns = ["bank_code", "year_month", "description", "holder_id"]
+    for bank, month, *member in rows_of(silver, *columns):
         for scope in (bank, "all_banks"):
             for period in (month, month[:4], "all"):
                 members[scope, period].append(member)

@@ -3,7 +3,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom.session import literal_table
 from ledgerloom.storage import scratch
@@ -45,7 +44,7 @@ def test_replacing_forgets_batches_and_leaves_earlier_readers_alone(warehouse, r
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, rows):
     warehouse.replace(KEYED, rows((1, "a")))
-    failing = spark.range(4).select("id", F.raise_error("lost executor").cast("string").alias("value"))
+    failing = spark.range(4).selectExpr("id", "string(raise_error('lost executor')) AS value")
     with pytest.raises(Exception, match="lost executor"):
         warehouse.replace(KEYED, failing)
     assert rows_of(warehouse.read(KEYED)) == [(1, "a")]

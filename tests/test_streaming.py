@@ -44,9 +44,10 @@ def run_in_parts(warehouse, tmp_path, monkeypatch):
                 raise Stopped
             return stored
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-            patch.setattr(warehouse, "_write", write_and_stop)
+        monkeypatch.setattr(warehouse, "_write", write_and_stop)
+        with pytest.raises(StreamingQueryException, match="Stopped"):
             job(warehouse, source(deliver(1)))
+        monkeypatch.undo()
         return job(warehouse, source(str(folder)))
 
     return run
