@@ -6,7 +6,10 @@ from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.amounts import total
+from ledgerloom.functions.dates import year_month
 from ledgerloom.functions.text import words
+from ledgerloom.models.silver import EXPENSE, is_type
 
 MODEL_NAME = "description_category"
 
@@ -54,5 +57,16 @@ def known_descriptions(movements: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def spending(model: PipelineModel | None, silver: DataFrame) -> DataFrame:
+    """Expense per holder, month and predicted category, which is null without a description."""
+    category = F.when(F.col("description").isNotNull(), F.col("predicted_category"))
+    month = year_month("transaction_date").alias("year_month")
+    return (
+        predict(model, silver.where(is_type(EXPENSE)))
+        .groupBy("holder_id", month, category.alias("category"))
+        .agg(F.count("*").alias("movements"), total("debit_amount").alias("expense"))
+    )
+
+
 def _tokens() -> Column:
     return words("description").alias("tokens")

@@ -40,6 +40,13 @@ def description_category_model(
     return categories.predict(model, known)
 
 
+def spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holder's monthly expense by category, from the stored model or else from all labels."""
+    model = registry.load_model(Warehouse(spark, data_dir), categories.MODEL_NAME)
+    model = model or categories.train(read_table(spark, data_dir, "description_labels"))
+    return as_doubles(categories.spending(model, read_silver(spark, data_dir)))
+
+
 def transfer_likelihood_model(
     spark: SparkSession,
     data_dir: str,

@@ -1,10 +1,11 @@
 """Groups of holders with similar cash flow, so that alert thresholds can be set per group."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import in_parallel
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Table
 
@@ -25,14 +26,22 @@ def holder_traits(monthly_total: DataFrame) -> DataFrame:
     )
 
 
-def assign_segments(traits: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
-    """``holder_traits`` with a ``segment``, by k-means on the standardised traits."""
+def assign_segments(traits: DataFrame, segments: int = SEGMENTS, starts: int = 3) -> DataFrame:
+    """``holder_traits`` with a ``segment``, by k-means on the standardised traits.
+
+    One start can settle on a poor grouping, so the tightest of several is kept.
+    """
     traits = materialize(traits)
     if traits.isEmpty():
         return traits.withColumn("segment", F.lit(0))
     points = traits.withColumn("features", _standardised(traits))
-    model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
+
+    models = in_parallel(traits.sparkSession, fit, range(starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def centres(segmented: DataFrame) -> DataFrame:

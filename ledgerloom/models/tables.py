@@ -3,16 +3,16 @@
 from ledgerloom.banks import BANKS
 from ledgerloom.storage.warehouse import Table
 
-_BY_BANK_AND_DATE = ("bank_code", "transaction_date")
+_BY_DATE = ("transaction_date",)
 
 BRONZE = {bank: Table("bronze", bank.table) for bank in BANKS}
 
-SILVER = Table("silver", "stg_movimientos", ("row_hash", "holder_id"), _BY_BANK_AND_DATE)
+SILVER = Table("silver", "stg_movimientos", ("row_hash", "holder_id"), _BY_DATE)
 TYPE_HISTORY = Table("silver", "movement_type_history")
 
 DIM_BANK = Table("gold", "dim_bank")
 DIM_DATE = Table("gold", "dim_date")
-FACT = Table("gold", "fact_transactions", sort_by=_BY_BANK_AND_DATE)
+FACT = Table("gold", "fact_transactions", sort_by=_BY_DATE)
 MONTHLY = Table("gold", "agg_monthly_cashflow", ("holder_id", "year_month", "bank_code"))
 MONTHLY_TOTAL = Table("gold", "agg_monthly_cashflow_total", ("holder_id", "year_month"))
 QUARTERLY = Table("gold", "agg_quarterly_cashflow")

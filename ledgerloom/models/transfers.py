@@ -21,6 +21,7 @@ SIGNATURE = ["holder_id", "transaction_date", "debit_leg", "credit_leg", "bank_c
 
 # Stands for a side that is not positive. Zero is taken: 0.004 is a leg and rounds to it.
 _NO_LEG = -1
+_BLOCK_DAYS = 16
 
 
 def with_signature(movements: DataFrame) -> DataFrame:
@@ -99,12 +100,11 @@ def transfer_pairs(movements: DataFrame) -> DataFrame:
     The join key holds the paying bank and a block of days besides holder and amount, so a popular
     amount is spread over many keys and legs at one bank never meet.
     """
-    block_days = MAX_LAG_DAYS + 1
-    debits = _side(movements, DEBIT).withColumn("block", day_block("debit_date", block_days))
+    debits = _side(movements, DEBIT).withColumn("block", day_block("debit_date", _BLOCK_DAYS))
     credits = (
         _side(movements, CREDIT)
         .withColumn("debit_bank", each_other_bank("credit_bank"))
-        .withColumn("block", F.explode(day_blocks("credit_date", block_days, MAX_LAG_DAYS, 0)))
+        .withColumn("block", F.explode(day_blocks("credit_date", _BLOCK_DAYS, MAX_LAG_DAYS, 0)))
     )
     lag_days = F.datediff("credit_date", "debit_date")
     return (

@@ -60,6 +60,11 @@ def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(statements.balance_check(read_raw(spark, data_dir, ITAU.code)))
 
 
+def statement_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itaú and BBVA deliveries whose running balance jumps, which points to lost lines."""
+    return statements.balance_breaks(read_canonical(spark, data_dir))
+
+
 def missing_statement_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months without movements in an account, which usually mean a statement was never loaded."""
     return statements.missing_months(read_canonical(spark, data_dir))

@@ -7,6 +7,8 @@ from ledgerloom.functions.amounts import or_zero, total
 from ledgerloom.models.bronze import filter_cause
 from ledgerloom.models.silver import copy_details, fingerprinted, typed_rows
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.prefilter import possibly_among
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Table
 
 REJECTED_ROWS = Table("quarantine", "rejected_rows")
@@ -16,26 +18,29 @@ CAUSES = ("balance", "blank", "undated", "repeated")
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The unified raw rows that silver leaves out, each with its first ``cause``.
 
-    A row stands for ``copies`` identical ones. Repeats are found by joining back to the copy that
-    silver keeps, which unlike a window lets Spark split a movement with very many copies.
+    A row stands for ``copies`` identical ones. Whole rows are shuffled only for the movements that
+    a narrow count finds repeated, and the copy that silver keeps is found by an aggregate and a
+    join, which unlike a window let Spark split a movement with very many copies.
     """
     cause = F.coalesce(filter_cause(), F.when(F.col("transaction_date").isNull(), "undated"))
-    sorted_out = typed_rows(raw).withColumn("cause", cause)
-    unusable = sorted_out.where(F.col("cause").isNotNull()).withColumn("copies", F.lit(1))
+    rows = fingerprinted(typed_rows(raw)).withColumn("cause", cause)
+    unusable = rows.where(F.col("cause").isNotNull()).withColumn("copies", F.lit(1))
 
     key = ["row_hash", "holder_id"]
+    usable = rows.where(F.col("cause").isNull())
     texts = [name for name in raw.columns if name.endswith("_text")]
-    usable = fingerprinted(sorted_out.where(F.col("cause").isNull()))
-    copy = F.struct(copy_details(usable), *texts)
-    kept = usable.groupBy(key).agg(F.max(copy).alias("kept"), F.count("*").alias("found"))
+    variants = materialize(
+        possibly_among(usable, usable.groupBy(key).count().where("count > 1"), key)
+        .groupBy("row_hash", *raw.columns, F.struct(copy_details(rows), *texts).alias("copy"))
+        .count()
+    )
+    surplus = F.col("count") - (F.col("copy") == F.col("kept")).cast("int")
     repeated = (
-        usable.join(kept.where(F.col("found") > 1), key)
-        .groupBy(*raw.columns, (copy == F.col("kept")).cast("int").alias("kept_copies"))
-        .agg(F.lit("repeated").alias("cause"), F.count("*").alias("found"))
-        .withColumn("copies", F.col("found") - F.col("kept_copies"))
+        variants.join(variants.groupBy(key).agg(F.max("copy").alias("kept")), key)
+        .withColumns({"cause": F.lit("repeated"), "copies": surplus})
         .where(F.col("copies") > 0)
     )
-    return union_all(rows.select(*raw.columns, "cause", "copies") for rows in (unusable, repeated))
+    return union_all(part.select(*raw.columns, "cause", "copies") for part in (unusable, repeated))
 
 
 def loss_by_cause(raw: DataFrame, rejected: DataFrame) -> DataFrame:

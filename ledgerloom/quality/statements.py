@@ -39,6 +39,32 @@ def balance_check(itau_raw: DataFrame) -> DataFrame:
     )
 
 
+def balance_breaks(canonical: DataFrame) -> DataFrame:
+    """The deliveries whose running balance jumps, which is where lines were lost or misread.
+
+    Lines have no order, but each leads from one balance to another. In a complete statement every
+    balance is reached as often as it is left, except the first. Each further such start is a break.
+    """
+    delivery = [*_ACCOUNT, "source_file", "ingested_at"]
+    after = F.col("balance_amount")
+    before = after + or_zero("debit_amount") - or_zero("credit_amount")
+    ends = F.create_map(F.lit(1), before, F.lit(-1), after)
+    balances = (
+        canonical.dropna(subset=[*delivery, "balance_amount"])
+        .select(*delivery, "row_hash", "balance_amount", "debit_amount", "credit_amount")
+        .distinct()
+        .select(*delivery, F.explode(ends).alias("leaves", "balance"))
+        .groupBy(*delivery, "balance")
+        .agg(F.count_if(F.col("leaves") > 0).alias("lines"), F.sum("leaves").alias("starts"))
+    )
+    starts = total("starts", F.col("starts") > 0)
+    return (
+        balances.groupBy(delivery)
+        .agg(F.sum("lines").alias("lines"), (starts - 1).alias("breaks"))
+        .where(F.col("breaks") > 0)
+    )
+
+
 def missing_months(movements: DataFrame) -> DataFrame:
     """Runs of months without a movement between two months in which the account has some."""
     month = F.col("month")

@@ -40,7 +40,9 @@ def top_descriptions(silver: DataFrame, limit: int = TOP_DESCRIPTIONS) -> DataFr
 
 def _income_by(silver: DataFrame, *columns: str) -> GroupedData:
     month = year_month("transaction_date").alias("year_month")
-    return silver.where(is_type(INCOME)).groupBy("holder_id", month, *columns)
+    # The type implies a credit, but only the credit can be tested before rows are classified.
+    income = silver.where(is_type(INCOME) & (F.col("credit_amount") > 0))
+    return income.groupBy("holder_id", month, *columns)
 
 
 def _totals(silver: DataFrame, column: str) -> DataFrame:

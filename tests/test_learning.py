@@ -1,7 +1,5 @@
 """Models against held-out data."""
 
-from datetime import datetime
-
 import numpy as np
 import pytest
 
@@ -21,6 +19,14 @@ from tests.support import (
 )
 
 
+def labelled(training, held_out=()):
+    """The table ``description_labels`` from made-up pairs of description and category."""
+    dated = [(*pair, LOADED) for pair in training]
+    dated += [(*pair, queries.HELD_OUT_FROM) for pair in held_out]
+    names = ("label_id", "description", "category", "reviewed_at")
+    return {"description_labels": [dict(zip(names, (n, *row))) for n, row in enumerate(dated)]}
+
+
 def test_categories_agree_with_held_out_labels(spark, medium_dir, warehouse):
     predicted = queries.description_category_model(spark, medium_dir, warehouse_dir=warehouse.root)
     category_of = dict(rows_of(predicted, "description", "predicted_category"))
@@ -35,12 +41,9 @@ def test_categories_agree_with_held_out_labels(spark, medium_dir, warehouse):
 
 
 def test_categories_ignore_case_and_later_labels_and_cover_any_text(spark, tmp_path):
-    later = datetime(2025, 1, 1)
-    labels = [("SUELDO", "salary", LOADED), ("TAXI", "transport", LOADED), ("TAXI", None, LOADED)]
-    labels += [("TAXI", "cash", later)] * 5 + [(None, "cash", LOADED)]
-    names = ("label_id", "description", "category", "reviewed_at")
+    training = [("SUELDO", "salary"), ("TAXI", "transport"), ("TAXI", None), (None, "cash")]
     tables = by_table([raw_row("itau", text=text) for text in (" taxi ", "", "🙂", None)])
-    tables["description_labels"] = [dict(zip(names, (n, *row))) for n, row in enumerate(labels)]
+    tables |= labelled(training, held_out=[("TAXI", "cash")] * 5)
     predicted = rows_of(queries.description_category_model(spark, write_tables(tmp_path, tables)))
     assert predicted[1:4] == [
         (" taxi ", 1, "transport"),
@@ -50,6 +53,18 @@ def test_categories_ignore_case_and_later_labels_and_cover_any_text(spark, tmp_p
     assert len(predicted) == 5 and {row[2] for row in predicted} == {"salary", "transport"}
 
 
+def test_spending_is_split_by_category_and_leaves_transfers_out(spark, tmp_path):
+    payments = [(1, 30, "TAXI 1"), (2, 12, "taxi 2"), (3, 500, "ALQUILER"), (4, 7, None)]
+    rows = [raw_row("itau", day, amount, None, text) for day, amount, text in payments]
+    rows += [raw_row("itau", 5, 99, None, "TAXI"), raw_row("bbva", 5, None, 99)]
+    tables = by_table(rows) | labelled([("TAXI", "transport"), ("ALQUILER", "housing")])
+    assert rows_of(queries.spending_by_category(spark, write_tables(tmp_path, tables))) == [
+        (1, "2024-01", None, 1, 7.0),
+        (1, "2024-01", "housing", 1, 500.0),
+        (1, "2024-01", "transport", 2, 42.0),
+    ]
+
+
 def test_without_labels_there_is_no_category(spark, awkward_dir):
     predicted = queries.description_category_model(spark, awkward_dir)
     assert set(rows_of(predicted, "predicted_category")) == {(None,)}
