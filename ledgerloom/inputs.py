@@ -4,7 +4,7 @@ The folder holds input tables, landed files or a warehouse. A layer that is stor
 it is. Any other is computed on the way from the layer below, and only as far as the job needs it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -92,12 +92,14 @@ def read_movements(
     return silver.latest_copies(rows.drop(*silver.INCIDENTALS))
 
 
-def read_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver rows, with the columns that reports use."""
+def read_silver(
+    spark: SparkSession, folder: str, without: Sequence[str] = silver.INCIDENTALS
+) -> DataFrame:
+    """The silver rows, by default with just the columns that reports use."""
     warehouse = Warehouse(spark, folder)
     if warehouse.exists(SILVER):
-        return warehouse.read(SILVER).drop(*silver.INCIDENTALS)
-    return silver.classified(read_canonical(spark, folder).drop(*silver.INCIDENTALS))
+        return warehouse.read(SILVER).drop(*without)
+    return silver.build_silver(read_raw(spark, folder), without)
 
 
 def read_monthly(spark: SparkSession, folder: str) -> DataFrame:

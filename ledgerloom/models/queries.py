@@ -7,7 +7,7 @@ checkpoint folder, and run the checks declared on it.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.amounts import as_doubles
-from ledgerloom.inputs import read_canonical, read_monthly, read_movements, read_silver
+from ledgerloom.inputs import read_canonical, read_monthly, read_movements, read_raw, read_silver
 from ledgerloom.models import gold, silver, tables, transfers
 from ledgerloom.plans.build import publish
 from ledgerloom.storage.warehouse import Table, Warehouse
@@ -37,7 +37,7 @@ def silver_movements(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store every movement once, classified as income, expense or transfer."""
-    rows = silver.classified(read_canonical(spark, data_dir))
+    rows = silver.build_silver(read_raw(spark, data_dir))
     return _published(tables.SILVER, rows, warehouse_dir)
 
 
@@ -60,10 +60,10 @@ def fact_transactions(
 ) -> DataFrame:
     """Store the fact table, and the two dimensions that its keys are checked against."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rows = read_canonical(spark, data_dir)
+    raw = read_raw(spark, data_dir)
     warehouse.replace(tables.DIM_BANK, gold.dim_bank(spark))
-    warehouse.replace(tables.DIM_DATE, gold.dim_date(rows))
-    facts = gold.fact_transactions(silver.classified(rows))
+    warehouse.replace(tables.DIM_DATE, gold.dim_date(silver.canonical(raw)))
+    facts = gold.fact_transactions(silver.build_silver(raw))
     return as_doubles(publish(warehouse, tables.FACT, facts))
 
 

@@ -4,6 +4,7 @@ Expressions that every job and micro-batch needs are built once, since each step
 a call into the JVM. No data is cached.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from ledgerloom.functions.dates import in_month, parse_date
 from ledgerloom.functions.keywords import Keywords, any_of
 from ledgerloom.models import transfers
 from ledgerloom.models.bronze import bronze_rows
+from ledgerloom.operators.hot_keys import Split, split_hot
 
 INCOME, EXPENSE, TRANSFER = "income", "expense", "internal_transfer"
 MOVEMENT_TYPES = (INCOME, EXPENSE, TRANSFER)
@@ -60,14 +62,14 @@ IDENTITY = [
 ]
 
 # Carried along into the stored table; no rule or report looks at them.
-INCIDENTALS = [
+INCIDENTALS = (
     "source_file",
     "source_stream",
     "account_id_raw",
     "value_date",
     "balance_amount",
     "currency",
-]
+)
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:
@@ -147,16 +149,36 @@ def movement_type(is_transfer: Column) -> Column:
     return F.when(is_transfer, TRANSFER).when(only_credit, INCOME).otherwise(EXPENSE)
 
 
-def classified(rows: DataFrame) -> DataFrame:
-    """The silver rows that ``canonical`` rows amount to."""
-    flagged = transfers.flag_transfers(latest_copies(rows), among=rows)
-    typed = flagged.withColumn("movement_type", movement_type(F.col("is_transfer")))
-    return typed.selectExpr(*_present(typed, SILVER_COLUMNS))
+def fold_and_match(rows: Split, *aggregates: Column) -> DataFrame:
+    """One row per movement: its ``IDENTITY``, aggregates over its copies, and ``is_transfer``.
+
+    ``rows`` are ``canonical`` rows split by holder. Ordinary holders are matched and folded where
+    they lie. Hot ones take a few more shuffles, on keys that keep them spread over the cluster.
+    """
+    any_leg = F.bool_or("matched").alias("is_transfer")
+    movements = transfers.flag_legs(rows.ordinary).groupBy(IDENTITY).agg(*aggregates, any_leg)
+    if rows.hot is None:
+        return movements
+    folded = rows.hot.groupBy(IDENTITY).agg(*aggregates)
+    return movements.unionByName(transfers.flag_transfers(folded, among=rows.hot))
+
+
+def classified(rows: Split) -> DataFrame:
+    """The silver rows that ``canonical`` rows, split by holder, amount to."""
+    movements = fold_and_match(rows, F.max(copy_details(rows.ordinary)).alias("copy")).select(
+        "*", "copy.*", movement_type(F.col("is_transfer")).alias("movement_type")
+    )
+    return movements.selectExpr(*_present(movements, SILVER_COLUMNS))
+
+
+def build_silver(raw: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """The silver table for unified raw rows, less those ``INCIDENTALS`` that are not wanted."""
+    return classified(by_holder(raw).map(lambda part: canonical(part).drop(*without)))
 
 
-def build_silver(raw: DataFrame) -> DataFrame:
-    """The silver table for unified raw rows."""
-    return classified(canonical(raw))
+def by_holder(rows: DataFrame) -> Split:
+    """The rows split into those of ordinary and of hot holders, by a count that runs at once."""
+    return split_hot(rows, "holder_id")
 
 
 def type_history(rows: DataFrame) -> DataFrame:

@@ -42,25 +42,22 @@ def first_partners(movements: DataFrame, rank: Column) -> DataFrame:
     rows collapse to signatures before the shuffle, so an amount that a holder moves a million
     times a day takes one row a day in the window that looks for partners.
     """
-    legs = (
-        with_signature(movements)
-        .groupBy(SIGNATURE)
-        .agg(F.min(rank).alias("rank"), F.count("*").alias("movements"))
-        .selectExpr(
-            "*",
-            "unix_date(transaction_date) AS day",
-            f"stack(2, '{DEBIT}', debit_leg, '{CREDIT}', credit_leg) AS (side, amount)",
-        )
-        .where(f"amount != {_NO_LEG}")
-    )
-    firsts = {f"first_at_{code}": _first_partner_at(code) for code in BANK_CODES}
-    return (
-        legs.withColumns(firsts)
-        .where(F.coalesce(*firsts).isNotNull())
-        .select(*SIGNATURE, "side", "amount", "movements", _partners_found())
+    signatures = with_signature(movements).groupBy(SIGNATURE)
+    legs = _legs(signatures.agg(F.min(rank).alias("rank"), F.count("*").alias("movements")))
+    return legs.where("matched").select(
+        *SIGNATURE, "side", "amount", "movements", _partners_found()
     )
 
 
+def flag_legs(rows: DataFrame) -> DataFrame:
+    """Each row once per leg, or once if it has none, with whether that leg is ``matched``.
+
+    All rows of one holder and amount pass through one window. That needs no join, but suits only
+    holders known to be small; ``flag_transfers`` takes any.
+    """
+    return _legs(with_signature(rows).withColumn("rank", F.lit(True)))
+
+
 def flag_transfers(movements: DataFrame, among: DataFrame) -> DataFrame:
     """The movements with ``is_transfer``: whether one of their legs has a match.
 
@@ -124,6 +121,17 @@ def transfer_pairs(movements: DataFrame) -> DataFrame:
     )
 
 
+def _legs(signed: DataFrame) -> DataFrame:
+    legs = signed.selectExpr(
+        "*",
+        "unix_date(transaction_date) AS day",
+        f"stack(2, '{DEBIT}', debit_leg, '{CREDIT}', credit_leg) AS (side, amount)",
+    ).where(f"amount != {_NO_LEG} OR side = '{DEBIT}' AND credit_leg = {_NO_LEG}")
+    firsts = {f"first_at_{code}": _first_partner_at(code) for code in BANK_CODES}
+    matched = F.expr(f"amount != {_NO_LEG} AND coalesce({', '.join(firsts)}) IS NOT NULL")
+    return legs.withColumns(firsts).withColumn("matched", matched)
+
+
 @cache
 def _leg_amount(side: str) -> Column:
     amount = F.col(f"{side}_amount")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import dates
 from ledgerloom.models import gold, silver
 from ledgerloom.models.tables import MONTHLY, MONTHLY_TOTAL, SILVER
-from ledgerloom.models.transfers import MAX_LAG_DAYS, flag_transfers
+from ledgerloom.models.transfers import MAX_LAG_DAYS
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.storage.scratch import materialize
@@ -26,7 +26,7 @@ def merge_batch(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> DataFr
     if batch in warehouse.applied_batches(SILVER):
         return warehouse.read_batch(SILVER, batch)
     if not warehouse.exists(SILVER):
-        return warehouse.apply(SILVER, silver.classified(arrivals), batch)
+        return warehouse.apply(SILVER, silver.classified(silver.by_holder(arrivals)), batch)
     neighbours = _near(warehouse.read_versions(SILVER), arrivals)
     return warehouse.apply(SILVER, _changes(neighbours, arrivals), batch)
 
@@ -101,7 +101,7 @@ def restate_totals(
     key = list(MONTHLY_TOTAL.key)
     months = materialize(_with_months_in_reach(arrivals).select(key).distinct())
     context = possibly_among(_with_months_in_reach(rows), months, key)
-    totals = gold.monthly_total(gold.monthly_cashflow(silver.classified(context)))
+    totals = gold.monthly_total(gold.monthly_cashflow(silver.classified(silver.by_holder(context))))
     old = [f"old_{name}" for name in _MEASURES]
     published = warehouse.read(MONTHLY_TOTAL).select(*key, *_MEASURES).toDF(*key, *old)
     change_kind = F.when(F.col("old_movements_count").isNull(), "added").otherwise("restated")
@@ -133,9 +133,9 @@ def _from_earliest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _changes(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Silver rows that are new or differ; ``neighbours`` may hold outdated versions of a row."""
-    versions = union_all([neighbours, arrivals])
     is_stored, copy = F.col("movement_type").isNotNull(), silver.copy_details(arrivals)
-    merged = versions.groupBy(silver.IDENTITY).agg(
+    merged = silver.fold_and_match(
+        silver.by_holder(union_all([neighbours, arrivals])),
         F.max(copy).alias("copy"),
         F.max(copy).eqNullSafe(F.max(F.when(is_stored, copy))).alias("same_copy"),
         (F.count_if(silver.is_type(silver.TRANSFER)) > 0).alias("was_transfer"),
@@ -143,8 +143,7 @@ def _changes(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
     is_transfer, was_transfer = F.col("is_transfer"), F.col("was_transfer")
     movement_type = silver.movement_type(is_transfer | was_transfer).alias("movement_type")
     return (
-        flag_transfers(merged, among=versions)
-        .where(~F.col("same_copy") | (is_transfer & ~was_transfer))
+        merged.where(~F.col("same_copy") | (is_transfer & ~was_transfer))
         .select("*", "copy.*", movement_type)
         .selectExpr(*silver.SILVER_COLUMNS)
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.banks import BBVA, ITAU, SCOTIA
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.inputs import (
-    read_canonical,
     read_conversion_log,
     read_landed,
     read_raw,
@@ -149,11 +148,11 @@ def incremental_silver_merge(
 
     A warehouse without silver first gets it from the earlier loads.
     """
-    warehouse, rows = Warehouse(spark, warehouse_dir), read_canonical(spark, data_dir)
+    warehouse, raw = Warehouse(spark, warehouse_dir), read_raw(spark, data_dir)
     if not warehouse.exists(tables.SILVER):
-        warehouse.replace(tables.SILVER, silver.classified(rows.where(loaded_before(since))))
+        warehouse.replace(tables.SILVER, silver.build_silver(raw.where(loaded_before(since))))
     before = warehouse.read(tables.SILVER)
-    incremental.merge_by_load_month(warehouse, rows.where(~loaded_before(since)))
+    incremental.merge_by_load_month(warehouse, silver.canonical(raw.where(~loaded_before(since))))
     return incremental.silver_differences(before, warehouse.read(tables.SILVER))
 
 
@@ -167,10 +166,11 @@ def refresh_monthly_cashflow(
 
     A warehouse without the table first gets it from the earlier loads.
     """
-    warehouse, rows = Warehouse(spark, warehouse_dir), read_canonical(spark, data_dir)
+    warehouse, raw = Warehouse(spark, warehouse_dir), read_raw(spark, data_dir)
     if not warehouse.exists(tables.MONTHLY_TOTAL):
-        monthly = gold.monthly_cashflow(silver.classified(rows.where(loaded_before(since))))
+        monthly = gold.monthly_cashflow(silver.build_silver(raw.where(loaded_before(since))))
         warehouse.replace(tables.MONTHLY_TOTAL, gold.monthly_total(monthly))
     batch = f"refresh{len(warehouse.applied_batches(tables.MONTHLY_TOTAL)) + 1}"
+    rows = silver.canonical(raw)
     arrivals = rows.where(~loaded_before(since))
     return as_doubles(incremental.restate_totals(warehouse, rows, arrivals, batch))

@@ -40,7 +40,7 @@ def top_descriptions(silver: DataFrame, limit: int = TOP_DESCRIPTIONS) -> DataFr
 
 def _income_by(silver: DataFrame, *columns: str) -> GroupedData:
     month = year_month("transaction_date").alias("year_month")
-    # The type implies a credit, but only the credit can be tested before rows are classified.
+    # The type implies a credit, but only the credit can be tested before copies are folded.
     income = silver.where(is_type(INCOME) & (F.col("credit_amount") > 0))
     return income.groupBy("holder_id", month, *columns)
 

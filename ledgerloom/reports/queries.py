@@ -8,14 +8,13 @@ from ledgerloom.functions import keywords
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.inputs import (
     for_rereading,
-    read_canonical,
     read_monthly,
     read_monthly_total,
     read_movements,
     read_silver,
 )
 from ledgerloom.models import gold, tables
-from ledgerloom.models.silver import TRANSFER, classified, is_type, may_mention, restrict
+from ledgerloom.models.silver import TRANSFER, is_type, may_mention, restrict
 from ledgerloom.plans.build import publish
 from ledgerloom.reports import (
     cashflow,
@@ -146,9 +145,9 @@ def bank_calendar_cashflow(
 ) -> DataFrame:
     """Store the bank dimension, and report cash flow by bank, half-year and kind of day."""
     dim_bank = publish(Warehouse(spark, warehouse_dir), tables.DIM_BANK, gold.dim_bank(spark))
-    rows = read_canonical(spark, data_dir)
-    fact = gold.fact_transactions(classified(rows))
-    return as_doubles(cashflow.by_bank_and_calendar(fact, dim_bank, gold.dim_date(rows)))
+    dim_date = gold.dim_date(read_movements(spark, data_dir))
+    fact = gold.fact_transactions(read_silver(spark, data_dir, without=()))
+    return as_doubles(cashflow.by_bank_and_calendar(fact, dim_bank, dim_date))
 
 
 def daily_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from ledgerloom.storage.warehouse import Warehouse
 from tests import awkward
 from tests.support import start_session, write_tables
@@ -13,6 +14,14 @@ def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("catalog"))
 
 
+@pytest.fixture(scope="session")
+def skewed_spark(spark):
+    """A session in which the larger holders of even a tiny table count as hot."""
+    session = spark.newSession()
+    session.conf.set(MIN_HOT_ROWS_SETTING, "0")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

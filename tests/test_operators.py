@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.crosscheck import crosscheck_sql
 from ledgerloom.operators.chains import chain_ends
 from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.hot_keys import split_hot
 from ledgerloom.operators.near_texts import one_edit_links
 from ledgerloom.operators.prefilter import FILTER_WORDS, possibly_among
 from ledgerloom.reports import queries
@@ -31,6 +32,13 @@ def one_edit_apart(a, b):
     return a != b and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
+def test_only_keys_with_a_large_share_and_enough_rows_are_hot(spark, skewed_spark):
+    keys = [(7,)] * 300 + [(None,)] * 100 + [(n,) for n in range(100, 200)] * 5
+    assert split_hot(literal_table(spark, keys, "key int"), "key").hot is None
+    ordinary, hot = split_hot(literal_table(skewed_spark, keys, "key int"), "key")
+    assert rows_of(hot) == [(7,)] * 300 and ordinary.count() == 600
+
+
 @pytest.mark.parametrize(("words", "most_kept"), [(1, 5000), (FILTER_WORDS, 510)])
 def test_the_prefilter_never_loses_a_key(spark, words, most_kept):
     keys = spark.range(-2500, 2500, 10)

@@ -58,6 +58,10 @@ def test_cash_flow_from_raw_rows_reads_no_lineage_and_sorts_no_copies(spark, sma
     assert not re.search("_sdc_|saldo#|SortAggregate", plan_of(read_monthly(spark, small_dir)))
 
 
+def test_ordinary_holders_reach_their_cash_flow_in_one_shuffle(spark, small_dir, plan_of):
+    assert plan_of(read_monthly(spark, small_dir)).count("hashpartitioning") == 1
+
+
 def test_a_report_on_one_bank_reads_only_its_table(spark, small_dir, plan_of):
     assert not re.search("scotia|bbva", plan_of(reports.cycles_keyword(spark, small_dir)))
 

@@ -3,7 +3,9 @@ from hashlib import md5
 
 import pytest
 
+from ledgerloom.inputs import read_canonical
 from ledgerloom.models import queries, silver
+from ledgerloom.operators.hot_keys import Split
 from tests import awkward
 from tests.support import LOADED, assert_same, raw_row, rebuilt_silver, rows_of, write_raw
 
@@ -30,15 +32,16 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def classified(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=["ordinary", "hot"])
+def classified(spark, tmp_path_factory, request):
     rows = [
         raw_row(*row, text=case, ref=str(position), holder_id=holder_id)
         for holder_id, (case, members) in enumerate(CASES.items())
         for position, (row, _) in enumerate(members)
     ]
-    movements = rebuilt_silver(spark, write_raw(tmp_path_factory.mktemp("cases"), *rows))
-    return rows_of(movements, "description", "reference_number", "movement_type")
+    typed = read_canonical(spark, write_raw(tmp_path_factory.mktemp("cases"), *rows))
+    split = Split(typed.limit(0), typed) if request.param == "hot" else Split(typed, None)
+    return rows_of(silver.classified(split), "description", "reference_number", "movement_type")
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -65,9 +68,9 @@ def test_the_latest_load_wins_whole_and_an_unknown_time_loses(spark, tmp_path):
     assert kept == [(later, "again", None)]
 
 
-def test_order_and_repeats_change_nothing(spark, awkward_dir, tmp_path):
+def test_order_repeats_and_skew_change_nothing(spark, skewed_spark, awkward_dir, tmp_path):
     twice = write_raw(tmp_path, *reversed(awkward.raw_rows() * 2))
-    assert_same(rebuilt_silver(spark, twice), rebuilt_silver(spark, awkward_dir))
+    assert_same(rebuilt_silver(skewed_spark, twice), rebuilt_silver(spark, awkward_dir))
 
 
 def test_transfers_are_exactly_the_rows_of_the_pairs(spark, awkward_dir):
