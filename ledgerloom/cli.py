@@ -57,7 +57,7 @@ _OPTIONS = {
     "--out": {"help": "write the whole result there as Parquet instead of showing its start"},
     "--warehouse": {"help": "where the query stores its tables"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC; repeat it to resume a run"},
-    "--select": {"nargs": "+", "choices": build.MODEL_NAMES, "default": build.MODEL_NAMES},
+    "--select": {"nargs": "+", "choices": build.SELECTORS, "default": build.LAYERS},
     "--store-failures": {"action": "store_true", "help": "keep the offending values"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int},
@@ -148,9 +148,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Fold the batches of the bronze, silver and gold tables into single copies."""
+    """Fold the batches of each table into a single copy."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in (*tables.BRONZE.values(), *build.MODELS):
+    for table in tables.all_tables():
         warehouse.compact(table)
         for path in warehouse.superseded(table):
             print(f"no longer read: {path}")

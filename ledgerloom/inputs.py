@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerloom.banks import BANKS, Bank, bank_by_code
 from ledgerloom.models import gold, silver
+from ledgerloom.models.canonical import canonical
 from ledgerloom.models.tables import BRONZE, MONTHLY, SILVER
 from ledgerloom.sources import tables
 from ledgerloom.sources.excel import read_workbook_folder
@@ -74,7 +75,7 @@ def read_raw(spark: SparkSession, folder: str, bank: str | None = None) -> DataF
 
 def read_canonical(spark: SparkSession, folder: str, bank: str | None = None) -> DataFrame:
     """The typed rows of one bank or of all, repeats included."""
-    return silver.canonical(read_raw(spark, folder, bank))
+    return canonical(read_raw(spark, folder, bank))
 
 
 def read_movements(
@@ -115,8 +116,17 @@ def read_monthly_total(spark: SparkSession, folder: str) -> DataFrame:
     return gold.monthly_total(read_monthly(spark, folder))
 
 
-def for_rereading(movements: DataFrame, folder: str, *extra_columns: str) -> DataFrame:
-    """The movements' identifying columns and some more, computed once unless silver is stored."""
+def rereadable_silver(spark: SparkSession, folder: str, *extra_columns: str) -> DataFrame:
+    """The identity, type and some more columns of ``read_silver``, cheap to read repeatedly."""
+    return _computed_once(read_silver(spark, folder), folder, "movement_type", *extra_columns)
+
+
+def rereadable_movements(spark: SparkSession, folder: str, bank: str) -> DataFrame:
+    """The identity and description of ``read_movements``, cheap to read repeatedly."""
+    return _computed_once(read_movements(spark, folder, bank), folder, "description")
+
+
+def _computed_once(movements: DataFrame, folder: str, *extra_columns: str) -> DataFrame:
     rows = movements.select(*silver.IDENTITY, *extra_columns)
     return rows if Warehouse(rows.sparkSession, folder).exists(SILVER) else materialize(rows)
 

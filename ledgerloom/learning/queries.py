@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.functions.dates import wall_clock
-from ledgerloom.inputs import for_rereading, read_monthly_total, read_movements, read_silver
+from ledgerloom.inputs import read_monthly_total, read_movements, read_silver, rereadable_silver
 from ledgerloom.learning import anomalies, categories, forecast, registry, segments, transfer_scores
 from ledgerloom.models.silver import TRANSFER, is_type
+from ledgerloom.models.tables import SEGMENT_CENTRES
 from ledgerloom.reports import imbalance
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.scratch import materialize
@@ -55,7 +56,7 @@ def transfer_likelihood_model(
 ) -> DataFrame:
     """Learn what transfers look like from the earlier movements and score the later ones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    silver = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type", "description")
+    silver = rereadable_silver(spark, data_dir, "description")
     is_training = F.col("transaction_date") < wall_clock(held_out_from)
     if model := transfer_scores.train(silver.where(is_training)):
         registry.save_model(warehouse, transfer_scores.MODEL_NAME, model)
@@ -80,11 +81,11 @@ def holder_segments(
     """Put holders into four groups by income, expense and transfers, and store the centres."""
     traits = segments.holder_traits(read_monthly_total(spark, data_dir))
     segmented = segments.assign_segments(traits)
-    Warehouse(spark, warehouse_dir).replace(segments.CENTRES, segments.centres(segmented))
+    Warehouse(spark, warehouse_dir).replace(SEGMENT_CENTRES, segments.centres(segmented))
     return segmented
 
 
 def unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five movements most worth a look in each month whose imbalance no cycle explains."""
-    silver = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type", "description")
+    silver = rereadable_silver(spark, data_dir, "description")
     return as_doubles(anomalies.rank_unusual(silver, imbalance.unexplained_months(silver)))

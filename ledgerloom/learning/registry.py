@@ -4,23 +4,20 @@ import logging
 
 from pyspark.ml import PipelineModel
 
+from ledgerloom.models.tables import MODEL_QUALITY
 from ledgerloom.session import literal_table
 from ledgerloom.storage import files
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-MODEL_QUALITY = Table("learning", "model_quality", key=("model", "metric"))
-
-_MARKER = "_COMMITTED"
-
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> str:
     """Store a model as the newest version of its name and return the path."""
     version = len(files.children(warehouse.spark, warehouse.path("models", name))) + 1
     path = warehouse.path("models", name, f"{version:06}")
     model.save(path)
-    files.touch(warehouse.spark, f"{path}/{_MARKER}")
+    files.commit(warehouse.spark, path)
     return path
 
 
@@ -28,7 +25,7 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel | None:
     """The newest completely stored version of a model, if there is one."""
     for version in reversed(files.children(warehouse.spark, warehouse.path("models", name))):
         path = warehouse.path("models", name, version)
-        if files.exists(warehouse.spark, f"{path}/{_MARKER}"):
+        if files.is_committed(warehouse.spark, path):
             return PipelineModel.load(path)
     return None
 

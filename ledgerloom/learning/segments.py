@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import in_parallel
 from ledgerloom.storage.scratch import materialize
-from ledgerloom.storage.warehouse import Table
-
-CENTRES = Table("learning", "segment_centres")
 
 SEGMENTS = 4
 TRAITS = ("log_income", "log_expense", "transfer_share")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.inputs import read_canonical, read_monthly, read_movements, read_raw, read_silver
 from ledgerloom.models import gold, silver, tables, transfers
+from ledgerloom.models.history import type_history
 from ledgerloom.plans.build import publish
 from ledgerloom.storage.warehouse import Table, Warehouse
 
@@ -45,13 +46,13 @@ def movement_type_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store how each movement was classified over time, so that past reports can be reproduced."""
-    history = silver.type_history(read_canonical(spark, data_dir))
+    history = type_history(read_canonical(spark, data_dir))
     return _published(tables.TYPE_HISTORY, history, warehouse_dir)
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the calendar from the first movement to the last."""
-    calendar = gold.dim_date(read_canonical(spark, data_dir))
+    calendar = gold.dim_date(read_movements(spark, data_dir))
     return _published(tables.DIM_DATE, calendar, warehouse_dir)
 
 
@@ -60,10 +61,9 @@ def fact_transactions(
 ) -> DataFrame:
     """Store the fact table, and the two dimensions that its keys are checked against."""
     warehouse = Warehouse(spark, warehouse_dir)
-    raw = read_raw(spark, data_dir)
     warehouse.replace(tables.DIM_BANK, gold.dim_bank(spark))
-    warehouse.replace(tables.DIM_DATE, gold.dim_date(silver.canonical(raw)))
-    facts = gold.fact_transactions(silver.build_silver(raw))
+    warehouse.replace(tables.DIM_DATE, gold.dim_date(read_movements(spark, data_dir)))
+    facts = gold.fact_transactions(read_silver(spark, data_dir, without=()))
     return as_doubles(publish(warehouse, tables.FACT, facts))
 
 

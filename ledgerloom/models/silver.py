@@ -1,8 +1,4 @@
-"""Silver: every bank's movements typed, freed of repeats and classified.
-
-Expressions that every job and micro-batch needs are built once, since each step of building one is
-a call into the JVM. No data is cached.
-"""
+"""Silver: each movement once, classified as income, expense or transfer."""
 
 from collections.abc import Sequence
 from functools import cache
@@ -10,45 +6,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.banks import CURRENCY, bank_by_code
-from ledgerloom.functions.amounts import or_zero, parse_amount
-from ledgerloom.functions.dates import in_month, parse_date
-from ledgerloom.functions.keywords import Keywords, any_of
+from ledgerloom.banks import bank_by_code
+from ledgerloom.functions.amounts import or_zero
+from ledgerloom.functions.dates import in_month
 from ledgerloom.models import transfers
-from ledgerloom.models.bronze import bronze_rows
+from ledgerloom.models.canonical import CANONICAL_COLUMNS, canonical
 from ledgerloom.operators.hot_keys import Split, split_hot
 
 INCOME, EXPENSE, TRANSFER = "income", "expense", "internal_transfer"
 MOVEMENT_TYPES = (INCOME, EXPENSE, TRANSFER)
 
-_MOVEMENT_COLUMNS = [
-    "holder_id",
-    "bank_code",
-    "account_id_raw",
-    "transaction_date",
-    "value_date",
-    "description",
-    "reference_number",
-    "debit_amount",
-    "credit_amount",
-    "balance_amount",
-    "currency",
-    "source_file",
-    "source_stream",
-    "ingested_at",
-]
-CANONICAL_COLUMNS = [*_MOVEMENT_COLUMNS, "row_hash"]
-SILVER_COLUMNS = [*_MOVEMENT_COLUMNS, "movement_type", "row_hash"]
-
-# The fields of a movement's fingerprint, in the order in which they are joined.
-_FINGERPRINT_FIELDS = (
-    "bank_code",
-    "transaction_date",
-    "reference_number",
-    "description",
-    "debit_amount",
-    "credit_amount",
-)
+SILVER_COLUMNS = [*CANONICAL_COLUMNS[:-1], "movement_type", "row_hash"]
 
 # What all copies of a movement share. Hash and holder decide the rest, but grouping by all six
 # lets filters on bank, date and amount pass below the grouping. The hash leads to sort quickly.
@@ -72,27 +40,6 @@ INCIDENTALS = (
 )
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
-    """Unified raw rows with dates and signed amounts parsed; unreadable values are null."""
-    return raw.withColumn("transaction_date", _booking_date()).withColumns(_parsed_columns())
-
-
-def fingerprinted(typed: DataFrame) -> DataFrame:
-    """``typed_rows`` with absolute amounts and ``row_hash``, which equal movements share."""
-    return typed.selectExpr(
-        "*",
-        "abs(signed_debit) AS debit_amount",
-        "abs(signed_credit) AS credit_amount",
-        f"'{CURRENCY}' AS currency",
-    ).withColumn("row_hash", _fingerprint())
-
-
-def canonical(raw: DataFrame) -> DataFrame:
-    """The dated bronze rows in one typed schema, repeats included."""
-    dated = typed_rows(bronze_rows(raw)).where(F.col("transaction_date").isNotNull())
-    return fingerprinted(dated).selectExpr(*CANONICAL_COLUMNS)
-
-
 def copy_details(rows: DataFrame) -> Column:
     """What may differ between copies of a movement, as a struct whose greatest is the one to keep.
 
@@ -112,16 +59,6 @@ def latest_copies(rows: DataFrame) -> DataFrame:
     return newest.selectExpr("*", "copy.*").selectExpr(*_present(rows, CANONICAL_COLUMNS))
 
 
-def may_mention(*sets: Keywords) -> Column:
-    """A filter on ``canonical`` rows that keeps every copy of a movement that the sets would find.
-
-    Copies can split one text differently between reference and description, so both are searched.
-    """
-    wanted = any_of(*sets)
-    texts = F.concat_ws("|", "reference_number", "description")
-    return Keywords(wanted.words + wanted.prefixes).found_in(texts)
-
-
 def copy_counts(rows: DataFrame) -> DataFrame:
     """For each movement, how many ``canonical`` rows fold into it and when they were loaded."""
     folded = rows.groupBy(IDENTITY).agg(
@@ -181,39 +118,6 @@ def by_holder(rows: DataFrame) -> Split:
     return split_hot(rows, "holder_id")
 
 
-def type_history(rows: DataFrame) -> DataFrame:
-    """The periods in which each movement had one type, as ``canonical`` rows were loaded.
-
-    A movement becomes a transfer when both it and its first partner are there, and stays one.
-    Rows without a load time cannot be placed in time and are left out.
-    """
-    timed = rows.where(F.col("ingested_at").isNotNull())
-    matches = (
-        transfers.first_partners(timed, F.col("ingested_at"))
-        .groupBy(transfers.SIGNATURE)
-        .agg(F.min(F.array_min("partners.rank")).alias("matched_at"))
-    )
-    movements = timed.groupBy(IDENTITY).agg(F.min("ingested_at").alias("loaded_at"))
-    loaded_at, matched_at = F.col("loaded_at"), F.col("matched_at")
-
-    def period(start: Column, end: Column, is_transfer: bool) -> Column:
-        kind = movement_type(F.lit(is_transfer)).alias("movement_type")
-        return F.struct(start.alias("valid_from"), end.alias("valid_to"), kind)
-
-    unmatched = period(loaded_at, matched_at, False)
-    matched = period(F.greatest(loaded_at, matched_at), F.lit(None).cast("timestamp_ntz"), True)
-    periods = (
-        F.when(matched_at.isNull(), F.array(unmatched))
-        .when(matched_at <= loaded_at, F.array(matched))
-        .otherwise(F.array(unmatched, matched))
-    )
-    return (
-        transfers.with_signature(movements)
-        .join(matches, transfers.SIGNATURE, "left")
-        .select("holder_id", "row_hash", F.inline(periods))
-    )
-
-
 @cache
 def is_type(kind: str) -> Column:
     """Whether a silver row has this movement type."""
@@ -244,27 +148,3 @@ def restrict(movements: DataFrame, bank: str | None = None, month: str | None =
 def _present(rows: DataFrame, names: list[str]) -> list[str]:
     columns = set(rows.columns)
     return [name for name in names if name in columns]
-
-
-@cache
-def _booking_date() -> Column:
-    # Made by a generator, the date is parsed once: a filter on it cannot be pushed below and parse
-    # it again. The parsing also stays above the banks' union, so it is compiled once for all.
-    return F.explode(F.array(parse_date(F.col("date_text"))))
-
-
-@cache
-def _parsed_columns() -> dict[str, Column]:
-    bank_code = F.col("bank_code")
-    return {
-        "value_date": parse_date(F.col("value_date_text")),
-        "signed_debit": parse_amount(F.col("debit_text"), bank_code),
-        "signed_credit": parse_amount(F.col("credit_text"), bank_code),
-        "balance_amount": parse_amount(F.col("balance_text"), bank_code),
-    }
-
-
-@cache
-def _fingerprint() -> Column:
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _FINGERPRINT_FIELDS]
-    return F.md5(F.concat_ws("|", *fields))

@@ -1,20 +1,54 @@
-"""The tables of the three layers."""
+"""Every table of a warehouse."""
 
 from ledgerloom.banks import BANKS
 from ledgerloom.storage.warehouse import Table
 
 _BY_DATE = ("transaction_date",)
 
+# Statement lines as text, with lineage.
 BRONZE = {bank: Table("bronze", bank.table) for bank in BANKS}
+RECEIPTS = Table("bronze", "file_receipts")
 
-SILVER = Table("silver", "stg_movimientos", ("row_hash", "holder_id"), _BY_DATE)
+# Typed movements.
+SILVER = Table("silver", "stg_movimientos", key=("row_hash", "holder_id"), sort_by=_BY_DATE)
 TYPE_HISTORY = Table("silver", "movement_type_history")
+FIRST_SEEN = Table("silver", "first_seen_movements")
+TRANSFER_PAIRS = Table("silver", "transfer_pairs")
 
+# Facts, dimensions and aggregates.
 DIM_BANK = Table("gold", "dim_bank")
 DIM_DATE = Table("gold", "dim_date")
 FACT = Table("gold", "fact_transactions", sort_by=_BY_DATE)
-MONTHLY = Table("gold", "agg_monthly_cashflow", ("holder_id", "year_month", "bank_code"))
-MONTHLY_TOTAL = Table("gold", "agg_monthly_cashflow_total", ("holder_id", "year_month"))
+MONTHLY = Table("gold", "agg_monthly_cashflow", key=("holder_id", "year_month", "bank_code"))
+MONTHLY_TOTAL = Table("gold", "agg_monthly_cashflow_total", key=("holder_id", "year_month"))
 QUARTERLY = Table("gold", "agg_quarterly_cashflow")
 SEMESTER = Table("gold", "agg_semester_cashflow")
 YEARLY = Table("gold", "agg_yearly_cashflow")
+MONTHLY_SKETCHES = Table("gold", "monthly_distinct_sketches")
+INVESTMENT_STATUS = Table("gold", "investment_status", key=("debit_hash", "holder_id"))
+
+# What could not be loaded, or did not reach silver.
+QUARANTINE = {bank: Table("quarantine", bank.table) for bank in BANKS}
+REJECTED_ROWS = Table("quarantine", "rejected_rows")
+
+# Findings about the data. A late row can join two sessions, so a holder's are replaced together.
+FAILING_VALUES = Table("quality", "failing_values")
+RECONCILIATION = Table("quality", "reconciliation")
+LOAD_QUALITY = Table("quality", "daily_loads", key=("bank_code", "load_date"))
+UPLOAD_SESSIONS = Table("quality", "upload_sessions", key=("holder_id",))
+
+# What training found.
+MODEL_QUALITY = Table("learning", "model_quality", key=("model", "metric"))
+SEGMENT_CENTRES = Table("learning", "segment_centres")
+
+# What jobs remember between runs.
+CONVERTED = Table("staging", "converted_workbooks", key=("file_id",))
+CONVERSION_LOG = Table("staging", "conversion_log")
+PLACEMENT_CANDIDATES = Table("staging", "placement_candidates")
+RECOVERING_CREDITS = Table("staging", "recovering_credits")
+
+
+def all_tables() -> list[Table]:
+    """The tables named above."""
+    named = [value for value in globals().values() if isinstance(value, Table)]
+    return [*BRONZE.values(), *QUARANTINE.values(), *named]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.banks import BANK_CODES
 from ledgerloom.functions.dates import day_block, day_blocks
+from ledgerloom.operators.frames import first_seen
 
 MAX_LAG_DAYS = 7
 DEBIT, CREDIT = "debit", "credit"
@@ -21,6 +22,8 @@ SIGNATURE = ["holder_id", "transaction_date", "debit_leg", "credit_leg", "bank_c
 
 # Stands for a side that is not positive. Zero is taken: 0.004 is a leg and rounds to it.
 _NO_LEG = -1
+
+# Longer blocks copy fewer credits to a second block; shorter ones compare fewer near misses.
 _BLOCK_DAYS = 16
 
 
@@ -168,4 +171,4 @@ def _side(movements: DataFrame, side: str) -> DataFrame:
         F.col("bank_code").alias(f"{side}_bank"),
         F.col("transaction_date").alias(f"{side}_date"),
     )
-    return legs.dropDuplicates(["holder_id", f"{side}_hash"]) if legs.isStreaming else legs
+    return first_seen(legs, ["holder_id", f"{side}_hash"]) if legs.isStreaming else legs

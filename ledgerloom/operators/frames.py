@@ -1,8 +1,9 @@
 """Small operations on whole DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,3 +28,17 @@ def top_per_group(
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     ranked = rows.withColumn("_position", position).where(F.col("_position") <= limit)
     return ranked.withColumnRenamed("_position", rank) if rank else ranked.drop("_position")
+
+
+def first_seen(stream: DataFrame, key: list[str]) -> DataFrame:
+    """One row of a stream per key, as soon as the key first appears.
+
+    Streaming deduplication has no partial step, so every copy would travel to the one task that
+    keeps the key's state. Repeats within each Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

@@ -7,7 +7,7 @@ facts let that sequential rule run in small pieces and still give its exact resu
   depends on nothing more than the greatest lag away, and the calendar can be cut into overlapping
   blocks.
 - Only the order of banks within a day matters, not the hashes. Legs of one bank that follow each
-  other are handled as one run, so a million equal payments on a day are a single row.
+  other are handled as one run, so a billion equal payments on a day are a few thousand rows.
 """
 
 from collections import defaultdict, deque
@@ -27,12 +27,13 @@ from ledgerloom.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 _BLOCK_DAYS = 16
+_SHARD_DIGITS = 3
 _ROWS_PER_BATCH = 10_000
 _QUEUE = ["cents", "holder_id", "day", "side"]
 _BLOCK = ["cents", "holder_id", "block"]
 _STRETCH_SCHEMA = (
     "cents bigint, holder_id bigint, day int, lag_days int, "
-    "debit_place int, credit_place int, legs int"
+    "debit_place bigint, credit_place bigint, legs int"
 )
 
 
@@ -56,14 +57,7 @@ def match_one_to_one(legs: DataFrame, max_lag: int) -> DataFrame:
     A leg has ``holder_id``, ``row_hash``, ``side``, ``amount`` at two decimals, ``bank_code`` and
     ``transaction_date``.
     """
-    queued = materialize(
-        legs.withColumns(
-            {
-                "cents": (F.col("amount") * 100).cast("bigint"),
-                "day": F.unix_date("transaction_date"),
-            }
-        ).withColumn("place", F.row_number().over(Window.partitionBy(_QUEUE).orderBy("row_hash")))
-    )
+    queued = materialize(_queued(legs))
     seats = _seats(_accepted_stretches(_runs(queued), max_lag))
     # A leg left over forms a pair of its own, so the left-overs of an amount don't pile up.
     pair = F.coalesce("pair", F.struct("day", "place", "side"))
@@ -74,11 +68,26 @@ def match_one_to_one(legs: DataFrame, max_lag: int) -> DataFrame:
     )
 
 
+def _queued(legs: DataFrame) -> DataFrame:
+    """The legs with a ``place`` that orders each day's queue by hash.
+
+    Places are counted separately for each beginning of the hash, so no task sorts a whole queue.
+    """
+    in_shard = F.row_number().over(Window.partitionBy(*_QUEUE, "shard").orderBy("row_hash"))
+    return legs.withColumns(
+        {
+            "cents": (F.col("amount") * 100).cast("bigint"),
+            "day": F.unix_date("transaction_date"),
+            "shard": F.conv(F.substring("row_hash", 1, _SHARD_DIGITS), 16, 10).cast("bigint"),
+        }
+    ).withColumn("place", F.shiftleft("shard", 32) + in_shard)
+
+
 def _runs(queued: DataFrame) -> DataFrame:
-    at_bank = F.row_number().over(Window.partitionBy(*_QUEUE, "bank_code").orderBy("place"))
+    same_bank = Window.partitionBy(*_QUEUE, "shard", "bank_code").orderBy("place")
     return (
-        queued.withColumn("run", F.col("place") - at_bank)
-        .groupBy(*_QUEUE, "bank_code", "run")
+        queued.withColumn("run", F.col("place") - F.row_number().over(same_bank))
+        .groupBy(*_QUEUE, "shard", "bank_code", "run")
         .agg(F.min("place").alias("place"), F.count("*").alias("legs"))
     )
 

@@ -52,7 +52,8 @@ STAGES = (
     ),
 )
 MODELS = {model.table: model for stage in STAGES for model in stage}
-MODEL_NAMES = tuple(table.name for table in MODELS)
+LAYERS = ("silver", "gold")
+SELECTORS = (*LAYERS, *[table.name for table in MODELS])
 
 
 class ModelResult(NamedTuple):
@@ -67,14 +68,14 @@ class ModelResult(NamedTuple):
 
 
 def build(
-    warehouse: Warehouse, raw: DataFrame, select: Collection[str] = MODEL_NAMES, test: bool = True
+    warehouse: Warehouse, raw: DataFrame, select: Collection[str] = LAYERS, test: bool = True
 ) -> list[ModelResult]:
-    """Replace and test the selected models in order.
+    """Replace and test, in order, the models selected by name or by layer.
 
     A source that is not selected is read as it is stored, or computed on the way if it never was.
     A model that fails a check stays stored for inspection, and whatever depends on it is skipped.
     """
-    if unknown := set(select) - set(MODEL_NAMES):
+    if unknown := set(select) - set(SELECTORS):
         raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
     unsound: set[Table] = set()
 
@@ -88,7 +89,7 @@ def build(
         table = model.table
         if unsound.intersection([model.source, *model.checked_against]):
             unsound.add(table)
-        if table.name not in select:
+        if table.name not in select and table.layer not in select:
             return None
         if table in unsound:
             return ModelResult(table.name, table.layer, None, 0, 0, SKIPPED)

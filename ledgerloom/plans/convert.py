@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import wall_clock
+from ledgerloom.models.tables import CONVERSION_LOG, CONVERTED
 from ledgerloom.session import literal_table
 from ledgerloom.sources.tables import SCHEMAS
 from ledgerloom.sources.workbooks import UP_TO_DATE, WORKBOOK_FOLDER, conversion_status, convert
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-CONVERTED = Table("staging", "converted_workbooks", key=("file_id",))
-CONVERSION_LOG = Table("staging", "conversion_log")
-
 
 class Conversion(NamedTuple):
     """How many workbooks a run converted and how many it found up to date."""

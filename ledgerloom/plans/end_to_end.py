@@ -6,16 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ledgerloom.models import tables
+from ledgerloom.models.tables import RECONCILIATION
 from ledgerloom.plans import build, load
 from ledgerloom.quality import reconcile
 from ledgerloom.quality.checks import QualityError
 from ledgerloom.storage.files import exists, touch
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-RECONCILIATION = Table("quality", "reconciliation")
-
 
 def run_all(
     warehouse: Warehouse, files: DataFrame, workbooks: DataFrame, run_time: datetime

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.banks import BANKS, CSV_BANKS, ITAU, Bank
 from ledgerloom.models.bronze import is_filtered_record
-from ledgerloom.models.tables import BRONZE
+from ledgerloom.models.tables import BRONZE, QUARANTINE
 from ledgerloom.operators.frames import union_all
 from ledgerloom.session import in_parallel
 from ledgerloom.sources import statements, workbooks
 from ledgerloom.sources.tables import unify
 from ledgerloom.storage.scratch import materialize
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-QUARANTINE = {bank: Table("quarantine", bank.table) for bank in BANKS}
-
 
 def load_csv(warehouse: Warehouse, files: DataFrame, bank: Bank, run_time: datetime) -> DataFrame:
     """Load a bank's CSV statements and quarantine their malformed lines; return the table."""

@@ -20,6 +20,7 @@ from ledgerloom.inputs import (
 )
 from ledgerloom.models import gold, silver, tables
 from ledgerloom.models.bronze import loaded_before
+from ledgerloom.models.canonical import canonical
 from ledgerloom.plans import audit, build, convert, end_to_end, export, incremental, load
 from ledgerloom.sources import workbooks
 from ledgerloom.sources.tables import read_table
@@ -119,7 +120,7 @@ def statements_to_cashflow(
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
-    select: tuple[str, ...] = build.MODEL_NAMES,
+    select: tuple[str, ...] = build.LAYERS,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild and test the silver and gold tables, and report rows and checks for each."""
@@ -152,7 +153,7 @@ def incremental_silver_merge(
     if not warehouse.exists(tables.SILVER):
         warehouse.replace(tables.SILVER, silver.build_silver(raw.where(loaded_before(since))))
     before = warehouse.read(tables.SILVER)
-    incremental.merge_by_load_month(warehouse, silver.canonical(raw.where(~loaded_before(since))))
+    incremental.merge_by_load_month(warehouse, canonical(raw.where(~loaded_before(since))))
     return incremental.silver_differences(before, warehouse.read(tables.SILVER))
 
 
@@ -171,6 +172,6 @@ def refresh_monthly_cashflow(
         monthly = gold.monthly_cashflow(silver.build_silver(raw.where(loaded_before(since))))
         warehouse.replace(tables.MONTHLY_TOTAL, gold.monthly_total(monthly))
     batch = f"refresh{len(warehouse.applied_batches(tables.MONTHLY_TOTAL)) + 1}"
-    rows = silver.canonical(raw)
+    rows = canonical(raw)
     arrivals = rows.where(~loaded_before(since))
     return as_doubles(incremental.restate_totals(warehouse, rows, arrivals, batch))

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from ledgerloom.banks import BANK_CODES
 from ledgerloom.models.silver import MOVEMENT_TYPES
-from ledgerloom.models.tables import DIM_BANK, DIM_DATE, FACT, MONTHLY, MONTHLY_TOTAL, SILVER
+from ledgerloom.models.tables import (
+    DIM_BANK,
+    DIM_DATE,
+    FACT,
+    FAILING_VALUES,
+    MONTHLY,
+    MONTHLY_TOTAL,
+    SILVER,
+)
 from ledgerloom.operators.frames import union_all
 from ledgerloom.session import in_parallel, literal_table
 from ledgerloom.storage.warehouse import Table, Warehouse
 
-FAILING_VALUES = Table("quality", "failing_values")
-
 TableReader = Callable[[Table], DataFrame]
 
 
@@ -94,7 +100,6 @@ class Relationship(Check):
         found = counts.join(keys.withColumn("found", F.lit(True)), self.column, "left")
         return found.where(F.col("found").isNull())
 
-
 CHECKS = (
     NotNull(SILVER, "bank_code"),
     AcceptedValues(SILVER, "bank_code", BANK_CODES),

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.banks import ITAU
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.inputs import (
-    for_rereading,
     read_canonical,
     read_movements,
     read_raw,
     read_raw_tables,
     read_silver,
+    rereadable_silver,
 )
 from ledgerloom.models import tables
 from ledgerloom.plans.build import open_or_build
@@ -51,7 +51,7 @@ def row_loss_by_cause(
 ) -> DataFrame:
     """Quarantine the raw rows that do not reach silver, and count them by cause."""
     raw, warehouse = read_raw(spark, data_dir), Warehouse(spark, warehouse_dir)
-    rejected = warehouse.replace(row_loss.REJECTED_ROWS, row_loss.rejected_rows(raw))
+    rejected = warehouse.replace(tables.REJECTED_ROWS, row_loss.rejected_rows(raw))
     return row_loss.loss_by_cause(raw, rejected)
 
 
@@ -82,7 +82,7 @@ def suspected_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 20 movements from every bank, month and type."""
-    silver = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type", "description")
+    silver = rereadable_silver(spark, data_dir, "description")
     return as_doubles(sampling.stratified_sample(silver))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import dates
 from ledgerloom.functions.amounts import CENT, or_zero, total
 from ledgerloom.models.bronze import bronze_rows
-from ledgerloom.models.silver import expense_amount, income_amount, restrict, typed_rows
+from ledgerloom.models.canonical import typed_rows
+from ledgerloom.models.silver import expense_amount, income_amount, restrict
 
 REVIEW_LOSS_PERCENT = 10
 UNDATED = "undated"

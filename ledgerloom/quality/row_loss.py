@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import or_zero, total
 from ledgerloom.models.bronze import filter_cause
-from ledgerloom.models.silver import copy_details, fingerprinted, typed_rows
+from ledgerloom.models.canonical import fingerprinted, typed_rows
+from ledgerloom.models.silver import copy_details
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.storage.scratch import materialize
-from ledgerloom.storage.warehouse import Table
 
-REJECTED_ROWS = Table("quarantine", "rejected_rows")
 CAUSES = ("balance", "blank", "undated", "repeated")
 
 

@@ -7,7 +7,7 @@ from ledgerloom.functions import dates
 from ledgerloom.functions.amounts import CENT, or_zero, total
 from ledgerloom.functions.text import tidy
 from ledgerloom.models.bronze import CLOSING_BALANCE, OPENING_BALANCE, filter_cause
-from ledgerloom.models.silver import typed_rows
+from ledgerloom.models.canonical import typed_rows
 from ledgerloom.storage.scratch import materialize
 
 _ACCOUNT = ["holder_id", "bank_code"]

@@ -7,14 +7,16 @@ from ledgerloom.banks import ITAU
 from ledgerloom.functions import keywords
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.inputs import (
-    for_rereading,
     read_monthly,
     read_monthly_total,
     read_movements,
     read_silver,
+    rereadable_movements,
+    rereadable_silver,
 )
 from ledgerloom.models import gold, tables
-from ledgerloom.models.silver import TRANSFER, is_type, may_mention, restrict
+from ledgerloom.models.canonical import may_mention
+from ledgerloom.models.silver import IDENTITY, TRANSFER, is_type, restrict
 from ledgerloom.plans.build import publish
 from ledgerloom.reports import (
     cashflow,
@@ -26,6 +28,7 @@ from ledgerloom.reports import (
     sketches,
     transfers,
 )
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 
@@ -64,12 +67,12 @@ def investment_return_rate(spark: SparkSession, data_dir: str, bank: str = ITAU.
 
 def cycles_exact(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """Each holder's newest 20 rows of debits with credits of the same amount within 180 days."""
-    return as_doubles(cycles.exact_cycles(_described_movements(spark, data_dir, bank)))
+    return as_doubles(cycles.exact_cycles(rereadable_movements(spark, data_dir, bank)))
 
 
 def cycles_exact_tally(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """Complete against unrecovered rows of ``cycles_exact``, with a warning if most are open."""
-    movements = _described_movements(spark, data_dir, bank)
+    movements = rereadable_movements(spark, data_dir, bank)
     return cycles.exact_tally(movements, cycles.exact_cycles(movements))
 
 
@@ -95,7 +98,7 @@ def cycles_open_ended(spark: SparkSession, data_dir: str, bank: str = ITAU.code)
 
 def deep_cycle_summary(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """Per holder: keywords found, six-month cycles, and matched and unmatched placements."""
-    movements = _described_movements(spark, data_dir, bank)
+    movements = rereadable_movements(spark, data_dir, bank)
     return cycles.deep_summary(
         movements, investments.frequency(movements), cycles.open_ended_cycles(movements)
     )
@@ -186,7 +189,7 @@ def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer legs linked through shared matches, to expose the ambiguous cases."""
     matched = read_silver(spark, data_dir).where(is_type(TRANSFER))
-    return transfers.groups(for_rereading(matched, data_dir))
+    return transfers.groups(materialize(matched.select(IDENTITY)))
 
 
 def transfer_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +199,7 @@ def transfer_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_transfer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income that is probably a transfer which the rule missed by a fee or a few days."""
-    movements = for_rereading(read_silver(spark, data_dir), data_dir, "movement_type")
+    movements = rereadable_silver(spark, data_dir)
     return as_doubles(transfers.near_misses(movements))
 
 
@@ -216,7 +219,7 @@ def approx_distinct_descriptions(
 ) -> DataFrame:
     """Store monthly sketches, and estimate distinct descriptions and holders from them."""
     summaries = sketches.monthly_sketches(read_movements(spark, data_dir))
-    stored = Warehouse(spark, warehouse_dir).replace(sketches.MONTHLY_SKETCHES, summaries)
+    stored = Warehouse(spark, warehouse_dir).replace(tables.MONTHLY_SKETCHES, summaries)
     return sketches.distinct_estimates(stored)
 
 
@@ -230,13 +233,9 @@ def approx_frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.frequent_descriptions(read_movements(spark, data_dir))
 
 
-def _described_movements(spark: SparkSession, data_dir: str, bank: str) -> DataFrame:
-    return for_rereading(read_movements(spark, data_dir, bank), data_dir, "description")
-
-
 def _cycle_movements(spark: SparkSession, data_dir: str, bank: str) -> DataFrame:
     relevant = may_mention(keywords.CYCLE_DEBIT, keywords.CYCLE_CREDIT)
-    return for_rereading(read_movements(spark, data_dir, bank, relevant), data_dir, "description")
+    return materialize(read_movements(spark, data_dir, bank, relevant))
 
 
 def _open_ended_movements(spark: SparkSession, data_dir: str, bank: str) -> DataFrame:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from ledgerloom.banks import ALL_BANKS
 from ledgerloom.functions.dates import year_month
 from ledgerloom.models.silver import expense_amount, income_amount
-from ledgerloom.storage.warehouse import Table
-
-MONTHLY_SKETCHES = Table("gold", "monthly_distinct_sketches")
 
 # 2^14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14

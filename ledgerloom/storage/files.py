@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_COMMIT_MARKER = "_COMMITTED"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -25,6 +27,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written."""
+    touch(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was completely written."""
+    return exists(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _resolve(spark, path)

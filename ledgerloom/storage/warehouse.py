@@ -6,21 +6,20 @@ of an earlier state are never disturbed. A table has one writer at a time. Nothi
 ``superseded`` lists the folders that an operator may expire.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.frames import union_all
-from ledgerloom.storage import files, scratch
+from ledgerloom.storage import catalog, files, scratch
 
 _FULL, _COMPACT, _BATCH = "full", "compact", "batch"
-_MARKER = "_COMMITTED"
+_FOLDER_NAME = re.compile(r"([0-9]{9})-([a-z]+)-?(.*)")
 _SEQUENCE = "_write_no"
-_CATALOG_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -43,6 +42,7 @@ class Table:
 @dataclass(frozen=True)
 class _Write:
     path: str
+    number: int
     kind: str
     batch: str
 
@@ -58,8 +58,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, private: bool = False):
-        self.private = private
         self.spark = spark
+        self.private = private
         self.root = files.qualified(spark, root or scratch.new_path(spark, "warehouse"))
         self._schemas: dict[str, StructType] = {}
 
@@ -121,18 +121,16 @@ class Warehouse:
         return [write.path for write in self._writes(table) if kept and write.path < kept[0].path]
 
     def _write(self, table: Table, rows: DataFrame, kind: str, batch: str = "") -> DataFrame:
-        taken = files.children(self.spark, self.path(table.layer, table.name))
-        number = 1 + max((int(name[:9]) for name in taken if name[:9].isdigit()), default=0)
+        number = 1 + max((write.number for write in self._writes(table)), default=0)
         folder = f"{number:09}-{kind}-{batch}" if batch else f"{number:09}-{kind}"
         path = self.path(table.layer, table.name, folder)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
         stored = rows.withColumn(_SEQUENCE, F.lit(number)) if kind == _BATCH else rows
         stored.write.parquet(path)
-        files.touch(self.spark, f"{path}/{_MARKER}")
+        files.commit(self.spark, path)
         self._schemas[path] = stored.schema
-        if not self.private:
-            self._register(table, rows.schema)
+        self._register(table, rows.schema)
         return self._scan([path]).drop(_SEQUENCE)
 
     def _stored(self, table: Table) -> DataFrame:
@@ -147,18 +145,14 @@ class Warehouse:
 
     def _writes(self, table: Table) -> list[_Write]:
         folder = self.path(table.layer, table.name)
-        writes = []
-        for name in files.children(self.spark, folder):
-            if name[:9].isdigit():
-                kind, _, batch = name[10:].partition("-")
-                writes.append(_Write(f"{folder}/{name}", kind, batch))
-        return writes
+        found = filter(None, map(_FOLDER_NAME.fullmatch, files.children(self.spark, folder)))
+        return [_Write(f"{folder}/{name[0]}", int(name[1]), name[2], name[3]) for name in found]
 
     def _committed_from(self, table: Table, *starts: str) -> list[_Write]:
         """Committed writes from the newest of a starting kind onwards."""
         found = []
         for write in reversed(self._writes(table)):
-            if write.path in self._schemas or files.exists(self.spark, f"{write.path}/{_MARKER}"):
+            if write.path in self._schemas or files.is_committed(self.spark, write.path):
                 found.append(write)
                 if write.kind in starts:
                     break
@@ -171,20 +165,14 @@ class Warehouse:
         return self._committed_from(table, _FULL)
 
     def _register(self, table: Table, schema: StructType) -> None:
-        """Point the catalog name at the current rows: an external table, or a view over batches."""
-        spark, name = self.spark, str(table)
-        base, batches = _base_and_batches(self._current(table))
-        with _CATALOG_LOCK:
-            if not spark.catalog.databaseExists(table.layer):
-                location = self.path(table.layer).replace("'", "\\'")
-                spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.layer} LOCATION '{location}'")
-            if spark.catalog.tableExists(name):
-                is_view = spark.catalog.getTable(name).tableType == "VIEW"
-                spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
-            if len(base + batches) > 1:
-                spark.sql(f"CREATE VIEW {name} AS {_view_sql(table, schema.names, base, batches)}")
-            else:
-                spark.catalog.createTable(name, (base + batches)[0], "parquet", schema.toNullable())
+        if self.private:
+            return
+        writes = self._current(table)
+        catalog.create_schema(self.spark, table.layer, self.path(table.layer))
+        if len(writes) == 1:
+            catalog.point_at_folder(self.spark, str(table), writes[0].path, schema)
+        else:
+            catalog.point_at_query(self.spark, str(table), _view_sql(table, schema.names, writes))
 
 
 def _base_and_batches(writes: list[_Write]) -> tuple[list[str], list[str]]:
@@ -199,7 +187,8 @@ def _is_newest(table: Table) -> str:
     return f"rank() OVER (PARTITION BY {key} ORDER BY {_SEQUENCE} DESC NULLS LAST) = 1"
 
 
-def _view_sql(table: Table, columns: list[str], base: list[str], batches: list[str]) -> str:
+def _view_sql(table: Table, columns: list[str], writes: list[_Write]) -> str:
+    base, batches = _base_and_batches(writes)
     folder = batches[0].rpartition("/")[0]
     names = ",".join(path.rpartition("/")[2] for path in batches)
     selected = ", ".join(columns)

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from ledgerloom.banks import CSV_BANKS, Bank
 from ledgerloom.functions.dates import utc_now
 from ledgerloom.models.bronze import is_filtered_record
-from ledgerloom.models.tables import BRONZE
+from ledgerloom.models.tables import BRONZE, RECEIPTS
 from ledgerloom.operators.frames import union_all
 from ledgerloom.plans.load import QUARANTINE
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.landing import is_statement_of
 from ledgerloom.sources.statements import malformed_lines, statement_lines, statement_records
 from ledgerloom.storage.scratch import materialize, scratch_scope
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runner import run_batches
 
-RECEIPTS = Table("bronze", "file_receipts")
-
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> DataFrame:
     """Append each arriving file's rows to bronze and its bad lines to quarantine.

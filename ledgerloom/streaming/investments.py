@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.keywords import OPEN_ENDED
 from ledgerloom.models import silver
+from ledgerloom.models.canonical import canonical, may_mention
+from ledgerloom.models.tables import INVESTMENT_STATUS, PLACEMENT_CANDIDATES, RECOVERING_CREDITS
 from ledgerloom.operators.band_totals import extreme_amounts
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.reports import cycles
 from ledgerloom.reports.investments import placement_status
 from ledgerloom.storage.scratch import materialize, scratch_scope
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runner import run_batches
 
-STATUS = Table("gold", "investment_status", key=("debit_hash", "holder_id"))
-_CANDIDATES = Table("staging", "placement_candidates")
-_CREDITS = Table("staging", "recovering_credits")
-
 
 def track_placements(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Upsert each placement as open or recovered, whether it or its credit arrives first.
@@ -27,28 +25,29 @@ def track_placements(warehouse: Warehouse, raw: DataFrame, every: str | None = N
     Only debits with a keyword and the extremes of each day's credits are remembered. A batch
     rechecks the placements of the holders it mentions and writes those whose status differs.
     """
-    is_candidate = (F.col("debit_amount") > 0) & silver.may_mention(OPEN_ENDED)
+    is_candidate = (F.col("debit_amount") > 0) & may_mention(OPEN_ENDED)
 
     def update(batch: DataFrame, name: str) -> None:
         with scratch_scope(warehouse.spark):
             rows = materialize(batch)
-            warehouse.apply(_CANDIDATES, rows.where(is_candidate), name)
+            warehouse.apply(PLACEMENT_CANDIDATES, rows.where(is_candidate), name)
             credits = extreme_amounts(cycles.credits(rows), cycles.OPEN_ENDED)
-            warehouse.apply(_CREDITS, credits, name)
-            warehouse.apply(STATUS, _changes(warehouse, rows), name)
+            warehouse.apply(RECOVERING_CREDITS, credits, name)
+            warehouse.apply(INVESTMENT_STATUS, _changes(warehouse, rows), name)
 
-    relevant = silver.canonical(raw).where(is_candidate | (F.col("credit_amount") > 0))
-    return run_batches(warehouse, STATUS, relevant, update, every).dropna(subset="status")
+    relevant = canonical(raw).where(is_candidate | (F.col("credit_amount") > 0))
+    placements = run_batches(warehouse, INVESTMENT_STATUS, relevant, update, every)
+    return placements.dropna(subset="status")
 
 
 def _changes(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     of_holders = partial(possibly_among, keys=arrivals, on=["holder_id"])
-    candidates = silver.latest_copies(warehouse.read(_CANDIDATES, of_holders))
-    credits = warehouse.read(_CREDITS, of_holders)
+    candidates = silver.latest_copies(warehouse.read(PLACEMENT_CANDIDATES, of_holders))
+    credits = warehouse.read(RECOVERING_CREDITS, of_holders)
     current = placement_status(cycles.debits(candidates, OPEN_ENDED), credits)
-    if not warehouse.exists(STATUS):
+    if not warehouse.exists(INVESTMENT_STATUS):
         return current
     # A null status withdraws a debit whose newest copy no longer has the keyword.
-    stored = warehouse.read(STATUS, of_holders)
-    withdrawn = stored.select(*STATUS.key).join(current, list(STATUS.key), "left_anti")
+    stored, key = warehouse.read(INVESTMENT_STATUS, of_holders), list(INVESTMENT_STATUS.key)
+    withdrawn = stored.select(key).join(current, key, "left_anti")
     return union_all([current, withdrawn]).subtract(stored.select(current.columns))

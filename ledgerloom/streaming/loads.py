@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from ledgerloom.banks import BANK_CODES
 from ledgerloom.functions.dates import parse_date
 from ledgerloom.models.bronze import filter_cause
+from ledgerloom.models.tables import LOAD_QUALITY, UPLOAD_SESSIONS
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.storage.scratch import materialize, scratch_scope
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runner import run_batches, run_into
 
-LOAD_QUALITY = Table("quality", "daily_loads", key=("bank_code", "load_date"))
-# Keyed by holder alone: a late row can join two sessions, so a holder's are replaced together.
-UPLOAD_SESSIONS = Table("quality", "upload_sessions", key=("holder_id",))
-
 LATE_AFTER_DAYS = 60
 ALERT_UNDATED_PERCENT = 10
 SESSION_GAP = timedelta(minutes=30)

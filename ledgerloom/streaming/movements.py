@@ -3,27 +3,26 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom.models import silver, transfers
-from ledgerloom.models.tables import MONTHLY
+from ledgerloom.models.canonical import canonical
+from ledgerloom.models.tables import FIRST_SEEN, MONTHLY, TRANSFER_PAIRS
+from ledgerloom.operators.frames import first_seen
 from ledgerloom.plans.incremental import merge_batch, refresh_monthly
 from ledgerloom.storage.scratch import materialize, scratch_scope
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runner import run_batches, run_into
 
-FIRST_SEEN = Table("silver", "first_seen_movements")
-TRANSFER_PAIRS = Table("silver", "transfer_pairs")
-
 
 def publish_first_seen(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Append each movement when its first copy arrives, and never again."""
     key = ["holder_id", "row_hash"]
     shared = [name for name in silver.IDENTITY if name not in key]
-    first_seen = silver.canonical(raw).select(*key, *shared, "source_file").dropDuplicates(key)
-    return run_into(warehouse, FIRST_SEEN, first_seen, every)
+    copies = canonical(raw).select(*key, *shared, "source_file")
+    return run_into(warehouse, FIRST_SEEN, first_seen(copies, key), every)
 
 
 def publish_transfers(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Append each transfer pair when its second leg arrives, whichever that is."""
-    pairs = transfers.transfer_pairs(silver.canonical(raw))
+    pairs = transfers.transfer_pairs(canonical(raw))
     return run_into(warehouse, TRANSFER_PAIRS, pairs, every)
 
 
@@ -34,4 +33,4 @@ def maintain_cashflow(warehouse: Warehouse, raw: DataFrame, every: str | None =
         with scratch_scope(warehouse.spark):
             refresh_monthly(warehouse, merge_batch(warehouse, materialize(batch), name), name)
 
-    return run_batches(warehouse, MONTHLY, silver.canonical(raw), update, every)
+    return run_batches(warehouse, MONTHLY, canonical(raw), update, every)

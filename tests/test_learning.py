@@ -6,6 +6,7 @@ import pytest
 from ledgerloom.crosscheck import crosscheck_sql
 from ledgerloom.inputs import read_silver
 from ledgerloom.learning import categories, queries, registry, segments, transfer_scores
+from ledgerloom.models.tables import MODEL_QUALITY, SEGMENT_CENTRES
 from ledgerloom.sources.tables import read_table
 from tests.support import (
     LOADED,
@@ -34,7 +35,7 @@ def test_categories_agree_with_held_out_labels(spark, medium_dir, warehouse):
     held_out = rows_of(labels.where("year(reviewed_at) >= 2025"), "description", "category")
     accuracy = np.mean([category_of[text] == category for text, category in held_out])
     assert accuracy >= 0.8
-    assert rows_of(warehouse.read(registry.MODEL_QUALITY), "value") == [(pytest.approx(accuracy),)]
+    assert rows_of(warehouse.read(MODEL_QUALITY), "value") == [(pytest.approx(accuracy),)]
 
     stored = registry.load_model(warehouse, categories.MODEL_NAME)
     assert_same(categories.predict(stored, predicted.drop("predicted_category")), predicted)
@@ -76,7 +77,7 @@ def test_transfers_outscore_other_movements(spark, medium_dir, warehouse):
     transfers, others = (scored.score[scored.is_transfer == kind].values for kind in (True, False))
     area = (np.sign(np.subtract.outer(transfers, others)).mean() + 1) / 2
     assert area >= 0.9 and scored.score.between(0, 1).all()
-    reported = rows_of(warehouse.read(registry.MODEL_QUALITY), "value")
+    reported = rows_of(warehouse.read(MODEL_QUALITY), "value")
     assert reported == [(pytest.approx(area, abs=0.005),)]
 
     stored = registry.load_model(warehouse, transfer_scores.MODEL_NAME)
@@ -132,7 +133,7 @@ def test_segments_are_compact_and_settled(spark, medium_dir, warehouse):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == holders.segment).mean() >= 0.98
     assert ((points - means[holders.segment]) ** 2).sum() <= (points**2).sum() / 2
-    assert warehouse.read(segments.CENTRES).count() == 4
+    assert warehouse.read(SEGMENT_CENTRES).count() == 4
 
 
 def test_equal_holders_share_a_segment_and_none_give_no_rows(spark, tmp_path, empty_dir):

@@ -118,14 +118,14 @@ def test_conversion_skips_what_is_done_and_replaces_what_changed(spark, warehous
     changed = [kept, one_cell(2, "new", modified_at=later), workbook(3, modified_at=later)]
     assert run(tmp_path / "b", *changed) == (2, 1)
     assert run(tmp_path / "c", *changed) == (0, 3)
-    cells = converted_cells(warehouse.read(convert.CONVERTED))
+    cells = converted_cells(warehouse.read(tables.CONVERTED))
     assert rows_of(cells, "file_id", "cell_text") == [(1, "kept"), (2, "new")]
     assert run(tmp_path / "d").failed
 
 
 def test_conversion_stopped_before_logging_is_not_repeated(spark, warehouse, tmp_path, monkeypatch):
     folder = write_tables(tmp_path / "in", {"itau_workbooks": [one_cell(1, "a")]})
-    stop_before_write(monkeypatch, warehouse, convert.CONVERSION_LOG, after_writes=1)
+    stop_before_write(monkeypatch, warehouse, tables.CONVERSION_LOG, after_writes=1)
     with pytest.raises(Stopped):
         convert.convert_pending(warehouse, inputs.read_workbooks(spark, folder), RUN_TIME)
     write_tables(tmp_path / "in", {"itau_workbooks": [one_cell(2, "b")]})

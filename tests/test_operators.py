@@ -114,7 +114,9 @@ def crowded_transfers_dir(tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "crowded_transfers_dir", "empty_dir"])
-def test_one_to_one_matches_a_walk_through_all_pairs(spark, request, tables):
+def test_one_to_one_matches_a_walk_through_all_pairs(spark, request, monkeypatch, tables):
+    # Few shards, so that these small queues form runs as large ones do.
+    monkeypatch.setattr("ledgerloom.operators.leg_matching._SHARD_DIGITS", 1)
     folder = request.getfixturevalue(tables)
     order = ["lag_days", "debit_date", "debit_hash", "credit_hash", "holder_id", "amount"]
     legs = {}

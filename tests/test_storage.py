@@ -65,6 +65,14 @@ def test_the_catalog_always_shows_the_current_rows(spark, tmp_path, rows, table)
         assert rows_of(spark.table(str(table))) == rows_of(warehouse.read(table))
 
 
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path, rows):
+    spark.sql(f"CREATE SCHEMA owned LOCATION '{tmp_path / 'owned'}'")
+    rows((1, "theirs")).write.saveAsTable("owned.rows")
+    with pytest.raises(RuntimeError, match="managed"):
+        Warehouse(spark, str(tmp_path / "ours")).replace(Table("owned", "rows"), rows())
+    assert rows_of(spark.table("owned.rows")) == [(1, "theirs")]
+
+
 def test_reading_a_table_that_was_never_built_fails(warehouse):
     with pytest.raises(MissingTableError, match="trial.keyed"):
         warehouse.read(KEYED)

@@ -7,7 +7,16 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.banks import ITAU, SCOTIA
 from ledgerloom.crosscheck import crosscheck_sql
-from ledgerloom.models.tables import BRONZE, MONTHLY, SILVER
+from ledgerloom.models.tables import (
+    BRONZE,
+    FIRST_SEEN,
+    INVESTMENT_STATUS,
+    LOAD_QUALITY,
+    MONTHLY,
+    SILVER,
+    TRANSFER_PAIRS,
+    UPLOAD_SESSIONS,
+)
 from ledgerloom.sources.tables import stream_raw, stream_table
 from ledgerloom.streaming import ingest, investments, loads, movements
 from tests import awkward
@@ -61,9 +70,9 @@ def expected(awkward_dir):
 @pytest.mark.parametrize(
     ("name", "job", "table"),
     [
-        ("stream_transfer_pairs", movements.publish_transfers, movements.TRANSFER_PAIRS),
-        ("stream_load_quality", loads.watch_quality, loads.LOAD_QUALITY),
-        ("stream_upload_sessions", loads.track_sessions, loads.UPLOAD_SESSIONS),
+        ("stream_transfer_pairs", movements.publish_transfers, TRANSFER_PAIRS),
+        ("stream_load_quality", loads.watch_quality, LOAD_QUALITY),
+        ("stream_upload_sessions", loads.track_sessions, UPLOAD_SESSIONS),
     ],
 )
 def test_stream_of_raw_rows(spark, run_in_parts, expected, name, job, table):
@@ -72,7 +81,7 @@ def test_stream_of_raw_rows(spark, run_in_parts, expected, name, job, table):
 
 def test_each_movement_is_published_once_from_one_of_its_files(spark, run_in_parts, expected):
     published = run_in_parts(
-        movements.publish_first_seen, lambda folder: stream_raw(spark, folder), movements.FIRST_SEEN
+        movements.publish_first_seen, lambda folder: stream_raw(spark, folder), FIRST_SEEN
     )
     shared = published.drop("source_file")
     assert_same(shared, expected("dedup_latest").select(shared.columns))
@@ -90,7 +99,7 @@ def test_placements_are_recovered_whichever_side_comes_first(spark, run_in_parts
     status = run_in_parts(
         investments.track_placements,
         lambda folder: stream_raw(spark, folder, [ITAU]),
-        investments.STATUS,
+        INVESTMENT_STATUS,
     )
     assert_same(status, expected("stream_investment_status"))
 
