@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import inputs
 from ledgerloom.banks import BANK_CODES, BANKS, ITAU, bank_by_code
-from ledgerloom.catalogue import all_queries
 from ledgerloom.functions.dates import utc_now
 from ledgerloom.models import tables
 from ledgerloom.models.bronze import loaded_before
@@ -21,6 +20,7 @@ from ledgerloom.plans import build, convert, end_to_end, export, incremental, lo
 from ledgerloom.plans.queries import full_period_audit
 from ledgerloom.quality import checks, reconcile
 from ledgerloom.quality.queries import reconcile_layers
+from ledgerloom.query_index import all_queries
 from ledgerloom.reports.imbalance import INVESTIGATE
 from ledgerloom.session import get_session
 from ledgerloom.sources.tables import stream_raw, stream_table
@@ -172,7 +172,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one query or report by name."""
     given = {"bank": args.bank, "month": args.month, "warehouse_dir": args.warehouse}
     options = {name: value for name, value in given.items() if value is not None}
-    _deliver(all_queries()[args.query](spark, args.input, **options), args.out)
+    query = all_queries()[args.query]
+    if unsupported := options.keys() - inspect.signature(query).parameters.keys():
+        logger.error("%s takes no %s", args.query, " or ".join(sorted(unsupported)))
+        return ERROR
+    _deliver(query(spark, args.input, **options), args.out)
     return SUCCESS
 
 

@@ -133,7 +133,7 @@ def full_period_audit(
     spark: SparkSession, data_dir: str, bank: str = ITAU.code, out_dir: str | None = None
 ) -> DataFrame:
     """Run the six audit reports and say, per month, whether cycles explain an imbalance."""
-    raw = read_raw(spark, data_dir)
+    raw = read_raw(spark, data_dir, bank)
     layers = (tables.SILVER, tables.FACT, tables.MONTHLY)
     warehouse = build.open_or_build(spark, data_dir, layers)
     return as_doubles(audit.run_audit(warehouse, raw, out_dir or new_path(spark, "audit"), bank))

@@ -95,7 +95,7 @@ def reconcile_layers(
     spark: SparkSession, data_dir: str, bank: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Bronze, silver and gold side by side for every account and month, with a verdict."""
-    raw, layers = read_raw(spark, data_dir), (tables.SILVER, tables.MONTHLY)
+    raw, layers = read_raw(spark, data_dir, bank), (tables.SILVER, tables.MONTHLY)
     warehouse = open_or_build(spark, data_dir, layers)
     return as_doubles(reconcile.reconcile_layers(raw, *map(warehouse.read, layers), bank, month))
 
@@ -104,7 +104,7 @@ def flow_audit(
     spark: SparkSession, data_dir: str, bank: str | None = None, month: str | None = None
 ) -> DataFrame:
     """How many rows survive from bronze to silver, fact and aggregate in every month."""
-    raw, layers = read_raw(spark, data_dir), (tables.SILVER, tables.FACT, tables.MONTHLY)
+    raw, layers = read_raw(spark, data_dir, bank), (tables.SILVER, tables.FACT, tables.MONTHLY)
     warehouse = open_or_build(spark, data_dir, layers)
     return reconcile.row_flow(raw, *map(warehouse.read, layers), bank, month)
 

@@ -41,6 +41,7 @@ def test_a_month_without_aggregate_and_errors_have_their_own_codes(root, tmp_pat
     assert main(["reconcile", root, "--month", "1999-01"]) == 2
     assert main(["reconcile", root, "--bank", "other"]) == 3
     assert main(["reconcile", str(tmp_path)]) == 3
+    assert main(["query", "daily_cashflow", root, "--month", "2024-01"]) == 3
 
 
 def test_spoiled_tables_fail_their_checks_and_the_reconciliation(spark, awkward_dir, tmp_path):
