@@ -23,7 +23,7 @@ from ledgerloom.quality.queries import reconcile_layers
 from ledgerloom.query_index import all_queries
 from ledgerloom.reports.imbalance import INVESTIGATE
 from ledgerloom.session import get_session
-from ledgerloom.sources.tables import stream_raw, stream_table
+from ledgerloom.sources.streams import stream_raw, stream_statement_files
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming import ingest, investments, loads, movements
@@ -160,7 +160,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a stream until it has caught up, or for good."""
     if args.stream == "ingest":
-        rows = stream_table(spark, args.input, "statement_files", args.files_per_batch)
+        rows = stream_statement_files(spark, args.input, args.files_per_batch)
     else:
         banks = [ITAU] if args.stream == "investments" else BANKS
         rows = stream_raw(spark, args.input, banks, args.files_per_batch)

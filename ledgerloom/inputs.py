@@ -24,7 +24,7 @@ def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     if tables.has_table(spark, folder, "statement_files"):
         return tables.read_table(spark, folder, "statement_files")
     _require_landed_files(spark, folder)
-    return read_statement_folder(spark, folder)
+    return read_statement_folder(spark.read, folder)
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,5 +133,5 @@ def _computed_once(movements: DataFrame, folder: str, *extra_columns: str) -> Da
 
 def _require_landed_files(spark: SparkSession, folder: str) -> None:
     # Loading from a wrong folder would replace bronze with empty tables.
-    if read_landed_files(spark, folder, "*").isEmpty():
+    if read_landed_files(spark.read, folder, "*").isEmpty():
         raise tables.MissingInputError(f"no input tables and no landed files in {folder}")

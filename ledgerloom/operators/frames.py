@@ -22,8 +22,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank`` if named.
 
-    Spark applies a literal limit on ``row_number`` before the shuffle too, so each task sends
-    at most ``limit`` rows of a group, however large the group is.
+    Spark applies a limit of up to 1000 before the shuffle too, so each task sends at most ``limit``
+    rows of a group, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     ranked = rows.withColumn("_position", position).where(F.col("_position") <= limit)

@@ -14,18 +14,23 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Choose broadcast and hash joins by measured sizes only; estimates ignore exploded rows.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python call site of every column slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session() -> SparkSession:
     """The active session, or a new one; master and sizing come from ``spark-submit``."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName("ledgerloom")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName("ledgerloom").config(map=SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -48,7 +48,7 @@ def read_workbook_folder(
             for file in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist([file | decode(file["content"])], arrow_schema)
 
-    return read_landed_files(spark, folder, "*.xls").mapInArrow(decode_files, schema)
+    return read_landed_files(spark.read, folder, "*.xls").mapInArrow(decode_files, schema)
 
 
 def _typed(cell) -> dict:

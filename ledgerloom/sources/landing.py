@@ -3,12 +3,17 @@
 import re
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.banks import Bank
 from ledgerloom.functions.dates import wall_clock
 
+Reader = DataFrameReader | DataStreamReader
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # A landing folder has one folder per holder: <holder_id>/data/<bank>/...
 _HOLDER_AND_PATH = r"(?s).*/([0-9]+)/(data/.*)"
 
@@ -36,12 +41,12 @@ def with_lineage(records: DataFrame, bank: Bank, run_time: datetime) -> DataFram
     )
 
 
-def read_landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_landed_files(reader: Reader, folder: str, pattern: str) -> DataFrame:
     """One row per file below a holder's folder whose name fits the pattern, with its bytes.
 
     ``file_id`` is derived from the holder and the path, so it is the same in every run.
     """
-    found = spark.read.load(
+    found = reader.schema(_BINARY_FILE_SCHEMA).load(
         folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
     )
     holder_id = F.regexp_extract("path", _HOLDER_AND_PATH, 1).try_cast("bigint")
@@ -58,7 +63,7 @@ def read_landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFra
     )
 
 
-def read_statement_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_statement_folder(reader: Reader, folder: str) -> DataFrame:
     """The CSV files of a landing folder, in the shape of the table ``statement_files``."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return read_landed_files(spark, folder, "*.csv").withColumn("content", text)
+    return read_landed_files(reader, folder, "*.csv").withColumn("content", text)

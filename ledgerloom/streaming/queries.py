@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.banks import ITAU
 from ledgerloom.functions.amounts import as_doubles
-from ledgerloom.sources.tables import stream_raw, stream_table
+from ledgerloom.sources.streams import stream_raw, stream_statement_files
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming import ingest, investments, loads, movements
 
@@ -17,7 +17,7 @@ def stream_statement_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load each CSV statement into bronze exactly once, with a receipt per file."""
-    files = stream_table(spark, data_dir, "statement_files")
+    files = stream_statement_files(spark, data_dir)
     return ingest.ingest_files(Warehouse(spark, warehouse_dir), files)
 
 

@@ -1,5 +1,6 @@
 """Streams fed in shuffled parts, and killed at the worst moment, end with the batch result."""
 
+import os
 import random
 
 import pytest
@@ -17,7 +18,7 @@ from ledgerloom.models.tables import (
     TRANSFER_PAIRS,
     UPLOAD_SESSIONS,
 )
-from ledgerloom.sources.tables import stream_raw, stream_table
+from ledgerloom.sources.streams import stream_raw, stream_statement_files
 from ledgerloom.streaming import ingest, investments, loads, movements
 from tests import awkward
 from tests.support import (
@@ -115,7 +116,7 @@ def test_a_placement_is_withdrawn_if_its_newest_copy_lacks_the_keyword(spark, wa
 def test_files_reach_bronze_exactly_once(spark, warehouse, run_in_parts, expected):
     receipts = run_in_parts(
         ingest.ingest_files,
-        lambda folder: stream_table(spark, folder, "statement_files"),
+        lambda folder: stream_statement_files(spark, folder),
         BRONZE[SCOTIA],
     )
     assert_same(receipts, expected("stream_statement_ingest"))
@@ -123,6 +124,22 @@ def test_files_reach_bronze_exactly_once(spark, warehouse, run_in_parts, expecte
     assert_same(bronze, expected("load_scotia_statements").select(bronze.columns))
 
 
+def test_files_are_picked_up_from_a_landing_folder_however_old(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    statements = folder / "42" / SCOTIA.landing_folder
+    statements.mkdir(parents=True)
+
+    def receipts():
+        files = stream_statement_files(spark, str(folder))
+        return rows_of(ingest.ingest_files(warehouse, files), "holder_id", "loaded_rows")
+
+    (statements / "new.csv").write_text("Fecha\n01/01/2024")
+    assert receipts() == [(42, 1)]
+    (statements / "old.csv").write_text("Fecha\n01/01/2020\n02/01/2020")
+    os.utime(statements / "old.csv", (1e9, 1e9))
+    assert receipts() == [(42, 1), (42, 2)]
+
+
 def test_a_late_row_joins_two_sessions(spark, warehouse, tmp_path):
     def deliver(*gaps):
         rows = [raw_row("itau", loaded=LOADED + loads.SESSION_GAP * n) for n in gaps]
