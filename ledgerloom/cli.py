@@ -54,6 +54,7 @@ _OPTIONS = {
     "--bank": {"choices": BANK_CODES},
     "--csv-only": {"choices": BANK_CODES, "help": "load just this bank, from CSV files"},
     "--month": {"help": "YYYY-MM"},
+    "--holder": {"type": int, "help": "keep only this holder's rows"},
     "--out": {"help": "write the whole result there as Parquet instead of showing its start"},
     "--warehouse": {"help": "where the query stores its tables"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC; repeat it to resume a run"},
@@ -176,7 +177,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     if unsupported := options.keys() - inspect.signature(query).parameters.keys():
         logger.error("%s takes no %s", args.query, " or ".join(sorted(unsupported)))
         return ERROR
-    _deliver(query(spark, args.input, **options), args.out)
+    result = query(spark, args.input, **options)
+    if args.holder is not None:
+        result = result.where(result["holder_id"] == args.holder)
+    _deliver(result, args.out)
     return SUCCESS
 
 
@@ -192,7 +196,7 @@ _COMMANDS = {
     "merge": (_merge, "input", "warehouse", "since"),
     "compact": (_compact, "warehouse"),
     "stream": (_stream, "stream", "input", "warehouse", "--every", "--files-per-batch"),
-    "query": (_query, "query", "input", "--bank", "--month", "--warehouse", "--out"),
+    "query": (_query, "query", "input", "--bank", "--month", "--holder", "--warehouse", "--out"),
 }
 
 

@@ -33,12 +33,14 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def column_positions(titles: Column, columns: Sequence[str]) -> Column:
-    """A struct with the position from 1 of each column among a header's titles, 0 if absent.
+def column_names(titles: Column) -> Column:
+    """A header's titles trimmed, in lower case and with underscores for spaces."""
+    return F.transform(titles, lambda title: F.translate(ascii_lower(F.trim(title)), " ", "_"))
+
 
-    Titles count trimmed, in lower case and with underscores for spaces; the first of equals wins.
-    """
-    names = F.transform(titles, lambda title: F.translate(ascii_lower(F.trim(title)), " ", "_"))
+def column_positions(titles: Column, columns: Sequence[str]) -> Column:
+    """A struct with the first position from 1 of each column among the titles, 0 if absent."""
+    names = column_names(titles)
     return F.struct(*[F.array_position(names, name).cast("int").alias(name) for name in columns])
 
 

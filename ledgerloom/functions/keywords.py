@@ -20,8 +20,7 @@ class Keywords:
 
     def found_in(self, text: Column | str = "description") -> Column:
         """Whether the text has one of the words or prefixes; null for a null text."""
-        words = [".*?".join(map(re.escape, word.split("%"))) for word in self.words]
-        branches = [f"(?is:{word})" for word in words]
+        branches = [f"(?is:{_pattern(word)})" for word in self.words]
         branches += [rf"\A{re.escape(prefix)}" for prefix in self.prefixes]
         return F.rlike(text, F.lit("|".join(branches)))
 
@@ -52,3 +51,11 @@ def any_of(*sets: Keywords) -> Keywords:
         tuple(dict.fromkeys(word for each in sets for word in each.words)),
         tuple(dict.fromkeys(prefix for each in sets for prefix in each.prefixes)),
     )
+
+
+def _pattern(word: str) -> str:
+    parts = [re.escape(part) for part in word.split("%")]
+    if len(parts) == 1:
+        return parts[0]
+    # Each part takes its first occurrence for good, which keeps the search linear in long memos.
+    return r"\A" + "".join(f"(?>.*?{part})" for part in parts)

@@ -10,7 +10,7 @@ from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.inputs import read_canonical, read_monthly, read_movements, read_raw, read_silver
 from ledgerloom.models import gold, silver, tables, transfers
 from ledgerloom.models.history import type_history
-from ledgerloom.plans.build import publish
+from ledgerloom.plans.build import publish, verified
 from ledgerloom.storage.warehouse import Table, Warehouse
 
 
@@ -61,10 +61,13 @@ def fact_transactions(
 ) -> DataFrame:
     """Store the fact table, and the two dimensions that its keys are checked against."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.replace(tables.DIM_BANK, gold.dim_bank(spark))
-    warehouse.replace(tables.DIM_DATE, gold.dim_date(read_movements(spark, data_dir)))
-    facts = gold.fact_transactions(read_silver(spark, data_dir, without=()))
-    return as_doubles(publish(warehouse, tables.FACT, facts))
+    star = {
+        tables.DIM_BANK: gold.dim_bank(spark),
+        tables.DIM_DATE: gold.dim_date(read_movements(spark, data_dir)),
+        tables.FACT: gold.fact_transactions(read_silver(spark, data_dir, without=())),
+    }
+    warehouse.replace_all(star)
+    return as_doubles(verified(warehouse, tables.FACT))
 
 
 def agg_monthly_cashflow(

@@ -143,7 +143,7 @@ def _leg_amount(side: str) -> Column:
 
 @cache
 def _first_partner_at(bank_code: str) -> Column:
-    by_day = Window.partitionBy("amount", "holder_id").orderBy("day")
+    by_day = Window.partitionBy("holder_id", "amount").orderBy("day")
     at_bank, is_debit = F.col("bank_code") == bank_code, F.col("side") == DEBIT
     credit_after = F.min(F.when(at_bank & ~is_debit, F.col("rank")))
     debit_before = F.min(F.when(at_bank & is_debit, F.col("rank")))

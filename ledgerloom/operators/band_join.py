@@ -1,8 +1,8 @@
 """Joins on an amount band and a range of days.
 
 Spark has no range join: joined on the holder alone, all of one holder's debits would meet all of
-their credits in one task. Here the plane of amounts and days is cut into cells the size of the
-band. Each right row is copied to the at most four cells from which it can be reached, the sides
+their credits in one task. Here the plane of amounts and days is cut into cells twice as wide as
+the band. Each right row is copied to the one to four cells from which it can be reached, the sides
 are equi-joined on holder and cell, and an exact test on whole millionths decides. Every pair is
 found exactly once.
 
@@ -125,7 +125,7 @@ def band_join(left: DataFrame, right: DataFrame, band: Band, how: str = "inner")
 
     axes = _axes(band)
     for cell, (at_left, at_right, nearest, farthest) in axes.items():
-        width = farthest - nearest or 1
+        width = 2 * (farthest - nearest) or 1
         first, last = (F.floor((at_right - offset) / width) for offset in (farthest, nearest))
         left = left.withColumn(cell, F.floor(at_left / width))
         right = right.withColumn(cell, F.explode(F.sequence(first, last)))

@@ -1,13 +1,15 @@
 """Setting apart the keys that are too large for one task."""
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.ledgerloom.minHotRows"
 _MIN_HOT_ROWS = "50000"
+_ROWS_PER_TASK = 500_000
 
 
 class Split(NamedTuple):
@@ -25,25 +27,35 @@ class Split(NamedTuple):
         return Split(step(self.ordinary), None if self.hot is None else step(self.hot))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that would fill over half a shuffle partition and have enough rows to matter.
+def split_hot(rows: DataFrame, key: str) -> Split:
+    """Split off the keys that would fill over half a partition and have enough rows to matter.
 
-    Only the key column is read, and there can be no more than two such keys per partition.
+    Finding them reads only the key column, and there can be no more than two per partition.
     """
-    settings = rows.sparkSession.conf
-    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    most = 2 * int(partitions or settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS))
-    # The rollup adds the grand total, which sorts first.
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS))
     counts = rows.rollup(key).count().where(F.col("count") > min_rows)
-    largest = counts.orderBy(F.desc("count")).limit(most + 1).collect()
-    return [value for value, count in largest if value is not None and count * most > largest[0][1]]
-
+    largest = counts.orderBy(F.desc("count")).limit(2 * _max_partitions(spark) + 1).collect()
+    if not largest:
+        return Split(rows.repartition(key), None)
 
-def split_hot(rows: DataFrame, key: str) -> Split:
-    """The rows of the ``hot_keys`` and those of all others."""
-    hot = hot_keys(rows, key)
+    # The rollup's grand total sorts first.
+    total = largest[0]["count"]
+    partitions = _partitions_for(spark, total)
+    limit = total / partitions / 2
+    hot = [value for value, count in largest if value is not None and count > limit]
     if not hot:
-        return Split(rows.repartition(key), None)
+        return Split(rows.repartition(partitions, key), None)
     is_hot = F.col(key).isNotNull() & F.col(key).isin(hot)
-    return Split(rows.where(~is_hot).repartition(key), rows.where(is_hot))
+    return Split(rows.where(~is_hot).repartition(partitions, key), rows.where(is_hot))
+
+
+def _max_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _partitions_for(spark: SparkSession, rows: int) -> int:
+    """Whole waves of tasks, sized by rows: Spark would size by bytes, and these compress well."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * math.ceil(rows / (cores * _ROWS_PER_TASK)), _max_partitions(spark))

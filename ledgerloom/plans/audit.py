@@ -62,10 +62,9 @@ def run_audit(
         six_month=cycles.six_month_cycles(movements),
         open_ended=cycles.open_ended_cycles(movements),
     )
-    report(
-        "5_deep_cycles",
-        summary=cycles.deep_summary(movements, written["frequency"], written["open_ended"]),
-    )
+    counts = written["six_month"].groupBy("holder_id").count()
+    summary = cycles.deep_summary(movements, written["frequency"], counts, written["open_ended"])
+    report("5_deep_cycles", summary=summary)
 
     months = imbalance.account_months(movements)
     report(

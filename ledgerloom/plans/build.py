@@ -122,11 +122,16 @@ def require_built(results: Sequence[ModelResult]) -> None:
 
 def publish(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Replace a single table and return it as stored; raise if it fails a declared check."""
-    stored = warehouse.replace(table, rows)
+    warehouse.replace(table, rows)
+    return verified(warehouse, table)
+
+
+def verified(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A stored table, once it has passed the checks declared on it."""
     if checks.checks_on(table):
         _, results = checks.check_table(warehouse.read, table)
         checks.require_passed(results)
-    return stored
+    return warehouse.read(table)
 
 
 def build_report(spark: SparkSession, results: Sequence[ModelResult]) -> DataFrame:

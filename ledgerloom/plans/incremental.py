@@ -98,10 +98,12 @@ def restate_totals(
     ``rows`` are all canonical rows, arrivals included. Returns the changed months with their new
     and their published values.
     """
-    key = list(MONTHLY_TOTAL.key)
-    months = materialize(_with_months_in_reach(arrivals).select(key).distinct())
-    context = possibly_among(_with_months_in_reach(rows), months, key)
+    reached = materialize(_with_months_in_reach(arrivals).select("holder_id", "month").distinct())
+    context = possibly_among(_with_months_in_reach(rows), reached, reached.columns)
     totals = gold.monthly_total(gold.monthly_cashflow(silver.classified(silver.by_holder(context))))
+
+    key = list(MONTHLY_TOTAL.key)
+    months = reached.select("holder_id", dates.month_number_label(F.col("month"))).toDF(*key)
     old = [f"old_{name}" for name in _MEASURES]
     published = warehouse.read(MONTHLY_TOTAL).select(*key, *_MEASURES).toDF(*key, *old)
     change_kind = F.when(F.col("old_movements_count").isNull(), "added").otherwise("restated")
@@ -151,5 +153,4 @@ def _changes(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _with_months_in_reach(rows: DataFrame) -> DataFrame:
     ends = [F.date_add("transaction_date", days) for days in (-MAX_LAG_DAYS, MAX_LAG_DAYS)]
-    months = F.array_distinct(F.array(*map(dates.year_month, ends)))
-    return rows.withColumn("year_month", F.explode(months))
+    return rows.withColumn("month", F.explode(F.sequence(*map(dates.month_number, ends))))

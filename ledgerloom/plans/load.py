@@ -13,7 +13,6 @@ from ledgerloom.operators.frames import union_all
 from ledgerloom.session import in_parallel
 from ledgerloom.sources import statements, workbooks
 from ledgerloom.sources.tables import unify
-from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,9 +27,8 @@ def load_csv(warehouse: Warehouse, files: DataFrame, bank: Bank, run_time: datet
 
 def load_workbooks(warehouse: Warehouse, landed: DataFrame, run_time: datetime) -> DataFrame:
     """Convert and load all Itaú workbooks and quarantine the unreadable ones; return the table."""
-    converted = materialize(workbooks.convert(landed))
-    records = workbooks.workbook_records(converted, run_time)
-    return _replace(warehouse, ITAU, records, workbooks.unreadable_workbooks(converted))
+    records = workbooks.workbook_records(workbooks.convert(landed), run_time)
+    return _replace(warehouse, ITAU, records, workbooks.unreadable_workbooks(landed))
 
 
 def load_all(
@@ -54,7 +52,7 @@ def unloadable_files(files: DataFrame, landed_workbooks: DataFrame) -> DataFrame
     by_file = lines.groupBy("file_id", "holder_id", "file_path", "defect").agg(
         F.count("*").alias("lines"), F.min("line_no").alias("first_line_no")
     )
-    return union_all([by_file, workbooks.unreadable_workbooks(workbooks.convert(landed_workbooks))])
+    return union_all([by_file, workbooks.unreadable_workbooks(landed_workbooks)])
 
 
 def read_bronze(warehouse: Warehouse) -> DataFrame:
@@ -63,8 +61,8 @@ def read_bronze(warehouse: Warehouse) -> DataFrame:
 
 
 def _replace(warehouse: Warehouse, bank: Bank, records: DataFrame, faulty: DataFrame) -> DataFrame:
-    outputs = [(BRONZE[bank], records.where(~is_filtered_record(bank))), (QUARANTINE[bank], faulty)]
-    bronze, quarantined = in_parallel(warehouse.spark, lambda out: warehouse.replace(*out), outputs)
+    kept = records.where(~is_filtered_record(bank))
+    bronze, quarantined = warehouse.replace_all({BRONZE[bank]: kept, QUARANTINE[bank]: faulty})
     if count := quarantined.count():
         logger.warning("%d entries could not be loaded; see %s", count, QUARANTINE[bank])
     return bronze

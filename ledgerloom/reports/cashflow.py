@@ -18,6 +18,8 @@ RECENT_MONTHS = 12
 TRAILING_DAYS = 30
 MIN_RECURRING_MONTHS = 6
 
+_ACCOUNT = ["holder_id", "bank_code"]
+
 
 def recent_detail(monthly_total: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
     """Each holder's newest months that have movements, with net result and status."""
@@ -107,36 +109,41 @@ def daily_series(silver: DataFrame) -> DataFrame:
     active_days = silver.groupBy("holder_id", F.col("transaction_date").alias("date_value")).agg(
         F.sum(income_amount()).alias("income"), F.sum(expense_amount()).alias("expense")
     )
-    quiet_days = or_zero(F.datediff(F.lead("date_value").over(by_day), "date_value") - 1)
-    every_day = (
-        active_days.withColumn("quiet_days", quiet_days)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days")))
-        .select(
-            "holder_id",
-            F.date_add("date_value", "offset").alias("date_value"),
-            or_zero(F.when(F.col("offset") == 0, F.col("income"))).alias("income"),
-            or_zero(F.when(F.col("offset") == 0, F.col("expense"))).alias("expense"),
-        )
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = active_days.withColumns(
+        {
+            "running_net": F.sum(F.col("income") - F.col("expense")).over(so_far),
+            "spent": F.sum("expense").over(so_far),
+            "quiet_days": or_zero(F.datediff(F.lead("date_value").over(by_day), "date_value") - 1),
+        }
+    )
+    every_day = totals.withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days"))).select(
+        "holder_id",
+        F.date_add("date_value", "offset").alias("date_value"),
+        or_zero(F.when(F.col("offset") == 0, F.col("income"))).alias("income"),
+        or_zero(F.when(F.col("offset") == 0, F.col("expense"))).alias("expense"),
+        "running_net",
+        "spent",
     )
     # The difference of two running totals spares adding thirty days up again for every day.
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     trailing = F.col("spent") - F.lag("spent", TRAILING_DAYS, 0).over(by_day)
-    return (
-        every_day.withColumns(
-            {
-                "running_net": F.sum(F.col("income") - F.col("expense")).over(so_far),
-                "spent": F.sum("expense").over(so_far),
-            }
-        )
-        .withColumn(f"expense_{TRAILING_DAYS}d", trailing)
-        .drop("spent")
-    )
+    return every_day.withColumn(f"expense_{TRAILING_DAYS}d", trailing).drop("spent")
+
+
+def latest_months(movements: DataFrame) -> DataFrame:
+    """The ``latest`` month in which each account has a movement of any type."""
+    month = dates.month_number("transaction_date")
+    return movements.groupBy(_ACCOUNT).agg(F.max(month).alias("latest"))
+
 
+def recurring(
+    silver: DataFrame, latest: DataFrame, min_months: int = MIN_RECURRING_MONTHS
+) -> DataFrame:
+    """Runs of consecutive months in which an account has income or expense of one description.
 
-def recurring(silver: DataFrame, min_months: int = MIN_RECURRING_MONTHS) -> DataFrame:
-    """Runs of consecutive months in which an account has income or expense of one description."""
-    account = ["holder_id", "bank_code"]
-    series = [*account, "movement_type", "description"]
+    A run is current if it reaches the account's month in ``latest_months``.
+    """
+    series = [*_ACCOUNT, "movement_type", "description"]
     month = dates.month_number("transaction_date")
     monthly = (
         silver.where(~is_type(TRANSFER) & F.col("description").isNotNull())
@@ -159,8 +166,7 @@ def recurring(silver: DataFrame, min_months: int = MIN_RECURRING_MONTHS) -> Data
         )
         .where(F.col("run_months") >= min_months)
     )
-    latest = silver.groupBy(account).agg(F.max(month).alias("latest"))
-    return runs.join(latest, account).select(
+    return runs.join(latest, _ACCOUNT).select(
         *series,
         dates.month_number_label(F.col("first")).alias("first_month"),
         dates.month_number_label(F.col("last")).alias("last_month"),

@@ -118,6 +118,13 @@ def six_month_cycles(movements: DataFrame, band: Band = SIX_MONTH) -> DataFrame:
     )
 
 
+def six_month_counts(movements: DataFrame, band: Band = SIX_MONTH) -> DataFrame:
+    """The ``count`` of each holder's ``six_month_cycles``, without listing them."""
+    totals = band_totals(_debit_points(movements), credits(movements), band)
+    pairs = F.col("debit_rows") * F.col("partners")
+    return totals.groupBy("holder_id").agg(F.sum(pairs).alias("count"))
+
+
 def open_ended_cycles(
     movements: DataFrame,
     band: Band = OPEN_ENDED,
@@ -128,14 +135,14 @@ def open_ended_cycles(
     return _newest_cycles(debits(movements, placed), credits(movements), band, limit)
 
 
-def deep_summary(movements: DataFrame, frequency: DataFrame, open_ended: DataFrame) -> DataFrame:
-    """One line per holder on investment descriptions, six-month and ``open_ended_cycles``."""
-    six_month = band_totals(_debit_points(movements), credits(movements), SIX_MONTH)
-    pairs = F.sum(F.col("debit_rows") * F.col("partners"))
+def deep_summary(
+    movements: DataFrame, frequency: DataFrame, six_month: DataFrame, open_ended: DataFrame
+) -> DataFrame:
+    """Per holder, the investment descriptions, ``six_month_counts`` and ``open_ended_cycles``."""
     counts = _per_holder(
         movements,
         frequency.groupBy("holder_id").agg(F.count("*").alias("keyword_descriptions")),
-        six_month.groupBy("holder_id").agg(pairs.alias("six_month_cycles")),
+        six_month.withColumnRenamed("count", "six_month_cycles"),
         _matched_counts(open_ended),
     )
     unmatched, matched = F.col("unmatched_count"), F.col("matched_count")

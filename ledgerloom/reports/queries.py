@@ -100,7 +100,10 @@ def deep_cycle_summary(spark: SparkSession, data_dir: str, bank: str = ITAU.code
     """Per holder: keywords found, six-month cycles, and matched and unmatched placements."""
     movements = rereadable_movements(spark, data_dir, bank)
     return cycles.deep_summary(
-        movements, investments.frequency(movements), cycles.open_ended_cycles(movements)
+        movements,
+        investments.frequency(movements),
+        cycles.six_month_counts(movements),
+        cycles.open_ended_cycles(movements),
     )
 
 
@@ -160,7 +163,8 @@ def daily_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries, rents and bills: descriptions that recur for six months or more in a row."""
-    return as_doubles(cashflow.recurring(read_silver(spark, data_dir)))
+    latest = cashflow.latest_months(read_movements(spark, data_dir))
+    return as_doubles(cashflow.recurring(read_silver(spark, data_dir), latest))
 
 
 def income_summary(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.banks import ITAU
 from ledgerloom.functions.cells import plain_cells
-from ledgerloom.functions.delimited import column_positions, value_at
+from ledgerloom.functions.delimited import column_names, column_positions, value_at
 from ledgerloom.sources.landing import lies_in, with_lineage
 
 # Where workbooks land, where lineage places their converted copies, and the statement's sheet.
@@ -27,8 +27,7 @@ def conversion_status(workbooks: DataFrame, log: DataFrame) -> DataFrame:
         .when(F.col("modified_at") > F.col("last_written_at"), "changed")
         .otherwise(UP_TO_DATE)
     )
-    landed = workbooks.where(lies_in(WORKBOOK_FOLDER, "xls"))
-    return landed.join(written, "file_id", "left").withColumn("status", status)
+    return _landed(workbooks).join(written, "file_id", "left").withColumn("status", status)
 
 
 def convert(workbooks: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def convert(workbooks: DataFrame) -> DataFrame:
         return F.struct(name.alias("sheet_name"), grid.alias("grid"))
 
     stem = F.regexp_extract("file_path", r"/([^/]+)\.xls\z", 1)
-    return workbooks.where(lies_in(WORKBOOK_FOLDER, "xls")).select(
+    return _landed(workbooks).select(
         "file_id",
         "holder_id",
         F.concat(F.lit(f"{CONVERTED_FOLDER}/"), stem, F.lit(".xlsx")).alias("file_path"),
@@ -82,17 +81,18 @@ def workbook_records(converted: DataFrame, run_time: datetime) -> DataFrame:
     return with_lineage(records, ITAU, run_time)
 
 
-def unreadable_workbooks(converted: DataFrame) -> DataFrame:
-    """The workbooks without a statement sheet, or whose header row names no known column."""
+def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The landed workbooks without a statement sheet, or whose header names no known column."""
     sheet = _statement_sheet()
-    titles = F.get(sheet["grid"], ITAU.preamble_rows)["cell_text"]
-    known = F.greatest(*[F.col(f"positions.{name}") for name in ITAU.columns], F.lit(0)) > 0
-    defect = F.when(sheet.isNull(), "missing_sheet").when(~known, "missing_header")
-    return (
-        converted.withColumn("positions", column_positions(titles, ITAU.columns))
-        .select("file_id", "holder_id", "file_path", defect.alias("defect"))
-        .where(F.col("defect").isNotNull())
-    )
+    header = plain_cells(F.get(sheet["grid"], ITAU.preamble_rows), F.col("date_mode"))
+    is_known = F.arrays_overlap(column_names(header["cell_text"]), F.lit(list(ITAU.columns)))
+    defect = F.when(sheet.isNull(), "missing_sheet").otherwise("missing_header")
+    unreadable = _landed(workbooks).where(~is_known.eqNullSafe(True))
+    return unreadable.select("file_id", "holder_id", "file_path", defect.alias("defect"))
+
+
+def _landed(workbooks: DataFrame) -> DataFrame:
+    return workbooks.where(lies_in(WORKBOOK_FOLDER, "xls"))
 
 
 def _statement_sheet() -> Column:

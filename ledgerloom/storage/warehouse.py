@@ -7,7 +7,7 @@ of an earlier state are never disturbed. A table has one writer at a time. Nothi
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.frames import union_all
+from ledgerloom.session import in_parallel
 from ledgerloom.storage import catalog, files, scratch
 
 _FULL, _COMPACT, _BATCH = "full", "compact", "batch"
@@ -92,6 +93,10 @@ class Warehouse:
         """Make the rows the whole table, and return them as stored."""
         return self._write(table, rows, _FULL)
 
+    def replace_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """``replace`` several tables side by side."""
+        return in_parallel(self.spark, lambda table: self.replace(table, tables[table]), tables)
+
     def apply(self, table: Table, rows: DataFrame, batch: str) -> DataFrame:
         """Upsert or append a named batch unless that was done before; return it as stored."""
         if batch in self.applied_batches(table):

@@ -33,8 +33,10 @@ def test_inspecting_a_warehouse_changes_nothing(root, tmp_path):
 
 def test_a_report_is_restricted_and_written(spark, root, tmp_path):
     out = str(tmp_path / "report")
-    assert main(["query", "monthly_imbalance", root, "--bank", "bbva", "--out", out]) == 0
-    assert set(rows_of(spark.read.parquet(out), "bank_code")) == {("bbva",)}
+    holder_id, bank = rows_of(read_monthly(spark, root), "holder_id", "bank_code")[0]
+    options = ["--bank", bank, "--holder", str(holder_id), "--out", out]
+    assert main(["query", "monthly_imbalance", root, *options]) == 0
+    assert set(rows_of(spark.read.parquet(out), "holder_id", "bank_code")) == {(holder_id, bank)}
 
 
 def test_a_month_without_aggregate_and_errors_have_their_own_codes(root, tmp_path):

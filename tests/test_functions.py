@@ -82,7 +82,7 @@ def test_a_prefix_must_open_the_text_as_written(spark):
 
 
 def test_anything_may_lie_between_the_parts_of_a_keyword(spark):
-    expected = {"VTO.\nde LETRA": True, "vtoletra": True, "LETRA VTO": False}
+    expected = {"VTO.\nde LETRA": True, "vtoletra": True, "LETRA VTO": False, "vto" * 10**6: False}
     assert_maps(spark, keywords.MONTHLY.found_in, expected)
 
 
