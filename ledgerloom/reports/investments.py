@@ -19,6 +19,7 @@ TYPICAL_TERM_DAYS = 180
 ROLLOVER = Band(Ratio.percent(95, 100), min_days=0, max_days=10, left="credit", right="debit")
 
 _NEWTON_STEPS = 12
+_FACTOR_DECIMALS = 9
 
 
 def descriptions(movements: DataFrame, wording: Keywords = keywords.CONCEPTS) -> DataFrame:
@@ -54,12 +55,11 @@ def by_month(movements: DataFrame, wording: Keywords = keywords.MONTHLY) -> Data
     )
 
 
-def open_placements(movements: DataFrame) -> DataFrame:
-    """Investment debits that no later credit fits, by their age on the newest day with data."""
+def open_placements(movements: DataFrame, as_of: Column) -> DataFrame:
+    """Investment debits that no later credit fits, by their age on the day ``as_of``."""
     band = cycles.OPEN_ENDED
     witnesses = extreme_amounts(cycles.credits(movements), band)
     placed = cycles.debits(movements, keywords.OPEN_ENDED)
-    newest_day = movements.agg(F.max("transaction_date")).scalar()
     due_from, due_by = cycles.KEYWORD.min_days, cycles.KEYWORD.max_days
     age_band = (
         F.when(F.col("age") < due_from, f"0-{due_from - 1}")
@@ -68,7 +68,7 @@ def open_placements(movements: DataFrame) -> DataFrame:
     )
     return (
         band_join(placed, witnesses, band, "left_anti")
-        .withColumn("age", F.datediff(newest_day, "debit_date"))
+        .withColumn("age", F.datediff(as_of, "debit_date"))
         .groupBy("holder_id", age_band.alias("age_band"))
         .agg(
             F.count("*").alias("placements"),
@@ -173,7 +173,7 @@ def return_rates(movements: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(term)).alias("terms"),
     )
     factor = _yearly_factor(F.col("terms"), F.col("returned").cast("double"))
-    return holders.withColumn("yearly_factor", factor).drop("terms")
+    return holders.withColumn("yearly_factor", F.round(factor, _FACTOR_DECIMALS)).drop("terms")
 
 
 def _yearly_factor(terms: Column, returned: Column) -> Column:

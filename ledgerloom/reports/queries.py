@@ -51,8 +51,10 @@ def investment_by_month(spark: SparkSession, data_dir: str, bank: str | None = N
 
 
 def open_investments(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
-    """Investment debits that have not come back, per holder and age."""
-    return as_doubles(investments.open_placements(_open_ended_movements(spark, data_dir, bank)))
+    """Investment debits that have not come back, by their age on the bank's newest day."""
+    newest_day = read_movements(spark, data_dir, bank).agg(F.max("transaction_date")).scalar()
+    movements = _open_ended_movements(spark, data_dir, bank)
+    return as_doubles(investments.open_placements(movements, newest_day))
 
 
 def reinvestment_chains(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:

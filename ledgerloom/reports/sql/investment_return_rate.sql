@@ -15,4 +15,6 @@ WITH RECURSIVE search AS (
     FROM search
     WHERE step < 50
 )
-SELECT * EXCLUDE (terms, step) FROM search WHERE step = 50
+SELECT holder_id, cycles, invested, returned, round(yearly_factor, 9) AS yearly_factor
+FROM search
+WHERE step = 50

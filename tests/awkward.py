@@ -107,6 +107,8 @@ def _planted_rows() -> list[dict]:
         row(7, 4, 300, 300, "FONDO"),
         row(7, 760, 9, None, "FONDO"),
         row(7, 760, 9, 0, " fondo", ""),
+        # The newest row of all, from which placements are aged, is an ordinary purchase.
+        row(10, 1080, 1),
         # A statement that adds up.
         row(8, None, None, None, "SALDO ANTERIOR", saldo="-10"),
         row(8, 130, None, 1000, "SUELDO"),
