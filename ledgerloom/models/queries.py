@@ -26,7 +26,8 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debit and credit pairs behind every movement classified as a transfer."""
-    return as_doubles(transfers.transfer_pairs(read_movements(spark, data_dir)))
+    movements = read_movements(spark, data_dir)
+    return as_doubles(transfers.transfer_pairs(movements, movements))
 
 
 def transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ SEGMENT_CENTRES = Table("learning", "segment_centres")
 # What jobs remember between runs.
 CONVERTED = Table("staging", "converted_workbooks", key=("file_id",))
 CONVERSION_LOG = Table("staging", "conversion_log")
+TRANSFER_CANDIDATES = Table("staging", "transfer_candidates", sort_by=_BY_DATE)
 PLACEMENT_CANDIDATES = Table("staging", "placement_candidates")
 RECOVERING_CREDITS = Table("staging", "recovering_credits")
 

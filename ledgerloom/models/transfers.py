@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.banks import BANK_CODES
 from ledgerloom.functions.dates import day_block, day_blocks
-from ledgerloom.operators.frames import first_seen
 
 MAX_LAG_DAYS = 7
 DEBIT, CREDIT = "debit", "credit"
@@ -94,15 +93,15 @@ def matched_legs(movements: DataFrame) -> DataFrame:
     )
 
 
-def transfer_pairs(movements: DataFrame) -> DataFrame:
-    """Every matching pair, from a table of movements or a stream in which they may repeat.
+def transfer_pairs(paying: DataFrame, receiving: DataFrame) -> DataFrame:
+    """Every pair of a debit among some movements and a matching credit among the same or others.
 
     The join key holds the paying bank and a block of days besides holder and amount, so a popular
     amount is spread over many keys and legs at one bank never meet.
     """
-    debits = _side(movements, DEBIT).withColumn("block", day_block("debit_date", _BLOCK_DAYS))
+    debits = _side(paying, DEBIT).withColumn("block", day_block("debit_date", _BLOCK_DAYS))
     credits = (
-        _side(movements, CREDIT)
+        _side(receiving, CREDIT)
         .withColumn("debit_bank", each_other_bank("credit_bank"))
         .withColumn("block", F.explode(day_blocks("credit_date", _BLOCK_DAYS, MAX_LAG_DAYS, 0)))
     )
@@ -164,11 +163,10 @@ def _partners_found() -> Column:
 
 
 def _side(movements: DataFrame, side: str) -> DataFrame:
-    legs = movements.where(F.col(f"{side}_amount") > 0).select(
+    return movements.where(F.col(f"{side}_amount") > 0).select(
         "holder_id",
         F.round(f"{side}_amount", 2).alias("amount"),
         F.col("row_hash").alias(f"{side}_hash"),
         F.col("bank_code").alias(f"{side}_bank"),
         F.col("transaction_date").alias(f"{side}_date"),
     )
-    return first_seen(legs, ["holder_id", f"{side}_hash"]) if legs.isStreaming else legs

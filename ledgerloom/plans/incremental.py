@@ -27,7 +27,7 @@ def merge_batch(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> DataFr
         return warehouse.read_batch(SILVER, batch)
     if not warehouse.exists(SILVER):
         return warehouse.apply(SILVER, silver.classified(silver.by_holder(arrivals)), batch)
-    neighbours = _near(warehouse.read_versions(SILVER), arrivals)
+    neighbours = near_arrivals(warehouse.read_versions(SILVER), arrivals)
     return warehouse.apply(SILVER, _changes(neighbours, arrivals), batch)
 
 
@@ -116,7 +116,7 @@ def restate_totals(
     return changed.select(*key, change_kind.alias("change_kind"), *_MEASURES, *old)
 
 
-def _near(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def near_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """At least those stored rows that lie within the transfer window of an arrival."""
     day = F.col("transaction_date")
     reach = F.explode(dates.day_blocks(day, _BLOCK_DAYS, MAX_LAG_DAYS, MAX_LAG_DAYS))

@@ -1,12 +1,14 @@
 """Movements, transfers and cash flow from a stream of unified raw rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.models import silver, transfers
+from ledgerloom.models import silver
 from ledgerloom.models.canonical import canonical
-from ledgerloom.models.tables import FIRST_SEEN, MONTHLY, TRANSFER_PAIRS
-from ledgerloom.operators.frames import first_seen
-from ledgerloom.plans.incremental import merge_batch, refresh_monthly
+from ledgerloom.models.tables import FIRST_SEEN, MONTHLY, TRANSFER_CANDIDATES, TRANSFER_PAIRS
+from ledgerloom.models.transfers import transfer_pairs
+from ledgerloom.operators.frames import first_seen, union_all
+from ledgerloom.plans.incremental import merge_batch, near_arrivals, refresh_monthly
 from ledgerloom.storage.scratch import materialize, scratch_scope
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runner import run_batches, run_into
@@ -21,9 +23,22 @@ def publish_first_seen(warehouse: Warehouse, raw: DataFrame, every: str | None =
 
 
 def publish_transfers(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
-    """Append each transfer pair when its second leg arrives, whichever that is."""
-    pairs = transfers.transfer_pairs(canonical(raw))
-    return run_into(warehouse, TRANSFER_PAIRS, pairs, every)
+    """Append each transfer pair when its second leg arrives, whichever that is.
+
+    Earlier movements are kept in a table. A join of two streams would keep them in state, where
+    all legs of a popular amount fall to one task and cannot be split.
+    """
+
+    def update(batch: DataFrame, name: str) -> None:
+        with scratch_scope(warehouse.spark):
+            new, known = _new_and_known(warehouse, materialize(batch))
+            pairs = transfer_pairs(new, new.union(known)).union(transfer_pairs(known, new))
+            # The pairs go first: once the movements are known, a replay would find none new.
+            warehouse.apply(TRANSFER_PAIRS, pairs, name)
+            warehouse.apply(TRANSFER_CANDIDATES, new, name)
+
+    copies = canonical(raw).select(silver.IDENTITY)
+    return run_batches(warehouse, TRANSFER_PAIRS, copies, update, every)
 
 
 def maintain_cashflow(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
@@ -34,3 +49,13 @@ def maintain_cashflow(warehouse: Warehouse, raw: DataFrame, every: str | None =
             refresh_monthly(warehouse, merge_batch(warehouse, materialize(batch), name), name)
 
     return run_batches(warehouse, MONTHLY, canonical(raw), update, every)
+
+
+def _new_and_known(warehouse: Warehouse, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The movements that arrive for the first time, and the earlier ones that they may match."""
+    rows = arrivals.withColumn("is_new", F.lit(True))
+    if warehouse.exists(TRANSFER_CANDIDATES):
+        stored = near_arrivals(warehouse.read(TRANSFER_CANDIDATES), arrivals)
+        rows = union_all([rows, stored.withColumn("is_new", F.lit(False))])
+    movements = materialize(rows.groupBy(silver.IDENTITY).agg(F.bool_and("is_new").alias("is_new")))
+    return movements.where("is_new").drop("is_new"), movements.where("NOT is_new").drop("is_new")

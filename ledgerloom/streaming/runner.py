@@ -5,7 +5,7 @@ named batch only once. Together they let any stream stop at any point and resume
 doubling rows.
 
 No stream here has a watermark: statements arrive months late and none may be dropped. State
-therefore grows with the data, and is kept in RocksDB instead of on the heap.
+therefore grows with the data, and is kept in RocksDB or in tables, never on the heap.
 
 A stream ends once it has caught up, unless ``every`` gives an interval, such as ``5 minutes``, at
 which it keeps looking for files.

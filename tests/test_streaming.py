@@ -15,6 +15,7 @@ from ledgerloom.models.tables import (
     LOAD_QUALITY,
     MONTHLY,
     SILVER,
+    TRANSFER_CANDIDATES,
     TRANSFER_PAIRS,
     UPLOAD_SESSIONS,
 )
@@ -72,6 +73,7 @@ def expected(awkward_dir):
     ("name", "job", "table"),
     [
         ("stream_transfer_pairs", movements.publish_transfers, TRANSFER_PAIRS),
+        ("stream_transfer_pairs", movements.publish_transfers, TRANSFER_CANDIDATES),
         ("stream_load_quality", loads.watch_quality, LOAD_QUALITY),
         ("stream_upload_sessions", loads.track_sessions, UPLOAD_SESSIONS),
     ],
