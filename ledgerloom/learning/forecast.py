@@ -1,32 +1,27 @@
 """An expected expense for the newest month, for imbalance checks to compare with."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_HISTORY_MONTHS = 6
-LOOKBACK_MONTHS = 12
 
 
-def forecast_expense(monthly_total: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
+def forecast_expense(monthly_total: DataFrame) -> DataFrame:
     """Each holder's expense in the newest month of all, forecast from the months before it.
 
-    The forecast is the median of the holder's last ``lookback`` months: a placement or a missing
-    statement in one of them, which would throw a mean far off, hardly moves it.
+    The forecast is the median of the holder's earlier months: a placement or a missing statement
+    in one of them, which would throw a mean far off, hardly moves it.
     """
     month, expense = F.col("year_month"), F.col("expense_month")
     is_past = month < F.col("target")
-    newest_first = Window.partitionBy("holder_id").orderBy(month.desc())
     return (
         monthly_total.withColumn("target", monthly_total.agg(F.max(month)).scalar())
-        .withColumn("months_back", F.count_if(is_past).over(newest_first))
         .groupBy("holder_id", "target")
         .agg(
             F.count_if(is_past).alias("history_months"),
-            F.max(F.when(F.col("months_back") == 1, expense)).alias("last_expense"),
+            F.max_by(expense, F.when(is_past, month)).alias("last_expense"),
             F.max(F.when(~is_past, expense)).alias("actual_expense"),
-            F.median(F.when(F.col("months_back").between(1, lookback), expense)).alias(
-                "forecast_expense"
-            ),
+            F.median(F.when(is_past, expense)).alias("forecast_expense"),
         )
         .where(F.col("history_months") >= MIN_HISTORY_MONTHS)
         .withColumnRenamed("target", "year_month")

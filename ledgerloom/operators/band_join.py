@@ -136,6 +136,22 @@ def band_join(left: DataFrame, right: DataFrame, band: Band, how: str = "inner")
     return joined.drop("_low", "_high", "_amount", *axes, *right_keys.values())
 
 
+def band_pairs(left: DataFrame, right: DataFrame, band: Band, how: str = "inner") -> DataFrame:
+    """An inner or left ``band_join`` for sides that may both repeat a day and amount many times.
+
+    Distinct points are compared and rows are then attached by equality, so two popular amounts
+    that just miss each other cost one comparison instead of their product.
+    """
+    left_point, right_point = (
+        [f"{side}_amt", f"{side}_date", *band.within] for side in (band.left, band.right)
+    )
+    fits = band_join(left.select(left_point).distinct(), right.select(right_point).distinct(), band)
+    pairs = left.join(fits, left_point).join(right, right_point)
+    if how == "inner":
+        return pairs
+    return pairs.unionByName(left.join(fits, left_point, "left_anti"), allowMissingColumns=True)
+
+
 def _axes(band: Band) -> dict[str, tuple[Column, Column, float, float]]:
     """For each axis, the left and right position and the least and greatest distance between."""
     sides, rule = (band.left, band.right), band.amounts

@@ -77,7 +77,7 @@ def silver_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def refresh_monthly(warehouse: Warehouse, changes: DataFrame, batch: str) -> DataFrame:
-    """Recompute from stored silver the account months that ``merge_batch`` changed."""
+    """Recompute the account months that ``merge_batch`` changed, or all if none is stored yet."""
 
     def with_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("year_month", dates.year_month("transaction_date"))
@@ -86,7 +86,7 @@ def refresh_monthly(warehouse: Warehouse, changes: DataFrame, batch: str) -> Dat
         recent = with_month(_from_earliest(stored, changes))
         return possibly_among(recent, with_month(changes), MONTHLY.key)
 
-    movements = warehouse.read(SILVER, of_changed_months)
+    movements = warehouse.read(SILVER, of_changed_months if warehouse.exists(MONTHLY) else None)
     return warehouse.apply(MONTHLY, gold.monthly_cashflow(movements), batch)
 
 

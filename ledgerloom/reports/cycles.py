@@ -13,7 +13,7 @@ from ledgerloom.functions import keywords
 from ledgerloom.functions.amounts import MONEY, or_zero, total
 from ledgerloom.functions.dates import year_month
 from ledgerloom.functions.keywords import Keywords
-from ledgerloom.operators.band_join import Band, Ratio, Tolerance, band_join
+from ledgerloom.operators.band_join import Band, Ratio, Tolerance, band_join, band_pairs
 from ledgerloom.operators.band_totals import band_totals, distinct_points, extreme_dates
 from ledgerloom.operators.frames import top_per_group
 from ledgerloom.storage.scratch import materialize
@@ -64,7 +64,7 @@ def keyword_cycles(
     returned: Keywords = keywords.CYCLE_CREDIT,
 ) -> DataFrame:
     """Investment debits with each investment credit that fits, or with none."""
-    pairs = band_join(debits(movements, placed), credits(movements, returned), band, "left")
+    pairs = band_pairs(debits(movements, placed), credits(movements, returned), band, "left")
     return pairs.withColumn("cycle_days", band.days()).select("holder_id", *_CYCLE_COLUMNS)
 
 
@@ -112,7 +112,7 @@ def six_month_cycles(movements: DataFrame, band: Band = SIX_MONTH) -> DataFrame:
     """Every debit and credit that fit, whatever their wording, with the commission or interest."""
     commission = F.abs(F.col("credit_amt") - F.col("debit_amt")) * 100 / F.col("debit_amt")
     return (
-        band_join(debits(movements), credits(movements), band)
+        band_pairs(debits(movements), credits(movements), band)
         .withColumn("cycle_days", band.days())
         .select("holder_id", *_CYCLE_COLUMNS, F.round(commission, 2).alias("commission_pct"))
     )

@@ -90,7 +90,7 @@ def cycle_monthly_impact(spark: SparkSession, data_dir: str, bank: str = ITAU.co
 
 def cycles_six_month(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:
     """All debits that come back within 5% about six months later, with their commission."""
-    return as_doubles(cycles.six_month_cycles(read_movements(spark, data_dir, bank)))
+    return as_doubles(cycles.six_month_cycles(rereadable_movements(spark, data_dir, bank)))
 
 
 def cycles_open_ended(spark: SparkSession, data_dir: str, bank: str = ITAU.code) -> DataFrame:

@@ -1,10 +1,11 @@
 """Decoding landed ``.xls`` files into typed cells. Needs the optional ``xlrd`` on the executors."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ledgerloom.session import ship_with_tasks
@@ -41,14 +42,15 @@ def read_workbook_folder(
 ) -> DataFrame:
     """The workbooks of a landing folder, in the shape of the table ``itau_workbooks``."""
     schema = StructType.fromDDL(SCHEMAS["itau_workbooks"])
-    arrow_schema = to_arrow_schema(schema)
+    book_type = StructType([schema["date_mode"], schema["sheets"]])
+    arrow_type = to_arrow_type(book_type)
 
-    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([file | decode(file["content"])], arrow_schema)
+    @F.arrow_udf(book_type)
+    def decoded(contents: pa.Array) -> pa.Array:
+        return pa.array([decode(content.as_py()) for content in contents], arrow_type)
 
-    return read_landed_files(spark.read, folder, "*.xls").mapInArrow(decode_files, schema)
+    files = read_landed_files(spark.read, folder, "*.xls").withColumn("book", decoded("content"))
+    return files.select("*", "book.*").select(schema.names)
 
 
 def _typed(cell) -> dict:

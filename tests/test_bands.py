@@ -9,12 +9,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.band_join import Band, Ratio, Tolerance, band_join
+from ledgerloom.operators.band_join import Band, Ratio, Tolerance, band_join, band_pairs
 from ledgerloom.operators.band_totals import band_totals, extreme_amounts, extreme_dates
 from ledgerloom.reports import cycles, queries, transfers
 from ledgerloom.session import literal_table
 from tests.support import DAY_ZERO, raw_row, rows_of, write_raw
 
+HALF_YEAR_ON = DAY_ZERO + timedelta(180)
 SCHEMA = "{0}_hash int, holder_id bigint, {0}_date date, {0}_amt decimal(18,6)"
 BANDS = {
     "exact": cycles.EXACT,
@@ -79,11 +80,13 @@ def test_every_pair_is_found_once_from_either_side(debits, credits, band):
         assert rows_of(joined, "debit_hash", "credit_hash") == expected
 
 
-def test_a_left_join_keeps_an_unmatched_row_once(debits, credits):
-    joined = band_join(debits, credits, cycles.SIX_MONTH, "left")
+@pytest.mark.parametrize("join", [band_join, band_pairs])
+def test_a_left_join_keeps_an_unmatched_row_once(debits, credits, join):
+    joined = join(debits, credits, cycles.SIX_MONTH, "left")
     matched = {debit for debit, _ in partners(cycles.SIX_MONTH)}
     unmatched = [(point[0],) for point in LEFT if point not in matched]
     assert rows_of(joined.where("credit_hash IS NULL"), "debit_hash") == unmatched
+    assert joined.count() == len(unmatched) + len(partners(cycles.SIX_MONTH))
 
 
 @pytest.mark.parametrize("band", BANDS.values(), ids=BANDS)
@@ -118,6 +121,15 @@ def test_totals_are_the_same_whether_slices_are_compared_or_swept(debits, credit
     assert rows_of(by_day) == expected
 
 
+def test_two_popular_amounts_that_just_miss_are_not_compared_row_by_row(spark):
+    def popular(side, day, amount):
+        point = literal_table(spark, [(0, 1, day, Decimal(amount))], SCHEMA.format(side))
+        return point.withColumn(f"{side}_hash", F.explode(F.sequence(F.lit(1), F.lit(10**6))))
+
+    paid, received = popular("debit", DAY_ZERO, 466), popular("credit", HALF_YEAR_ON, 490)
+    assert band_pairs(paid, received, cycles.SIX_MONTH).count() == 0
+
+
 def test_a_billion_pairs_of_distinct_amounts_are_counted_without_listing_them(spark, tmp_path):
     count = 32_000
     rows = [raw_row("itau", 0, Decimal(10_000_000 + n) / 100) for n in range(count)]

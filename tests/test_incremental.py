@@ -48,6 +48,13 @@ def test_a_stopped_merge_resumes_and_a_grown_month_is_merged_again(
     ]
 
 
+def test_the_first_refresh_covers_months_that_did_not_change(spark, warehouse, tmp_path):
+    folder = write_raw(tmp_path / "in", raw_row("itau", 0, 1), raw_row("itau", 100, 2))
+    stored = warehouse.replace(SILVER, rebuilt_silver(spark, folder))
+    months = incremental.refresh_monthly(warehouse, stored.where("debit_amount = 2"), "first")
+    assert rows_of(months, "year_month") == [("2024-01",), ("2024-04",)]
+
+
 def test_a_late_leg_restates_the_month_before_and_a_reload_nothing(spark, warehouse, tmp_path):
     folder = write_raw(
         tmp_path / "in",

@@ -10,6 +10,7 @@ from ledgerloom.models.tables import SILVER
 from ledgerloom.plans import build
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import queries as reports
+from ledgerloom.sources.excel import read_workbook_folder
 from ledgerloom.storage.warehouse import Warehouse
 
 MATCHING_QUERIES = [
@@ -71,5 +72,10 @@ def test_a_month_filter_reaches_the_scan_of_stored_silver(spark, stored, plan_of
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(transaction_date,2024-02-29\)", plan)
 
 
+def test_listing_landed_workbooks_decodes_none(spark, tmp_path, plan_of):
+    listing = read_workbook_folder(spark, str(tmp_path)).select("file_id", "modified_at")
+    assert not re.search("Python|content", plan_of(listing))
+
+
 def test_listing_pending_workbooks_reads_no_cells(spark, small_dir, plan_of):
     assert "sheets" not in plan_of(plans.pending_workbooks(spark, small_dir))
