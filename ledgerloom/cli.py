@@ -174,9 +174,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     given = {"bank": args.bank, "month": args.month, "warehouse_dir": args.warehouse}
     options = {name: value for name, value in given.items() if value is not None}
     query = all_queries()[args.query]
-    if unsupported := options.keys() - inspect.signature(query).parameters.keys():
+    accepted = inspect.signature(query).parameters.keys()
+    if unsupported := options.keys() - accepted:
         logger.error("%s takes no %s", args.query, " or ".join(sorted(unsupported)))
         return ERROR
+    if "run_time" in accepted:
+        options["run_time"] = args.run_time
     result = query(spark, args.input, **options)
     if args.holder is not None:
         result = result.where(result["holder_id"] == args.holder)

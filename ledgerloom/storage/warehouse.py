@@ -63,6 +63,7 @@ class Warehouse:
         self.private = private
         self.root = files.qualified(spark, root or scratch.new_path(spark, "warehouse"))
         self._schemas: dict[str, StructType] = {}
+        self._committed: set[str] = set()
 
     def path(self, *parts: str) -> str:
         """A path below the root."""
@@ -157,12 +158,18 @@ class Warehouse:
         """Committed writes from the newest of a starting kind onwards."""
         found = []
         for write in reversed(self._writes(table)):
-            if write.path in self._schemas or files.is_committed(self.spark, write.path):
+            if self._is_committed(write.path):
                 found.append(write)
                 if write.kind in starts:
                     break
         return found[::-1]
 
+    def _is_committed(self, path: str) -> bool:
+        # A commit is final, so a long-running stream asks the file system once per folder.
+        if path not in self._committed and files.is_committed(self.spark, path):
+            self._committed.add(path)
+        return path in self._committed
+
     def _current(self, table: Table) -> list[_Write]:
         return self._committed_from(table, _FULL, _COMPACT)
 

@@ -113,7 +113,10 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
         path = folder / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
         rows = pa.Table.from_pylist(tables.get(name, []), pa.schema(fields))
-        pq.write_table(rows, path / f"part-{len(list(path.iterdir()))}.parquet")
+        file = path / f"part-{len(list(path.iterdir()))}.parquet"
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(rows, path / ".arriving")
+        (path / ".arriving").rename(file)
     return str(folder)
 
 

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -152,6 +154,26 @@ def test_a_late_row_joins_two_sessions(spark, warehouse, tmp_path):
     assert deliver(1) == [(3,)]
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, warehouse, tmp_path):
+    def wait_for_rows(count):
+        deadline = time.monotonic() + 120
+        while not warehouse.exists(FIRST_SEEN) or warehouse.read(FIRST_SEEN).count() < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    raw = stream_raw(spark, write_raw(tmp_path / "in", raw_row("itau", 0, 1)), [ITAU])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(movements.publish_first_seen, warehouse, raw, "1 second")
+        try:
+            wait_for_rows(1)
+            write_raw(tmp_path / "in", raw_row("itau", 0, 1), raw_row("itau", 0, 2))
+            wait_for_rows(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "debit_amount") == [(1.0,), (2.0,)]
+
+
 def test_a_stream_without_files_gives_an_empty_table_and_leaves_no_settings(
     spark, warehouse, tmp_path
 ):
