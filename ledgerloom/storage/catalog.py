@@ -16,11 +16,13 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{quoted}'")
 
 
-def point_at_folder(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+def point_at_folder(
+    spark: SparkSession, name: str, folder: str, schema: StructType, **options: str
+) -> None:
     """Make the name an external Parquet table, whatever it was before."""
     with _LOCK:
         _drop(spark, name)
-        spark.catalog.createTable(name, folder, "parquet", schema.toNullable())
+        spark.catalog.createTable(name, folder, "parquet", schema.toNullable(), **options)
 
 
 def point_at_query(spark: SparkSession, name: str, query: str) -> None:

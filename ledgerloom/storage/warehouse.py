@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerloom.operators.frames import union_all
 from ledgerloom.session import in_parallel
@@ -143,7 +143,9 @@ class Warehouse:
         writes = self._current(table)
         if not writes:
             raise MissingTableError(f"{table} not found in {self.root}")
-        return union_all(self._scan(paths) for paths in _base_and_batches(writes) if paths)
+        base = [write.path for write in writes if write.kind != _BATCH]
+        batches = [write.path for write in writes if write.kind == _BATCH]
+        return union_all(self._scan(paths) for paths in (base, batches) if paths)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = self._schemas.get(paths[-1])
@@ -179,19 +181,15 @@ class Warehouse:
     def _register(self, table: Table, schema: StructType) -> None:
         if self.private:
             return
-        writes = self._current(table)
-        catalog.create_schema(self.spark, table.layer, self.path(table.layer))
+        spark, writes = self.spark, self._current(table)
+        catalog.create_schema(spark, table.layer, self.path(table.layer))
         if len(writes) == 1:
-            catalog.point_at_folder(self.spark, str(table), writes[0].path, schema)
-        else:
-            catalog.point_at_query(self.spark, str(table), _view_sql(table, schema.names, writes))
-
-
-def _base_and_batches(writes: list[_Write]) -> tuple[list[str], list[str]]:
-    return (
-        [write.path for write in writes if write.kind != _BATCH],
-        [write.path for write in writes if write.kind == _BATCH],
-    )
+            catalog.point_at_folder(spark, str(table), writes[0].path, schema)
+            return
+        all_files, folder = f"{table}_files", self.path(table.layer, table.name)
+        numbered = StructType([*schema, StructField(_SEQUENCE, IntegerType())])
+        catalog.point_at_folder(spark, all_files, folder, numbered, recursiveFileLookup="true")
+        catalog.point_at_query(spark, str(table), _view_sql(table, all_files, schema.names, writes))
 
 
 def _is_newest(table: Table) -> str:
@@ -199,13 +197,15 @@ def _is_newest(table: Table) -> str:
     return f"rank() OVER (PARTITION BY {key} ORDER BY {_SEQUENCE} DESC NULLS LAST) = 1"
 
 
-def _view_sql(table: Table, columns: list[str], writes: list[_Write]) -> str:
-    base, batches = _base_and_batches(writes)
-    folder = batches[0].rpartition("/")[0]
-    names = ",".join(path.rpartition("/")[2] for path in batches)
-    selected = ", ".join(columns)
-    scans = [f"SELECT {selected}, NULL AS {_SEQUENCE} FROM parquet.`{path}`" for path in base]
-    scans.append(f"SELECT {selected}, {_SEQUENCE} FROM parquet.`{folder}/{{{names}}}`")
-    newest = _is_newest(table) if table.key else "true"
-    flagged = f"SELECT *, {newest} AS _newest FROM ({' UNION ALL '.join(scans)})"
-    return f"SELECT {selected} FROM ({flagged}) WHERE _newest"
+def _view_sql(table: Table, all_files: str, columns: list[str], writes: list[_Write]) -> str:
+    """The current rows among all files of a table; those of other writes are never opened."""
+    numbers = "|".join(str(write.number) for write in writes)
+    return f"""
+        SELECT {", ".join(columns)}
+        FROM (
+            SELECT *, {_is_newest(table) if table.key else "true"} AS _newest
+            FROM {all_files}
+            WHERE _metadata.file_path RLIKE '/0*({numbers})-[^/]*/[^/]*$'
+        )
+        WHERE _newest
+    """

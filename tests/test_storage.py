@@ -13,6 +13,14 @@ KEYED = Table("trial", "keyed", key=("id",))
 APPENDED = Table("trial", "appended")
 
 
+def spoil(folder):
+    """Corrupt a folder's data files on purpose, so that any read of them fails."""
+    files = list(Path(urlparse(folder).path).glob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"expired")
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: literal_table(spark, values, "id int, value string")
@@ -59,6 +67,8 @@ def test_the_catalog_always_shows_the_current_rows(spark, tmp_path, rows, table)
         lambda: warehouse.apply(table, rows((2, "b")), "first"),
         lambda: warehouse.apply(table, rows(), "second"),
         lambda: warehouse.compact(table),
+        lambda: [spoil(folder) for folder in warehouse.superseded(table)],
+        lambda: warehouse.apply(table, rows((1, "c")), "third"),
     ]
     for step in steps:
         step()
