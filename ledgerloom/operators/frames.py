@@ -13,6 +13,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the rows' own."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def top_per_group(
     rows: DataFrame,
     group: Sequence[str],

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import unused_name
+
 # 2^21 words of 64 bits: at most 2 million rows of two numbers, however many keys there are.
 FILTER_WORDS = 2**21
 
@@ -17,9 +19,23 @@ def possibly_among(
     The keys are hashed into a bit set of fixed size, which is why it can always be broadcast where
     a semi join would have to shuffle the table. With a million keys under 1% of the others pass.
     """
+    return rows.join(*_bit_test(rows, keys, on, words), "left_semi")
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``possibly_among`` the keys, and the others, which can skip a join."""
+    test = _bit_test(rows, keys, on, words)
+    return rows.join(*test, "left_semi"), rows.join(*test, "left_anti")
+
+
+def _bit_test(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int
+) -> tuple[DataFrame, Column]:
     digest = f"xxhash64({', '.join(on)})"
     word = F.expr(f"pmod(shiftright({digest}, 6), {words})")
     bit = F.expr(f"shiftleft(1L, CAST({digest} & 63 AS int))")
-    bit_set = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bit_set), is_set, "left_semi")
+    place, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    bit_set = keys.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits))
+    return F.broadcast(bit_set), (word == F.col(place)) & (bit.bitwiseAND(F.col(bits)) != 0)
