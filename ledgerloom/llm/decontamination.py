@@ -18,9 +18,7 @@ from ledgerloom.operators.frames import union_all, unused_name
 from ledgerloom.operators.prefilter import split_by_keys
 from ledgerloom.storage.scratch import materialize
 
-_FINDING = StructType.fromDDL(
-    "item_id long, bm25_share double, question_overlap double, answer_overlap double"
-)
+_FINDING = "item_id long, bm25_share double, question_overlap double, answer_overlap double"
 _ITEM_OVERHEAD_BYTES = 32
 _STANDALONE_TERMS = 16
 
@@ -90,7 +88,8 @@ def _search(docs: DataFrame, key: Column, items: DataFrame, search: LeakSearch)
 
 
 def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
-    spark, schema = texts.sparkSession, StructType([texts.schema["key"], *_FINDING])
+    spark = texts.sparkSession
+    schema = StructType([texts.schema["key"], *StructType.fromDDL(_FINDING)])
     # Item n has the parts 2n and 2n + 1: its question and its answer.
     pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist())
     terms = find_terms(pa.array([part for pair in pairs for part in pair] or [""]))
