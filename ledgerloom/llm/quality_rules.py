@@ -15,7 +15,7 @@ from ledgerloom.llm.columns import bind, or_empty
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
-_WORD_WITHOUT_LETTER = r"[^\s\p{L}](?<!\S.)[^\s\p{L}]*+(?!\S)"
+_WORD_WITHOUT_LETTER = r"\s[^\s\p{L}]++(?!\S)"
 _BULLET_LINE = r"^\s*[-*•‣◦]\s"
 _CUT_LINE = r"(\.\.\.|…)\s*\z"
 
@@ -143,6 +143,7 @@ def _failure_bits(measured: Column) -> Column:
 
 def _measure(column: str) -> Column:
     text = or_empty(column)
+    spaced = F.concat(F.lit(" "), text)
 
     def measurements(words: Column, lines: Column) -> Column:
         def matching_lines(pattern: str) -> Column:
@@ -156,7 +157,7 @@ def _measure(column: str) -> Column:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_letterless_words": F.regexp_count(text, F.lit(_WORD_WITHOUT_LETTER)),
+            "n_letterless_words": F.regexp_count(spaced, F.lit(_WORD_WITHOUT_LETTER)),
             "n_bullet_lines": matching_lines(_BULLET_LINE),
             "n_cut_lines": matching_lines(_CUT_LINE),
         }
