@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import year_month
 from ledgerloom.functions.text import wording
 from ledgerloom.models.silver import EXPENSE, INCOME, expense_amount, income_amount
-from ledgerloom.operators.frames import top_per_group
-
-MOVEMENTS_PER_MONTH = 5
+from ledgerloom.operators.frames import numbered_in_ranges
+from ledgerloom.storage.scratch import materialize
 
 # The spread of log amounts assumed before any is seen, and how many movements it counts for.
 _PRIOR_VARIANCE = 0.25
@@ -27,15 +26,14 @@ _MONTH = ["holder_id", "bank_code", "year_month"]
 _REASONS = ("amount", "description", "timing")
 
 
-def rank_unusual(
-    silver: DataFrame, unexplained: DataFrame, limit: int = MOVEMENTS_PER_MONTH
-) -> DataFrame:
-    """The most suspect movements on the heavy side of each ``imbalance.unexplained_months`` row.
+def rank_unusual(silver: DataFrame, unexplained: DataFrame) -> DataFrame:
+    """Every movement on the heavy side of each ``imbalance.unexplained_months`` row, ranked.
 
     ``amount_score`` is how many deviations the amount lies above those usual for its wording, or
     for the holder if the wording is rare. ``description_score`` is high for wording the holder has
     hardly used, and ``timing_score`` for a regular payment on an unusual day of the month. Their
-    sum, ``score``, times the movement's share of the imbalance decides ``review_rank``.
+    sum, ``score``, times the movement's share of the imbalance is its ``priority``, to three
+    significant digits. ``review_rank`` follows that, and ties go by ``row_hash``.
     """
     movements = _with_features(silver)
     habits = movements.groupBy(_HABIT).agg(
@@ -69,8 +67,10 @@ def rank_unusual(
             share.alias("share_of_imbalance"),
         )
     )
-    order = [(F.col("score") * F.col("share_of_imbalance")).desc(), F.desc("amount"), "row_hash"]
-    return top_per_group(scored, _MONTH, order, limit, rank="review_rank")
+    priority = F.format_string("%.2e", F.col("score") * F.col("share_of_imbalance"))
+    scored = materialize(scored.withColumn("priority", priority.cast("double")))
+    ranges = F.struct(-F.col("priority"), F.substring("row_hash", 1, 2))
+    return numbered_in_ranges(scored, _MONTH, ranges, "row_hash", rank="review_rank")
 
 
 def _with_features(silver: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """One-call jobs that learn from a folder of input tables and apply what they learned.
 
-Models and their measured quality go to ``warehouse_dir``, or to a new warehouse in the shared
-checkpoint folder.
+Models and their measured quality go to ``warehouse_dir``, or else to the session's default
+warehouse or a temporary one.
 """
 
 from datetime import datetime
@@ -86,6 +86,6 @@ def holder_segments(
 
 
 def unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five movements most worth a look in each month whose imbalance no cycle explains."""
+    """The movements of each month whose imbalance no cycle explains, in order of suspicion."""
     silver = rereadable_silver(spark, data_dir, "description")
     return as_doubles(anomalies.rank_unusual(silver, imbalance.unexplained_months(silver)))

@@ -38,6 +38,25 @@ def top_per_group(
     return ranked.withColumnRenamed("_position", rank) if rank else ranked.drop("_position")
 
 
+def numbered_in_ranges(
+    rows: DataFrame, group: Sequence[str], ranges: Column, order: Column | str, rank: str
+) -> DataFrame:
+    """All rows, numbered from 1 within each group by ``ranges`` and then by ``order``.
+
+    Each range is sorted on its own and shifted by the sizes of those before it, so a group with a
+    bounded number of ranges may be of any size. The rows are read twice.
+    """
+    rows, part = rows.withColumn("_range", ranges), [*group, "_range"]
+    through = F.sum("count").over(Window.partitionBy(*group).orderBy("_range"))
+    offsets = rows.groupBy(part).count().select(*part, (through - F.col("count")).alias("_offset"))
+    return (
+        rows.withColumn(rank, F.row_number().over(Window.partitionBy(part).orderBy(order)))
+        .join(offsets, part)
+        .withColumn(rank, F.col(rank) + F.col("_offset"))
+        .drop("_range", "_offset")
+    )
+
+
 def first_seen(stream: DataFrame, key: list[str]) -> DataFrame:
     """One row of a stream per key, as soon as the key first appears.
 

@@ -168,3 +168,11 @@ def test_planted_oddities_lead_their_months_and_cycles_are_left_out(spark, tmp_p
 def test_unusual_movements_have_finite_scores_on_odd_rows(spark, awkward_dir):
     scores = rows_of(queries.unusual_movements(spark, awkward_dir), "score", "share_of_imbalance")
     assert scores and np.isfinite(scores).all() and np.min(scores) >= 0
+
+
+def test_every_movement_of_an_unexplained_month_is_ranked(spark, tmp_path):
+    rows = [raw_row("itau", n % 20, 1000 + 500 * (n % 4), ref=str(n)) for n in range(60)]
+    ranked = queries.unusual_movements(spark, write_raw(tmp_path, *rows))
+    found = rows_of(ranked, "review_rank", "priority", "row_hash")
+    assert [rank for rank, *_ in found] == list(range(1, 61))
+    assert found == sorted(found, key=lambda row: (-row[1], row[2]))
