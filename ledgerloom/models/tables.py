@@ -3,14 +3,14 @@
 from ledgerloom.banks import BANKS
 from ledgerloom.storage.warehouse import Table
 
-_BY_DATE = ("transaction_date",)
+_DATE = "transaction_date"
 
 # Statement lines as text, with lineage.
 BRONZE = {bank: Table("bronze", bank.table) for bank in BANKS}
 RECEIPTS = Table("bronze", "file_receipts")
 
-# Typed movements.
-SILVER = Table("silver", "stg_movimientos", key=("row_hash", "holder_id"), sort_by=_BY_DATE)
+# Typed movements. The hash fixes bank and date; as part of the key they let filters through.
+SILVER = Table("silver", "stg_movimientos", ("row_hash", "holder_id", "bank_code", _DATE), _DATE)
 TYPE_HISTORY = Table("silver", "movement_type_history")
 FIRST_SEEN = Table("silver", "first_seen_movements")
 TRANSFER_PAIRS = Table("silver", "transfer_pairs")
@@ -18,14 +18,16 @@ TRANSFER_PAIRS = Table("silver", "transfer_pairs")
 # Facts, dimensions and aggregates.
 DIM_BANK = Table("gold", "dim_bank")
 DIM_DATE = Table("gold", "dim_date")
-FACT = Table("gold", "fact_transactions", sort_by=_BY_DATE)
+FACT = Table("gold", "fact_transactions", dated_by=_DATE, come_by_month=True)
 MONTHLY = Table("gold", "agg_monthly_cashflow", key=("holder_id", "year_month", "bank_code"))
 MONTHLY_TOTAL = Table("gold", "agg_monthly_cashflow_total", key=("holder_id", "year_month"))
 QUARTERLY = Table("gold", "agg_quarterly_cashflow")
 SEMESTER = Table("gold", "agg_semester_cashflow")
 YEARLY = Table("gold", "agg_yearly_cashflow")
 MONTHLY_SKETCHES = Table("gold", "monthly_distinct_sketches")
-INVESTMENT_STATUS = Table("gold", "investment_status", key=("debit_hash", "holder_id"))
+INVESTMENT_STATUS = Table(
+    "gold", "investment_status", ("debit_hash", "holder_id", "debit_date"), dated_by="debit_date"
+)
 
 # What could not be loaded, or did not reach silver.
 QUARANTINE = {bank: Table("quarantine", bank.table) for bank in BANKS}
@@ -44,9 +46,9 @@ SEGMENT_CENTRES = Table("learning", "segment_centres")
 # What jobs remember between runs.
 CONVERTED = Table("staging", "converted_workbooks", key=("file_id",))
 CONVERSION_LOG = Table("staging", "conversion_log")
-TRANSFER_CANDIDATES = Table("staging", "transfer_candidates", sort_by=_BY_DATE)
-PLACEMENT_CANDIDATES = Table("staging", "placement_candidates")
-RECOVERING_CREDITS = Table("staging", "recovering_credits")
+TRANSFER_CANDIDATES = Table("staging", "transfer_candidates", dated_by=_DATE)
+PLACEMENT_CANDIDATES = Table("staging", "placement_candidates", dated_by=_DATE)
+RECOVERING_CREDITS = Table("staging", "recovering_credits", dated_by="credit_date")
 
 
 def all_tables() -> list[Table]:

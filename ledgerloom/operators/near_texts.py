@@ -39,9 +39,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     form = F.when(is_whole, F.concat("around_whole", F.left("segment", F.lit(_SEGMENT)))).otherwise(
         F.concat("around_gap", F.overlay("segment", F.lit(""), gap + 1, 1))
     )
-    # The shuffle spreads the segments over all cores before each one grows into dozens of forms.
+    # The shuffle spreads the segments over all tasks before each one grows into dozens of forms.
     forms = (
-        segments.repartition(texts.sparkSession.sparkContext.defaultParallelism, "id")
+        segments.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
         .withColumn("gap", F.explode(F.sequence(F.lit(_NO_GAP), F.length("segment") - 1)))
         .select("id", "gap", F.unhex(F.md5(form)).alias("form"))
     )

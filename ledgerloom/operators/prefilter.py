@@ -30,12 +30,27 @@ def split_by_keys(
     return rows.join(*test, "left_semi"), rows.join(*test, "left_anti")
 
 
+def may_be_in(key: str, keys: DataFrame, words: int = FILTER_WORDS) -> Column:
+    """``possibly_among`` as a condition, which Spark moves below costly columns like any filter."""
+    word, bit = _position(F.xxhash64(F.col(key).outer()), words)
+    bit_set = _bit_set(keys, [key], words, "_word", "_bits")
+    return bit_set.where((word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)).exists()
+
+
 def _bit_test(
     rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int
 ) -> tuple[DataFrame, Column]:
-    digest = f"xxhash64({', '.join(on)})"
-    word = F.expr(f"pmod(shiftright({digest}, 6), {words})")
-    bit = F.expr(f"shiftleft(1L, CAST({digest} & 63 AS int))")
+    word, bit = _position(F.xxhash64(*on), words)
     place, bits = unused_name(rows, "word"), unused_name(rows, "bits")
-    bit_set = keys.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits))
-    return F.broadcast(bit_set), (word == F.col(place)) & (bit.bitwiseAND(F.col(bits)) != 0)
+    is_set = (word == F.col(place)) & (bit.bitwiseAND(F.col(bits)) != 0)
+    return _bit_set(keys, on, words, place, bits), is_set
+
+
+def _bit_set(keys: DataFrame, on: Sequence[str], words: int, place: str, bits: str) -> DataFrame:
+    word, bit = _position(F.xxhash64(*on), words)
+    return F.broadcast(keys.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits)))
+
+
+def _position(digest: Column, words: int) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(digest, 6), words), bit

@@ -6,36 +6,63 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 _LOCK = Lock()
+_NESTED = "recursiveFileLookup"
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create the schema unless it exists."""
-    quoted = location.replace("'", "\\'")
     with _LOCK:
         if not spark.catalog.databaseExists(name):
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{quoted}'")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(location)}")
 
 
-def point_at_folder(
-    spark: SparkSession, name: str, folder: str, schema: StructType, **options: str
-) -> None:
-    """Make the name an external Parquet table, whatever it was before."""
+def is_view(spark: SparkSession, name: str) -> bool:
+    """Whether the name is taken by a view."""
+    return _kind(spark, name) == "VIEW"
+
+
+def point_at_folder(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    """Make the name an external table over all Parquet files below the folder.
+
+    A table with the same columns is switched in one step, so that readers never miss it.
+    """
     with _LOCK:
-        _drop(spark, name)
-        spark.catalog.createTable(name, folder, "parquet", schema.toNullable(), **options)
+        kind = _kind(spark, name)
+        if kind == "EXTERNAL" and _has_layout(spark, name, schema):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+            return
+        _drop(spark, name, kind)
+        spark.catalog.createTable(name, folder, "parquet", schema.toNullable(), **{_NESTED: "true"})
 
 
 def point_at_query(spark: SparkSession, name: str, query: str) -> None:
-    """Make the name a view, whatever it was before."""
+    """Make the name a view. One that is a view already is switched in one step."""
     with _LOCK:
-        _drop(spark, name)
+        kind = _kind(spark, name)
+        if kind == "VIEW":
+            spark.sql(f"ALTER VIEW {name} AS {query}")
+            return
+        _drop(spark, name, kind)
         spark.sql(f"CREATE VIEW {name} AS {query}")
 
 
-def _drop(spark: SparkSession, name: str) -> None:
-    if not spark.catalog.tableExists(name):
-        return
-    kind = spark.catalog.getTable(name).tableType
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def _has_layout(spark: SparkSession, name: str, schema: StructType) -> bool:
+    described = [tuple(row[:2]) for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()]
+    columns = [(field.name, field.dataType.simpleString()) for field in schema]
+    options = dict(described).get("Storage Properties", "")
+    return described[: len(columns) + 1] == [*columns, ("", "")] and _NESTED in options
+
+
+def _drop(spark: SparkSession, name: str, kind: str | None) -> None:
     if kind == "MANAGED":
         raise RuntimeError(f"{name} is a managed table, and dropping it would delete its data")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -31,6 +31,11 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{_home(spark)}/{purpose}-{uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """A new folder in the shared folder that is removed when the application ends."""
+    return TemporaryFolder(spark, _home(spark)).path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 

@@ -6,21 +6,35 @@ of an earlier state are never disturbed. A table has one writer at a time. Nothi
 ``superseded`` lists the folders that an operator may expire.
 """
 
+import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ledgerloom.functions.dates import year_month
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.prefilter import split_by_keys
 from ledgerloom.session import in_parallel
 from ledgerloom.storage import catalog, files, scratch
 
+WAREHOUSE_SETTING = "spark.ledgerloom.warehouse"
+MAX_BATCHES_SETTING = "spark.ledgerloom.maxBatches"
+
+# Batches of at most this many bytes on disk have their keys broadcast when the table is read.
+BROADCAST_BATCH_BYTES = 32 * 2**20
+
+_MAX_BATCHES = "16"
 _FULL, _COMPACT, _BATCH = "full", "compact", "batch"
 _FOLDER_NAME = re.compile(r"([0-9]{9})-([a-z]+)-?(.*)")
-_SEQUENCE = "_write_no"
+_SCHEMA_FILE = "_schema.json"
+_SEQUENCE, _MONTH = "_write_no", "stored_month"
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -28,18 +42,30 @@ class Table:
     """A table's name and layout.
 
     A batch replaces all stored rows that share a ``key`` with one of its own; without a key it
-    is appended. Files are ordered by ``sort_by`` so that filters on those columns skip pages.
+    is appended. Full copies have a folder for each month of the column ``dated_by``, and files are
+    ordered by it. Rows are shuffled into their months unless they already ``come_by_month``.
     """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    dated_by: str | None = None
+    come_by_month: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
 
+def stored_month() -> Column:
+    """The ``YYYY-MM`` folder of a dated table's row, for the ``months`` condition of a read."""
+    return F.col(_MONTH)
+
+
+def only_month(month: str | None) -> Column | None:
+    """The ``months`` condition for one month, or for all."""
+    return None if month is None else stored_month() == month
+
+
 @dataclass(frozen=True)
 class _Write:
     path: str
@@ -53,18 +79,25 @@ class MissingTableError(Exception):
 
 
 class Warehouse:
-    """The tables below one root folder; by default a new folder in the shared checkpoint area.
+    """The tables below one root folder, by default the one that ``WAREHOUSE_SETTING`` names.
 
     Written tables are registered as ``<layer>.<table>`` in the catalog unless ``private`` is set.
+    With no root at all the warehouse is temporary and private, so it displaces nothing published.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, private: bool = False):
+        root = root or spark.conf.get(WAREHOUSE_SETTING, None)
         self.spark = spark
-        self.private = private
-        self.root = files.qualified(spark, root or scratch.new_path(spark, "warehouse"))
+        self.private = private or not root
+        self.root = files.qualified(spark, root or scratch.temporary_path(spark))
         self._schemas: dict[str, StructType] = {}
         self._committed: set[str] = set()
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
+        """A private warehouse that lasts until the application ends."""
+        return cls(spark, scratch.temporary_path(spark), private=True)
+
     def path(self, *parts: str) -> str:
         """A path below the root."""
         return "/".join([self.root, *parts])
@@ -74,21 +107,24 @@ class Warehouse:
         return bool(self._current(table))
 
     def read(
-        self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self, table: Table, narrow: Narrowing | None = None, months: Column | None = None
     ) -> DataFrame:
-        """The table's current rows.
+        """The table's current rows. The full copy is never shuffled, and filters reach its scan.
 
-        ``narrow`` selects keys before replaced rows are weeded out, which saves shuffling the
-        rest. It must decide alike for all rows that ever had the same key.
+        ``narrow`` selects keys before replaced rows are weeded out, and must decide alike for all
+        rows that ever had the same key. ``months`` is a condition on ``stored_month``.
         """
-        rows = narrow(self._stored(table)) if narrow else self._stored(table)
-        if table.key and len(self._current(table)) > 1:
-            rows = rows.withColumn("_newest", F.expr(_is_newest(table))).where("_newest")
-        return rows.drop(_SEQUENCE, "_newest")
+        return self._resolve(table, self._required(table), narrow, months)
 
-    def read_versions(self, table: Table) -> DataFrame:
-        """The current rows and those they replaced since the last full copy, with no shuffle."""
-        return self._stored(table).drop(_SEQUENCE)
+    def read_before(self, table: Table, batches: Collection[str]) -> DataFrame:
+        """The rows as they stood before the first of these batches since the last full copy."""
+        writes = list(takewhile(lambda write: write.batch not in batches, self._required(table)))
+        return self._resolve(table, writes) if writes else self.read(table).limit(0)
+
+    def read_versions(self, table: Table, months: Column | None = None) -> DataFrame:
+        """The current rows and those they replaced since the last full copy, with no join."""
+        parts = _base_and_batches(self._required(table))
+        return union_all(self._scan(table, part, months) for part in parts if part).drop(_SEQUENCE)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
@@ -107,17 +143,23 @@ class Warehouse:
     def read_batch(self, table: Table, batch: str) -> DataFrame:
         """The rows of one applied batch."""
         paths = [write.path for write in self._since_replace(table) if write.batch == batch]
-        return self._scan(paths).drop(_SEQUENCE)
+        return self._scan(table, paths).drop(_SEQUENCE)
 
     def applied_batches(self, table: Table) -> list[str]:
         """Names of the batches applied since the table was last replaced, oldest first."""
         return [write.batch for write in self._since_replace(table) if write.kind == _BATCH]
 
     def compact(self, table: Table) -> None:
-        """Fold the batches into one copy, which is read without a shuffle."""
+        """Fold the batches into one copy, which is read without a join."""
         if len(self._current(table)) > 1:
             self._write(table, self.read(table), _COMPACT)
 
+    def compact_if_due(self, table: Table) -> None:
+        """``compact`` once the table has as many batches as ``MAX_BATCHES_SETTING`` allows."""
+        _, batches = _base_and_batches(self._current(table))
+        if len(batches) >= int(self.spark.conf.get(MAX_BATCHES_SETTING, _MAX_BATCHES)):
+            self.compact(table)
+
     def superseded(self, table: Table) -> list[str]:
         """Folders whose data files no new reader needs.
 
@@ -130,26 +172,68 @@ class Warehouse:
         number = 1 + max((write.number for write in self._writes(table)), default=0)
         folder = f"{number:09}-{kind}-{batch}" if batch else f"{number:09}-{kind}"
         path = self.path(table.layer, table.name, folder)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
         stored = rows.withColumn(_SEQUENCE, F.lit(number)) if kind == _BATCH else rows
-        stored.write.parquet(path)
+        folders = [_MONTH] if table.dated_by and kind != _BATCH else []
+        if table.dated_by:
+            stored = stored.withColumn(_MONTH, year_month(table.dated_by))
+            if folders and not table.come_by_month:
+                stored = stored.hint("rebalance", _MONTH)
+            stored = stored.sortWithinPartitions(_MONTH, table.dated_by)
+        stored.write.parquet(path, partitionBy=folders)
+        files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", stored.schema.json())
         files.commit(self.spark, path)
-        self._schemas[path] = stored.schema
         self._register(table, rows.schema)
-        return self._scan([path]).drop(_SEQUENCE)
-
-    def _stored(self, table: Table) -> DataFrame:
-        writes = self._current(table)
-        if not writes:
-            raise MissingTableError(f"{table} not found in {self.root}")
-        base = [write.path for write in writes if write.kind != _BATCH]
-        batches = [write.path for write in writes if write.kind == _BATCH]
-        return union_all(self._scan(paths) for paths in (base, batches) if paths)
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        schema = self._schemas.get(paths[-1])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        return self._scan(table, [path]).drop(_SEQUENCE)
+
+    def _resolve(
+        self,
+        table: Table,
+        writes: list[_Write],
+        narrow: Narrowing | None = None,
+        months: Column | None = None,
+    ) -> DataFrame:
+        def scan(paths: list[str]) -> DataFrame:
+            rows = self._scan(table, paths, months)
+            return narrow(rows) if narrow else rows
+
+        base, batches = _base_and_batches(writes)
+        if not batches:
+            return scan(base)
+        newest = changes = scan(batches)
+        if table.key and len(batches) > 1:
+            newest = changes.withColumn("_newest", F.expr(_is_newest(table))).where("_newest")
+        newest = newest.drop(_SEQUENCE, "_newest")
+        if not base:
+            return newest
+        kept = scan(base)
+        if table.key:
+            few = sum(files.size(self.spark, path) for path in batches) <= BROADCAST_BATCH_BYTES
+            kept = _without_keys(kept, changes.select(*table.key), few)
+        return union_all([kept, newest])
+
+    def _scan(self, table: Table, paths: list[str], months: Column | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self._schema(paths[-1])).parquet(*paths)
+        if table.dated_by and months is not None:
+            if _MONTH not in self._schema(paths[0]).names:
+                rows = rows.withColumn(_MONTH, year_month(table.dated_by))
+            rows = rows.where(months)
+        return rows.drop(_MONTH)
+
+    def _schema(self, path: str) -> StructType:
+        """A write's columns. They are noted beside it, as an empty dated table has no files."""
+        if path not in self._schemas:
+            note = f"{path}/{_SCHEMA_FILE}"
+            self._schemas[path] = (
+                StructType.fromJson(json.loads(files.read_text(self.spark, note)))
+                if files.exists(self.spark, note)
+                else self.spark.read.parquet(path).schema
+            )
+        return self._schemas[path]
+
+    def _required(self, table: Table) -> list[_Write]:
+        if writes := self._current(table):
+            return writes
+        raise MissingTableError(f"{table} not found in {self.root}")
 
     def _writes(self, table: Table) -> list[_Write]:
         folder = self.path(table.layer, table.name)
@@ -183,15 +267,30 @@ class Warehouse:
             return
         spark, writes = self.spark, self._current(table)
         catalog.create_schema(spark, table.layer, self.path(table.layer))
-        if len(writes) == 1:
+        # Only a change between table and view frees the name for a moment, so a view stays one.
+        if len(writes) == 1 and not catalog.is_view(spark, str(table)):
             catalog.point_at_folder(spark, str(table), writes[0].path, schema)
             return
         all_files, folder = f"{table}_files", self.path(table.layer, table.name)
         numbered = StructType([*schema, StructField(_SEQUENCE, IntegerType())])
-        catalog.point_at_folder(spark, all_files, folder, numbered, recursiveFileLookup="true")
+        catalog.point_at_folder(spark, all_files, folder, numbered)
         catalog.point_at_query(spark, str(table), _view_sql(table, all_files, schema.names, writes))
 
 
+def _base_and_batches(writes: list[_Write]) -> tuple[list[str], list[str]]:
+    batches = [write.path for write in writes if write.kind == _BATCH]
+    return [write.path for write in writes if write.kind != _BATCH], batches
+
+
+def _without_keys(rows: DataFrame, keys: DataFrame, few: bool) -> DataFrame:
+    replaced = keys.toDF(*(f"_new_{name}" for name in keys.columns))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in keys.columns]
+    if few:
+        return rows.join(F.broadcast(replaced), same_key, "left_anti")
+    doubtful, untouched = split_by_keys(rows, keys, keys.columns)
+    return untouched.union(doubtful.join(replaced, same_key, "left_anti"))
+
+
 def _is_newest(table: Table) -> str:
     key = ", ".join(table.key)
     return f"rank() OVER (PARTITION BY {key} ORDER BY {_SEQUENCE} DESC NULLS LAST) = 1"
@@ -199,13 +298,21 @@ def _is_newest(table: Table) -> str:
 
 def _view_sql(table: Table, all_files: str, columns: list[str], writes: list[_Write]) -> str:
     """The current rows among all files of a table; those of other writes are never opened."""
-    numbers = "|".join(str(write.number) for write in writes)
+
+    def files_of(chosen: list[_Write]) -> str:
+        folders = f"/0*({'|'.join(str(write.number) for write in chosen)})-[^/]*"
+        return f"{all_files} WHERE _metadata.file_path RLIKE '{folders}(/{_MONTH}=[^/]*)?/[^/]*$'"
+
+    listed = ", ".join(columns)
+    if not table.key or len(writes) == 1:
+        return f"SELECT {listed} FROM {files_of(writes)}"
     return f"""
-        SELECT {", ".join(columns)}
-        FROM (
-            SELECT *, {_is_newest(table) if table.key else "true"} AS _newest
-            FROM {all_files}
-            WHERE _metadata.file_path RLIKE '/0*({numbers})-[^/]*/[^/]*$'
-        )
+        SELECT {listed}
+        FROM (SELECT * FROM {files_of(writes[:1])}) AS first
+        ANTI JOIN (SELECT * FROM {files_of(writes[1:])}) AS later
+            ON {" AND ".join(f"first.{name} <=> later.{name}" for name in table.key)}
+        UNION ALL
+        SELECT {listed}
+        FROM (SELECT *, {_is_newest(table)} AS _newest FROM {files_of(writes[1:])})
         WHERE _newest
     """

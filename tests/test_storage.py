@@ -5,20 +5,13 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgerloom.session import literal_table
-from ledgerloom.storage import scratch
-from ledgerloom.storage.warehouse import MissingTableError, Table, Warehouse
-from tests.support import rows_of
+from ledgerloom.storage import catalog, scratch
+from ledgerloom.storage.warehouse import WAREHOUSE_SETTING, MissingTableError, Table, Warehouse
+from tests.support import rows_of, spoil
 
 KEYED = Table("trial", "keyed", key=("id",))
 APPENDED = Table("trial", "appended")
-
-
-def spoil(folder):
-    """Corrupt a folder's data files on purpose, so that any read of them fails."""
-    files = list(Path(urlparse(folder).path).glob("*.parquet"))
-    assert files
-    for file in files:
-        file.write_bytes(b"expired")
+DATED = Table("trial", "dated", key=("id", "day"), dated_by="day")
 
 
 @pytest.fixture
@@ -26,7 +19,11 @@ def rows(spark):
     return lambda *values: literal_table(spark, values, "id int, value string")
 
 
-def test_a_batch_replaces_the_rows_of_its_keys_and_keeps_the_rest(warehouse, rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_batch_replaces_the_rows_of_its_keys_and_keeps_the_rest(
+    warehouse, rows, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("ledgerloom.storage.warehouse.BROADCAST_BATCH_BYTES", broadcast_bytes)
     warehouse.replace(KEYED, rows((1, "old"), (2, "old"), (2, "older")))
     warehouse.apply(KEYED, rows((2, "new"), (3, "new")), "first")
     warehouse.apply(KEYED, rows((3, "newer")), "second")
@@ -75,6 +72,40 @@ def test_the_catalog_always_shows_the_current_rows(spark, tmp_path, rows, table)
         assert rows_of(spark.table(str(table))) == rows_of(warehouse.read(table))
 
 
+def test_a_dated_table_can_be_empty_and_is_found_by_name_after_an_upsert(spark, tmp_path, rows):
+    def dated(*values):
+        return rows(*values).selectExpr("*", "make_date(2024, id, 1) AS day")
+
+    Warehouse(spark, str(tmp_path)).replace(DATED, dated())
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.read(DATED).columns == ["id", "value", "day"]
+    warehouse.replace(DATED, dated((1, "a"), (2, "a"), (None, "a")))
+    assert rows_of(spark.table(str(DATED)), "value") == [("a",)] * 3
+    warehouse.apply(DATED, dated((2, "b"), (None, "b")), "first")
+    for stored in (warehouse.read(DATED), spark.table(str(DATED))):
+        assert rows_of(stored, "id", "value") == [(None, "b"), (1, "a"), (2, "b")]
+
+
+def test_published_names_are_switched_without_being_dropped(spark, tmp_path, rows, monkeypatch):
+    warehouse, replaced = Warehouse(spark, str(tmp_path)), Table("trial", "replaced")
+    warehouse.replace_all({replaced: rows((1, "a")), KEYED: rows((1, "a"))})
+    warehouse.apply(KEYED, rows((1, "b")), "first")
+    monkeypatch.setattr(catalog, "_drop", lambda *_: pytest.fail("a name was dropped"))
+    warehouse.replace(replaced, rows((1, "c")))
+    warehouse.compact(KEYED)
+    warehouse.apply(KEYED, rows((1, "c")), "second")
+    assert rows_of(spark.table(str(replaced))) == rows_of(spark.table(str(KEYED))) == [(1, "c")]
+
+
+def test_only_a_named_warehouse_publishes_names(spark, tmp_path, rows):
+    configured = spark.newSession()
+    configured.conf.set(WAREHOUSE_SETTING, str(tmp_path))
+    Warehouse(configured).replace(Table("trial", "published"), rows((1, "named")))
+    Warehouse(spark).replace(Table("trial", "published"), rows((1, "casual")))
+    Warehouse.temporary(configured).replace(Table("trial", "published"), rows((1, "temporary")))
+    assert rows_of(spark.table("trial.published")) == [(1, "named")]
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path, rows):
     spark.sql(f"CREATE SCHEMA owned LOCATION '{tmp_path / 'owned'}'")
     rows((1, "theirs")).write.saveAsTable("owned.rows")
