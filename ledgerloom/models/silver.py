@@ -12,6 +12,7 @@ from ledgerloom.functions.dates import in_month
 from ledgerloom.models import transfers
 from ledgerloom.models.canonical import CANONICAL_COLUMNS, canonical
 from ledgerloom.operators.hot_keys import Split, split_hot
+from ledgerloom.storage.scratch import materialize
 
 INCOME, EXPENSE, TRANSFER = "income", "expense", "internal_transfer"
 MOVEMENT_TYPES = (INCOME, EXPENSE, TRANSFER)
@@ -39,14 +40,16 @@ INCIDENTALS = (
     "currency",
 )
 
+# All that may differ between copies of a movement. Cash flow needs none of it.
+DETAILS = ("ingested_at", "reference_number", "description", *INCIDENTALS)
+
 
 def copy_details(rows: DataFrame) -> Column:
     """What may differ between copies of a movement, as a struct whose greatest is the one to keep.
 
     The latest load wins, null being oldest; the other fields settle ties the same way every run.
     """
-    fields = _present(rows, ["ingested_at", "reference_number", "description", *INCIDENTALS])
-    return F.expr(f"struct({', '.join(fields)})")
+    return F.expr(f"struct({', '.join(_present(rows, DETAILS))})")
 
 
 def latest_copies(rows: DataFrame) -> DataFrame:
@@ -90,26 +93,29 @@ def fold_and_match(rows: Split, *aggregates: Column) -> DataFrame:
     """One row per movement: its ``IDENTITY``, aggregates over its copies, and ``is_transfer``.
 
     ``rows`` are ``canonical`` rows split by holder. Ordinary holders are matched and folded where
-    they lie. Hot ones take a few more shuffles, on keys that keep them spread over the cluster.
+    they lie. Hot ones are parsed and folded once, and then matched on keys that keep them spread.
     """
     any_leg = F.bool_or("matched").alias("is_transfer")
     movements = transfers.flag_legs(rows.ordinary).groupBy(IDENTITY).agg(*aggregates, any_leg)
     if rows.hot is None:
         return movements
-    folded = rows.hot.groupBy(IDENTITY).agg(*aggregates)
-    return movements.unionByName(transfers.flag_transfers(folded, among=rows.hot))
+    folded = materialize(rows.hot.groupBy(IDENTITY).agg(*aggregates, F.count("*").alias("copies")))
+    return movements.unionByName(transfers.flag_transfers(folded.drop("copies")))
 
 
 def classified(rows: Split) -> DataFrame:
     """The silver rows that ``canonical`` rows, split by holder, amount to."""
-    movements = fold_and_match(rows, F.max(copy_details(rows.ordinary)).alias("copy")).select(
-        "*", "copy.*", movement_type(F.col("is_transfer")).alias("movement_type")
-    )
+    if _present(rows.ordinary, DETAILS):
+        newest = F.max(copy_details(rows.ordinary)).alias("copy")
+        movements = fold_and_match(rows, newest).select("*", "copy.*")
+    else:
+        movements = fold_and_match(rows)
+    movements = movements.withColumn("movement_type", movement_type(F.col("is_transfer")))
     return movements.selectExpr(*_present(movements, SILVER_COLUMNS))
 
 
 def build_silver(raw: DataFrame, without: Sequence[str] = ()) -> DataFrame:
-    """The silver table for unified raw rows, less those ``INCIDENTALS`` that are not wanted."""
+    """The silver table for unified raw rows, less those ``DETAILS`` that are not wanted."""
     return classified(by_holder(raw).map(lambda part: canonical(part).drop(*without)))
 
 
@@ -145,6 +151,6 @@ def restrict(movements: DataFrame, bank: str | None = None, month: str | None =
     return movements
 
 
-def _present(rows: DataFrame, names: list[str]) -> list[str]:
+def _present(rows: DataFrame, names: Sequence[str]) -> list[str]:
     columns = set(rows.columns)
     return [name for name in names if name in columns]

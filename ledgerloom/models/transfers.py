@@ -60,13 +60,9 @@ def flag_legs(rows: DataFrame) -> DataFrame:
     return _legs(with_signature(rows).withColumn("rank", F.lit(True)))
 
 
-def flag_transfers(movements: DataFrame, among: DataFrame) -> DataFrame:
-    """The movements with ``is_transfer``: whether one of their legs has a match.
-
-    ``among`` holds the same movements and may repeat them, so matching need not wait for the
-    removal of repeats.
-    """
-    matched = first_partners(among, F.lit(True)).select(SIGNATURE).distinct()
+def flag_transfers(movements: DataFrame) -> DataFrame:
+    """The movements, which are read twice, with ``is_transfer``: whether a leg has a match."""
+    matched = first_partners(movements, F.lit(True)).select(SIGNATURE).distinct()
     return (
         with_signature(movements)
         .join(matched.withColumn("matched", F.lit(True)), SIGNATURE, "left")
@@ -96,19 +92,28 @@ def matched_legs(movements: DataFrame) -> DataFrame:
 def transfer_pairs(paying: DataFrame, receiving: DataFrame) -> DataFrame:
     """Every pair of a debit among some movements and a matching credit among the same or others.
 
-    The join key holds the paying bank and a block of days besides holder and amount, so a popular
-    amount is spread over many keys and legs at one bank never meet.
+    Only distinct points of holder, amount, bank and day are compared, a bounded number per block of
+    days. Rows then join their points by equality, so the work is that of input plus output. Both
+    sides are read twice.
     """
-    debits = _side(paying, DEBIT).withColumn("block", day_block("debit_date", _BLOCK_DAYS))
-    credits = (
-        _side(receiving, CREDIT)
+    debits, credits = _side(paying, DEBIT), _side(receiving, CREDIT)
+    debit_point, credit_point = (
+        ["holder_id", "amount", f"{side}_bank", f"{side}_date"] for side in (DEBIT, CREDIT)
+    )
+    paid = debits.select(*debit_point, day_block("debit_date", _BLOCK_DAYS).alias("block"))
+    received = (
+        credits.select(credit_point)
+        .distinct()
         .withColumn("debit_bank", each_other_bank("credit_bank"))
         .withColumn("block", F.explode(day_blocks("credit_date", _BLOCK_DAYS, MAX_LAG_DAYS, 0)))
     )
     lag_days = F.datediff("credit_date", "debit_date")
     return (
-        debits.join(credits, ["holder_id", "amount", "debit_bank", "block"])
+        paid.distinct()
+        .join(received, ["holder_id", "amount", "debit_bank", "block"])
         .where(lag_days.between(0, MAX_LAG_DAYS))
+        .join(debits, debit_point)
+        .join(credits, credit_point)
         .select(
             "holder_id",
             "debit_hash",

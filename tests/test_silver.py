@@ -1,10 +1,11 @@
+import time
 from datetime import timedelta
 from hashlib import md5
 
 import pytest
 
 from ledgerloom.inputs import read_canonical
-from ledgerloom.models import queries, silver
+from ledgerloom.models import queries, silver, transfers
 from ledgerloom.operators.hot_keys import Split
 from tests import awkward
 from tests.support import LOADED, assert_same, raw_row, rebuilt_silver, rows_of, write_raw
@@ -87,3 +88,17 @@ def test_dates_at_the_ends_of_the_calendar_can_be_stored(spark, tmp_path):
     found = {(str(day), kind) for day, kind in rows_of(stored, "transaction_date", "movement_type")}
     assert found == {(day, OWN) for day in days}
     assert spark.table("silver.stg_movimientos").count() == 4
+
+
+def test_a_million_equal_legs_that_just_miss_each_other_are_not_compared(spark):
+    legs = spark.range(2_000_000).selectExpr(
+        "1L AS holder_id",
+        "string(id) AS row_hash",
+        "if(id % 2 = 0, 'itau', 'bbva') AS bank_code",
+        "date_from_unix_date(int(19728 + 9 * (id % 2))) AS transaction_date",
+        "if(id % 2 = 0, 100.00, NULL) AS debit_amount",
+        "if(id % 2 = 1, 100.00, NULL) AS credit_amount",
+    )
+    started = time.monotonic()
+    assert transfers.transfer_pairs(legs, legs).count() == 0
+    assert time.monotonic() - started < 60
