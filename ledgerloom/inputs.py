@@ -16,7 +16,7 @@ from ledgerloom.sources import tables
 from ledgerloom.sources.excel import read_workbook_folder
 from ledgerloom.sources.landing import read_landed_files, read_statement_folder
 from ledgerloom.storage.scratch import materialize
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.warehouse import Warehouse, only_month
 
 
 def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +73,13 @@ def read_raw(spark: SparkSession, folder: str, bank: str | None = None) -> DataF
     return tables.unify(read_raw_tables(spark, folder, banks))
 
 
+def read_account_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The unified raw rows of the statements that also give ``account_no`` and ``line_no``."""
+    named = tables.ACCOUNT_LINES.items()
+    lines = {bank: tables.read_table(spark, folder, name) for bank, name in named}
+    return tables.unify(lines, "account_no", "line_no")
+
+
 def read_canonical(spark: SparkSession, folder: str, bank: str | None = None) -> DataFrame:
     """The typed rows of one bank or of all, repeats included."""
     return canonical(read_raw(spark, folder, bank))
@@ -94,13 +101,18 @@ def read_movements(
 
 
 def read_silver(
-    spark: SparkSession, folder: str, without: Sequence[str] = silver.INCIDENTALS
+    spark: SparkSession,
+    folder: str,
+    without: Sequence[str] = silver.INCIDENTALS,
+    month: str | None = None,
 ) -> DataFrame:
-    """The silver rows, by default with just the columns that reports use."""
+    """The silver rows of one month or all, by default with just the columns that reports use."""
     warehouse = Warehouse(spark, folder)
     if warehouse.exists(SILVER):
-        return warehouse.read(SILVER).drop(*without)
-    return silver.build_silver(read_raw(spark, folder), without)
+        rows = warehouse.read(SILVER, months=only_month(month)).drop(*without)
+    else:
+        rows = silver.build_silver(read_raw(spark, folder), without)
+    return silver.restrict(rows, month=month)
 
 
 def read_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +120,7 @@ def read_monthly(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     if warehouse.exists(MONTHLY):
         return warehouse.read(MONTHLY)
-    return gold.monthly_cashflow(read_silver(spark, folder))
+    return gold.monthly_cashflow(read_silver(spark, folder, silver.DETAILS))
 
 
 def read_monthly_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +138,11 @@ def rereadable_movements(spark: SparkSession, folder: str, bank: str) -> DataFra
     return _computed_once(read_movements(spark, folder, bank), folder, "description")
 
 
+def rereadable_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The identity of every movement, cheap to read repeatedly."""
+    return _computed_once(read_movements(spark, folder), folder)
+
+
 def _computed_once(movements: DataFrame, folder: str, *extra_columns: str) -> DataFrame:
     rows = movements.select(*silver.IDENTITY, *extra_columns)
     return rows if Warehouse(rows.sparkSession, folder).exists(SILVER) else materialize(rows)

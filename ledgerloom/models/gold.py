@@ -4,6 +4,8 @@ Only the monthly aggregate reads the facts. Every coarser one is added up from i
 because money is decimal. Net amounts are never stored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from ledgerloom.functions import dates
 from ledgerloom.models.silver import TRANSFER, expense_amount, income_amount, is_type
 from ledgerloom.session import literal_table
 
+MEASURES = ("income_month", "expense_month", "movements_count", "internal_transfer_count")
+
 
 def dim_bank(spark: SparkSession) -> DataFrame:
     """Code and display name of each bank."""
@@ -116,6 +120,27 @@ def yearly_cashflow(monthly: DataFrame) -> DataFrame:
     return _roll_up(monthly, "year", year, "bank_code")
 
 
+def cashflow_changes(
+    old: DataFrame, new: DataFrame, key: Sequence[str], how: str = "full"
+) -> DataFrame:
+    """The monthly rows that are added, restated or removed, with their new and ``old_`` measures.
+
+    With ``how`` set to ``left``, rows that only ``old`` has are passed over instead of removed.
+    """
+    before = [f"old_{name}" for name in MEASURES]
+    change_kind = (
+        F.when(F.col("old_movements_count").isNull(), "added")
+        .when(F.col("movements_count").isNull(), "removed")
+        .otherwise("restated")
+    )
+    rest = [name for name in new.columns if name not in key]
+    return (
+        new.join(old.select(*key, *MEASURES).toDF(*key, *before), list(key), how)
+        .where(F.struct(*MEASURES) != F.struct(*before))
+        .select(*key, change_kind.alias("change_kind"), *rest, *before)
+    )
+
+
 def _roll_up(monthly: DataFrame, period: str, *keys: Column | str) -> DataFrame:
     return monthly.groupBy("holder_id", *keys).agg(
         F.sum("income_month").alias(f"income_{period}"),

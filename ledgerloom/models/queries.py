@@ -1,14 +1,22 @@
 """One-call jobs that build a single silver or gold table from a folder of raw tables.
 
-Those that store a table put it in ``warehouse_dir``, or in a new warehouse in the shared
-checkpoint folder, and run the checks declared on it.
+Those that store a table put it in ``warehouse_dir``, or else in the session's default warehouse
+or a temporary one, and run the checks declared on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.amounts import as_doubles
-from ledgerloom.inputs import read_canonical, read_monthly, read_movements, read_raw, read_silver
-from ledgerloom.models import gold, silver, tables, transfers
+from ledgerloom.inputs import (
+    read_account_lines,
+    read_canonical,
+    read_monthly,
+    read_movements,
+    read_raw,
+    read_silver,
+    rereadable_identities,
+)
+from ledgerloom.models import balances, gold, silver, tables, transfers
 from ledgerloom.models.history import type_history
 from ledgerloom.plans.build import publish, verified
 from ledgerloom.storage.warehouse import Table, Warehouse
@@ -26,7 +34,7 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debit and credit pairs behind every movement classified as a transfer."""
-    movements = read_movements(spark, data_dir)
+    movements = rereadable_identities(spark, data_dir)
     return as_doubles(transfers.transfer_pairs(movements, movements))
 
 
@@ -75,7 +83,7 @@ def agg_monthly_cashflow(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store income, expense and counts per holder, month and bank."""
-    rows = gold.monthly_cashflow(read_silver(spark, data_dir))
+    rows = gold.monthly_cashflow(read_silver(spark, data_dir, silver.DETAILS))
     return _published(tables.MONTHLY, rows, warehouse_dir)
 
 
@@ -111,5 +119,10 @@ def agg_yearly_cashflow(
     return _published(tables.YEARLY, rows, warehouse_dir)
 
 
+def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's balance at the end of each month, carried over months without lines."""
+    return as_doubles(balances.month_end_balances(read_account_lines(spark, data_dir)))
+
+
 def _published(table: Table, rows: DataFrame, warehouse_dir: str | None) -> DataFrame:
     return as_doubles(publish(Warehouse(rows.sparkSession, warehouse_dir), table, rows))

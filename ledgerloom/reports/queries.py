@@ -171,19 +171,19 @@ def recurring_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_summary(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Each month's income: how much, in how many movements, banks and descriptions."""
-    return as_doubles(income.summary(restrict(read_silver(spark, data_dir), month=month)))
+    return as_doubles(income.summary(read_silver(spark, data_dir, month=month)))
 
 
 def income_by_bank(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Each month's income by the bank that received it, largest first."""
-    return as_doubles(income.by_bank(restrict(read_silver(spark, data_dir), month=month)))
+    return as_doubles(income.by_bank(read_silver(spark, data_dir, month=month)))
 
 
 def income_top_descriptions(
     spark: SparkSession, data_dir: str, month: str | None = None
 ) -> DataFrame:
     """The ten descriptions that brought each holder the most income in each month."""
-    movements = restrict(read_silver(spark, data_dir), month=month)
+    movements = read_silver(spark, data_dir, month=month)
     return as_doubles(income.top_descriptions(movements))
 
 

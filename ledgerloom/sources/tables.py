@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.banks import BANKS, Bank
+from ledgerloom.banks import BANKS, BBVA, ITAU, Bank
 from ledgerloom.operators.frames import union_all
 from ledgerloom.storage import files
 
@@ -38,8 +38,15 @@ def raw_schema(bank: Bank) -> str:
     return f"holder_id bigint, {business}, {LINEAGE_SCHEMA}"
 
 
+# Raw tables that also name the account and the line's position in its file.
+ACCOUNT_LINES = {bank: f"{bank.code}_account_lines" for bank in (ITAU, BBVA)}
+
 SCHEMAS = {
     **{bank.table: raw_schema(bank) for bank in BANKS},
+    **{
+        name: f"{raw_schema(bank)}, account_no bigint, line_no int"
+        for bank, name in ACCOUNT_LINES.items()
+    },
     "statement_files": f"{_FILE_SCHEMA}, content string",
     "itau_workbooks": (
         f"{_FILE_SCHEMA}, date_mode int, "
@@ -67,9 +74,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def unify(tables: Mapping[Bank, DataFrame]) -> DataFrame:
+def unify(tables: Mapping[Bank, DataFrame], *extra_columns: str) -> DataFrame:
     """The banks' raw tables as one, with ``bank_code`` and common names; nothing is parsed."""
-    return union_all(_with_common_names(rows, bank) for bank, rows in tables.items())
+    return union_all(_with_common_names(rows, bank, extra_columns) for bank, rows in tables.items())
 
 
 def require_columns(name: str, rows: DataFrame) -> None:
@@ -78,7 +85,7 @@ def require_columns(name: str, rows: DataFrame) -> None:
         raise MissingInputError(f"table {name} lacks {', '.join(sorted(missing))}")
 
 
-def _with_common_names(rows: DataFrame, bank: Bank) -> DataFrame:
+def _with_common_names(rows: DataFrame, bank: Bank, extra_columns: tuple[str, ...]) -> DataFrame:
     sources = dict.fromkeys(_COMMON_NAMES.values(), "CAST(NULL AS string)")
     sources.update({_COMMON_NAMES[name]: name for name in bank.columns})
     return rows.selectExpr(
@@ -88,4 +95,5 @@ def _with_common_names(rows: DataFrame, bank: Bank) -> DataFrame:
         "_sdc_filename AS source_file",
         "_sdc_stream AS source_stream",
         "_sdc_batched_at AS ingested_at",
+        *extra_columns,
     )

@@ -48,6 +48,8 @@ _BBVA_TOP = 'Consulta\n"unclosed\n\n,,\n\nFecha,Concepto,Referencia,Debito,Credi
 def tables() -> dict[str, list[dict]]:
     return {
         **by_table(raw_rows()),
+        "itau_account_lines": account_lines(seed=1),
+        "bbva_account_lines": account_lines(seed=2),
         "statement_files": statement_files(),
         "itau_workbooks": workbooks(),
         "conversion_log": [
@@ -66,6 +68,23 @@ def raw_rows() -> list[dict]:
     return rows + _planted_rows()
 
 
+def account_lines(seed: int) -> list[dict]:
+    """Short statements with repeated rows, disputed line numbers and few readable balances."""
+    chance = random.Random(seed)
+    rows = [
+        _random_row(chance)
+        | {
+            "account_no": chance.randrange(3),
+            "line_no": chance.randrange(-2, 14),
+            "saldo": chance.choice([None, None, "N/D", "100", "-50.5", "0"]),
+            "_sdc_filename": chance.choice("abcÉ"),
+            "_sdc_batched_at": chance.choice([None, LOADED, LOADED, LOADED]),
+        }
+        for _ in range(400)
+    ]
+    return rows + chance.sample(rows, 50)
+
+
 def _random_row(chance: random.Random) -> dict:
     day = DAY_ZERO + timedelta(chance.choice([25, 175, 205, 235, 390]) + chance.randrange(12))
     date_text = chance.choice([f"{day}", f"{day:%d/%m/%Y}"])

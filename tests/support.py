@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.banks import BANKS, bank_by_code
 from ledgerloom.inputs import read_raw
 from ledgerloom.models.silver import build_silver
+from ledgerloom.sources.tables import ACCOUNT_LINES
 
 DAY_ZERO = date(2024, 1, 1)
 LOADED = datetime(2024, 12, 1)
@@ -23,8 +25,11 @@ _FILE = {"file_id": _ID, "holder_id": _ID, "file_path": _TEXT, "modified_at": _T
 _CELL = pa.struct({"kind": _TEXT, "txt": _TEXT, "num": pa.float64()})
 _SHEET = pa.struct({"sheet_name": _TEXT, "grid": pa.list_(pa.list_(_CELL))})
 _LINEAGE = {"_sdc_filename": _TEXT, "_sdc_stream": _TEXT, "_sdc_batched_at": _TIME}
+_RAW = {b: {"holder_id": _ID, **dict.fromkeys(b.columns, _TEXT), **_LINEAGE} for b in BANKS}
+_LINE = {"account_no": _ID, "line_no": pa.int32()}
 SCHEMAS = {
-    **{b.table: {"holder_id": _ID, **dict.fromkeys(b.columns, _TEXT), **_LINEAGE} for b in BANKS},
+    **{bank.table: _RAW[bank] for bank in BANKS},
+    **{name: _RAW[bank] | _LINE for bank, name in ACCOUNT_LINES.items()},
     "statement_files": {**_FILE, "content": _TEXT},
     "itau_workbooks": {**_FILE, "date_mode": pa.int32(), "sheets": pa.list_(_SHEET)},
     "conversion_log": {"file_id": _ID, "written_at": _TIME},
@@ -124,6 +129,18 @@ def write_raw(folder: Path, *raw_rows: dict) -> str:
     return write_tables(folder, by_table(raw_rows))
 
 
+def files_in(folder: Path | str) -> list[Path]:
+    return sorted(Path(urlparse(str(folder)).path).rglob("*"))
+
+
+def spoil(folder: Path | str, pattern: str = "*.parquet") -> None:
+    """Corrupt a folder's data files on purpose, so that any read of them fails."""
+    files = list(Path(urlparse(str(folder)).path).glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"expired")
+
+
 def rebuilt_silver(spark: SparkSession, folder: str) -> DataFrame:
     return build_silver(read_raw(spark, folder))
 
