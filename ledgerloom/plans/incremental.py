@@ -5,7 +5,9 @@ only turn them into transfers, never back. So only that neighbourhood is looked
 changed rows are written, and the order of batches does not matter.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates
@@ -15,10 +17,16 @@ from ledgerloom.models.transfers import MAX_LAG_DAYS
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.storage.scratch import materialize
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.warehouse import Table, Warehouse, stored_month
 
 _BLOCK_DAYS = 4
-_MEASURES = ("income_month", "expense_month", "movements_count", "internal_transfer_count")
+
+
+class Merge(NamedTuple):
+    """The batches that some arrivals make up, and those of them that had not been applied yet."""
+
+    batches: list[str]
+    merged: list[str]
 
 
 def merge_batch(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> DataFrame:
@@ -27,12 +35,12 @@ def merge_batch(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> DataFr
         return warehouse.read_batch(SILVER, batch)
     if not warehouse.exists(SILVER):
         return warehouse.apply(SILVER, silver.classified(silver.by_holder(arrivals)), batch)
-    neighbours = near_arrivals(warehouse.read_versions(SILVER), arrivals)
+    neighbours = near_arrivals(warehouse, SILVER, arrivals)
     return warehouse.apply(SILVER, _changes(neighbours, arrivals), batch)
 
 
-def merge_by_load_month(warehouse: Warehouse, arrivals: DataFrame) -> list[str]:
-    """Merge canonical rows in one batch per month of loading; return the newly applied batches.
+def merge_by_load_month(warehouse: Warehouse, arrivals: DataFrame) -> Merge:
+    """Merge canonical rows in one batch per month of loading.
 
     A batch is named after its month and content. After a stop the applied ones are skipped, while
     a month that has gained rows since is merged again.
@@ -41,16 +49,15 @@ def merge_by_load_month(warehouse: Warehouse, arrivals: DataFrame) -> list[str]:
     staged = materialize(
         arrivals.withColumn("load_month", load_month).sortWithinPartitions("load_month")
     )
-    digest = F.hex(F.bit_xor(F.xxhash64("holder_id", "row_hash", "ingested_at")))
-    name = F.concat_ws("-", "load_month", F.count("*"), digest)
+    batches = dict(sorted(staged.groupBy("load_month").agg(_batch_name("load_month")).collect()))
     applied = set(warehouse.applied_batches(SILVER))
     merged = []
-    for month, batch in sorted(staged.groupBy("load_month").agg(name).collect()):
+    for month, batch in batches.items():
         if batch not in applied:
             rows = staged.where(F.col("load_month") == month).drop("load_month")
             merge_batch(warehouse, rows, batch)
             merged.append(batch)
-    return merged
+    return Merge(list(batches.values()), merged)
 
 
 def silver_differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -64,7 +71,7 @@ def silver_differences(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return after.join(
-        earlier.toDF(*key, "previous_type", "previous_load"), list(SILVER.key), "left"
+        earlier.toDF(*key, "previous_type", "previous_load"), key[::-1], "left"
     ).select(
         *key,
         "bank_code",
@@ -78,59 +85,68 @@ def silver_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def refresh_monthly(warehouse: Warehouse, changes: DataFrame, batch: str) -> DataFrame:
     """Recompute the account months that ``merge_batch`` changed, or all if none is stored yet."""
-
-    def with_month(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("year_month", dates.year_month("transaction_date"))
-
-    def of_changed_months(stored: DataFrame) -> DataFrame:
-        recent = with_month(_from_earliest(stored, changes))
-        return possibly_among(recent, with_month(changes), MONTHLY.key)
-
-    movements = warehouse.read(SILVER, of_changed_months if warehouse.exists(MONTHLY) else None)
+    if warehouse.exists(MONTHLY):
+        movements = _movements_of(warehouse, _with_month(changes).select(*MONTHLY.key))
+    else:
+        movements = warehouse.read(SILVER)
     return warehouse.apply(MONTHLY, gold.monthly_cashflow(movements), batch)
 
 
-def restate_totals(
-    warehouse: Warehouse, rows: DataFrame, arrivals: DataFrame, batch: str
-) -> DataFrame:
-    """Upsert the months that ``arrivals`` add to or restate in the published monthly totals.
+def restate_totals(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
+    """Merge canonical rows into silver, and upsert the monthly totals that they add or restate.
 
-    ``rows`` are all canonical rows, arrivals included. Returns the changed months with their new
-    and their published values.
+    Returns the changed months with their new and their published values. Months are chosen by the
+    arrivals and not by the merge's changes, so it does not matter who merged them first.
     """
-    reached = materialize(_with_months_in_reach(arrivals).select("holder_id", "month").distinct())
-    context = possibly_among(_with_months_in_reach(rows), reached, reached.columns)
-    totals = gold.monthly_total(gold.monthly_cashflow(silver.classified(silver.by_holder(context))))
-
-    key = list(MONTHLY_TOTAL.key)
-    months = reached.select("holder_id", dates.month_number_label(F.col("month"))).toDF(*key)
-    old = [f"old_{name}" for name in _MEASURES]
-    published = warehouse.read(MONTHLY_TOTAL).select(*key, *_MEASURES).toDF(*key, *old)
-    change_kind = F.when(F.col("old_movements_count").isNull(), "added").otherwise("restated")
-    changed = materialize(
-        totals.join(months, key)
-        .join(published, key, "left")
-        .where(F.struct(*_MEASURES) != F.struct(*old))
-    )
+    arrivals = materialize(arrivals)
+    merge_batch(warehouse, arrivals, arrivals.agg(_batch_name(F.lit("refresh"))).first()[0])
+    reached = arrivals.select("holder_id", _months_in_reach())
+    totals = gold.monthly_total(gold.monthly_cashflow(_movements_of(warehouse, reached)))
+    published = warehouse.read(MONTHLY_TOTAL, lambda r: possibly_among(r, reached, reached.columns))
+    changed = materialize(gold.cashflow_changes(published, totals, MONTHLY_TOTAL.key, "left"))
+    batch = f"refresh{len(warehouse.applied_batches(MONTHLY_TOTAL)) + 1}"
     warehouse.apply(MONTHLY_TOTAL, changed.select(totals.columns), batch)
-    return changed.select(*key, change_kind.alias("change_kind"), *_MEASURES, *old)
+    return changed.drop("bank_scope")
 
 
-def near_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """At least those stored rows that lie within the transfer window of an arrival."""
+def near_arrivals(warehouse: Warehouse, table: Table, arrivals: DataFrame) -> DataFrame:
+    """At least those stored versions of rows that lie within the transfer window of an arrival."""
     day = F.col("transaction_date")
     reach = F.explode(dates.day_blocks(day, _BLOCK_DAYS, MAX_LAG_DAYS, MAX_LAG_DAYS))
+    stored = warehouse.read_versions(table, _among_months(arrivals.select(_months_in_reach())))
     return possibly_among(
-        _from_earliest(stored, arrivals).withColumn("block", dates.day_block(day, _BLOCK_DAYS)),
+        stored.withColumn("block", dates.day_block(day, _BLOCK_DAYS)),
         arrivals.withColumn("block", reach),
         ["holder_id", "block"],
     )
 
 
-def _from_earliest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows from the first month that arrivals can affect; the scan skips the rest."""
-    first_day = F.trunc(F.date_sub(F.min("transaction_date"), MAX_LAG_DAYS), "month")
-    return stored.where(F.col("transaction_date") >= arrivals.agg(first_day).scalar())
+def _batch_name(prefix: Column | str) -> Column:
+    digest = F.sum(F.xxhash64("holder_id", "row_hash", "ingested_at").cast("decimal(38,0)"))
+    return F.concat_ws("-", prefix, F.count("*"), F.hex(F.xxhash64(digest)))
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year_month", dates.year_month("transaction_date"))
+
+
+def _months_in_reach() -> Column:
+    ends = [F.date_add("transaction_date", days) for days in (-MAX_LAG_DAYS, MAX_LAG_DAYS)]
+    return F.explode(F.array_distinct(F.array(*map(dates.year_month, ends)))).alias("year_month")
+
+
+def _among_months(rows: DataFrame) -> Column:
+    """A condition that prunes a scan to the rows' months, of which the calendar has few."""
+    return stored_month().isin(rows.agg(F.collect_set("year_month")).first()[0])
+
+
+def _movements_of(warehouse: Warehouse, groups: DataFrame) -> DataFrame:
+    """All silver rows of the groups, each within one ``year_month``, and of some other groups."""
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        return possibly_among(_with_month(stored), groups, groups.columns)
+
+    return warehouse.read(SILVER, narrow, _among_months(groups))
 
 
 def _changes(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -149,8 +165,3 @@ def _changes(neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
         .select("*", "copy.*", movement_type)
         .selectExpr(*silver.SILVER_COLUMNS)
     )
-
-
-def _with_months_in_reach(rows: DataFrame) -> DataFrame:
-    ends = [F.date_add("transaction_date", days) for days in (-MAX_LAG_DAYS, MAX_LAG_DAYS)]
-    return rows.withColumn("month", F.explode(F.sequence(*map(dates.month_number, ends))))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.banks import CSV_BANKS, Bank
 from ledgerloom.functions.dates import utc_now
 from ledgerloom.models.bronze import is_filtered_record
-from ledgerloom.models.tables import BRONZE, RECEIPTS
+from ledgerloom.models.tables import BRONZE, QUARANTINE, RECEIPTS
 from ledgerloom.operators.frames import union_all
-from ledgerloom.plans.load import QUARANTINE
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.landing import is_statement_of
 from ledgerloom.sources.statements import malformed_lines, statement_lines, statement_records
@@ -31,7 +30,8 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = Non
             receipts = in_parallel(warehouse.spark, load_bank, CSV_BANKS)
             warehouse.apply(RECEIPTS, union_all(receipts), name)
 
-    return run_batches(warehouse, RECEIPTS, files, load_batch, every)
+    loaded = [layer[bank] for layer in (BRONZE, QUARANTINE) for bank in CSV_BANKS]
+    return run_batches(warehouse, RECEIPTS, files, load_batch, every, loaded)
 
 
 def _load(warehouse: Warehouse, files: DataFrame, batch: str, bank: Bank) -> DataFrame:

@@ -5,49 +5,77 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import year_month
 from ledgerloom.functions.keywords import OPEN_ENDED
 from ledgerloom.models import silver
 from ledgerloom.models.canonical import canonical, may_mention
 from ledgerloom.models.tables import INVESTMENT_STATUS, PLACEMENT_CANDIDATES, RECOVERING_CREDITS
 from ledgerloom.operators.band_totals import extreme_amounts
-from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.reports import cycles
 from ledgerloom.reports.investments import placement_status
 from ledgerloom.storage.scratch import materialize, scratch_scope
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.warehouse import Warehouse, stored_month
 from ledgerloom.streaming.runner import run_batches
 
+_KEY = list(INVESTMENT_STATUS.key)
+_COLUMNS = ["holder_id", "debit_hash", "debit_date", "debit_amt", "status", "first_credit_date"]
+
 
 def track_placements(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Upsert each placement as open or recovered, whether it or its credit arrives first.
 
-    Only debits with a keyword and the extremes of each day's credits are remembered. A batch
-    rechecks the placements of the holders it mentions and writes those whose status differs.
+    Only debits with a keyword and the extremes of each day's credits are remembered. A batch's
+    debits are looked up among the credits of later months, and its credits are tried only on the
+    placements that they could recover first.
     """
     is_candidate = (F.col("debit_amount") > 0) & may_mention(OPEN_ENDED)
 
     def update(batch: DataFrame, name: str) -> None:
         with scratch_scope(warehouse.spark):
             rows = materialize(batch)
-            warehouse.apply(PLACEMENT_CANDIDATES, rows.where(is_candidate), name)
-            credits = extreme_amounts(cycles.credits(rows), cycles.OPEN_ENDED)
-            warehouse.apply(RECOVERING_CREDITS, credits, name)
-            warehouse.apply(INVESTMENT_STATUS, _changes(warehouse, rows), name)
+            debits = warehouse.apply(PLACEMENT_CANDIDATES, rows.where(is_candidate), name)
+            extremes = extreme_amounts(cycles.credits(rows), cycles.OPEN_ENDED)
+            credits = warehouse.apply(RECOVERING_CREDITS, extremes, name)
+            changes = _status_of_arrivals(warehouse, debits)
+            if warehouse.exists(INVESTMENT_STATUS):
+                earlier = _recovered_by(warehouse, credits).join(_keys(debits), _KEY, "left_anti")
+                changes = changes.unionByName(earlier)
+            warehouse.apply(INVESTMENT_STATUS, changes.select(_COLUMNS), name)
 
     relevant = canonical(raw).where(is_candidate | (F.col("credit_amount") > 0))
-    placements = run_batches(warehouse, INVESTMENT_STATUS, relevant, update, every)
+    remembered = [PLACEMENT_CANDIDATES, RECOVERING_CREDITS]
+    placements = run_batches(warehouse, INVESTMENT_STATUS, relevant, update, every, remembered)
     return placements.dropna(subset="status")
 
 
-def _changes(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
-    of_holders = partial(possibly_among, keys=arrivals, on=["holder_id"])
-    candidates = silver.latest_copies(warehouse.read(PLACEMENT_CANDIDATES, of_holders))
-    credits = warehouse.read(RECOVERING_CREDITS, of_holders)
-    current = placement_status(cycles.debits(candidates, OPEN_ENDED), credits)
-    if not warehouse.exists(INVESTMENT_STATUS):
-        return current
-    # A null status withdraws a debit whose newest copy no longer has the keyword.
-    stored, key = warehouse.read(INVESTMENT_STATUS, of_holders), list(INVESTMENT_STATUS.key)
-    withdrawn = stored.select(key).join(current, key, "left_anti")
-    return union_all([current, withdrawn]).subtract(stored.select(current.columns))
+def _keys(debits: DataFrame) -> DataFrame:
+    return cycles.debits(debits).select(_KEY).distinct()
+
+
+def _status_of_arrivals(warehouse: Warehouse, debits: DataFrame) -> DataFrame:
+    """The arriving debits. A null status withdraws one whose newest copy lacks the keyword."""
+    months = debits.agg(F.collect_set(year_month("transaction_date"))).first()[0]
+    same_rows = partial(possibly_among, keys=debits, on=["holder_id", "row_hash"])
+    copies = warehouse.read(PLACEMENT_CANDIDATES, same_rows, stored_month().isin(months))
+    same_holders = partial(possibly_among, keys=debits, on=["holder_id"])
+    from_first_month = stored_month() >= min(months, default=None)
+    credits = warehouse.read(RECOVERING_CREDITS, same_holders, from_first_month)
+    current = placement_status(cycles.debits(silver.latest_copies(copies), OPEN_ENDED), credits)
+    return _keys(debits).join(current, _KEY, "left")
+
+
+def _recovered_by(warehouse: Warehouse, credits: DataFrame) -> DataFrame:
+    """The stored placements for which an arriving credit is the first that fits."""
+    span = credits.agg(F.min("credit_date").cast("string"), year_month(F.max("credit_date")))
+    first_day, last_month = span.first()
+    same_holders = partial(possibly_among, keys=credits, on=["holder_id"])
+    stored = warehouse.read(INVESTMENT_STATUS, same_holders, stored_month() <= last_month)
+    known = F.col("first_credit_date")
+    waiting = materialize(stored.where((F.col("status") == "open") | (known > first_day)))
+    return (
+        placement_status(waiting.drop("status", "first_credit_date"), credits)
+        .join(waiting.select(*_KEY, known.alias("so_far")), _KEY)
+        .where(F.coalesce(known < F.col("so_far"), known.isNotNull()))
+        .drop("so_far")
+    )

@@ -38,7 +38,7 @@ def publish_transfers(warehouse: Warehouse, raw: DataFrame, every: str | None =
             warehouse.apply(TRANSFER_CANDIDATES, new, name)
 
     copies = canonical(raw).select(silver.IDENTITY)
-    return run_batches(warehouse, TRANSFER_PAIRS, copies, update, every)
+    return run_batches(warehouse, TRANSFER_PAIRS, copies, update, every, [TRANSFER_CANDIDATES])
 
 
 def maintain_cashflow(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> DataFrame:
@@ -48,14 +48,14 @@ def maintain_cashflow(warehouse: Warehouse, raw: DataFrame, every: str | None =
         with scratch_scope(warehouse.spark):
             refresh_monthly(warehouse, merge_batch(warehouse, materialize(batch), name), name)
 
-    return run_batches(warehouse, MONTHLY, canonical(raw), update, every)
+    return run_batches(warehouse, MONTHLY, canonical(raw), update, every, [SILVER])
 
 
 def _new_and_known(warehouse: Warehouse, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The movements that arrive for the first time, and the earlier ones that they may match."""
     rows = arrivals.withColumn("is_new", F.lit(True))
     if warehouse.exists(TRANSFER_CANDIDATES):
-        stored = near_arrivals(warehouse.read(TRANSFER_CANDIDATES), arrivals)
+        stored = near_arrivals(warehouse, TRANSFER_CANDIDATES, arrivals)
         rows = union_all([rows, stored.withColumn("is_new", F.lit(False))])
     movements = materialize(rows.groupBy(silver.IDENTITY).agg(F.bool_and("is_new").alias("is_new")))
     return movements.where("is_new").drop("is_new"), movements.where("NOT is_new").drop("is_new")

@@ -2,22 +2,26 @@
 
 Spark replays an unfinished micro-batch with the same rows and number, and the warehouse applies a
 named batch only once. Together they let any stream stop at any point and resume without losing or
-doubling rows.
+doubling rows. A stream whose checkpoint was lost or reset is refused, since its batch numbers
+would start again and new rows would pass for applied ones.
 
 No stream here has a watermark: statements arrive months late and none may be dropped. State
-therefore grows with the data, and is kept in RocksDB or in tables, never on the heap.
+therefore grows with the data, and is kept in RocksDB or in tables, never on the heap. RocksDB state
+is split for good into ``spark.sql.shuffle.partitions`` stores when a stream first starts, and
+tables are compacted as their batches pile up.
 
 A stream ends once it has caught up, unless ``every`` gives an interval, such as ``5 minutes``, at
 which it keeps looking for files.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import literal_table
+from ledgerloom.storage import files
 from ledgerloom.storage.warehouse import Table, Warehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -34,26 +38,36 @@ _STATE_DEFAULTS = {
 }
 
 
+class CheckpointError(Exception):
+    """A stream's checkpoint is not the one from which its tables were written."""
+
+
 def run_batches(
     warehouse: Warehouse,
     result: Table,
     rows: DataFrame,
     handle: BatchHandler,
     every: str | None = None,
+    also_written: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> DataFrame:
     """Give ``handle`` each micro-batch and its name, then return the ``result`` table it writes."""
     spark = warehouse.spark
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        _require_own_checkpoint(warehouse, result, number)
+        handle(batch, f"{result.name}-{number}")
+        for table in (*also_written, result):
+            warehouse.compact_if_due(table)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        rows.writeStream.foreachBatch(lambda batch, n: handle(batch, f"{result.name}-{n}"))
+        rows.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", warehouse.path("streams", result.name))
         .outputMode(output_mode)
         .trigger(**trigger)
     )
-    # State is split once and for all when a stream first starts: by default, one store per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _START_LOCK, _defaults(spark, _STATE_DEFAULTS | partitions):
+    with _START_LOCK, _defaults(spark, _STATE_DEFAULTS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -76,7 +90,23 @@ def run_into(
         else:
             warehouse.apply(table, batch, name)
 
-    return run_batches(warehouse, table, rows, write, every, "update" if table.key else "append")
+    mode = "update" if table.key else "append"
+    return run_batches(warehouse, table, rows, write, every, output_mode=mode)
+
+
+def _require_own_checkpoint(warehouse: Warehouse, result: Table, number: int) -> None:
+    """Note the running query's id beside its table; raise if another wrote it or got further."""
+    spark = warehouse.spark
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    folder = warehouse.path(result.layer, result.name, "_written_by")
+    writers = files.children(spark, folder)
+    if not writers:
+        files.touch(spark, f"{folder}/{query_id}")
+    is_behind = f"{result.name}-{number + 1}" in warehouse.applied_batches(result)
+    if is_behind or writers not in ([], [query_id]):
+        raise CheckpointError(
+            f"{result} was written from another checkpoint; restore it or use a new warehouse"
+        )
 
 
 @contextmanager

@@ -5,6 +5,7 @@ import pytest
 from ledgerloom.inputs import read_canonical, read_monthly_total
 from ledgerloom.models.tables import MONTHLY_TOTAL, SILVER
 from ledgerloom.plans import incremental, queries
+from ledgerloom.storage.warehouse import Warehouse
 from tests import awkward
 from tests.support import (
     Stopped,
@@ -12,6 +13,7 @@ from tests.support import (
     raw_row,
     rebuilt_silver,
     rows_of,
+    spoil,
     stop_before_write,
     write_raw,
 )
@@ -33,7 +35,7 @@ def test_a_stopped_merge_resumes_and_a_grown_month_is_merged_again(
 ):
     def merge(*rows):
         arrivals = read_canonical(spark, write_raw(tmp_path / "in", *rows))
-        return [name[:7] for name in incremental.merge_by_load_month(warehouse, arrivals)]
+        return [name[:7] for name in incremental.merge_by_load_month(warehouse, arrivals).merged]
 
     stop_before_write(monkeypatch, warehouse, SILVER, after_writes=1)
     with pytest.raises(Stopped):
@@ -70,3 +72,40 @@ def test_a_late_leg_restates_the_month_before_and_a_reload_nothing(spark, wareho
     ]
     assert queries.refresh_monthly_cashflow(spark, folder, warehouse_dir=warehouse.root).isEmpty()
     assert_same(warehouse.read(MONTHLY_TOTAL), read_monthly_total(spark, folder))
+
+
+def test_a_resumed_merge_reports_what_an_unbroken_one_does(spark, tmp_path, monkeypatch):
+    folder = write_raw(
+        tmp_path / "in",
+        raw_row("itau", 0, 100),
+        raw_row("bbva", 2, None, 100, loaded=JANUARY),
+        raw_row("itau", 50, 1, loaded=FEBRUARY),
+    )
+    write, root = Warehouse._write, str(tmp_path / "warehouse")
+
+    def stop_in_february(self, table, rows, kind, batch=""):
+        if batch.startswith("2025-02"):
+            raise Stopped
+        return write(self, table, rows, kind, batch)
+
+    monkeypatch.setattr(Warehouse, "_write", stop_in_february)
+    with pytest.raises(Stopped):
+        queries.incremental_silver_merge(spark, folder, warehouse_dir=root)
+    monkeypatch.undo()
+    resumed = queries.incremental_silver_merge(spark, folder, warehouse_dir=root)
+    assert_same(resumed, queries.incremental_silver_merge(spark, folder))
+    assert rows_of(resumed, "change_kind") == [("inserted",), ("inserted",), ("reclassified",)]
+
+
+def test_a_refresh_reads_neither_old_loads_nor_months_out_of_reach(spark, warehouse, tmp_path):
+    history = [raw_row("itau", f"2024-{month:02}-28", 100) for month in range(1, 10)]
+    queries.refresh_monthly_cashflow(
+        spark, write_raw(tmp_path / "old", *history), warehouse_dir=warehouse.root
+    )
+    spoil(warehouse.path(SILVER.layer, SILVER.name), "*/stored_month=2024-0[!34]/*.parquet")
+    late = write_raw(tmp_path / "late", raw_row("bbva", "2024-04-02", None, 100, loaded=JANUARY))
+    changes = queries.refresh_monthly_cashflow(spark, late, warehouse_dir=warehouse.root)
+    assert rows_of(changes, "year_month", "expense_month", "internal_transfer_count") == [
+        ("2024-03", 0, 1),
+        ("2024-04", 100, 1),
+    ]

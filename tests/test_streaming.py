@@ -16,12 +16,15 @@ from ledgerloom.models.tables import (
     INVESTMENT_STATUS,
     LOAD_QUALITY,
     MONTHLY,
+    PLACEMENT_CANDIDATES,
+    RECOVERING_CREDITS,
     SILVER,
     TRANSFER_CANDIDATES,
     TRANSFER_PAIRS,
     UPLOAD_SESSIONS,
 )
 from ledgerloom.sources.streams import stream_raw, stream_statement_files
+from ledgerloom.storage.warehouse import MAX_BATCHES_SETTING
 from ledgerloom.streaming import ingest, investments, loads, movements
 from tests import awkward
 from tests.support import (
@@ -31,6 +34,7 @@ from tests.support import (
     raw_row,
     rows_of,
     run_sql,
+    spoil,
     write_raw,
     write_tables,
 )
@@ -181,3 +185,43 @@ def test_a_stream_without_files_gives_an_empty_table_and_leaves_no_settings(
     settings = spark.conf.getAll
     assert loads.watch_quality(warehouse, stream_raw(spark, str(tmp_path), [ITAU])).isEmpty()
     assert spark.conf.getAll == settings
+
+
+def test_a_stream_refuses_a_checkpoint_that_did_not_write_its_table(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def deliver(day):
+        folder = write_raw(tmp_path / "in", raw_row("itau", day, 1))
+        return loads.track_sessions(warehouse, stream_raw(spark, folder, [ITAU]))
+
+    deliver(0)
+    path = warehouse.path
+    monkeypatch.setattr(warehouse, "path", lambda *p: path(*p).replace("/streams/", "/new/"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(1)
+
+
+def test_placements_are_compacted_and_a_batch_reads_only_the_months_it_can_change(
+    spark, warehouse, tmp_path
+):
+    def deliver(*rows):
+        raw = stream_raw(spark, write_raw(tmp_path / "in", *rows), [ITAU])
+        status = investments.track_placements(warehouse, raw)
+        return rows_of(status.selectExpr("debit_amt", "string(first_credit_date)"))
+
+    def placed(day, amount):
+        return raw_row("itau", day, amount, None, "FONDO")
+
+    spark.conf.set(MAX_BATCHES_SETTING, "1")
+    try:
+        deliver(placed(4, 100), placed(5, 500), raw_row("itau", 40, None, 100))
+    finally:
+        spark.conf.unset(MAX_BATCHES_SETTING)
+    for table in (PLACEMENT_CANDIDATES, RECOVERING_CREDITS):
+        spoil(warehouse.path(table.layer, table.name), "*-compact/*/*.parquet")
+    credits = [raw_row("itau", "2024-01-20", None, 101), raw_row("itau", "2024-07-01", None, 510)]
+    assert deliver(placed("2024-06-01", 9), *credits) == [
+        (9, None),
+        (100, "2024-01-20"),
+        (500, "2024-07-01"),
+    ]
