@@ -16,7 +16,7 @@ from ledgerloom.banks import BANK_CODES, BANKS, ITAU, bank_by_code
 from ledgerloom.functions.dates import utc_now
 from ledgerloom.models import tables
 from ledgerloom.models.bronze import loaded_before
-from ledgerloom.plans import build, convert, end_to_end, export, incremental, load
+from ledgerloom.plans import build, convert, end_to_end, export, incremental, load, validate
 from ledgerloom.plans.queries import full_period_audit
 from ledgerloom.quality import checks, reconcile
 from ledgerloom.quality.queries import reconcile_layers
@@ -34,6 +34,13 @@ SUCCESS, DATA_FAILED, ERROR = 0, 1, int(reconcile.Outcome.ERROR)
 
 _SHOWN_ROWS = 50
 
+# For queries that pass or fail as a whole: the exit code that each of their rows calls for.
+_QUERY_EXIT_CODES = {
+    "dq_results": f"if(passed, {SUCCESS}, {DATA_FAILED})",
+    "build_warehouse": f"if(checks_failed = 0, {SUCCESS}, {DATA_FAILED})",
+    "validate_warehouse": f"decode(verdict, 'ERROR', {ERROR}, 'SHIFT', {DATA_FAILED}, {SUCCESS})",
+}
+
 _STREAMS = {
     "ingest": ingest.ingest_files,
     "movements": movements.publish_first_seen,
@@ -56,7 +63,8 @@ _OPTIONS = {
     "--month": {"help": "YYYY-MM"},
     "--holder": {"type": int, "help": "keep only this holder's rows"},
     "--out": {"help": "write the whole result there as Parquet instead of showing its start"},
-    "--warehouse": {"help": "where the query stores its tables"},
+    "--warehouse": {"help": "the warehouse to inspect or to store tables in"},
+    "--no-test": {"action": "store_true", "help": "build without running the declared checks"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC; repeat it to resume a run"},
     "--select": {"nargs": "+", "choices": build.SELECTORS, "default": build.LAYERS},
     "--store-failures": {"action": "store_true", "help": "keep the offending values"},
@@ -76,7 +84,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export the extracted records as JSON lines and check their fields."""
-    records = export.extract(*inputs.read_landed(spark, args.input), args.run_time)
+    records = export.extract(spark, args.input, args.run_time, args.bank)
     missing = export.missing_fields(
         export.field_counts(export.export(records, args.out, args.run_time))
     )
@@ -99,7 +107,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild and test silver and gold from raw or bronze tables."""
     inputs.require_raw_tables(spark, args.input)
     raw = inputs.read_raw(spark, args.input)
-    results = build.build(Warehouse(spark, args.warehouse), raw, args.select)
+    results = build.build(Warehouse(spark, args.warehouse), raw, args.select, not args.no_test)
     build.build_report(spark, results).show(truncate=False)
     return SUCCESS if all(result.status == build.BUILT for result in results) else DATA_FAILED
 
@@ -123,9 +131,17 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Compare every stored model with what its source gives now, and exit with the verdict."""
+    raw = inputs.read_raw(spark, args.input)
+    results = validate.validate(Warehouse(spark, args.warehouse), raw)
+    validate.validation_report(spark, results).show(truncate=False)
+    return int(validate.outcome_of(results))
+
+
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare bronze, silver and gold, and exit with the verdict."""
-    report = materialize(reconcile_layers(spark, args.input, args.bank, args.month))
+    report = materialize(reconcile_layers(spark, args.input, args.bank, args.month, args.warehouse))
     _deliver(report, args.out)
     outcome = reconcile.overall_outcome(report)
     print(outcome.name)
@@ -135,7 +151,7 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write the six audit reports, and show the months that need investigating."""
     out = f"{args.out}/{args.run_time:%Y%m%dT%H%M%S}"
-    conclusions = full_period_audit(spark, args.input, args.bank or ITAU.code, out)
+    conclusions = full_period_audit(spark, args.input, args.bank or ITAU.code, out, args.warehouse)
     _deliver(conclusions.where(conclusions["conclusion"] == INVESTIGATE), None)
     return SUCCESS
 
@@ -143,7 +159,9 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge later loads into silver, month by month."""
     arrivals = inputs.read_canonical(spark, args.input).where(~loaded_before(args.since))
-    batches = incremental.merge_by_load_month(Warehouse(spark, args.warehouse), arrivals)
+    warehouse = Warehouse(spark, args.warehouse)
+    batches = incremental.merge_by_load_month(warehouse, arrivals).merged
+    warehouse.compact_if_due(tables.SILVER)
     print(f"batches merged: {', '.join(batches) or 'none'}")
     return SUCCESS
 
@@ -184,18 +202,21 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.holder is not None:
         result = result.where(result["holder_id"] == args.holder)
     _deliver(result, args.out)
-    return SUCCESS
+    if args.query not in _QUERY_EXIT_CODES:
+        return SUCCESS
+    return result.selectExpr(f"max({_QUERY_EXIT_CODES[args.query]})").first()[0] or SUCCESS
 
 
 _COMMANDS = {
     "convert": (_convert, "input", "warehouse", "--run-time"),
-    "export": (_export, "input", "out", "--run-time"),
+    "export": (_export, "input", "out", "--bank", "--run-time"),
     "load": (_load, "input", "warehouse", "--csv-only", "--run-time"),
-    "build": (_build, "input", "warehouse", "--select"),
+    "build": (_build, "input", "warehouse", "--select", "--no-test"),
     "run": (_run, "input", "warehouse", "--run-time"),
     "test": (_test, "warehouse", "--store-failures"),
-    "reconcile": (_reconcile, "input", "--bank", "--month", "--out"),
-    "audit": (_audit, "input", "out", "--bank"),
+    "validate": (_validate, "input", "warehouse"),
+    "reconcile": (_reconcile, "input", "--warehouse", "--bank", "--month", "--out"),
+    "audit": (_audit, "input", "out", "--warehouse", "--bank"),
     "merge": (_merge, "input", "warehouse", "since"),
     "compact": (_compact, "warehouse"),
     "stream": (_stream, "stream", "input", "warehouse", "--every", "--files-per-batch"),

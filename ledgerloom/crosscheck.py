@@ -2,7 +2,8 @@
 
 Each package keeps its statements in ``sql/``. They are written for clarity and not for scale, and
 read views named after the input tables. A line such as ``-- uses: silver, pairs AS p`` names
-other statements, which are put in front as common table expressions.
+other statements, which are put in front as common table expressions. One named in parentheses keeps
+what it uses to itself, so that it can read other versions of the same tables.
 """
 
 from functools import cache
@@ -38,6 +39,9 @@ def _used_by(statement: str) -> dict[str, str]:
     for line in statement.splitlines():
         for entry in line.removeprefix(_USES).split(",") if line.startswith(_USES) else []:
             name, _, alias = entry.strip().partition(" AS ")
-            text = _statements()[name]
-            used |= _used_by(text) | {alias or name: text}
+            if name.startswith("("):
+                used[alias or name[1:-1]] = crosscheck_sql(name[1:-1])
+            else:
+                text = _statements()[name]
+                used |= _used_by(text) | {alias or name: text}
     return used

@@ -11,7 +11,7 @@ from ledgerloom.inputs import read_raw
 from ledgerloom.models import gold, silver, tables
 from ledgerloom.quality import checks
 from ledgerloom.session import in_parallel, literal_table
-from ledgerloom.storage.warehouse import Table, Warehouse
+from ledgerloom.storage.warehouse import WAREHOUSE_SETTING, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -20,35 +20,41 @@ BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
 
 @dataclass(frozen=True)
 class Model:
-    """A table computed from its ``source`` table, or from the raw rows if it has none."""
+    """A table with one row per ``key``, computed from its ``source`` or else from the raw rows."""
 
     table: Table
+    key: tuple[str, ...]
     source: Table | None
     compute: Callable[[DataFrame], DataFrame]
     checked_against: tuple[Table, ...] = ()
 
 
+def _roll_up(table: Table, period: str, compute: Callable[[DataFrame], DataFrame]) -> Model:
+    return Model(table, ("holder_id", period, "bank_code"), tables.MONTHLY, compute)
+
+
 # Models of one stage do not depend on each other and are built side by side.
 STAGES = (
     (
-        Model(tables.SILVER, None, silver.build_silver),
-        Model(tables.DIM_BANK, None, lambda raw: gold.dim_bank(raw.sparkSession)),
+        Model(tables.SILVER, ("row_hash", "holder_id"), None, silver.build_silver),
+        Model(tables.DIM_BANK, ("bank_code",), None, lambda raw: gold.dim_bank(raw.sparkSession)),
     ),
-    (Model(tables.DIM_DATE, tables.SILVER, gold.dim_date),),
+    (Model(tables.DIM_DATE, ("date_key",), tables.SILVER, gold.dim_date),),
     (
         Model(
             tables.FACT,
+            ("transaction_id", "holder_id"),
             tables.SILVER,
             gold.fact_transactions,
             checked_against=(tables.DIM_BANK, tables.DIM_DATE),
         ),
     ),
-    (Model(tables.MONTHLY, tables.FACT, gold.monthly_cashflow),),
+    (Model(tables.MONTHLY, tables.MONTHLY.key, tables.FACT, gold.monthly_cashflow),),
     (
-        Model(tables.MONTHLY_TOTAL, tables.MONTHLY, gold.monthly_total),
-        Model(tables.QUARTERLY, tables.MONTHLY, gold.quarterly_cashflow),
-        Model(tables.SEMESTER, tables.MONTHLY, gold.semester_cashflow),
-        Model(tables.YEARLY, tables.MONTHLY, gold.yearly_cashflow),
+        Model(tables.MONTHLY_TOTAL, tables.MONTHLY_TOTAL.key, tables.MONTHLY, gold.monthly_total),
+        _roll_up(tables.QUARTERLY, "year_quarter", gold.quarterly_cashflow),
+        _roll_up(tables.SEMESTER, "year_semester", gold.semester_cashflow),
+        _roll_up(tables.YEARLY, "year", gold.yearly_cashflow),
     ),
 )
 MODELS = {model.table: model for stage in STAGES for model in stage}
@@ -98,19 +104,27 @@ def build(
         if failures := sum(not result.passed for result in results):
             unsound.add(table)
         status = FAILED if failures else BUILT
-        logger.info("%s %s", table, status)
+        logger.log(logging.ERROR if failures else logging.INFO, "%s %s", table, status)
         return ModelResult(table.name, table.layer, row_count, len(results), failures, status)
 
     outcomes = [result for stage in STAGES for result in in_parallel(warehouse.spark, run, stage)]
     return [result for result in outcomes if result]
 
 
-def open_or_build(spark: SparkSession, folder: str, needed: Collection[Table]) -> Warehouse:
-    """The warehouse in the folder as it is; for raw tables, a private one built from them."""
-    warehouse = Warehouse(spark, folder)
-    if not warehouse.exists(tables.SILVER):
-        warehouse = Warehouse(spark, private=True)
-        build(warehouse, read_raw(spark, folder), [table.name for table in needed], test=False)
+def open_or_build(
+    spark: SparkSession, folder: str, needed: Collection[Table], warehouse_dir: str | None = None
+) -> Warehouse:
+    """The warehouse to inspect, as it is: the one named, the folder itself, or the default one.
+
+    Only if there is none of these is a temporary one built from the folder's raw tables.
+    """
+    if not warehouse_dir and Warehouse(spark, folder).exists(tables.SILVER):
+        return Warehouse(spark, folder)
+    if warehouse_dir or spark.conf.get(WAREHOUSE_SETTING, None):
+        return Warehouse(spark, warehouse_dir)
+    logger.warning("no warehouse is named, so fresh layers are built from %s and inspected", folder)
+    warehouse = Warehouse.temporary(spark)
+    build(warehouse, read_raw(spark, folder), [table.name for table in needed], test=False)
     return warehouse
 
 

@@ -11,7 +11,14 @@ from ledgerloom.functions.dates import wall_clock
 from ledgerloom.models.tables import CONVERSION_LOG, CONVERTED
 from ledgerloom.session import literal_table
 from ledgerloom.sources.tables import SCHEMAS
-from ledgerloom.sources.workbooks import UP_TO_DATE, WORKBOOK_FOLDER, conversion_status, convert
+from ledgerloom.sources.workbooks import (
+    UP_TO_DATE,
+    WORKBOOK_FOLDER,
+    conversion_status,
+    convert,
+    only_pending,
+)
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,17 +48,15 @@ def convert_pending(
     did not get to log are logged first, so they are not converted again.
     """
     if not warehouse.exists(CONVERSION_LOG):
-        if earlier_log is None:
-            earlier_log = literal_table(warehouse.spark, [], SCHEMAS["conversion_log"])
-        warehouse.replace(CONVERSION_LOG, earlier_log)
+        warehouse.replace(CONVERSION_LOG, current_log(warehouse, earlier_log))
     _log_unlogged(warehouse, run_time)
 
-    landed = conversion_status(workbooks, warehouse.read(CONVERSION_LOG))
+    landed = materialize(conversion_status(workbooks, warehouse.read(CONVERSION_LOG)))
     pending = F.col("status") != UP_TO_DATE
     result = Conversion(*landed.agg(F.count_if(pending), F.count_if(~pending)).first())
     if result.converted or not warehouse.exists(CONVERTED):
         batch = f"run{len(warehouse.applied_batches(CONVERTED)) + 1}"
-        warehouse.apply(CONVERTED, convert(landed.where(pending)), batch)
+        warehouse.apply(CONVERTED, convert(only_pending(workbooks, landed)), batch)
         _log_unlogged(warehouse, run_time)
 
     if result.failed:
@@ -60,6 +65,15 @@ def convert_pending(
     return result
 
 
+def current_log(warehouse: Warehouse, earlier_log: DataFrame | None) -> DataFrame:
+    """The warehouse's own log once it has one, and until then the earlier log or an empty one."""
+    if warehouse.exists(CONVERSION_LOG):
+        return warehouse.read(CONVERSION_LOG)
+    if earlier_log is None:
+        return literal_table(warehouse.spark, [], SCHEMAS["conversion_log"])
+    return earlier_log
+
+
 def _log_unlogged(warehouse: Warehouse, run_time: datetime) -> None:
     logged = set(warehouse.applied_batches(CONVERSION_LOG))
     # A file stamped by a clock that runs ahead would otherwise be pending in every run.

@@ -4,42 +4,65 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.models import tables
 from ledgerloom.models.tables import RECONCILIATION
 from ledgerloom.plans import build, load
 from ledgerloom.quality import reconcile
 from ledgerloom.quality.checks import QualityError
-from ledgerloom.storage.files import exists, touch
+from ledgerloom.storage.files import children, exists, touch
 from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_LAST_STAGE = "validate"
+
 
 def run_all(
     warehouse: Warehouse, files: DataFrame, workbooks: DataFrame, run_time: datetime
 ) -> list[str]:
     """Load, build with all declared checks, and reconcile; return the stages that were run.
 
-    The run time identifies the run. Called again with the same one, it resumes at the first stage
-    that did not finish. A failed check or a shift between the layers raises ``QualityError``.
+    If the warehouse's latest run did not finish, and had this run time and these files, it is
+    resumed at its first unfinished stage. Any other call starts a new run. A failed check or a
+    shift between the layers raises ``QualityError``.
     """
     stages = {
         "load": lambda: load.load_all(warehouse, files, workbooks, run_time),
         "build": lambda: build.require_built(build.build(warehouse, load.read_bronze(warehouse))),
-        "validate": lambda: _validate(warehouse),
+        _LAST_STAGE: lambda: _validate(warehouse),
     }
+    folder = _run_folder(warehouse, f"{run_time:%Y%m%dT%H%M%S}-{_listing_digest(files, workbooks)}")
     executed = []
     for name, stage in stages.items():
-        marker = warehouse.path("runs", f"{run_time:%Y%m%dT%H%M%S}", f"{name}.done")
-        if not exists(warehouse.spark, marker):
+        if not exists(warehouse.spark, f"{folder}/{name}.done"):
             logger.info("run %s: %s", run_time.isoformat(), name)
             stage()
-            touch(warehouse.spark, marker)
+            touch(warehouse.spark, f"{folder}/{name}.done")
             executed.append(name)
     return executed
 
 
+def _listing_digest(files: DataFrame, workbooks: DataFrame) -> str:
+    """A digest of which files have landed and when; their content is not read."""
+    entry = F.xxhash64("file_id", "holder_id", "file_path", "modified_at").cast("decimal(38,0)")
+    entries = files.select(entry.alias("entry")).union(workbooks.select(entry))
+    return entries.agg(F.hex(F.xxhash64(F.sum("entry")))).first()[0]
+
+
+def _run_folder(warehouse: Warehouse, identity: str) -> str:
+    spark, home = warehouse.spark, warehouse.path("runs")
+    runs = [name for name in children(spark, home) if name.startswith("run-")]
+    if runs and runs[-1].endswith(identity):
+        if not exists(spark, f"{home}/{runs[-1]}/{_LAST_STAGE}.done"):
+            return f"{home}/{runs[-1]}"
+    number = int(runs[-1].split("-")[1]) + 1 if runs else 1
+    folder = f"{home}/run-{number:09}-{identity}"
+    touch(spark, f"{folder}/started")
+    return folder
+
+
 def _validate(warehouse: Warehouse) -> None:
     layers = reconcile.reconcile_layers(
         load.read_bronze(warehouse), warehouse.read(tables.SILVER), warehouse.read(tables.MONTHLY)

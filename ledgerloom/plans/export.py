@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from datetime import datetime
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.banks import BANKS, CSV_BANKS, ITAU, Bank
+from ledgerloom.banks import BANKS, CSV_BANKS, Bank, bank_by_code
+from ledgerloom.inputs import read_statement_files, read_workbooks
 from ledgerloom.operators.frames import union_all
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.statements import statement_lines, statement_records
@@ -23,12 +24,18 @@ EXPECTED_FIELDS = {
 }
 
 
-def extract(files: DataFrame, workbooks: DataFrame, run_time: datetime) -> dict[Bank, DataFrame]:
-    """Each bank's records, including the balance and blank lines that a load drops."""
-    records = {ITAU: workbook_records(convert(workbooks), run_time)}
-    for bank in CSV_BANKS:
-        records[bank] = statement_records(statement_lines(files, bank), bank, run_time)
-    return records
+def extract(
+    spark: SparkSession, folder: str, run_time: datetime, bank: str | None = None
+) -> dict[Bank, DataFrame]:
+    """The records of one bank or of all, with the balance and blank lines that a load drops."""
+
+    def records(own: Bank) -> DataFrame:
+        if own in CSV_BANKS:
+            lines = statement_lines(read_statement_files(spark, folder), own)
+            return statement_records(lines, own, run_time)
+        return workbook_records(convert(read_workbooks(spark, folder)), run_time)
+
+    return {own: records(own) for own in (BANKS if bank is None else [bank_by_code(bank)])}
 
 
 def export(
@@ -52,8 +59,10 @@ def export(
 
 def field_counts(records: Mapping[Bank, DataFrame]) -> DataFrame:
     """Per holder and stream: files, records, and the records that have each expected field."""
+    rows = union_all(records.values())
+    absent = set(chain(*EXPECTED_FIELDS.values())) - set(rows.columns)
     return (
-        union_all(records.values())
+        rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
         .groupBy("holder_id", F.col("_sdc_stream").alias("stream_name"))
         .agg(
             F.count_distinct("file_id").alias("files"),

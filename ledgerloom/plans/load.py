@@ -13,6 +13,7 @@ from ledgerloom.operators.frames import union_all
 from ledgerloom.session import in_parallel
 from ledgerloom.sources import statements, workbooks
 from ledgerloom.sources.tables import unify
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 def load_csv(warehouse: Warehouse, files: DataFrame, bank: Bank, run_time: datetime) -> DataFrame:
     """Load a bank's CSV statements and quarantine their malformed lines; return the table."""
-    lines = statements.statement_lines(files, bank)
+    lines = materialize(statements.statement_lines(files, bank))
     records = statements.statement_records(lines, bank, run_time)
     return _replace(warehouse, bank, records, statements.malformed_lines(lines))
 

@@ -1,6 +1,6 @@
 """One-call load, build and update jobs on a folder of input tables or of landed files.
 
-Tables go to ``warehouse_dir``, or to a new warehouse in the shared checkpoint folder.
+Tables go to ``warehouse_dir``, or else to the session's default warehouse or a temporary one.
 """
 
 import logging
@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.banks import BBVA, ITAU, SCOTIA
+from ledgerloom.banks import BBVA, ITAU, SCOTIA, Bank, bank_by_code
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.inputs import (
     read_conversion_log,
@@ -21,9 +21,8 @@ from ledgerloom.inputs import (
 from ledgerloom.models import gold, silver, tables
 from ledgerloom.models.bronze import loaded_before
 from ledgerloom.models.canonical import canonical
-from ledgerloom.plans import audit, build, convert, end_to_end, export, incremental, load
+from ledgerloom.plans import audit, build, convert, dry_run, end_to_end, export, incremental, load
 from ledgerloom.sources import workbooks
-from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.scratch import materialize, new_path
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -67,11 +66,12 @@ def load_itau_statements(
     return load.load_workbooks(Warehouse(spark, warehouse_dir), landed, run_time)
 
 
-def pending_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_workbooks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Which landed workbooks need converting, by their time against that of their last copy."""
-    log = read_table(spark, data_dir, "conversion_log")
-    status = workbooks.conversion_status(read_workbooks(spark, data_dir), log)
-    return status.drop("date_mode", "sheets")
+    log = convert.current_log(Warehouse(spark, warehouse_dir), read_conversion_log(spark, data_dir))
+    return workbooks.conversion_status(read_workbooks(spark, data_dir), log)
 
 
 def convert_itau_workbooks(
@@ -89,15 +89,27 @@ def convert_itau_workbooks(
 
 
 def export_statements_jsonl(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    out_dir: str | None = None,
+    bank: str | None = None,
 ) -> DataFrame:
-    """Export all extracted records as JSON lines, and count the expected fields in the export."""
-    records = export.extract(*read_landed(spark, data_dir), run_time)
-    exported = export.export(records, out_dir or new_path(spark, "export"), run_time)
-    counts = materialize(export.field_counts(exported))
-    if missing := export.missing_fields(counts):
-        logger.error("no exported record has %s", ", ".join(missing))
-    return counts
+    """Export the records of one bank or all as JSON lines, and count the expected fields there."""
+    return _checked_export(spark, data_dir, run_time, out_dir, bank)[1]
+
+
+def bank_load_dry_run(
+    spark: SparkSession,
+    data_dir: str,
+    bank: str = SCOTIA.code,
+    run_time: datetime = RUN_TIME,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Export one bank's landed statements, and list the months that loading them would change."""
+    own = bank_by_code(bank)
+    exported, _ = _checked_export(spark, data_dir, run_time, out_dir, bank)
+    return as_doubles(dry_run.cashflow_impact(read_raw(spark, data_dir), own, exported[own]))
 
 
 def unloadable_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +134,25 @@ def build_warehouse(
     data_dir: str,
     select: tuple[str, ...] = build.LAYERS,
     warehouse_dir: str | None = None,
+    test: bool = True,
 ) -> DataFrame:
-    """Rebuild and test the silver and gold tables, and report rows and checks for each."""
+    """Rebuild silver and gold, tested unless ``test`` is off, and report on each table."""
     require_raw_tables(spark, data_dir)
-    results = build.build(Warehouse(spark, warehouse_dir), read_raw(spark, data_dir), select)
+    results = build.build(Warehouse(spark, warehouse_dir), read_raw(spark, data_dir), select, test)
     return build.build_report(spark, results).drop("status")
 
 
 def full_period_audit(
-    spark: SparkSession, data_dir: str, bank: str = ITAU.code, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    bank: str = ITAU.code,
+    out_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Run the six audit reports and say, per month, whether cycles explain an imbalance."""
     raw = read_raw(spark, data_dir, bank)
     layers = (tables.SILVER, tables.FACT, tables.MONTHLY)
-    warehouse = build.open_or_build(spark, data_dir, layers)
+    warehouse = build.open_or_build(spark, data_dir, layers, warehouse_dir)
     return as_doubles(audit.run_audit(warehouse, raw, out_dir or new_path(spark, "audit"), bank))
 
 
@@ -147,13 +164,15 @@ def incremental_silver_merge(
 ) -> DataFrame:
     """Merge the loads from ``since`` on into silver, and say what became of every movement.
 
-    A warehouse without silver first gets it from the earlier loads.
+    A warehouse without silver first gets it from the earlier loads. The comparison is with silver
+    before the first of these batches, so a resumed or repeated call reports what an unbroken one
+    would, until the table is compacted.
     """
     warehouse, raw = Warehouse(spark, warehouse_dir), read_raw(spark, data_dir)
     if not warehouse.exists(tables.SILVER):
         warehouse.replace(tables.SILVER, silver.build_silver(raw.where(loaded_before(since))))
-    before = warehouse.read(tables.SILVER)
-    incremental.merge_by_load_month(warehouse, canonical(raw.where(~loaded_before(since))))
+    merge = incremental.merge_by_load_month(warehouse, canonical(raw.where(~loaded_before(since))))
+    before = warehouse.read_before(tables.SILVER, merge.batches)
     return incremental.silver_differences(before, warehouse.read(tables.SILVER))
 
 
@@ -165,13 +184,30 @@ def refresh_monthly_cashflow(
 ) -> DataFrame:
     """Update the published monthly totals for the loads from ``since`` on; list what changed.
 
-    A warehouse without the table first gets it from the earlier loads.
+    The loads are merged into stored silver, and only the months in their reach are summed again.
+    Earlier loads are parsed only if the warehouse lacks silver or the totals, and then once.
     """
     warehouse, raw = Warehouse(spark, warehouse_dir), read_raw(spark, data_dir)
-    if not warehouse.exists(tables.MONTHLY_TOTAL):
-        monthly = gold.monthly_cashflow(silver.build_silver(raw.where(loaded_before(since))))
-        warehouse.replace(tables.MONTHLY_TOTAL, gold.monthly_total(monthly))
-    batch = f"refresh{len(warehouse.applied_batches(tables.MONTHLY_TOTAL)) + 1}"
-    rows = canonical(raw)
-    arrivals = rows.where(~loaded_before(since))
-    return as_doubles(incremental.restate_totals(warehouse, rows, arrivals, batch))
+    if not (warehouse.exists(tables.SILVER) and warehouse.exists(tables.MONTHLY_TOTAL)):
+        earlier = silver.build_silver(raw.where(loaded_before(since)))
+        if not warehouse.exists(tables.SILVER):
+            earlier = warehouse.replace(tables.SILVER, earlier)
+        if not warehouse.exists(tables.MONTHLY_TOTAL):
+            totals = gold.monthly_total(gold.monthly_cashflow(earlier))
+            warehouse.replace(tables.MONTHLY_TOTAL, totals)
+    changes = incremental.restate_totals(warehouse, canonical(raw.where(~loaded_before(since))))
+    for table in (tables.SILVER, tables.MONTHLY_TOTAL):
+        warehouse.compact_if_due(table)
+    return as_doubles(changes)
+
+
+def _checked_export(
+    spark: SparkSession, data_dir: str, run_time: datetime, out_dir: str | None, bank: str | None
+) -> tuple[dict[Bank, DataFrame], DataFrame]:
+    """The exported records as read back, and their field counts; missing fields are logged."""
+    records = export.extract(spark, data_dir, run_time, bank)
+    exported = export.export(records, out_dir or new_path(spark, "export"), run_time)
+    counts = materialize(export.field_counts(exported))
+    if missing := export.missing_fields(counts):
+        logger.error("no exported record has %s", ", ".join(missing))
+    return exported, counts

@@ -1,7 +1,8 @@
 """One-call checks and audits on a built warehouse, or on a folder of raw tables.
 
-Those that inspect stored layers change none. Given raw tables only, they first build a private
-copy of the layers in the shared checkpoint folder.
+Those that inspect stored layers change none. They read bronze from ``data_dir``, and the other
+layers from ``warehouse_dir``, from ``data_dir`` if that is a warehouse, or from the session's
+default warehouse. Only where there is none do they build temporary layers to inspect.
 """
 
 import logging
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.banks import ITAU
 from ledgerloom.functions.amounts import as_doubles
 from ledgerloom.inputs import (
+    read_account_lines,
     read_canonical,
     read_movements,
     read_raw,
@@ -18,10 +20,13 @@ from ledgerloom.inputs import (
     read_silver,
     rereadable_silver,
 )
-from ledgerloom.models import tables
-from ledgerloom.plans.build import open_or_build
+from ledgerloom.models import balances, tables
+from ledgerloom.models.silver import DETAILS, build_silver
+from ledgerloom.plans import validate
+from ledgerloom.plans.build import MODELS, open_or_build
 from ledgerloom.quality import checks, profiling, reconcile, row_loss, sampling, statements
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.quality.balances import cashflow_against_balances, continuity
+from ledgerloom.storage.warehouse import Warehouse, only_month
 
 logger = logging.getLogger(__name__)
 
@@ -65,6 +70,18 @@ def statement_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.balance_breaks(read_canonical(spark, data_dir))
 
 
+def statement_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each statement opens with the balance on which the account's last one closed."""
+    return as_doubles(continuity(balances.statement_spans(read_account_lines(spark, data_dir))))
+
+
+def reconcile_cashflow_to_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's movements against the change in the banks' balances: money lost or doubled."""
+    lines = read_account_lines(spark, data_dir)
+    month_ends = balances.month_end_balances(lines)
+    return as_doubles(cashflow_against_balances(build_silver(lines, DETAILS), month_ends))
+
+
 def missing_statement_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months without movements in an account, which usually mean a statement was never loaded."""
     return statements.missing_months(read_canonical(spark, data_dir))
@@ -92,27 +109,47 @@ def reconcile_by_movement_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_layers(
-    spark: SparkSession, data_dir: str, bank: str | None = None, month: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    bank: str | None = None,
+    month: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Bronze, silver and gold side by side for every account and month, with a verdict."""
     raw, layers = read_raw(spark, data_dir, bank), (tables.SILVER, tables.MONTHLY)
-    warehouse = open_or_build(spark, data_dir, layers)
+    warehouse = open_or_build(spark, data_dir, layers, warehouse_dir)
     return as_doubles(reconcile.reconcile_layers(raw, *map(warehouse.read, layers), bank, month))
 
 
 def flow_audit(
-    spark: SparkSession, data_dir: str, bank: str | None = None, month: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    bank: str | None = None,
+    month: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """How many rows survive from bronze to silver, fact and aggregate in every month."""
     raw, layers = read_raw(spark, data_dir, bank), (tables.SILVER, tables.FACT, tables.MONTHLY)
-    warehouse = open_or_build(spark, data_dir, layers)
-    return reconcile.row_flow(raw, *map(warehouse.read, layers), bank, month)
+    warehouse = open_or_build(spark, data_dir, layers, warehouse_dir)
+    stored = (warehouse.read(table, months=only_month(month)) for table in layers)
+    return reconcile.row_flow(raw, *stored, bank, month)
+
+
+def validate_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Each stored model against what its source gives now: missing, extra and changed rows."""
+    warehouse = open_or_build(spark, data_dir, MODELS, warehouse_dir)
+    results = validate.validate(warehouse, read_raw(spark, data_dir))
+    if outcome := validate.outcome_of(results):
+        logger.error("validation of %s ended in %s", warehouse.root, outcome.name)
+    return validate.validation_report(spark, results)
 
 
-def dq_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_results(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The result of each of the 19 declared checks on the silver and gold tables."""
     checked = {check.table for check in checks.CHECKS}
-    warehouse = open_or_build(spark, data_dir, checked)
+    warehouse = open_or_build(spark, data_dir, checked, warehouse_dir)
     results = checks.check_warehouse(warehouse)
     for failed in (result for result in results if not result.passed):
         logger.error("check failed: %s", failed)

@@ -2,7 +2,7 @@
 
 from enum import IntEnum
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates
@@ -57,12 +57,15 @@ def reconcile_layers(
         total("signed_debit").alias("bronze_debit"),
         total("signed_credit").alias("bronze_credit"),
     )
-    layers = (
-        _restrict_months(_spanned_months(restrict(silver, bank)), bank, month)
-        .join(bronze_months, _MONTH, "left")
-        .join(_silver_months(restrict(silver, bank, month)), _MONTH, "left")
-    )
-    filled = layers.withColumns({name: or_zero(name) for name in layers.columns[len(_MONTH) :]})
+    silver_months = _silver_months(restrict(silver, bank, month))
+    if month is None:
+        spanned = _with_empty_months(silver_months)
+    else:
+        spanned = _accounts_spanning(restrict(silver, bank), month)
+        spanned = spanned.join(silver_months, _MONTH, "left")
+    figures = [n for rows in (bronze_months, silver_months) for n in rows.columns[len(_MONTH) :]]
+    layers = spanned.join(bronze_months, _MONTH, "left")
+    filled = layers.select(*_MONTH, *(or_zero(name).alias(name) for name in figures))
     return _with_verdict(filled, _restrict_months(monthly, bank, month))
 
 
@@ -130,16 +133,28 @@ def _silver_months(silver: DataFrame) -> DataFrame:
     )
 
 
-def _spanned_months(silver: DataFrame) -> DataFrame:
-    number = dates.month_number("transaction_date")
+def _with_empty_months(months: DataFrame) -> DataFrame:
+    """The months, and a row of nulls for each that lies between two of an account's."""
+    number = dates.month_number(dates.first_day("year_month"))
+    following = F.lead(number).over(Window.partitionBy(_ACCOUNT).orderBy("year_month"))
+    figures = months.columns[len(_MONTH) :]
     return (
-        silver.groupBy(_ACCOUNT)
-        .agg(F.min(number).alias("first"), F.max(number).alias("last"))
-        .withColumn("number", F.explode(F.sequence("first", "last")))
-        .select(*_ACCOUNT, dates.month_number_label(F.col("number")).alias("year_month"))
+        months.withColumn("until", F.coalesce(following - 1, number))
+        .withColumn("shown", F.explode(F.sequence(number, "until")))
+        .select(
+            *_ACCOUNT,
+            dates.month_number_label(F.col("shown")).alias("year_month"),
+            *(F.when(F.col("shown") == number, F.col(name)).alias(name) for name in figures),
+        )
     )
 
 
+def _accounts_spanning(silver: DataFrame, month: str) -> DataFrame:
+    first, last = (dates.year_month(end("transaction_date")) for end in (F.min, F.max))
+    accounts = silver.groupBy(_ACCOUNT).agg(F.lit(month).between(first, last).alias("spans"))
+    return accounts.where("spans").select(*_ACCOUNT, F.lit(month).alias("year_month"))
+
+
 def _restrict_months(rows: DataFrame, bank: str | None, month: str | None) -> DataFrame:
     for column, wanted in [("bank_code", bank), ("year_month", month)]:
         if wanted is not None:

@@ -16,8 +16,8 @@ _BYTE_ORDER_MARK_OR_FINAL_END = r"\A\x{FEFF}|\r?\n\z"
 def statement_lines(files: DataFrame, bank: Bank) -> DataFrame:
     """One row per line after the header in each of the bank's files.
 
-    ``defect`` says why a line cannot be loaded. Where it is null, the bank's columns hold the
-    line's values as untrimmed text, with empty fields as null.
+    ``defect`` says why a ``line`` cannot be loaded. Where both are null, the bank's columns hold
+    the line's values as untrimmed text, with empty fields as null.
     """
     body = F.regexp_replace("content", _BYTE_ORDER_MARK_OR_FINAL_END, "")
     titles = F.transform("header", unquote)
@@ -37,6 +37,7 @@ def statement_lines(files: DataFrame, bank: Bank) -> DataFrame:
         .where(F.col("index") > bank.preamble_rows)
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns({"line_no": F.col("index") + 1, "defect": _defect(), **values})
+        .withColumn("line", F.when(F.col("defect").isNotNull(), F.col("line")))
         .select(*source, "line_no", "line", "defect", *bank.columns)
     )
 

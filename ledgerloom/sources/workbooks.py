@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.banks import ITAU
 from ledgerloom.functions.cells import plain_cells
 from ledgerloom.functions.delimited import column_names, column_positions, value_at
+from ledgerloom.operators.prefilter import may_be_in
 from ledgerloom.sources.landing import lies_in, with_lineage
 
 # Where workbooks land, where lineage places their converted copies, and the statement's sheet.
@@ -20,14 +21,25 @@ _MAX_SHEET_NAME = 31
 
 
 def conversion_status(workbooks: DataFrame, log: DataFrame) -> DataFrame:
-    """Each landed workbook with its ``status``: ``new``, ``changed`` or ``up_to_date``."""
+    """Each landed workbook, less its cells, as ``new``, ``changed`` or ``up_to_date``."""
     written = log.groupBy("file_id").agg(F.max("written_at").alias("last_written_at"))
     status = (
         F.when(F.col("last_written_at").isNull(), "new")
         .when(F.col("modified_at") > F.col("last_written_at"), "changed")
         .otherwise(UP_TO_DATE)
     )
-    return _landed(workbooks).join(written, "file_id", "left").withColumn("status", status)
+    listing = _landed(workbooks).drop("date_mode", "sheets")
+    return listing.join(written, "file_id", "left").withColumn("status", status)
+
+
+def only_pending(workbooks: DataFrame, status: DataFrame) -> DataFrame:
+    """The workbooks that need converting. The others go before cells are decoded or shuffled."""
+    pending = status.where(F.col("status") != UP_TO_DATE)
+    return workbooks.where(
+        (F.col("modified_at") >= pending.agg(F.min("modified_at")).scalar())
+        & may_be_in("file_id", pending)
+        & F.col("file_id").isin(pending.select("file_id"))
+    )
 
 
 def convert(workbooks: DataFrame) -> DataFrame:

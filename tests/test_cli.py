@@ -1,17 +1,12 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.cli import main
 from ledgerloom.inputs import read_monthly, read_silver
 from ledgerloom.models import tables
+from ledgerloom.quality.queries import flow_audit
 from ledgerloom.storage.warehouse import Warehouse
-from tests.support import assert_same, raw_row, rows_of, write_raw
-
-
-def files_in(folder):
-    return sorted(Path(folder).rglob("*"))
+from tests.support import assert_same, files_in, raw_row, rows_of, write_raw
 
 
 @pytest.fixture(scope="module")
@@ -59,10 +54,33 @@ def test_spoiled_tables_fail_their_checks_and_the_reconciliation(spark, awkward_
     assert spark.table("quality.failing_values").count() == 2
 
 
+def test_a_warehouse_built_from_raw_tables_is_audited_as_it_is_stored(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path / "warehouse")
+    assert main(["build", awkward_dir, folder, "--no-test"]) == 0
+    assert main(["validate", awkward_dir, folder]) == 0
+    assert main(["query", "dq_results", awkward_dir, "--warehouse", folder]) == 0
+    warehouse = Warehouse(spark, folder)
+    spoiled = warehouse.read(tables.MONTHLY).withColumn("movements_count", F.lit(-1))
+    warehouse.replace(tables.MONTHLY, spoiled)
+    warehouse.replace(tables.DIM_BANK, warehouse.read(tables.DIM_BANK).limit(1))
+
+    before = files_in(folder)
+    assert main(["reconcile", awkward_dir, "--warehouse", folder]) == 1
+    assert main(["query", "dq_results", awkward_dir, "--warehouse", folder]) == 1
+    assert main(["query", "validate_warehouse", awkward_dir, "--warehouse", folder]) == 1
+    assert (-1,) in rows_of(flow_audit(spark, awkward_dir, warehouse_dir=folder), "gold_rows")
+    assert main(["audit", awkward_dir, str(tmp_path / "audit"), "--warehouse", folder]) == 0
+    layers = spark.read.parquet(str(tmp_path / "audit/*/1_reconciliation/layers"))
+    assert ("SHIFT",) in rows_of(layers, "verdict")
+    assert files_in(folder) == before
+
+
 def test_convert_and_export_signal_their_outcome(spark, small_dir, empty_dir, tmp_path):
     assert main(["convert", small_dir, str(tmp_path / "a")]) == 0
     assert main(["convert", empty_dir, str(tmp_path / "b")]) == 1
     assert main(["export", small_dir, str(tmp_path / "c")]) == 0
+    assert main(["export", small_dir, str(tmp_path / "d"), "--bank", "scotia"]) == 0
+    assert [path.name[:6] for path in (tmp_path / "d").iterdir()] == ["scotia"]
 
 
 def test_streaming_merging_and_compacting_share_one_warehouse(spark, tmp_path):

@@ -19,8 +19,10 @@ from tests.support import (
     RUN_TIME,
     Stopped,
     assert_same,
+    by_table,
     cell,
     landed,
+    raw_row,
     rows_of,
     statement_sheet,
     stop_before_write,
@@ -134,7 +136,7 @@ def test_conversion_stopped_before_logging_is_not_repeated(spark, warehouse, tmp
 
 
 def test_an_export_keeps_every_value_and_earlier_exports(spark, awkward_dir, tmp_path):
-    records = export.extract(*inputs.read_landed(spark, awkward_dir), RUN_TIME)
+    records = export.extract(spark, awkward_dir, RUN_TIME)
     export.export(records, str(tmp_path), RUN_TIME)
     for bank, read_back in export.export(records, str(tmp_path), RUN_TIME).items():
         assert_same(read_back, records[bank])
@@ -145,7 +147,7 @@ def test_an_export_keeps_every_value_and_earlier_exports(spark, awkward_dir, tmp
 def test_a_field_that_no_record_has_is_reported(spark, tmp_path):
     file = landed(1, "data/scotia/debito/a.csv", content="Fecha,Detalle,Debito\n01/01/2024,x,1")
     folder = write_tables(tmp_path, {"statement_files": [file]})
-    counts = export.field_counts(export.extract(*inputs.read_landed(spark, folder), RUN_TIME))
+    counts = export.field_counts(export.extract(spark, folder, RUN_TIME))
     assert export.missing_fields(counts) == ["scotia_debito.description"]
 
 
@@ -155,6 +157,60 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, warehouse, awkward
     with pytest.raises(Stopped):
         end_to_end.run_all(warehouse, *files, RUN_TIME)
     assert end_to_end.run_all(warehouse, *files, RUN_TIME) == ["build", "validate"]
-    assert end_to_end.run_all(warehouse, *files, RUN_TIME) == []
+    assert end_to_end.run_all(warehouse, *files, RUN_TIME) == ["load", "build", "validate"]
     january = warehouse.read(tables.MONTHLY_TOTAL).where("holder_id = 1 AND year_month = '2024-01'")
     assert rows_of(january, "expense_month", "internal_transfer_count") == [(20.0, 3)]
+
+
+def test_a_newly_landed_file_starts_a_new_run_even_after_a_stop(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def deliver(month):
+        content = f"Fecha,Debito\n01/{month:02}/2024,1"
+        file = landed(month, f"data/scotia/debito/{month}.csv", content=content)
+        return write_tables(tmp_path / "in", {"statement_files": [file]})
+
+    stop_before_write(monkeypatch, warehouse, tables.SILVER)
+    with pytest.raises(Stopped):
+        end_to_end.run_all(warehouse, *inputs.read_landed(spark, deliver(1)), queries.RUN_TIME)
+    for month in (2, 3):
+        months = queries.statements_to_cashflow(spark, deliver(month), warehouse_dir=warehouse.root)
+        assert months.count() == month
+
+
+def test_workbooks_in_a_landing_folder_are_pending_until_converted_and_decoded_once(
+    spark, warehouse, tmp_path
+):
+    def deliver(name):
+        path = f"7/data/itau/debito/debito_xls/{name}.xls"
+        folder = land(tmp_path / "landing", path, name.encode())
+        before = rows_of(queries.pending_workbooks(spark, folder, warehouse.root), "status")
+        only_this_one = {name.encode(): {"date_mode": 0, "sheets": []}}
+        books = read_workbook_folder(spark, folder, only_this_one.__getitem__)
+        convert.convert_pending(warehouse, books, RUN_TIME)
+        return before, rows_of(queries.pending_workbooks(spark, folder, warehouse.root), "status")
+
+    assert deliver("a") == ([("new",)], [("up_to_date",)])
+    assert deliver("b") == ([("new",), ("up_to_date",)], [("up_to_date",)] * 2)
+
+
+@pytest.mark.parametrize("bank", ["itau", "scotia", "bbva"])
+def test_a_dry_run_exports_just_its_bank(spark, awkward_dir, tmp_path, bank):
+    changes = queries.bank_load_dry_run(spark, awkward_dir, bank, out_dir=str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == [f"{bank}_debito-20250701T000000"]
+    elsewhere = changes.where(changes["bank_code"] != bank)
+    assert set(rows_of(elsewhere, "change_kind")) == {("restated",)}
+
+
+def test_a_dry_run_shows_the_transfer_that_a_load_would_undo(spark, tmp_path):
+    raw = by_table([raw_row("itau", 0, 100), raw_row("scotia", 1, None, 100)])
+    file = landed(1, "data/scotia/debito/a.csv", content="Fecha,Debito\n01/02/2024,5")
+    folder = write_tables(tmp_path, {**raw, "statement_files": [file]})
+    changes = queries.bank_load_dry_run(spark, folder)
+    assert rows_of(changes, "bank_code", "year_month", "change_kind", "expense_month") == [
+        ("itau", "2024-01", "restated", 100),
+        ("scotia", "2024-01", "removed", None),
+        ("scotia", "2024-02", "added", 5),
+    ]
+    with pytest.raises(ValueError, match="unknown bank"):
+        queries.bank_load_dry_run(spark, folder, "other")

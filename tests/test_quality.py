@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.inputs import read_raw, require_raw_tables
 from ledgerloom.models import gold, tables
-from ledgerloom.plans import build
+from ledgerloom.plans import build, validate
 from ledgerloom.quality import checks, reconcile, row_loss
 from ledgerloom.quality.reconcile import Outcome
 from ledgerloom.sources.tables import MissingInputError
@@ -127,3 +127,19 @@ def test_rejected_rows_keep_their_text_cause_and_number(spark, tmp_path):
         ("repeated", "2024-01-01", 2),
         ("undated", "31/02/2024", 1),
     ]
+
+
+def test_validation_locates_each_shift_and_goes_on_after_an_error(warehouse, built, raw):
+    monthly, yearly = built.read(tables.MONTHLY), built.read(tables.YEARLY)
+    stored = {table: built.read(table) for table in build.MODELS if table != tables.SEMESTER}
+    stored[tables.MONTHLY] = monthly.withColumn("income_month", F.expr("income_month + 0.01"))
+    stored[tables.YEARLY] = yearly.union(yearly.limit(2))
+    warehouse.replace_all(stored)
+    results = validate.validate(warehouse, raw)
+    assert {r.model: (*r[3:6], r.verdict) for r in results if r.verdict != "NO_SHIFT"} == {
+        "agg_monthly_cashflow": (0, 0, monthly.count(), "SHIFT"),
+        "agg_monthly_cashflow_total": (0, 0, built.read(tables.MONTHLY_TOTAL).count(), "SHIFT"),
+        "agg_semester_cashflow": (None, None, None, "ERROR"),
+        "agg_yearly_cashflow": (0, 2, 0, "SHIFT"),
+    }
+    assert validate.outcome_of(results) == Outcome.ERROR

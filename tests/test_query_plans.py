@@ -1,16 +1,19 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from ledgerloom.inputs import read_monthly, read_raw
+from ledgerloom.inputs import read_monthly, read_raw, read_workbooks
 from ledgerloom.models import queries as models
 from ledgerloom.models.tables import SILVER
 from ledgerloom.plans import build
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import queries as reports
 from ledgerloom.sources.excel import read_workbook_folder
+from ledgerloom.sources.workbooks import only_pending
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 MATCHING_QUERIES = [
@@ -72,6 +75,30 @@ def test_a_month_filter_reaches_the_scan_of_stored_silver(spark, stored, plan_of
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(transaction_date,2024-02-29\)", plan)
 
 
+def test_a_month_filter_still_prunes_silver_after_a_merge(spark, warehouse, small_dir, plan_of):
+    plans.incremental_silver_merge(spark, small_dir, datetime(2025, 5, 1), warehouse.root)
+    plan = plan_of(reports.income_by_bank(spark, warehouse.root, month="2024-02"))
+    assert re.search(r"PartitionFilters: .*stored_month#\d+ = 2024-02", plan)
+    base, batch_keys, batches = re.findall("PushedFilters: .*", plan)
+    assert all("LessThanOrEqual(transaction_date,2024-02-29)" in scan for scan in (base, batches))
+    assert "EqualTo(stored_month,2024-02)" in batch_keys
+    assert "SortMergeJoin" not in plan
+
+
+def test_pending_workbooks_are_picked_before_cells_are_decoded_or_shuffled(
+    spark, small_dir, tmp_path, plan_of
+):
+    status = materialize(plans.pending_workbooks(spark, small_dir))
+
+    def steps_before(workbooks, later_step):
+        plan = plan_of(only_pending(workbooks, status)).split("===== Subqueries")[0]
+        return plan[plan.index("\n(1) ") : re.search(later_step, plan).start()]
+
+    assert "LeftSemi" in steps_before(read_workbooks(spark, small_dir), r"\) Exchange\n.*sheets")
+    landing = read_workbook_folder(spark, str(tmp_path))
+    assert steps_before(landing, r"\) ArrowEvalPython").count("LeftSemi") == 2
+
+
 def test_listing_landed_workbooks_decodes_none(spark, tmp_path, plan_of):
     listing = read_workbook_folder(spark, str(tmp_path)).select("file_id", "modified_at")
     assert not re.search("Python|content", plan_of(listing))
