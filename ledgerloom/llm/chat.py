@@ -1,8 +1,8 @@
 """Formatting conversations for fine-tuning, with built-in column expressions only.
 
 A template declares how each role's turn is marked, whether it is trained on, and which role may
-speak in which state. The machine runs on blocks of turns: each block is first reduced to a map from
-the state before it to the state after it, so no task needs a whole conversation.
+speak in which state. The machine runs as a prefix scan: a turn is a map from the state before it to
+the state after it, and maps are composed block by block, so no task needs a whole conversation.
 """
 
 import re
@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import or_empty
+from ledgerloom.storage.scratch import materialize
 
-BLOCK_TURNS = 128
+BLOCK_TURNS = 64
+
+# Blocks nest this deep, which leaves one summary for every 262,144 turns of a conversation.
+_BLOCK_LEVELS = 3
 
 # Inside a text, control string number n is written as this character, the number and a semicolon.
 ESCAPE = "␛"
 
-_REJECTED = 0
+# States are numbered from 1. State 0 stands for a broken order, and nothing leads out of it.
+_START = 1
 
 
 @dataclass(frozen=True)
@@ -50,7 +55,7 @@ class ChatTemplate:
     def __post_init__(self):
         marks = self.controls[1:]
         if not all(marks) or any(re.search(rf"{ESCAPE}|;|\A\d", mark) for mark in marks):
-            raise ValueError(f"a mark may not be empty, hold {ESCAPE} or ';', or start with a digit")
+            raise ValueError(f"no mark may be empty, hold {ESCAPE} or ';', or start with a digit")
         if any(_overlap(a, b) for a in marks for b in marks):
             raise ValueError("marks may not contain or overlap each other")
         if len({form.opening for form in (*self.roles.values(), self.other)}) <= len(self.roles):
@@ -112,25 +117,23 @@ def format_segments(
     formatted, so that the caller decides what to drop.
 
     A null text or role is empty, and texts of any length are kept whole. Rows with a null
-    ``conv_id`` form one conversation. Null turn numbers come first, ties are ordered by role and
-    text, and a repeated row is another turn. Other columns are ignored; no rows give no rows.
+    ``conv_id`` form one conversation. A null turn number comes first. Rows that share a number,
+    repeated ones included, are out of order and are formatted by role and text. Other columns are
+    ignored, and no rows give no rows.
     """
     turns = turns.select(
-        F.struct("conv_id", F.expr(f"turn div {block_turns}").alias("number")).alias("block"),
-        "turn",
+        F.struct("conv_id", F.col("turn").cast("long").alias("number")).alias("place"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    in_order = Window.partitionBy("block").orderBy("turn", "role", "text")
-    placed = turns.withColumn("place", F.row_number().over(in_order))
-    placed = placed.join(_run_machine(turns, template), "block")
-    state_names = F.array(F.lit(None), *map(F.lit, template.transitions))
+    tie = F.row_number().over(Window.partitionBy("place").orderBy("role", "text"))
+    placed = turns.withColumn("tie", tie).join(_run_machine(turns, template, block_turns), "place")
     return placed.select(
-        "block.conv_id",
-        "turn",
+        "place.conv_id",
+        F.col("place.number").alias("turn"),
         "role",
-        state_names[F.col("states")[F.col("place")]].alias("state"),
-        (3 * (F.col("turns_before") + F.col("place") - 1)).alias("first"),
+        "state",
+        (3 * (F.col("rows_before") + F.col("tie") - 1)).alias("first"),
         F.posexplode(_segments(template)).alias("part", "segment"),
     ).select(
         "conv_id",
@@ -187,44 +190,50 @@ def trained_text(segments: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return template.unescape(F.array_join(trained["text"], ""))
 
 
-def _run_machine(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per block: the ``turns_before`` it, and the ``states`` before it and after each turn."""
-    numbers = {state: number for number, state in enumerate(template.transitions, _REJECTED + 1)}
-    speakers = sorted({role for moves in template.transitions.values() for role in moves})
-    # By state and speaker. Speaker 0 is any unknown role, and nothing leaves the rejected state.
-    table = F.lit(
-        [
-            [_REJECTED, *(numbers.get(moves.get(role), _REJECTED) for role in speakers)]
-            for moves in ({}, *template.transitions.values())
-        ]
-    )
-
-    def step(state: Column, speaker: Column) -> Column:
-        return table[state][speaker]
+def _run_machine(turns: DataFrame, template: ChatTemplate, block_turns: int) -> DataFrame:
+    """Per ``place`` in a conversation: the ``rows_before`` it and the ``state`` after it."""
+    states = [None, *template.transitions]
 
-    def trace(states: Column, speaker: Column) -> Column:
-        return F.array_append(states, step(F.element_at(states, -1), speaker))
+    def moves_of(role: str | None) -> Column:
+        return F.lit([states.index(template.transitions.get(s, {}).get(role)) for s in states])
 
-    roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"]
-    spoken = F.transform(roles, lambda role: F.array_position(F.lit(speakers), role))
-    effect = F.transform(
-        F.sequence(F.lit(_REJECTED), F.lit(len(numbers))),
-        lambda state: F.aggregate("spoken", state, step),
+    rows, moves = F.count("*"), moves_of(None)
+    for role in sorted(set().union(*template.transitions.values())):
+        moves = F.when((rows == 1) & (F.min("role") == role), moves_of(role)).otherwise(moves)
+    effects = turns.groupBy("place").agg(_effect(moves, rows).alias("effect"))
+    nothing = _effect(F.lit(list(range(len(states)))), F.lit(0).cast("long"))
+    after = F.col("effect.moves")[F.col("before.moves")[_START]]
+    return _scan(effects, nothing, block_turns, _BLOCK_LEVELS).select(
+        "place", F.col("before.rows").alias("rows_before"), F.lit(states)[after].alias("state")
     )
-    earlier = Window.partitionBy("block.conv_id").orderBy("block.number")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    entry = F.aggregate("effects", F.lit(_REJECTED + 1), lambda state, after: after[state])
-    return (
-        turns.groupBy("block")
-        .agg(spoken.alias("spoken"))
-        .withColumn("effect", effect)
-        .select(
-            "block",
-            "spoken",
-            F.collect_list("effect").over(earlier).alias("effects"),
-            F.coalesce(F.sum(F.size("spoken")).over(earlier), F.lit(0)).alias("turns_before"),
-        )
-        .select("block", "turns_before", F.aggregate("spoken", F.array(entry), trace).alias("states"))
+
+
+def _effect(moves: Column, rows: Column) -> Column:
+    """What some turns do: where they lead from each state, and how many rows they are."""
+    return F.struct(moves.alias("moves"), rows.alias("rows"))
+
+
+def _compose(first: Column, second: Column) -> Column:
+    moves = F.transform(first["moves"], lambda state: second["moves"][state])
+    return _effect(moves, first["rows"] + second["rows"])
+
+
+def _scan(effects: DataFrame, nothing: Column, width: int, levels: int) -> DataFrame:
+    """Each ``place`` and ``effect`` with the effect of all that comes ``before`` it."""
+    number = F.expr(f"place.number div {width}") if levels else F.lit(0)
+    block = F.struct("place.conv_id", number.alias("number"))
+    earlier = Window.partitionBy("block").orderBy("place.number")
+    earlier = F.collect_list("effect").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    local = effects.withColumn("block", block).withColumn("before", earlier)
+    local = local.withColumn("before", F.aggregate("before", nothing, _compose))
+    if not levels:
+        return local.drop("block")
+    local = materialize(local)
+    through = _compose(F.col("before"), F.col("effect"))
+    blocks = local.groupBy("block").agg(F.max(F.struct("place", through.alias("all")))["all"])
+    entries = _scan(blocks.toDF("place", "effect"), nothing, width, levels - 1)
+    return local.join(entries.select("place", "before").toDF("block", "entry"), "block").select(
+        "place", "effect", _compose(F.col("entry"), F.col("before")).alias("before")
     )
 
 

@@ -47,12 +47,14 @@ def test_conversations_are_validated_and_read_back_exactly(spark, block_turns):
     for conv, turn, role, text in rows:
         conversations[conv].append((-99 if turn is None else turn, role or "", text or ""))
     segments = chat.format_segments(turns_table(spark, rows), block_turns=block_turns)
-    found = chat.assemble_conversations(segments).withColumns(
-        {"turns": chat.parse_turns(F.col("formatted")), "loss": chat.trained_text(F.col("segments"))}
-    )
+    found = chat.assemble_conversations(segments)
+    found = found.withColumn("turns", chat.parse_turns(F.col("formatted")))
+    found = found.withColumn("loss", chat.trained_text(F.col("segments")))
     assert not re.search("Python|Pandas|Arrow", plan_of(found))
     for row in found.collect():
-        turns, state = [turn[1:] for turn in sorted(conversations.pop(row.conv_id))], "start"
+        numbered = sorted(conversations.pop(row.conv_id))
+        turns = [turn[1:] for turn in numbered]
+        state = "start" if len({turn[0] for turn in numbered}) == len(turns) else None
         for role, _ in turns:
             state = TEMPLATE.transitions.get(state, {}).get(role)
         assert row.turns == turns
@@ -64,12 +66,16 @@ def test_conversations_are_validated_and_read_back_exactly(spark, block_turns):
 
 def test_a_template_decides_marks_order_and_loss(spark):
     template = chat.ChatTemplate(
-        roles={"q": chat.RoleFormat("{q}", "{end}"), "a": chat.RoleFormat("{a}", "{end}", True, True)},
+        roles={
+            "q": chat.RoleFormat("{q}", "{end}"),
+            "a": chat.RoleFormat("{a}", "{end}", train=True, train_closing=True),
+        },
         transitions={"idle": {"q": "busy"}, "busy": {"a": "idle"}},
         final_states=("idle",),
     )
     rows = [(1, 0, "q", "why{end}"), (1, 1, "a", "so"), (1, 2, "a", "and")]
-    segments = chat.format_segments(turns_table(spark, rows), template).orderBy("position").collect()
+    segments = chat.format_segments(turns_table(spark, rows), template)
+    segments = segments.orderBy("position").collect()
     assert "".join(s.text for s in segments) == "{q}why␛2;{end}{a}so{end}{a}and{end}"
     assert "".join(s.text for s in segments if s.loss) == "so{end}and{end}"
     assert [s.state for s in segments[::3]] == ["busy", "idle", None]
