@@ -12,7 +12,7 @@ from ledgerloom.llm.packing import cut_pieces, pack_pieces
 from ledgerloom.llm.sanitization import TERM_KIND, with_private_spans
 from ledgerloom.llm.token_counts import TokenCountCache, count_tokens
 from ledgerloom.llm.tokenizer import load_tokenizer
-from ledgerloom.storage.scratch import materialize, new_path
+from ledgerloom.storage.scratch import materialize, temporary_path
 
 FOLDS = 10
 TOKEN_LIMIT = 1024
@@ -59,7 +59,7 @@ def token_counts(
     cache_dir: str | None = None,
 ) -> DataFrame:
     """Each document's size in bytes and tokens. Name a ``cache_dir`` to reuse earlier counts."""
-    cache = TokenCountCache(spark, cache_dir or new_path(spark, "token-counts"))
+    cache = TokenCountCache(spark, cache_dir or temporary_path(spark))
     docs = read_table(spark, data_dir, "documents")
     counts = count_tokens(docs, load_tokenizer(spark, tokenizer_file), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
