@@ -16,7 +16,9 @@ from ledgerloom.storage.scratch import materialize
 
 CAPACITY = 2048
 
-_PACKINGS = "shard long, island int, rank int, cost array<long>, bins array<int>, lengths array<int>"
+_PACKINGS = (
+    "shard long, island int, rank int, cost array<long>, bins array<int>, lengths array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -100,13 +102,14 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -111,7 +111,8 @@ class Bm25Index:
             # The pivot is the first unit at which the cursors so far could add up to enough.
             bound = np.cumsum(self.block_max[block])
             bound -= np.append(0, bound)[starts][lane]
-            pivot = np.minimum.reduceat(np.where(bound >= 1 - _ROUNDING, unit, self.n_units), starts)
+            reachable = np.where(bound >= 1 - _ROUNDING, unit, self.n_units)
+            pivot = np.minimum.reduceat(reachable, starts)
 
             target, end = term * self.n_units + pivot[lane], self.block_offsets[block + 1]
             at = np.maximum(at, self.postings.searchsorted(target))

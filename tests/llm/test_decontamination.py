@@ -35,7 +35,8 @@ def test_wand_retrieves_just_what_exhaustive_scoring_does(monkeypatch, threshold
     draw = np.random.default_rng(0)
     units = [draw.zipf(1.3, draw.integers(1, 30)) % 400 for _ in range(90)]
     spread = Counter(term for unit in units for term in set(unit))
-    queries = [{*draw.zipf(1.3, 60) % 400, *units[n % 90][n % 4 :]} & spread.keys() for n in range(200)]
+    queries = [{*draw.zipf(1.3, 60) % 400, *units[n % 90][n % 4 :]} for n in range(200)]
+    queries = [query & spread.keys() for query in queries]
     mean = np.mean([len(unit) for unit in units])
 
     def weights(unit):
@@ -53,7 +54,7 @@ def test_wand_retrieves_just_what_exhaustive_scoring_does(monkeypatch, threshold
     index = wand.Bm25Index.build(np.concatenate(units), offsets_of([*map(len, units)]), threshold)
     asked, terms = np.array([(q, term) for q, query in enumerate(queries) for term in query]).T
     found = sorted(index.search(asked, index.terms.searchsorted(terms)))
-    expected = sorted((*pair, share) for pair, share in shares.items() if share >= threshold - 1e-14)
+    expected = sorted((*pair, s) for pair, s in shares.items() if s >= threshold - 1e-14)
     assert found == [pytest.approx(hit) for hit in expected]
 
 
@@ -81,12 +82,15 @@ def test_quoted_items_are_found_wherever_and_however_they_stand(spark, search):
     assert tuples(leaks, "doc_id", "item_id") == tuples(list(leaking))
     overlaps = {row.doc_id: (row.question_overlap, row.answer_overlap) for row in leaks.collect()}
     assert (overlaps[200], overlaps[None]) == ((1, 1), (1, None))
-    assert overlaps[202][0] == overlaps[203][1] == 1 and max(overlaps[202][1], overlaps[203][0]) < 0.2
+    assert overlaps[202][0] == overlaps[203][1] == 1
+    assert max(overlaps[202][1], overlaps[203][0]) < 0.2
     kept = drop_contaminated(docs, items, search)
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == tuples(clean)
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ODD_ROWS, []), (ODD_ROWS, [(1, "", "?")])])
+@pytest.mark.parametrize(
+    ("rows", "items"), [([], ITEMS), (ODD_ROWS, []), (ODD_ROWS, [(1, "", "?")])]
+)
 def test_nothing_leaks_without_documents_or_items(spark, rows, items):
     kept = drop_contaminated(documents(spark, rows), items_table(spark, items))
     assert tuples(kept, "doc_id", "text") == tuples(rows)

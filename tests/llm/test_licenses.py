@@ -17,6 +17,7 @@ APACHE_HEADER = """# Copyright 2020 Nobody. All rights reserved.
 # you may not use this file except in compliance with the License.
 import os"""
 MIT_FILE = f"Copyright (c) 2020 Nobody\n\n{WORDINGS['MIT'][2]}\n\nTHE SOFTWARE IS PROVIDED AS IS."
+LONG_TEXT = f"{prose(0, 50_000)}\nLicensed under CC BY-NC 4.0."
 GPL_LINE = "This work is licensed under the GNU General Public License, version 3."
 
 
@@ -38,7 +39,7 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_directory(spark):
         ("a/library/f.c", "", "MIT", "inherited", "a/LICENSE"),
         ("a/odd/LICENSE.md", None, UNRECOGNISED, "license_file", "a/odd/LICENSE.md"),
         ("a/odd/f.c", "", UNRECOGNISED, "inherited", "a/odd/LICENSE.md"),
-        ("b/long", f"{prose(0, 50_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "b/long"),
+        ("b/long", LONG_TEXT, "CC-BY-NC-4.0", "header", "b/long"),
         ("b/f.c", "int main;", None, None, None),
         (None, "All rights reserved.", RIGHTS_RESERVED, "header", None),
         ("", "nothing", None, None, None),
@@ -55,7 +56,8 @@ def test_cosines_are_those_of_dense_vectors(spark):
 
     def unit(text):
         counts = Counter(re.findall("[a-z]+", text))
-        weights = {w: (1 + math.log(n)) * (math.log(4 / (1 + spread[w])) + 1) for w, n in counts.items()}
+        idf = {word: math.log(4 / (1 + spread[word])) + 1 for word in counts}
+        weights = {word: (1 + math.log(n)) * idf[word] for word, n in counts.items()}
         return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
 
     def best(text):
@@ -65,9 +67,11 @@ def test_cosines_are_those_of_dense_vectors(spark):
         }
         return max(cosines, key=cosines.get), pytest.approx(max(cosines.values()))
 
-    templates = literal_table(spark, [*wordings.items(), (None, None)], "license string, text string")
+    rows = [*wordings.items(), (None, None)]
+    templates = literal_table(spark, rows, "license string, text string")
     found = scan(spark, [(n, "f", text) for n, text in enumerate(texts)], templates, min_cosine=0)
-    assert tuples(found, "doc_id", "license", "cosine") == [(n, *best(t)) for n, t in enumerate(texts)]
+    expected = [(n, *best(text)) for n, text in enumerate(texts)]
+    assert tuples(found, "doc_id", "license", "cosine") == expected
 
 
 def test_every_built_in_wording_finds_its_own_licence(spark):

@@ -16,8 +16,8 @@ class PlainTree:
     """Context-tree weighting by its definition: the root's probability with and without a bit."""
 
     def __init__(self, texts, depth):
-        self.depth, self.counts, self.children = depth, defaultdict(lambda: [0, 0]), defaultdict(set)
-        self.settled = {}
+        self.counts, self.children = defaultdict(lambda: [0, 0]), defaultdict(set)
+        self.depth, self.settled = depth, {}
         for text in texts:
             for prefix, context, bit in self.decisions(text):
                 for size in range(depth + 1):
@@ -65,7 +65,8 @@ def test_scores_equal_the_definitions_however_much_is_broadcast(spark, depth, he
         tokens = [*words_of(text), " "]
         known = sum(token in counts for token in tokens)
         base = sum(math.log10((counts[token] + 0.1) / mass) for token in tokens)
-        return doc_id, not trains(doc_id), len(tokens), known, counts.total(), base, tree.score(text)
+        sizes = len(tokens), known, counts.total()
+        return doc_id, not trains(doc_id), *sizes, base, tree.score(text)
 
     scored = score_documents(documents(spark, ROWS), F.col("doc_id") % 4 != 0, depth, head_keys)
     found = tuples(scored, *scored.columns[:7])
@@ -76,7 +77,8 @@ def test_scores_equal_the_definitions_however_much_is_broadcast(spark, depth, he
 
 def test_an_untrained_model_spends_eight_bits_a_byte(spark):
     scored = score_documents(documents(spark, [(1, "añb"), (2, None)]), F.lit(False))
-    assert tuples(scored, "n_known", "train_tokens", "bits_per_byte") == [pytest.approx((0, 0, 8))] * 2
+    found = tuples(scored, "n_known", "train_tokens", "bits_per_byte")
+    assert found == [pytest.approx((0, 0, 8))] * 2
 
 
 def test_no_rows_give_no_rows(spark):

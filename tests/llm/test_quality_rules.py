@@ -65,7 +65,9 @@ def test_each_rule_sets_its_own_bit(ledger):
     assert failed[900] == failed[902] == "few_words"
 
 
-@pytest.mark.parametrize(("policy", "n_kept"), [(rules.BASE, 11), (rules.STANDARD, 3), (rules.STRICT, 2)])
+@pytest.mark.parametrize(
+    ("policy", "n_kept"), [(rules.BASE, 11), (rules.STANDARD, 3), (rules.STRICT, 2)]
+)
 def test_filtering_agrees_with_the_policy_on_the_ledger(spark, ledger, policy, n_kept):
     docs = documents(spark, ROWS)
     kept = rules.keep_accepted(docs, policy)

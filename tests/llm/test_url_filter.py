@@ -10,11 +10,12 @@ from ledgerloom.llm.queries import SITE_RULES, url_verdicts
 from ledgerloom.session import literal_table
 from tests.llm.corpus import tuples, with_clashes
 
-HOSTS = ["org", "Example.ORG", "a.example.org", "badexample.org", "x.com", "x.com:80", "ads.y.net", ""]
-TAILS = ["", "/", "/es/", "/ES/", "/en/1", "/en/12", "/fr/", "/de/x", "?a=x.com/de/", "#.org/", "/a.exe"]
-TAILS += ["/wiki/casino", "/Casino-1", "/search?x=1&q=2", "/login\n", "/tag/a/page/2", "/(a+b)\\é"]
+HOSTS = ["", *"org Example.ORG a.example.org badexample.org x.com x.com:80 ads.y.net".split()]
+TAILS = ["", "/login\n", *"/ /es/ /ES/ /en/1 /en/12 /fr/ /de/x ?a=x.com/de/ #.org/ /a.exe".split()]
+TAILS += ["/wiki/casino", "/Casino-1", "/search?x=1&q=2", "/tag/a/page/2", "/(a+b)\\é"]
 URLS = [f"https://{host}{tail}" for host in HOSTS for tail in TAILS]
-URLS += [None, "", "example.org/es/", "a://x.com/b://org/", URLS[1], f"http://x.net/{'a' * 10**5}.exe"]
+URLS += [None, "", "example.org/es/", "a://x.com/b://org/", URLS[-1]]
+URLS += [f"http://x.net/{'a' * 10**5}.exe"]
 
 
 def pages(spark, urls):
@@ -37,7 +38,7 @@ def matches(pattern, address):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_the_index_decides_like_trying_every_rule(spark, broadcast_bytes):
     draw, actions = random.Random(0), dict(url_filter.LOW_VALUE_PATTERNS)
-    for address in draw.sample([host.lower() + tail for host in HOSTS[1:4] for tail in TAILS], 25):
+    for address in draw.sample([host.lower() + tail for host in HOSTS[2:5] for tail in TAILS], 25):
         start = draw.randrange(4, len(address) - 2)
         actions[address[start:] + draw.choice(["|", "^", "*/"])] = draw.choice(["allow", "block"])
 
@@ -55,9 +56,9 @@ def test_the_index_decides_like_trying_every_rule(spark, broadcast_bytes):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    addresses = literal_table(spark, [("shop.com/a",), ("com/ads",), ("com/ads/2",)], "address string")
-    rules = url_filter.pattern_rules(spark, dict.fromkeys(["||shop.com/ads/ban*", "banner"], "block"))
-    index = url_filter.index_rules(rules, addresses)
+    addresses = [("shop.com/a",), ("com/ads",), ("com/ads/2",)]
+    rules = url_filter.pattern_rules(spark, {"||shop.com/ads/ban*": "block", "banner": "block"})
+    index = url_filter.index_rules(rules, literal_table(spark, addresses, "address string"))
     assert tuples(index, "rule", "token") == [("banner", ""), ("||shop.com/ads/ban*", "shop")]
 
 
@@ -80,4 +81,5 @@ def test_the_longest_fitting_site_rule_decides(spark, tmp_path):
 def test_empty_tables_give_no_rows_or_the_default(spark):
     no_rules = url_filter.pattern_rules(spark, {})
     assert url_filter.judge_urls(pages(spark, []), no_rules).count() == 0
-    assert tuples(url_filter.judge_urls(pages(spark, URLS[:1]), no_rules), "verdict") == [("allow",)]
+    judged = url_filter.judge_urls(pages(spark, URLS[-1:]), no_rules)
+    assert tuples(judged, "verdict") == [("allow",)]
