@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 # A term is a run of ASCII letters and digits and of other characters outside the Latin-1, general
 # and CJK punctuation blocks. ``find_terms`` finds the same runs in UTF-8 bytes.
@@ -98,15 +98,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        sizes, chunks = self.ends - self.starts, eight_bytes_at(self.data)
-        hashes, active = mix(sizes.astype(np.uint64)), slice(None)
-        for done in range(0, _LONG_WORD_BYTES, 8):
-            mask = _LOW_BYTES[np.minimum(sizes[active] - done, 8)]
-            hashes[active] = mix(hashes[active] ^ (chunks[self.starts[active] + done] & mask))
-            active = np.flatnonzero(sizes > done + 8)
-        for word in active:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        return _hash_ranges(self.data, self.starts, self.ends)
+
+
+def hash_strings(strings: pa.StringArray) -> np.ndarray:
+    """The hash that each of the strings has as a word."""
+    bounds = np.frombuffer(strings.buffers()[1], np.int32, len(strings) + 1, 4 * strings.offset)
+    data = np.frombuffer(strings.buffers()[2], np.uint8, bounds[-1])
+    return _hash_ranges(np.pad(data, (0, 8)), bounds[:-1], bounds[1:])
 
 
 def find_words(texts: pa.Array) -> Words:
@@ -128,6 +127,18 @@ def find_terms(texts: pa.Array) -> Words:
     return _runs(data, inside, bounds)
 
 
+def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    sizes, chunks = ends - starts, eight_bytes_at(data)
+    hashes, active = mix(sizes.astype(np.uint64)), slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        mask = _LOW_BYTES[np.minimum(sizes[active] - done, 8)]
+        hashes[active] = mix(hashes[active] ^ (chunks[starts[active] + done] & mask))
+        active = np.flatnonzero(sizes > done + 8)
+    for word in active:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes
+
+
 def _padded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # Eight spaces keep texts apart and let eight bytes be read from any place in a word.
     padded = pc.binary_join_element_wise(texts.cast(pa.string()), " " * 8, "")

@@ -8,7 +8,9 @@ The product is exact, up to collisions of 64-bit hashes, and is taken only where
    into one with a weight.
 3. By its size, a row must share one of its rarest columns with any partner. It joins the block of
    the pivot, a fixed member, of each such column. Most rows have none and go no further.
-4. Blocks are cut into tiles, each tile is multiplied out, and pairs below the overlap that their
+4. Twins, which differ only in shingles that nobody else has, become one row. A template that is
+   filled in a billion times therefore costs no more than its copies would.
+5. Blocks are cut into tiles, each tile is multiplied out, and pairs below the overlap that their
    sizes demand are discarded. A tile reports link counts and a spanning forest, never its pairs.
 """
 
@@ -84,7 +86,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     _, texts = _classify(docs, similarity)
     digest, keeper, leads = (unused_name(docs, name) for name in ("digest", "keeper", "leads"))
     linked = texts.where((F.col("n_shingles") > 0) & (F.col("n_links") > 0))
-    linked = materialize(linked.select("digest", "component_id", "leads").toDF(digest, keeper, leads))
+    linked = materialize(linked.select("digest", "component_id", "leads"))
+    linked = linked.toDF(digest, keeper, leads)
     doubtful, unique = split_by_keys(docs.withColumn(digest, text_digest("text")), linked, [digest])
     kept = (
         doubtful.join(linked, digest)
@@ -108,13 +111,22 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     n_blocks = 1 + n_entries // similarity.block_entries
     entries = _shared_entries(_matrix_rows(docs, texts), similarity.words, n_blocks)
     rows = materialize(_linkable_rows(entries, texts, similarity.percent))
+    twins = materialize(_twins(rows, similarity.percent))
+    rows = materialize(
+        rows.join(twins.drop("copies"), "row", "left")
+        .where(F.coalesce("root", "row") == F.col("row"))
+        .withColumn("copies", F.coalesce("all_copies", "copies"))
+        .drop("root", "all_copies")
+    )
 
     def multiply(tile: pa.Table) -> pa.Table:
         return link_tile(tile, similarity.percent)
 
-    tiles = _tiles(rows, similarity).groupBy("block", "first_strip", "second_strip")
+    # Rows that are already partitioned by block would keep all tiles of a block in one task.
+    tile = ("block", "first_strip", "second_strip")
+    tiles = _tiles(rows, similarity).repartition(*tile).groupBy(*tile)
     links = materialize(tiles.applyInArrow(multiply, "row long, root long, links long"))
-    return members.drop("n_shingles"), _label(texts, links)
+    return members.drop("n_shingles"), _label(texts, links.union(_twin_links(twins, links)))
 
 
 def _number_texts(members: DataFrame) -> DataFrame:
@@ -148,7 +160,8 @@ def _shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray
     at_word[: len(complete)] = complete
     for size in range(1, n_words):
         short = starts[ends - starts == size]
-        at_word[short] = ngram_hashes(hashes[short[:, None] + np.arange(size)].ravel(), size)[::size]
+        whole_texts = hashes[short[:, None] + np.arange(size)].ravel()
+        at_word[short] = ngram_hashes(whole_texts, size)[::size]
     counts = np.where(ends > starts, np.maximum(ends - starts - n_words + 1, 1), 0)
     owner, word = expand_ranges(starts, starts + counts)
     shingles = at_word[word]
@@ -180,15 +193,18 @@ def _shared_entries(rows: DataFrame, n_words: int, n_blocks: int) -> DataFrame:
                 cells = run_offsets(block)
                 yield pa.record_batch(
                     {
-                        "block": block[cells[:-1]].astype(np.int64),
+                        "block": block[cells[:-1]].astype(np.int32),
                         "rows": pa.ListArray.from_arrays(cells, row),
                         "shingles": pa.ListArray.from_arrays(cells, shingles),
                     }
                 )
 
-    cells = rows.mapInArrow(scatter, "block long, rows array<long>, shingles array<long>")
+    cells = rows.mapInArrow(scatter, "block int, rows array<long>, shingles array<long>")
     schema = "row long, column long, frequency long, pivot long, weight long"
-    return cells.groupBy("block").applyInArrow(_merge_columns, schema)
+    # Blocks are of one size, so dealing them out in turn is more even than hashing them.
+    most_tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = cells.repartitionById(min(n_blocks, most_tasks), "block").groupBy("block")
+    return blocks.applyInArrow(_merge_columns, schema)
 
 
 def _merge_columns(cells: pa.Table) -> pa.Table:
@@ -242,6 +258,26 @@ def _linkable_rows(entries: DataFrame, texts: DataFrame, percent: int) -> DataFr
     )
 
 
+def _twins(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows that equal another in size and shared columns and link to it, with their ``root``."""
+    shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+    pattern = F.struct("n_shingles", F.xxhash64(F.sort_array("columns")), F.col("pivots")[0])
+    rows = rows.where((100 + percent) * shared >= 2 * percent * F.col("n_shingles"))
+    rows = rows.select("row", "copies", pattern.alias("pattern"))
+    families = rows.groupBy("pattern").agg(
+        F.min("row").alias("root"), F.sum("copies").alias("all_copies")
+    )
+    return rows.join(families, "pattern").where("all_copies > copies").drop("pattern")
+
+
+def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """A twin links to the rest of its family, and to whatever the tiles found for its root."""
+    found = links.groupBy(F.col("row").alias("root")).agg(F.sum("links").alias("found"))
+    inherited = F.coalesce(F.when(F.col("row") != F.col("root"), F.col("found")), F.lit(0))
+    own = F.col("all_copies") - F.col("copies") + inherited
+    return twins.join(found, "root", "left").select("row", "root", own.alias("links"))
+
+
 def _tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row in the tiles of its blocks; a tile is a pair of strips of bounded size.
 

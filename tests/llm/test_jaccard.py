@@ -16,6 +16,7 @@ def crowded_rows():
         *(edited(prose(n % 6, 60), n, n % 3) for n in range(30)),
         *(" ".join(chain[start : start + 60]) for start in range(0, 140, 5)),
         *(f"{prose('footer', 80)} {prose(n, 4 + n)}" for n in range(20)),
+        *(f"{prose('form', 50)} number{n % 25} {'more ' * (n % 2)}" for n in range(60)),
         *("p q r s t u v", "p q r s t u v w", "P  Q\tR S T U V", "a b", "A B", "b a", "É", "é"),
         *(long_text, edited(long_text, 0, 500), long_text[: len(long_text) // 2]),
     ]
@@ -27,7 +28,8 @@ def all_pairs_classes(rows, similarity):
     size, sets = similarity.words, []
     for _, text in rows:
         words = words_of(text)
-        sets.append({tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, 1))} - {()})
+        starts = range(max(len(words) - size + 1, 1) if words else 0)
+        sets.append({tuple(words[n : n + size]) for n in starts})
 
     def linked(a, b):
         common = len(a & b)
