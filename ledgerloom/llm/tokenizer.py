@@ -3,13 +3,15 @@
 import hashlib
 import json
 import os
-import re
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -19,14 +21,12 @@ ID_BYTES = 4
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_WORD_CHARS = 32
-_WORD_GAP = re.compile(r" (?=\S)")
-_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ſ]+)([.,;:!?]?)")
 
-# Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
-_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = {byte: 0x100 + rank for rank, byte in enumerate(_UNPRINTABLE_BYTES)}
+# How byte-level tokenizers split a text before merging.
+_PIECE = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+# Byte-level vocabularies spell these bytes, in order, with the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 
 
 @dataclass(frozen=True)
@@ -34,23 +34,39 @@ class SharedTokenizer:
     """A tokenizer file that is sent to the executors, so that they need no copy of their own."""
 
     library: str
-    content: Broadcast
     digest: str
-    wordwise: bool
+    content: Broadcast
+    ranked: Broadcast
 
     def encoder(self) -> Callable[[str], bytes]:
         """A function from a text to its ids, as little-endian unsigned 32-bit numbers.
 
-        No special token is added, and nothing is truncated or padded. Make one per task.
+        No special token is added, and nothing is truncated or padded. Make one per task. A plain
+        byte-level vocabulary is merged by tiktoken, which gives the same ids several times faster;
+        texts with added tokens, or too much for its splitter, still go to the file's own library.
         """
         if self.library == "sentencepiece":
             processor = SentencePieceProcessor(model_proto=self.content.value)
             return lambda text: pack_ids(processor.encode(text))
-        tokenizer = Tokenizer.from_buffer(self.content.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        memo = _WordMemo(tokenizer)
-        return memo.encode_by_words if self.wordwise else memo.encode_whole
+        tokenizer = cache(lambda: _open(self.content.value))
+
+        def encode(text: str) -> bytes:
+            return pack_ids(tokenizer().encode(text, add_special_tokens=False).ids)
+
+        if self.ranked.value is None:
+            return encode
+        ranks, added_tokens = self.ranked.value
+        merger = tiktoken.Encoding("own", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+
+        def encode_by_ranks(text: str) -> bytes:
+            if any(token in text for token in added_tokens):
+                return encode(text)
+            try:
+                return merger.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+            except ValueError:
+                return encode(text)
+
+        return encode_by_ranks
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> SharedTokenizer:
@@ -64,8 +80,8 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> SharedTokeni
         raise ValueError(f"{file} is neither a .json nor a .model file")
     library, content = _LIBRARIES[file.suffix], file.read_bytes()
     digest = hashlib.sha256(f"{library} {version(library)}\n".encode() + content).hexdigest()
-    wordwise = library == "tokenizers" and _encodes_words_alone(json.loads(content))
-    return SharedTokenizer(library, spark.sparkContext.broadcast(content), digest, wordwise)
+    ranked = _merge_ranks(content) if library == "tokenizers" else None
+    return SharedTokenizer(library, digest, *map(spark.sparkContext.broadcast, (content, ranked)))
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -73,52 +89,37 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encodes_words_alone(config: dict) -> bool:
-    """Whether this is plain byte-level BPE, where a token never crosses the space before a word."""
-    splitter = config.get("pre_tokenizer") or {}
-    return (
-        config.get("normalizer") is None
-        and config["model"].get("type") == "BPE"
-        and not config["model"].get("dropout")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and all(
-            re.fullmatch(r"<\S+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
-            for token in config.get("added_tokens", [])
-        )
-    )
-
-
-class _WordMemo(dict):
-    """The ids of recent words with the space before them, so that each is encoded only once."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-
-    def encode_whole(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode_by_words(self, text: str) -> bytes:
-        words = iter(_WORD_GAP.split(text))
-        return self.encode_whole(next(words)) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        plain = _LATIN_WORD.fullmatch(word)
-        if not plain:
-            ids = self.encode_whole(f" {word}")
-        elif plain[2]:
-            ids = self[plain[1]] + self._encode_piece(plain[2])
-        else:
-            ids = self._encode_piece(f" {word}")
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_WORD_CHARS:
-            self[word] = ids
-        return ids
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """Encode what the tokenizer would not split any further."""
-        spelled = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return pack_ids([token.id for token in self._merge(spelled)])
+def _open(content: bytes) -> Tokenizer:
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _merge_ranks(content: bytes) -> tuple[dict[bytes, int], list[str]] | None:
+    """The ids by bytes and the added tokens, if merging by lowest id equals the file's merges.
+
+    It does for plain byte-level BPE whose ids follow its merges, and in which the bytes of each
+    token merge into that token.
+    """
+    config = json.loads(content)
+    model, splitter = config["model"], config.get("pre_tokenizer") or {}
+    if (
+        config.get("normalizer")
+        or (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or model.get("dropout")
+        or splitter.get("add_prefix_space", True)
+        or not splitter.get("use_regex", True)
+    ):
+        return None
+    spelling = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+    singles = [chr(spelling.get(byte, byte)) for byte in range(256)]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids, merge = model["vocab"], _open(content).model.tokenize
+    if any([part.value for part in merge(token)] != [token] for token in singles + merged):
+        return None
+    if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        return None
+    reading = {char: byte for byte, char in spelling.items()}
+    ranks = {token.translate(reading).encode("latin-1"): ids[token] for token in singles + merged}
+    return ranks, [token["content"] for token in config.get("added_tokens", [])]

@@ -25,10 +25,10 @@ def cache(spark, tmp_path):
     return TokenCountCache(spark, str(tmp_path / "cache"))
 
 
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark):
+def test_merging_by_ranks_gives_the_ids_of_the_files_own_library(spark):
     tokenizer = load_tokenizer(spark)
     encode, plain = tokenizer.encoder(), plain_encoder("byte_bpe_50k.json")
-    assert tokenizer.wordwise
+    assert tokenizer.ranked.value
 
     @settings(deadline=None, database=None, max_examples=1000)
     @given(st.lists(st.sampled_from(FRAGMENTS) | st.just(" ") | st.characters(codec="utf-8")))
@@ -37,7 +37,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark):
 
     agrees()
     latin = " ".join(f"a{chr(code)}," for code in range(0x20, 0x250))
-    assert encode(latin) == pack_ids(plain(latin))
+    for text in (latin, "ab" * 50_000, " " * 1_100_000 + "a"):
+        assert encode(text) == pack_ids(plain(text))
 
 
 def test_one_cache_serves_each_tokenizer_its_own_counts(spark, cache):
@@ -67,7 +68,8 @@ def test_a_half_written_append_is_ignored(spark, cache):
 
 def test_texts_that_normalise_alike_share_an_entry(spark, cache):
     docs = documents(spark, [(1, " two words"), (2, "two words  ")])
-    assert tuples(count_tokens(docs, load_tokenizer(spark), cache, F.trim), "n_tokens") == [(2,)] * 2
+    counts = count_tokens(docs, load_tokenizer(spark), cache, F.trim)
+    assert tuples(counts, "n_tokens") == [(2,)] * 2
     assert cache.entries().count() == 1
 
 
