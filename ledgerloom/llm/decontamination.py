@@ -80,7 +80,7 @@ def _search(docs: DataFrame, key: Column, items: DataFrame, search: LeakSearch)
     size = F.octet_length("question") + F.octet_length("answer") + _ITEM_OVERHEAD_BYTES
     n_shards = 1 + (items.agg(F.sum(size)).first()[0] or 0) // search.index_bytes
     shard = F.pmod(F.xxhash64(*items.columns), n_shards)
-    texts = docs.select(key.alias("key"), F.col("text").alias("text"))
+    texts = docs.select(key.alias("key"), or_empty("text").alias("text"))
     return union_all(
         _search_shard(texts, items.where(shard == number).toArrow(), search)
         for number in range(n_shards)

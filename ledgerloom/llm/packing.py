@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slices
 from ledgerloom.llm.bin_evolution import Island
+from ledgerloom.llm.columns import or_empty
 from ledgerloom.llm.tokenizer import ID_BYTES, SharedTokenizer, pack_ids
 from ledgerloom.operators.frames import unused_name
 from ledgerloom.storage.scratch import materialize
@@ -66,7 +67,7 @@ def cut_pieces(
                     }
                 )
 
-    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    pieces = docs.select(F.col("doc_id").cast("long"), or_empty("text")).toDF("doc_id", "text")
     pieces = pieces.mapInArrow(cut, "doc_id long, piece int, start long, ids binary")
     length = (F.octet_length("ids") / ID_BYTES).cast("long").alias("length")
     return pieces.select("doc_id", "piece", "start", length, "ids")
