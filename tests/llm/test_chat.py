@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import chat
 from ledgerloom.session import literal_table
-from tests.llm.corpus import plan_of, tuples, with_clashes
+from tests.llm.corpus import plan_of, with_clashes
 
 TEMPLATE = chat.INSTRUCT
 
