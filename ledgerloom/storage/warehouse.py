@@ -151,7 +151,8 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Fold the batches into one copy, which is read without a join."""
-        if len(self._current(table)) > 1:
+        base, batches = _base_and_batches(self._current(table))
+        if len(base + batches) > 1 or batches and table.dated_by:
             self._write(table, self.read(table), _COMPACT)
 
     def compact_if_due(self, table: Table) -> None:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models import silver
 from ledgerloom.models.canonical import canonical
-from ledgerloom.models.tables import FIRST_SEEN, MONTHLY, TRANSFER_CANDIDATES, TRANSFER_PAIRS
+from ledgerloom.models.tables import (
+    FIRST_SEEN,
+    MONTHLY,
+    SILVER,
+    TRANSFER_CANDIDATES,
+    TRANSFER_PAIRS,
+)
 from ledgerloom.models.transfers import transfer_pairs
 from ledgerloom.operators.frames import first_seen, union_all
 from ledgerloom.plans.incremental import merge_batch, near_arrivals, refresh_monthly
