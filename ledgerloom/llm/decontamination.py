@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from ledgerloom.operators.prefilter import split_by_keys
 from ledgerloom.storage.scratch import materialize
 
 _FINDING = "item_id long, bm25_share double, question_overlap double, answer_overlap double"
+_ITEM_BUCKETS = 2**14
 _ITEM_OVERHEAD_BYTES = 32
 _STANDALONE_TERMS = 16
 
@@ -77,14 +79,21 @@ def as_completion_items(passages: DataFrame) -> DataFrame:
 def _search(docs: DataFrame, key: Column, items: DataFrame, search: LeakSearch) -> DataFrame:
     parts = [or_empty(part).alias(part) for part in ("question", "answer")]
     items = materialize(items.select(F.col("item_id").cast("long"), *parts).distinct())
-    size = F.octet_length("question") + F.octet_length("answer") + _ITEM_OVERHEAD_BYTES
-    n_shards = 1 + (items.agg(F.sum(size)).first()[0] or 0) // search.index_bytes
-    shard = F.pmod(F.xxhash64(*items.columns), n_shards)
     texts = docs.select(key.alias("key"), or_empty("text").alias("text"))
-    return union_all(
-        _search_shard(texts, items.where(shard == number).toArrow(), search)
-        for number in range(n_shards)
-    )
+    return union_all(_search_shard(texts, shard, search) for shard in _shards(items, search))
+
+
+def _shards(items: DataFrame, search: LeakSearch) -> Iterator[pa.Table]:
+    """The items in runs of hash buckets that measure at most ``index_bytes``, or are one bucket."""
+    bucket = F.pmod(F.xxhash64(*items.columns), _ITEM_BUCKETS)
+    size = F.octet_length("question") + F.octet_length("answer") + _ITEM_OVERHEAD_BYTES
+    cuts, load = [0], 0
+    for number, weight in sorted(items.groupBy(bucket).agg(F.sum(size)).collect()):
+        if load and load + weight > search.index_bytes:
+            cuts, load = [*cuts, number], 0
+        load += weight
+    for first, end in pairwise([*cuts, _ITEM_BUCKETS]):
+        yield items.where(bucket.between(first, end - 1)).toArrow()
 
 
 def _search_shard(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:

@@ -127,7 +127,8 @@ def _place(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     islands = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island")
     packings = shards.select("shard", islands, "lengths")
     # Islands are small but slow, so adaptive execution must not merge their tasks by size.
-    tasks = max(n_shards, evolution.islands)
+    most_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(n_shards * evolution.islands, most_tasks)
     for epoch in range(evolution.epochs):
         packings = packings.repartition(tasks, "shard", "island").groupBy("shard", "island")
         packings = packings.applyInArrow(_epoch(epoch, capacity, evolution), _PACKINGS)
