@@ -92,6 +92,7 @@ class Warehouse:
         self.root = files.qualified(spark, root or scratch.temporary_path(spark))
         self._schemas: dict[str, StructType] = {}
         self._committed: set[str] = set()
+        self._listed: dict[Table, tuple[list[str], DataFrame]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -109,7 +110,7 @@ class Warehouse:
     def read(
         self, table: Table, narrow: Narrowing | None = None, months: Column | None = None
     ) -> DataFrame:
-        """The table's current rows. The full copy is never shuffled, and filters reach its scan.
+        """The table's current rows. Only batches are ranked, so filters reach the full copy.
 
         ``narrow`` selects keys before replaced rows are weeded out, and must decide alike for all
         rows that ever had the same key. ``months`` is a condition on ``stored_month``.
@@ -213,7 +214,11 @@ class Warehouse:
         return union_all([kept, newest])
 
     def _scan(self, table: Table, paths: list[str], months: Column | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self._schema(paths[-1])).parquet(*paths)
+        # Committed folders never change, so a table's latest listing of files can be used again.
+        listed, rows = self._listed.get(table, (None, None))
+        if listed != paths:
+            rows = self.spark.read.schema(self._schema(paths[-1])).parquet(*paths)
+            self._listed[table] = paths, rows
         if table.dated_by and months is not None:
             if _MONTH not in self._schema(paths[0]).names:
                 rows = rows.withColumn(_MONTH, year_month(table.dated_by))
