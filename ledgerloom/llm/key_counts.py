@@ -4,19 +4,20 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import owners_of, slices
+from ledgerloom.llm.batches import hash_strings, slices
 from ledgerloom.storage.scratch import materialize
 
 KeysOf = Callable[[pa.Array], pa.ListArray]
 
 HEAD_KEYS = 2**19
 _HEAD_KEY_BYTES = 32
-_BUFFERED_KEYS = 2**20
+_BUFFERED_KEYS = 2**19
 
 
 def count_keys(rows: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
@@ -101,26 +102,41 @@ def _head(lookup: Lookup, limit: int) -> pa.Table:
     return short.where(band.isin(fitting)).select("key", *lookup.values).toArrow()
 
 
-def _head_sums(lookup: Lookup, limit: int) -> Column:
-    head = lookup.table.sparkSession.sparkContext.broadcast(_head(lookup, limit).combine_chunks())
-    keys_of, values = lookup.keys_of, lookup.values
+def _fingerprints(keys: pa.Array) -> np.ndarray:
+    return hash_strings(keys) if pa.types.is_string(keys.type) else keys.to_numpy()
+
+
+class _HeadSums:
+    """Sums the broadcast values over texts, and lists the ``tail`` of keys that these lack."""
+
+    def __init__(self, keys_of: KeysOf, head: Broadcast):
+        self.keys_of, self.head, self.index = keys_of, head, None
 
-    def sum_slice(texts: pa.Array) -> pa.StructArray:
-        keys = keys_of(texts)
+    def of(self, texts: pa.Array) -> pa.StructArray:
+        fingerprints, values = self.head.value
+        if self.index is None:
+            self.index = pd.Index(fingerprints)
+        keys = self.keys_of(texts)
         offsets = keys.offsets.to_numpy()
-        place = pc.index_in(keys.values, value_set=head.value["key"]).fill_null(-1).to_numpy()
-        owner, missing = owners_of(offsets), np.flatnonzero(place < 0)
-        # The place -1 of a missing key reads the appended zero.
-        sums = [
-            np.bincount(owner, np.append(head.value[value].to_numpy(), 0.0)[place], len(texts))
-            for value in values
-        ]
+        place = self.index.get_indexer(_fingerprints(keys.values))
+        sums, has_keys = np.zeros((len(values), len(texts))), np.diff(offsets) > 0
+        for own, column in zip(sums, values.values()):
+            own[has_keys] = np.add.reduceat(column[place], offsets[:-1][has_keys])
+        missing = np.flatnonzero(place < 0)
         tail = pa.ListArray.from_arrays(missing.searchsorted(offsets), keys.values.take(missing))
         return pa.StructArray.from_arrays([*sums, tail], [*values, "tail"])
 
+
+def _head_sums(lookup: Lookup, limit: int) -> Column:
+    head, context = _head(lookup, limit), lookup.table.sparkSession.sparkContext
+    # The place -1 of a missing key reads the appended zero.
+    values = {name: np.append(head[name].to_numpy(), 0.0) for name in lookup.values}
+    shared = context.broadcast((_fingerprints(head["key"].combine_chunks()), values))
+    sums = _HeadSums(lookup.keys_of, shared)
+
     def sum_head(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([sum_slice(part) for _, part in slices(texts)])
+        return pa.concat_arrays([sums.of(part) for _, part in slices(texts)])
 
     key_type = lookup.table.schema["key"].dataType.simpleString()
-    fields = [*(f"{value} double" for value in values), f"tail array<{key_type}>"]
+    fields = [*(f"{name} double" for name in values), f"tail array<{key_type}>"]
     return F.arrow_udf(sum_head, ", ".join(fields))("text")
