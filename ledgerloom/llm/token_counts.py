@@ -36,11 +36,12 @@ class TokenCountCache:
         own = self.entries().where(F.col("tokenizer_digest") == tokenizer.digest)
         return own.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
-    def append(self, tokenizer: SharedTokenizer, counts: DataFrame) -> None:
-        """Store new counts; a job that is stopped halfway stores none."""
+    def append(self, tokenizer: SharedTokenizer, counts: DataFrame) -> DataFrame:
+        """Store new counts and return them as stored; a job stopped halfway stores none."""
         batch = f"{self.folder}/counts-{uuid4().hex}"
         counts.withColumn("tokenizer_digest", F.lit(tokenizer.digest)).write.parquet(batch)
         files.commit(self.spark, batch)
+        return self.spark.read.schema(counts.schema).parquet(batch)
 
 
 def count_tokens(
@@ -65,19 +66,21 @@ def count_tokens(
         keys.groupBy("digest")
         .agg(F.count("*").alias("copies"))
         .join(cache.counts(tokenizer), "digest", "left")
-        .select("digest", "copies", F.col("n_tokens").isNull().alias("missing"))
+        .withColumn("missing", F.col("n_tokens").isNull())
     )
+    counts = contents.where("NOT missing").select("digest", "n_tokens")
     if not contents.where("missing").isEmpty():
         misses = _distinct_misses(texts.select("digest", "text"), contents)
-        cache.append(tokenizer, misses.select("digest", _token_count(tokenizer).alias("n_tokens")))
-    return keys.join(cache.counts(tokenizer), "digest").select("doc_id", "n_bytes", "n_tokens")
+        encoded = misses.select("digest", _token_count(tokenizer).alias("n_tokens"))
+        counts = counts.union(cache.append(tokenizer, encoded))
+    return keys.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def _distinct_misses(texts: DataFrame, contents: DataFrame) -> DataFrame:
     """Each missing text once. Those without copies stay where they were read."""
     cached_or_copied = contents.where(~F.col("missing") | (F.col("copies") > 1))
     doubtful, single = split_by_keys(texts, cached_or_copied, ["digest"])
-    missing = contents.where("missing")
+    missing = possibly_among(contents.where("missing"), cached_or_copied, ["digest"])
     folded = possibly_among(doubtful, missing, ["digest"]).dropDuplicates(["digest"])
     return single.unionByName(folded.join(missing, "digest", "left_semi"))
 
