@@ -106,61 +106,68 @@ INSTRUCT = ChatTemplate(
 )
 
 
-def format_segments(
+def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int = BLOCK_TURNS
 ) -> DataFrame:
-    """Three segments for each row of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """One training example per ``conv_id``, from rows with ``turn``, ``role`` and ``text``.
 
-    A segment has its ``conv_id``, ``turn`` and ``role``, its ``position`` in the conversation, its
-    ``kind`` (opening, content or closing), its ``text`` and its ``loss`` flag. ``state`` is the
-    machine's after the turn, and null from the first turn out of order on. Such turns are still
-    formatted, so that the caller decides what to drop.
+    An example has its ``formatted`` text and the ``segments`` that make it up. ``in_order`` tells
+    whether the machine took every turn, ``first_bad_turn`` where it did not, and ``complete``
+    whether it ended in a final state. Conversations out of order are still formatted, so that the
+    caller decides what to drop. Texts are shuffled once. For conversations too long to be one row,
+    use ``format_turns`` and ``turn_states``, which never gather one.
 
     A null text or role is empty, and texts of any length are kept whole. Rows with a null
     ``conv_id`` form one conversation. A null turn number comes first. Rows that share a number,
-    repeated ones included, are out of order and are formatted by role and text. Other columns are
-    ignored, and no rows give no rows.
+    repeated ones included, are out of order and are formatted by role and escaped text. Other
+    columns are ignored, and no rows give no rows.
     """
-    turns = turns.select(
-        F.struct("conv_id", F.col("turn").cast("long").alias("number")).alias("place"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
+    conversation = F.struct("conv_id").alias("conversation")
+    last_state = F.max_by("state", F.struct("turn"))
+    verdicts = (
+        turn_states(turns, template, block_turns)
+        .groupBy(conversation)
+        .agg(
+            last_state.isNotNull().alias("in_order"),
+            F.min(F.when(F.col("state").isNull(), F.col("turn"))).alias("first_bad_turn"),
+            last_state.isin(*template.final_states).eqNullSafe(True).alias("complete"),
+        )
     )
-    tie = F.row_number().over(Window.partitionBy("place").orderBy("role", "text"))
-    placed = turns.withColumn("tie", tie).join(_run_machine(turns, template, block_turns), "place")
-    return placed.select(
-        "place.conv_id",
-        F.col("place.number").alias("turn"),
-        "role",
-        "state",
-        (3 * (F.col("rows_before") + F.col("tie") - 1)).alias("first"),
-        F.posexplode(_segments(template)).alias("part", "segment"),
-    ).select(
-        "conv_id",
-        "turn",
-        "role",
-        "state",
-        (F.col("first") + F.col("part")).alias("position"),
-        "segment.*",
+    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "segments")))
+    return (
+        format_turns(turns, template)
+        .groupBy(conversation)
+        .agg(F.flatten(ordered["segments"]).alias("segments"))
+        .join(verdicts.hint("shuffle_hash"), "conversation")
+        .select("conversation.conv_id", F.array_join("segments.text", "").alias("formatted"), "*")
+        .drop("conversation")
     )
 
 
-def assemble_conversations(segments: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """One training example per conversation: the ``formatted`` text and its ``segments``.
+def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Each row's opening, content and closing ``segments``: ``kind``, ``text`` and ``loss``."""
+    role, text = (or_empty(name).alias(name) for name in ("role", "text"))
+    turns = turns.select("conv_id", "turn", role, text)
+    return turns.withColumn("segments", _segments(template)).drop("text")
 
-    ``in_order`` tells whether the machine took every turn, and ``complete`` whether it also ended
-    in a final state. An example is one row; keep to the segments for conversations beyond that.
-    """
-    ordered = F.sort_array(F.collect_list(F.struct("position", "text", "loss")))
-    last_state = F.max_by("state", "position")
-    return (
-        segments.groupBy("conv_id")
-        .agg(
-            ordered.alias("segments"),
-            last_state.isNotNull().alias("in_order"),
-            last_state.isin(*template.final_states).eqNullSafe(True).alias("complete"),
-        )
-        .withColumn("formatted", F.array_join("segments.text", ""))
+
+def turn_states(
+    turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int = BLOCK_TURNS
+) -> DataFrame:
+    """The machine's ``state`` after each ``conv_id`` and ``turn``; null once the order broke."""
+    states = [None, *template.transitions]
+
+    def moves_of(role: str | None) -> Column:
+        return F.lit([states.index(template.transitions.get(s, {}).get(role)) for s in states])
+
+    speaker, moves = F.when(F.count("*") == 1, F.min(or_empty("role"))), moves_of(None)
+    for role in sorted(set().union(*template.transitions.values())):
+        moves = F.when(speaker == role, moves_of(role)).otherwise(moves)
+    place = F.struct("conv_id", F.col("turn").cast("long").alias("number")).alias("place")
+    steps = turns.select(place, "role").groupBy("place").agg(moves.alias("moves"))
+    state = F.lit(states)[F.col("moves")[F.col("before")[_START]]]
+    return _scan(steps, F.lit(list(range(len(states)))), block_turns, _BLOCK_LEVELS).select(
+        "place.conv_id", F.col("place.number").alias("turn"), state.alias("state")
     )
 
 
@@ -185,55 +192,31 @@ def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
 
 
 def trained_text(segments: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """All text under the loss mask of an assembled conversation, unescaped."""
+    """All text under the loss mask of a formatted conversation, unescaped."""
     trained = F.filter(segments, lambda segment: segment["loss"])
     return template.unescape(F.array_join(trained["text"], ""))
 
 
-def _run_machine(turns: DataFrame, template: ChatTemplate, block_turns: int) -> DataFrame:
-    """Per ``place`` in a conversation: the ``rows_before`` it and the ``state`` after it."""
-    states = [None, *template.transitions]
-
-    def moves_of(role: str | None) -> Column:
-        return F.lit([states.index(template.transitions.get(s, {}).get(role)) for s in states])
-
-    rows, moves = F.count("*"), moves_of(None)
-    for role in sorted(set().union(*template.transitions.values())):
-        moves = F.when((rows == 1) & (F.min("role") == role), moves_of(role)).otherwise(moves)
-    effects = turns.groupBy("place").agg(_effect(moves, rows).alias("effect"))
-    nothing = _effect(F.lit(list(range(len(states)))), F.lit(0).cast("long"))
-    after = F.col("effect.moves")[F.col("before.moves")[_START]]
-    return _scan(effects, nothing, block_turns, _BLOCK_LEVELS).select(
-        "place", F.col("before.rows").alias("rows_before"), F.lit(states)[after].alias("state")
-    )
-
-
-def _effect(moves: Column, rows: Column) -> Column:
-    """What some turns do: where they lead from each state, and how many rows they are."""
-    return F.struct(moves.alias("moves"), rows.alias("rows"))
-
-
 def _compose(first: Column, second: Column) -> Column:
-    moves = F.transform(first["moves"], lambda state: second["moves"][state])
-    return _effect(moves, first["rows"] + second["rows"])
+    return F.transform(first, lambda state: second[state])
 
 
-def _scan(effects: DataFrame, nothing: Column, width: int, levels: int) -> DataFrame:
-    """Each ``place`` and ``effect`` with the effect of all that comes ``before`` it."""
+def _scan(steps: DataFrame, stay: Column, width: int, levels: int) -> DataFrame:
+    """Each ``place`` and its ``moves``, with the moves of all that comes ``before`` it composed."""
     number = F.expr(f"place.number div {width}") if levels else F.lit(0)
     block = F.struct("place.conv_id", number.alias("number"))
     earlier = Window.partitionBy("block").orderBy("place.number")
-    earlier = F.collect_list("effect").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    local = effects.withColumn("block", block).withColumn("before", earlier)
-    local = local.withColumn("before", F.aggregate("before", nothing, _compose))
+    earlier = F.collect_list("moves").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    local = steps.withColumn("block", block).withColumn("before", earlier)
+    local = local.withColumn("before", F.aggregate("before", stay, _compose))
     if not levels:
         return local.drop("block")
     local = materialize(local)
-    through = _compose(F.col("before"), F.col("effect"))
-    blocks = local.groupBy("block").agg(F.max(F.struct("place", through.alias("all")))["all"])
-    entries = _scan(blocks.toDF("place", "effect"), nothing, width, levels - 1)
-    return local.join(entries.select("place", "before").toDF("block", "entry"), "block").select(
-        "place", "effect", _compose(F.col("entry"), F.col("before")).alias("before")
+    through = _compose(F.col("before"), F.col("moves"))
+    blocks = local.groupBy("block").agg(F.max_by(through, "place")).toDF("place", "moves")
+    entries = _scan(blocks, stay, width, levels - 1).select("place", "before")
+    return local.join(entries.toDF("block", "entry"), "block").select(
+        "place", "moves", _compose(F.col("entry"), F.col("before")).alias("before")
     )
 
 

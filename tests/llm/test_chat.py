@@ -46,8 +46,7 @@ def test_conversations_are_validated_and_read_back_exactly(spark, block_turns):
     rows, conversations = hostile_rows(), defaultdict(list)
     for conv, turn, role, text in rows:
         conversations[conv].append((-99 if turn is None else turn, role or "", text or ""))
-    segments = chat.format_segments(turns_table(spark, rows), block_turns=block_turns)
-    found = chat.assemble_conversations(segments)
+    found = chat.format_conversations(turns_table(spark, rows), block_turns=block_turns)
     found = found.withColumn("turns", chat.parse_turns(F.col("formatted")))
     found = found.withColumn("loss", chat.trained_text(F.col("segments")))
     assert not re.search("Python|Pandas|Arrow", plan_of(found))
@@ -58,7 +57,7 @@ def test_conversations_are_validated_and_read_back_exactly(spark, block_turns):
         for role, _ in turns:
             state = TEMPLATE.transitions.get(state, {}).get(role)
         assert row.turns == turns
-        assert [segment.position for segment in row.segments] == list(range(3 * len(turns)))
+        assert [s.kind for s in row.segments] == ["opening", "content", "closing"] * len(turns)
         assert row.loss == "".join(text for role, text in turns if role == "assistant")
         assert (row.in_order, row.complete) == (state is not None, state == "answered")
     assert not conversations
@@ -74,11 +73,12 @@ def test_a_template_decides_marks_order_and_loss(spark):
         final_states=("idle",),
     )
     rows = [(1, 0, "q", "why{end}"), (1, 1, "a", "so"), (1, 2, "a", "and")]
-    segments = chat.format_segments(turns_table(spark, rows), template)
-    segments = segments.orderBy("position").collect()
-    assert "".join(s.text for s in segments) == "{q}why␛2;{end}{a}so{end}{a}and{end}"
-    assert "".join(s.text for s in segments if s.loss) == "so{end}and{end}"
-    assert [s.state for s in segments[::3]] == ["busy", "idle", None]
+    (example,) = chat.format_conversations(turns_table(spark, rows), template).collect()
+    assert example.first_bad_turn == 2
+    assert example.formatted == "{q}why␛2;{end}{a}so{end}{a}and{end}"
+    assert "".join(s.text for s in example.segments if s.loss) == "so{end}and{end}"
+    states = chat.turn_states(turns_table(spark, rows), template).orderBy("turn").collect()
+    assert [row.state for row in states] == ["busy", "idle", None]
 
 
 @pytest.mark.parametrize(
@@ -90,4 +90,4 @@ def test_an_ambiguous_template_is_refused(change):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert chat.assemble_conversations(chat.format_segments(turns_table(spark, []))).count() == 0
+    assert chat.format_conversations(turns_table(spark, [])).count() == 0
