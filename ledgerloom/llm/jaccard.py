@@ -5,34 +5,23 @@ The product is exact, up to collisions of 64-bit hashes, and is taken only where
 
 1. Equal texts become one row.
 2. Blocks of columns are sorted. Columns with one entry go, and columns with the same rows merge
-   into one with a weight.
+   into one with a weight. A column too long for a block is spread over all of them.
 3. By its size, a row must share one of its rarest columns with any partner. It joins the block of
-   the pivot, a fixed member, of each such column. Most rows have none and go no further.
+   each such column's pivot, which similar columns share. Most rows have none and go no further.
 4. Twins, which differ only in shingles that nobody else has, become one row. A template that is
    filled in a billion times therefore costs no more than its copies would.
 5. Blocks are cut into tiles, each tile is multiplied out, and pairs below the overlap that their
    sizes demand are discarded. A tile reports link counts and a spanning forest, never its pairs.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import (
-    expand_ranges,
-    find_words,
-    mix,
-    ngram_hashes,
-    offsets_of,
-    owners_of,
-    run_offsets,
-    slices,
-)
 from ledgerloom.llm.columns import or_empty, text_digest
+from ledgerloom.llm.incidence import shared_entries, size_and_probes
 from ledgerloom.llm.tile_product import link_tile
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.frames import unused_name
@@ -103,13 +92,14 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     """The ``digest`` of each document, and the class of each digest."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
     docs = docs.withColumn("digest", text_digest("text"))
-    size = _set_size(similarity.words).alias("n_shingles")
-    members = materialize(docs.select("doc_id", "digest", size))
+    sized = docs.withColumn("set", size_and_probes(similarity.words, similarity.block_entries))
+    members = materialize(sized.select("doc_id", "digest", "set.*"))
     texts = materialize(_number_texts(members))
 
     n_entries = texts.agg(F.sum("n_shingles")).first()[0] or 0
     n_blocks = 1 + n_entries // similarity.block_entries
-    entries = _shared_entries(_matrix_rows(docs, texts), similarity.words, n_blocks)
+    probes = members.select("digest", F.explode("probes").alias("shingle")).distinct()
+    entries = shared_entries(_matrix_rows(docs, texts), probes, similarity.words, n_blocks)
     rows = materialize(_linkable_rows(entries, texts, similarity.percent))
     twins = materialize(_twins(rows, similarity.percent))
     rows = materialize(
@@ -126,7 +116,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     tile = ("block", "first_strip", "second_strip")
     tiles = _tiles(rows, similarity).repartition(*tile).groupBy(*tile)
     links = materialize(tiles.applyInArrow(multiply, "row long, root long, links long"))
-    return members.drop("n_shingles"), _label(texts, links.union(_twin_links(twins, links)))
+    return members.select("doc_id", "digest"), _label(texts, links.union(_twin_links(twins, links)))
 
 
 def _number_texts(members: DataFrame) -> DataFrame:
@@ -151,88 +141,6 @@ def _matrix_rows(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return regular.select(F.col("doc_id").alias("row"), "text").union(folded.select("row", "text"))
 
 
-def _shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text, one text after the other, and their offsets."""
-    words = find_words(texts)
-    hashes, starts, ends = words.hashes(), words.offsets[:-1], words.offsets[1:]
-    at_word = np.zeros(len(hashes), np.uint64)
-    complete = ngram_hashes(hashes, n_words)
-    at_word[: len(complete)] = complete
-    for size in range(1, n_words):
-        short = starts[ends - starts == size]
-        whole_texts = hashes[short[:, None] + np.arange(size)].ravel()
-        at_word[short] = ngram_hashes(whole_texts, size)[::size]
-    counts = np.where(ends > starts, np.maximum(ends - starts - n_words + 1, 1), 0)
-    owner, word = expand_ranges(starts, starts + counts)
-    shingles = at_word[word]
-    for own in np.split(shingles, offsets_of(counts)[1:-1]):
-        own.sort()
-    distinct = run_offsets(owner, shingles)[:-1]
-    return shingles[distinct], distinct.searchsorted(offsets_of(counts))
-
-
-def _set_size(n_words: int) -> Column:
-    def sizes(texts: pa.Array) -> pa.Array:
-        offsets = (_shingle_sets(part, n_words)[1] for _, part in slices(texts))
-        return pa.array(np.concatenate([np.diff(part) for part in offsets]))
-
-    return F.arrow_udf(sizes, "long")("text")
-
-
-def _shared_entries(rows: DataFrame, n_words: int, n_blocks: int) -> DataFrame:
-    """The entries of all columns that have two rows or more, equal columns of a block merged."""
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in slices(batch["text"]):
-                shingles, offsets = _shingle_sets(texts, n_words)
-                row = batch["row"].to_numpy()[first + owners_of(offsets)]
-                block = (shingles % np.uint64(n_blocks)).astype(np.min_scalar_type(n_blocks))
-                order = np.argsort(block, kind="stable")
-                block, row, shingles = block[order], row[order], shingles[order].view(np.int64)
-                cells = run_offsets(block)
-                yield pa.record_batch(
-                    {
-                        "block": block[cells[:-1]].astype(np.int32),
-                        "rows": pa.ListArray.from_arrays(cells, row),
-                        "shingles": pa.ListArray.from_arrays(cells, shingles),
-                    }
-                )
-
-    cells = rows.mapInArrow(scatter, "block int, rows array<long>, shingles array<long>")
-    schema = "row long, column long, frequency long, pivot long, weight long"
-    # Blocks are of one size, so dealing them out in turn is more even than hashing them.
-    most_tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = cells.repartitionById(min(n_blocks, most_tasks), "block").groupBy("block")
-    return blocks.applyInArrow(_merge_columns, schema)
-
-
-def _merge_columns(cells: pa.Table) -> pa.Table:
-    shingle, row = (cells[n].combine_chunks().flatten().to_numpy() for n in ("shingles", "rows"))
-    order = np.argsort(shingle)
-    frequency = np.diff(run_offsets(shingle[order]))
-    row = row[order[np.repeat(frequency > 1, frequency)]]
-    frequency = frequency[frequency > 1]
-    offsets = offsets_of(frequency)
-    # A column is named by a hash of its set of rows, so equal columns of all blocks agree.
-    name = np.add.reduceat(mix(row.view(np.uint64)), offsets[:-1]).view(np.int64)
-    pivot = np.minimum.reduceat(row, offsets[:-1])
-    column = owners_of(offsets)
-    order = np.lexsort((name[column], row))
-    row, column = row[order], column[order]
-    merged = run_offsets(row, name[column])
-    row, column = row[merged[:-1]], column[merged[:-1]]
-    return pa.table(
-        {
-            "row": row,
-            "column": name[column],
-            "frequency": frequency[column],
-            "pivot": pivot[column],
-            "weight": np.diff(merged),
-        }
-    )
-
-
 def _linkable_rows(entries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The sparse vectors of rows that share enough to link, with the pivots of their prefixes.
 

@@ -2,8 +2,10 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.crosscheck import crosscheck_sql
+from ledgerloom.llm.incidence import shared_entries, size_and_probes
 from ledgerloom.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from ledgerloom.llm.queries import near_duplicate_classes
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, tuples, words_of
@@ -46,7 +48,12 @@ def all_pairs_classes(rows, similarity):
 
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(), Similarity(block_entries=3000, strip_rows=7), Similarity(2, 40, strip_rows=16)],
+    [
+        pytest.param(Similarity(), id="default"),
+        pytest.param(Similarity(block_entries=3000, strip_rows=7), id="small tiles"),
+        pytest.param(Similarity(block_entries=1000), id="crowded columns"),
+        pytest.param(Similarity(2, 40, strip_rows=16), id="loose"),
+    ],
 )
 def test_classes_and_link_counts_equal_those_of_all_pairs(spark, similarity):
     rows = crowded_rows()
@@ -54,6 +61,14 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, similarity):
     assert tuples(found) == tuples(list(all_pairs_classes(rows, similarity)))
 
 
+def test_a_shingle_of_every_document_is_spread_over_all_blocks(spark):
+    rows = spark.range(8000).selectExpr("id AS row", "concat('a b c d e ', id) AS text")
+    probes = rows.select(F.explode(size_and_probes(5, 2000)["probes"]).alias("shingle"))
+    by_task = shared_entries(rows, probes, 5, n_blocks=8).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1200
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(0, 100)
     copies = [(3, text), (2, edited(text, 0, 1)), (None, text), (2, edited(text, 1, 1))]
