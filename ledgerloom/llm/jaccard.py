@@ -24,8 +24,8 @@ from ledgerloom.llm.columns import or_empty, text_digest
 from ledgerloom.llm.incidence import shared_entries, size_and_probes
 from ledgerloom.llm.tile_product import link_tile
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.frames import unused_name
-from ledgerloom.operators.prefilter import split_by_keys
+from ledgerloom.operators.frames import union_all, unused_name
+from ledgerloom.operators.prefilter import possibly_among, split_by_keys
 from ledgerloom.storage.scratch import materialize
 
 
@@ -70,22 +70,27 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each of the ``similarity_classes``, that of the smallest id, with all its columns.
 
     Of repeated rows one stays. Rows without words are classes of their own, so they all stay.
-    Documents that have no duplicate are not shuffled.
+    Hardly any text is shuffled but the one that stays of each class with duplicates.
     """
-    _, texts = _classify(docs, similarity)
-    digest, keeper, leads = (unused_name(docs, name) for name in ("digest", "keeper", "leads"))
-    linked = texts.where((F.col("n_shingles") > 0) & (F.col("n_links") > 0))
-    linked = materialize(linked.select("digest", "component_id", "leads"))
-    linked = linked.toDF(digest, keeper, leads)
-    doubtful, unique = split_by_keys(docs.withColumn(digest, text_digest("text")), linked, [digest])
+    digest, keeper = unused_name(docs, "digest"), unused_name(docs, "keeper")
+    is_linked = (F.col("n_shingles") > 0) & (F.col("n_links") > 0)
+    texts = _classify(docs, similarity)[1].select("digest", "component_id", "leads", is_linked)
+    texts = materialize(texts.toDF(digest, keeper, "leads", "linked"))
+    linked = texts.where("linked").select(digest)
+    keyed = docs.withColumns({digest: text_digest("text"), keeper: F.col("doc_id").cast("long")})
+    doubtful, unique = split_by_keys(keyed, linked, [digest])
+
+    mistaken = possibly_among(texts.where("NOT linked"), linked, [digest])
+    spared = possibly_among(doubtful, mistaken, [digest]).join(linked, digest, "left_anti")
+    leaders = texts.where("linked AND leads").select(digest, keeper)
+    identity = F.struct(*leaders.columns).alias(digest)
     kept = (
-        doubtful.join(linked, digest)
-        .where(F.col(leads) & F.col("doc_id").eqNullSafe(F.col(keeper)))
+        possibly_among(doubtful, leaders, leaders.columns)
+        .withColumn(digest, identity)
         .dropDuplicates([digest])
-        .drop(keeper, leads)
+        .join(leaders.select(identity), digest, "left_semi")
     )
-    unlinked = unique.unionByName(doubtful.join(linked, digest, "left_anti"))
-    return unlinked.unionByName(kept).drop(digest)
+    return union_all(rows.drop(digest, keeper) for rows in (unique, spared, kept))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
