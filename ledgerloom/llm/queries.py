@@ -17,6 +17,8 @@ from ledgerloom.storage.scratch import materialize, temporary_path
 FOLDS = 10
 TOKEN_LIMIT = 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Host and path prefixes that are allowed or blocked whatever the pattern rules say.
 SITE_RULES = {
     "org/": url_filter.ALLOW,
@@ -27,8 +29,18 @@ SITE_RULES = {
 }
 
 
+def size_batches_for_text(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send rows to Python in batches of at most 4 MB.
+
+    Spark's default suits short rows. With documents it ties up 64 MB per task, several times over.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus folder."""
+    """One table of the corpus folder, in a session that is sized for text."""
+    size_batches_for_text(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
