@@ -12,7 +12,7 @@ from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.jaccard import drop_near_duplicates
 from ledgerloom.llm.packing import cut_pieces, pack_pieces
 from ledgerloom.llm.quality_rules import keep_accepted
-from ledgerloom.llm.queries import read_benchmark, read_table
+from ledgerloom.llm.queries import read_benchmark, read_table, size_batches_for_text
 from ledgerloom.llm.sanitization import sanitize
 from ledgerloom.llm.tokenizer import load_tokenizer
 from ledgerloom.storage.scratch import materialize
@@ -25,6 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of copies. Blank texts all stay."""
+    size_batches_for_text(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,6 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that disclose them. All rows stay, and null stays null."""
+    size_batches_for_text(spark)
     hidden = sanitize(docs)
     if "n_chars" not in docs.columns:
         return hidden
@@ -43,9 +45,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place. A null text is the end token alone."""
-    return pack_pieces(cut_pieces(docs, load_tokenizer(spark))).withColumn(
-        "ids_crc32", F.crc32("ids")
-    )
+    size_batches_for_text(spark)
+    packed = pack_pieces(cut_pieces(docs, load_tokenizer(spark)))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
