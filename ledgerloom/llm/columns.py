@@ -14,6 +14,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """The text as Python can read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def text_digest(text: Column | str) -> Column:
     """128 bits of the text's SHA-256, which stand in for it in shuffles. Null counts as empty."""
     return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))

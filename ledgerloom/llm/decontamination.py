@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm.batches import find_terms, ngram_hashes, offsets_of, owners_of, slices
-from ledgerloom.llm.columns import or_empty, text_digest
+from ledgerloom.llm.columns import decodable, text_digest
 from ledgerloom.llm.wand import Bm25Index
 from ledgerloom.operators.frames import union_all, unused_name
 from ledgerloom.operators.prefilter import split_by_keys
@@ -50,7 +50,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
 
     With ``doc_id`` and ``item_id`` come the best passage's ``bm25_share`` and the covered parts
     ``question_overlap`` and ``answer_overlap``, null where the item has no such part. Case,
-    punctuation and spacing do not matter, and texts of any length are searched whole.
+    punctuation and spacing do not matter, and texts of any length are searched whole. Bytes that
+    are not UTF-8 are read as U+FFFD.
 
     Null or empty texts and items never match. Null ids are reported as null. A repeated document
     is reported each time, a repeated item once, and tied items all. Other columns are ignored, and
@@ -71,15 +72,15 @@ def drop_contaminated(
 
 def as_completion_items(passages: DataFrame) -> DataFrame:
     """Test items from plain ``text``: the last sentence is the answer to those before it."""
-    question = F.regexp_extract(or_empty("text"), r"(?s)^.*[.!?](?=\s+\S)|^.*", 0)
-    answer = F.substr(F.col("text"), F.length(question) + 1)
+    question = F.regexp_extract(decodable("text"), r"(?s)^.*[.!?](?=\s+\S)|^.*", 0)
+    answer = F.substr(F.make_valid_utf8("text"), F.length(question) + 1)
     return passages.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def _search(docs: DataFrame, key: Column, items: DataFrame, search: LeakSearch) -> DataFrame:
-    parts = [or_empty(part).alias(part) for part in ("question", "answer")]
+    parts = [decodable(part).alias(part) for part in ("question", "answer")]
     items = materialize(items.select(F.col("item_id").cast("long"), *parts).distinct())
-    texts = docs.select(key.alias("key"), or_empty("text").alias("text"))
+    texts = docs.select(key.alias("key"), decodable("text").alias("text"))
     return union_all(_search_shard(texts, shard, search) for shard in _shards(items, search))
 
 

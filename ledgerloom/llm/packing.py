@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slices
 from ledgerloom.llm.bin_evolution import Island
-from ledgerloom.llm.columns import or_empty
+from ledgerloom.llm.columns import decodable
 from ledgerloom.llm.tokenizer import ID_BYTES, SharedTokenizer, pack_ids
 from ledgerloom.operators.frames import unused_name
 from ledgerloom.storage.scratch import materialize
@@ -41,8 +41,8 @@ def cut_pieces(
 
     One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian
     unsigned 32-bit numbers). The first piece takes the remainder, and later ones are full. A null
-    or empty text is the end token alone. Rows with null or repeated ids are documents like any
-    other. Other columns are ignored.
+    or empty text is the end token alone, and bytes that are not UTF-8 are encoded as U+FFFD. Rows
+    with null or repeated ids are documents like any other. Other columns are ignored.
     """
     ending, step = pack_ids([end_id]), capacity * ID_BYTES
 
@@ -67,7 +67,7 @@ def cut_pieces(
                     }
                 )
 
-    pieces = docs.select(F.col("doc_id").cast("long"), or_empty("text")).toDF("doc_id", "text")
+    pieces = docs.select(F.col("doc_id").cast("long"), decodable("text")).toDF("doc_id", "text")
     pieces = pieces.mapInArrow(cut, "doc_id long, piece int, start long, ids binary")
     length = (F.octet_length("ids") / ID_BYTES).cast("long").alias("length")
     return pieces.select("doc_id", "piece", "start", length, "ids")

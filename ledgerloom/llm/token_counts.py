@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import or_empty, text_digest
+from ledgerloom.llm.columns import decodable, or_empty, text_digest
 from ledgerloom.llm.tokenizer import ID_BYTES, SharedTokenizer
 from ledgerloom.operators.prefilter import possibly_among, split_by_keys
 from ledgerloom.session import literal_table
@@ -56,7 +56,8 @@ def count_tokens(
     normalisation reads null as empty and nothing more, since any other change could alter a count.
 
     Every input row gives one row, also if its id is null or it is repeated. An empty text has no
-    tokens and a long one is encoded whole. Other columns are ignored, and no rows give no rows.
+    tokens, a long one is encoded whole, and bytes that are not UTF-8 are encoded as U+FFFD. Other
+    columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", or_empty(normalize(F.col("text"))).alias("text"))
     texts = texts.withColumn("digest", text_digest("text"))
@@ -92,4 +93,4 @@ def _token_count(tokenizer: SharedTokenizer) -> Column:
             encode = encode or tokenizer.encoder()
             yield pa.array([len(encode(text.as_py())) // ID_BYTES for text in texts], pa.int64())
 
-    return F.arrow_udf(count, "long")("text")
+    return F.arrow_udf(count, "long")(decodable("text"))
