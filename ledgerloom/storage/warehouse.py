@@ -29,7 +29,11 @@ MAX_BATCHES_SETTING = "spark.ledgerloom.maxBatches"
 BROADCAST_BATCH_BYTES = 32 * 2**20
 
 _MAX_BATCHES = "16"
-_FULL, _COMPACT, _BATCH = "full", "compact", "batch"
+_FULL, _COMPACT, _BATCH, _FOLD = "full", "compact", "batch", "fold"
+
+# A write is rewritten along with those after it only if it is at most this many times their size.
+_FOLD_RATIO = 8
+
 _FOLDER_NAME = re.compile(r"([0-9]{9})-([a-z]+)-?(.*)")
 _SCHEMA_FILE = "_schema.json"
 _SEQUENCE, _MONTH = "_write_no", "stored_month"
@@ -68,10 +72,20 @@ def only_month(month: str | None) -> Column | None:
 
 @dataclass(frozen=True)
 class _Write:
+    """A folder. The ``label`` of a batch is its name, and of a fold the first number it covers."""
+
     path: str
     number: int
     kind: str
-    batch: str
+    label: str
+
+    @property
+    def batch(self) -> str | None:
+        return self.label if self.kind == _BATCH else None
+
+    @property
+    def first_number(self) -> int:
+        return int(self.label) if self.kind == _FOLD else self.number
 
 
 class MissingTableError(Exception):
@@ -83,12 +97,20 @@ class Warehouse:
 
     Written tables are registered as ``<layer>.<table>`` in the catalog unless ``private`` is set.
     With no root at all the warehouse is temporary and private, so it displaces nothing published.
+    Without ``by_month``, dated tables are written as they come, which saves a shuffle and a sort.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, private: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        private: bool = False,
+        by_month: bool = True,
+    ):
         root = root or spark.conf.get(WAREHOUSE_SETTING, None)
         self.spark = spark
         self.private = private or not root
+        self.by_month = by_month
         self.root = files.qualified(spark, root or scratch.temporary_path(spark))
         self._schemas: dict[str, StructType] = {}
         self._committed: set[str] = set()
@@ -96,8 +118,8 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A private warehouse that lasts until the application ends."""
-        return cls(spark, scratch.temporary_path(spark), private=True)
+        """A private warehouse for tables that are read whole. It ends with the application."""
+        return cls(spark, scratch.temporary_path(spark), private=True, by_month=False)
 
     def path(self, *parts: str) -> str:
         """A path below the root."""
@@ -157,9 +179,23 @@ class Warehouse:
             self._write(table, self.read(table), _COMPACT)
 
     def compact_if_due(self, table: Table) -> None:
-        """``compact`` once the table has as many batches as ``MAX_BATCHES_SETTING`` allows."""
-        _, batches = _base_and_batches(self._current(table))
-        if len(batches) >= int(self.spark.conf.get(MAX_BATCHES_SETTING, _MAX_BATCHES)):
+        """Fold the newest writes once there are as many batches as ``MAX_BATCHES_SETTING`` allows.
+
+        Older writes join in as long as they are not much larger than what follows them. The cost
+        thus follows the changes, and a large table is rewritten only once a good part of it is new.
+        """
+        writes = self._current(table)
+        _, batches = _base_and_batches(writes)
+        if len(batches) < int(self.spark.conf.get(MAX_BATCHES_SETTING, _MAX_BATCHES)):
+            return
+        sizes = [files.size(self.spark, write.path) for write in writes]
+        first = len(writes) - 2
+        while first > 0 and sizes[first - 1] <= _FOLD_RATIO * sum(sizes[first:]):
+            first -= 1
+        if first > 0:
+            folded = self._resolve(table, writes[first:])
+            self._write(table, folded, _FOLD, str(writes[first].first_number))
+        else:
             self.compact(table)
 
     def superseded(self, table: Table) -> list[str]:
@@ -168,15 +204,17 @@ class Warehouse:
         Their marker files should stay: they record which batches have been applied.
         """
         kept = self._current(table)
-        return [write.path for write in self._writes(table) if kept and write.path < kept[0].path]
+        earlier = (write for write in self._writes(table) if kept and write.path < kept[-1].path)
+        return [write.path for write in earlier if write not in kept]
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, batch: str = "") -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kind: str, label: str = "") -> DataFrame:
         number = 1 + max((write.number for write in self._writes(table)), default=0)
-        folder = f"{number:09}-{kind}-{batch}" if batch else f"{number:09}-{kind}"
+        folder = f"{number:09}-{kind}-{label}" if label else f"{number:09}-{kind}"
         path = self.path(table.layer, table.name, folder)
-        stored = rows.withColumn(_SEQUENCE, F.lit(number)) if kind == _BATCH else rows
-        folders = [_MONTH] if table.dated_by and kind != _BATCH else []
-        if table.dated_by:
+        is_whole, is_dated = kind in (_FULL, _COMPACT), table.dated_by and self.by_month
+        stored = rows if is_whole else rows.withColumn(_SEQUENCE, F.lit(number))
+        folders = [_MONTH] if is_dated and is_whole else []
+        if is_dated:
             stored = stored.withColumn(_MONTH, year_month(table.dated_by))
             if folders and not table.come_by_month:
                 stored = stored.hint("rebalance", _MONTH)
@@ -263,7 +301,12 @@ class Warehouse:
         return path in self._committed
 
     def _current(self, table: Table) -> list[_Write]:
-        return self._committed_from(table, _FULL, _COMPACT)
+        """The newest full copy and the writes after it, less those that a fold stands for."""
+        found = []
+        for write in reversed(self._committed_from(table, _FULL, _COMPACT)):
+            if not found or write.number < found[-1].first_number:
+                found.append(write)
+        return found[::-1]
 
     def _since_replace(self, table: Table) -> list[_Write]:
         return self._committed_from(table, _FULL)
@@ -284,8 +327,8 @@ class Warehouse:
 
 
 def _base_and_batches(writes: list[_Write]) -> tuple[list[str], list[str]]:
-    batches = [write.path for write in writes if write.kind == _BATCH]
-    return [write.path for write in writes if write.kind != _BATCH], batches
+    batches = [write.path for write in writes if write.kind in (_BATCH, _FOLD)]
+    return [write.path for write in writes if write.kind in (_FULL, _COMPACT)], batches
 
 
 def _without_keys(rows: DataFrame, keys: DataFrame, few: bool) -> DataFrame:

@@ -6,7 +6,14 @@ import pytest
 
 from ledgerloom.session import literal_table
 from ledgerloom.storage import catalog, scratch
-from ledgerloom.storage.warehouse import WAREHOUSE_SETTING, MissingTableError, Table, Warehouse
+from ledgerloom.storage.warehouse import (
+    MAX_BATCHES_SETTING,
+    WAREHOUSE_SETTING,
+    MissingTableError,
+    Table,
+    Warehouse,
+    only_month,
+)
 from tests.support import rows_of, spoil
 
 KEYED = Table("trial", "keyed", key=("id",))
@@ -40,6 +47,45 @@ def test_a_batch_is_applied_once_even_after_compaction_and_a_restart(spark, ware
     assert len(reopened.superseded(APPENDED)) == 2
 
 
+@pytest.mark.parametrize("key", [("id", "day"), ()], ids=["upserted", "appended"])
+def test_a_large_table_is_rewritten_only_once_much_of_it_has_changed(spark, tmp_path, key):
+    session = spark.newSession()
+    session.conf.set(MAX_BATCHES_SETTING, "2")
+    table = Table("trial", f"folded_{len(key)}", key, dated_by="day")
+    warehouse, expected = Warehouse(session, str(tmp_path)), [(n, "old") for n in range(5000)]
+
+    def version(name, start, end):
+        day, bulk = "make_date(2024, 1 + int(id) % 2, 1) AS day", "sha2(string(id), 256) AS bulk"
+        return session.range(start, end, 1, 1).selectExpr("id", f"'{name}' AS value", day, bulk)
+
+    def deliver(name, start, end):
+        warehouse.apply(table, version(name, start, end), name)
+        warehouse.compact_if_due(table)
+        expected[:] = [row for row in expected if not (key and start <= row[0] < end)]
+        expected.extend((n, name) for n in range(start, end))
+        return [Path(folder).name.split("-")[1] for folder in warehouse.superseded(table)]
+
+    def held_by(stored):
+        return sorted(map(tuple, stored.select("id", "value").collect()))
+
+    warehouse.replace(table, version("old", 0, 5000))
+    assert deliver("1", 0, 4) == []
+    assert deliver("2", 2, 6) == ["batch", "batch"]
+    assert deliver("3", 3, 5) == ["batch", "batch", "fold", "batch"]
+    assert held_by(warehouse.read_batch(table, "2")) == [(n, "2") for n in range(2, 6)]
+
+    for folder in warehouse.superseded(table):
+        spoil(folder)
+    reopened = Warehouse(session, warehouse.root)
+    assert reopened.applied_batches(table) == ["1", "2", "3"]
+    assert held_by(reopened.read(table)) == held_by(session.table(str(table))) == sorted(expected)
+    february = reopened.read(table, months=only_month("2024-02"))
+    assert held_by(february) == sorted(row for row in expected if row[0] % 2)
+
+    assert "full" in deliver("4", 4000, 6000)
+    assert held_by(warehouse.read(table)) == sorted(expected)
+
+
 def test_replacing_forgets_batches_and_leaves_earlier_readers_alone(warehouse, rows):
     earlier = warehouse.apply(KEYED, rows((1, "a")), "first")
     warehouse.replace(KEYED, rows((2, "b")))
