@@ -47,26 +47,28 @@ def dim_date(movements: DataFrame) -> DataFrame:
 
 
 def fact_transactions(silver: DataFrame) -> DataFrame:
-    """One row per movement, with its date key and its share of income or expense."""
+    """One row per movement, with its date key and its share of income or expense.
+
+    Details that were left out of silver are left out here too.
+    """
+
+    def details(*names: str) -> list[str]:
+        return [name for name in names if name in silver.columns]
+
     return silver.select(
         "holder_id",
         F.col("row_hash").alias("transaction_id"),
         "bank_code",
         dates.date_key("transaction_date").alias("transaction_date_key"),
         "transaction_date",
-        "value_date",
-        "description",
-        "reference_number",
+        *details("value_date", "description", "reference_number"),
         "debit_amount",
         "credit_amount",
         "movement_type",
         income_amount().alias("income_amount"),
         expense_amount().alias("expense_amount"),
         is_type(TRANSFER).alias("is_internal_transfer"),
-        "currency",
-        "source_file",
-        "source_stream",
-        "ingested_at",
+        *details("currency", "source_file", "source_stream", "ingested_at"),
         "row_hash",
     )
 

@@ -112,19 +112,25 @@ def build(
 
 
 def open_or_build(
-    spark: SparkSession, folder: str, needed: Collection[Table], warehouse_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    needed: Collection[Table],
+    warehouse_dir: str | None = None,
+    without: Sequence[str] = (),
 ) -> Warehouse:
     """The warehouse to inspect, as it is: the one named, the folder itself, or the default one.
 
-    Only if there is none of these is a temporary one built from the folder's raw tables.
+    Only if there is none of these is a temporary one built from the folder's raw tables,
+    ``without`` those details of silver that the inspection does not look at.
     """
     if not warehouse_dir and Warehouse(spark, folder).exists(tables.SILVER):
         return Warehouse(spark, folder)
     if warehouse_dir or spark.conf.get(WAREHOUSE_SETTING, None):
         return Warehouse(spark, warehouse_dir)
     logger.warning("no warehouse is named, so fresh layers are built from %s and inspected", folder)
-    warehouse = Warehouse.temporary(spark)
-    build(warehouse, read_raw(spark, folder), [table.name for table in needed], test=False)
+    warehouse, raw = Warehouse.temporary(spark), read_raw(spark, folder)
+    warehouse.replace(tables.SILVER, silver.build_silver(raw, without))
+    build(warehouse, raw, [table.name for table in needed if table != tables.SILVER], test=False)
     return warehouse
 
 

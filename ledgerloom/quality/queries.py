@@ -117,7 +117,7 @@ def reconcile_layers(
 ) -> DataFrame:
     """Bronze, silver and gold side by side for every account and month, with a verdict."""
     raw, layers = read_raw(spark, data_dir, bank), (tables.SILVER, tables.MONTHLY)
-    warehouse = open_or_build(spark, data_dir, layers, warehouse_dir)
+    warehouse = open_or_build(spark, data_dir, layers, warehouse_dir, without=DETAILS)
     return as_doubles(reconcile.reconcile_layers(raw, *map(warehouse.read, layers), bank, month))
 
 
@@ -130,7 +130,7 @@ def flow_audit(
 ) -> DataFrame:
     """How many rows survive from bronze to silver, fact and aggregate in every month."""
     raw, layers = read_raw(spark, data_dir, bank), (tables.SILVER, tables.FACT, tables.MONTHLY)
-    warehouse = open_or_build(spark, data_dir, layers, warehouse_dir)
+    warehouse = open_or_build(spark, data_dir, layers, warehouse_dir, without=DETAILS)
     stored = (warehouse.read(table, months=only_month(month)) for table in layers)
     return reconcile.row_flow(raw, *stored, bank, month)
 
