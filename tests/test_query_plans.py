@@ -5,10 +5,14 @@ from datetime import datetime
 
 import pytest
 
-from ledgerloom.inputs import read_monthly, read_raw, read_workbooks
+from ledgerloom.banks import bank_by_code
+from ledgerloom.inputs import read_monthly, read_raw, read_statement_files, read_workbooks
 from ledgerloom.models import queries as models
+from ledgerloom.models import silver
+from ledgerloom.models.canonical import canonical
 from ledgerloom.models.tables import SILVER
-from ledgerloom.plans import build
+from ledgerloom.operators.hot_keys import Split
+from ledgerloom.plans import build, load
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import queries as reports
 from ledgerloom.sources.excel import read_workbook_folder
@@ -47,6 +51,18 @@ def plan_of(spark, capsys):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def metered(rows):
+    """The rows, and an accumulator that grows by their number each time they are computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), computed
+
+
 @pytest.mark.parametrize("query", MATCHING_QUERIES)
 def test_matching_needs_no_product_broadcast_or_single_task(spark, stored, plan_of, query):
     plan = plan_of(query(spark, stored))
@@ -66,6 +82,20 @@ def test_ordinary_holders_reach_their_cash_flow_in_one_shuffle(spark, small_dir,
     assert plan_of(read_monthly(spark, small_dir)).count("hashpartitioning") == 1
 
 
+def test_the_rows_of_hot_holders_are_parsed_once(spark, small_dir):
+    parsed = canonical(read_raw(spark, small_dir))
+    hot, computed = metered(parsed)
+    silver.classified(Split(parsed.limit(0), hot)).collect()
+    assert computed.value == parsed.count()
+
+
+def test_statement_files_are_read_once_for_bronze_and_quarantine(spark, warehouse, small_dir):
+    landed = read_statement_files(spark, small_dir)
+    files, computed = metered(landed)
+    load.load_csv(warehouse, files, bank_by_code("scotia"), datetime(2025, 7, 1)).collect()
+    assert computed.value == landed.count()
+
+
 def test_a_report_on_one_bank_reads_only_its_table(spark, small_dir, plan_of):
     assert not re.search("scotia|bbva", plan_of(reports.cycles_keyword(spark, small_dir)))
 
