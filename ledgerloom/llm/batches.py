@@ -1,5 +1,7 @@
 """Vectorised work on the texts of an Arrow batch: slicing, finding words and hashing them."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -27,6 +29,14 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         if end > start:
             yield start, texts.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, or every idle Python worker would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

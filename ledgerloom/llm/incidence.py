@@ -15,6 +15,7 @@ from ledgerloom.llm.batches import (
     ngram_hashes,
     offsets_of,
     owners_of,
+    release_memory,
     run_offsets,
     slices,
 )
@@ -83,7 +84,9 @@ def shared_entries(rows: DataFrame, probes: DataFrame, n_words: int, n_blocks: i
         spread = is_crowded(shingle)
         own, ones = shingle[spread], np.ones(np.count_nonzero(spread), np.int64)
         unmerged = pa.table([row[spread], own, ones * _CROWDED_FREQUENCY, own, ones], _ENTRY)
-        return pa.concat_tables([_merged_columns(row[~spread], shingle[~spread]), unmerged])
+        merged = _merged_columns(row[~spread], shingle[~spread])
+        release_memory()
+        return pa.concat_tables([merged, unmerged])
 
     # Blocks are of one size, so dealing them out in turn is more even than hashing them.
     most_tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import release_memory
 from ledgerloom.llm.columns import or_empty, text_digest
 from ledgerloom.llm.incidence import shared_entries, size_and_probes
 from ledgerloom.llm.tile_product import link_tile
@@ -115,7 +116,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     )
 
     def multiply(tile: pa.Table) -> pa.Table:
-        return link_tile(tile, similarity.percent)
+        found = link_tile(tile, similarity.percent)
+        release_memory()
+        return found
 
     # Rows that are already partitioned by block would keep all tiles of a block in one task.
     tile = ("block", "first_strip", "second_strip")
