@@ -7,11 +7,14 @@ The product is exact, up to collisions of 64-bit hashes, and is taken only where
 2. Blocks of columns are sorted. Columns with one entry go, and columns with the same rows merge
    into one with a weight. A column too long for a block is spread over all of them.
 3. By its size, a row must share one of its rarest columns with any partner. It joins the block of
-   each such column's pivot, which similar columns share. Most rows have none and go no further.
+   each such column's pivot, which similar columns share. Most rows have none and go no further,
+   and rows that share a long passage but too little to link are not paired with each other.
 4. Twins, which differ only in shingles that nobody else has, become one row. A template that is
    filled in a billion times therefore costs no more than its copies would.
 5. Blocks are cut into tiles, each tile is multiplied out, and pairs below the overlap that their
    sizes demand are discarded. A tile reports link counts and a spanning forest, never its pairs.
+6. Where only classes are wanted, a few random tiles of each crowded block go first. Rows that these
+   connect are not paired again, so a group of near copies costs in proportion to its size.
 """
 
 from dataclasses import dataclass
@@ -24,6 +27,7 @@ from ledgerloom.llm.batches import release_memory
 from ledgerloom.llm.columns import or_empty, text_digest
 from ledgerloom.llm.incidence import shared_entries, size_and_probes
 from ledgerloom.llm.tile_product import link_tile
+from ledgerloom.llm.tiling import all_tiles, trial_tiles
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.frames import union_all, unused_name
 from ledgerloom.operators.prefilter import possibly_among, split_by_keys
@@ -47,7 +51,9 @@ class Similarity:
             raise ValueError("shingles need a word, and percent must be from 1 to 100")
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row.
 
     Words lie between ASCII white space, with A to Z folded. A text with too few words is a single
@@ -56,15 +62,19 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     linked directly; a pair exactly at the threshold links. Rows with a null or repeated id are
     documents like any other, but a null id names no class that has another. Other columns are
     ignored, and no rows give no rows.
+
+    Counting visits every link. Without ``count_links`` the classes are the same, ``n_links`` is
+    left out, and large groups of near copies cost far less.
     """
-    members, texts = _classify(docs, similarity)
+    members, texts = _classify(docs, similarity, count_links)
     has_words = F.col("n_shingles") > 0
-    return members.join(texts, "digest").select(
+    classes = members.join(texts, "digest").select(
         "doc_id",
         "n_shingles",
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -75,7 +85,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     digest, keeper = unused_name(docs, "digest"), unused_name(docs, "keeper")
     is_linked = (F.col("n_shingles") > 0) & (F.col("n_links") > 0)
-    texts = _classify(docs, similarity)[1].select("digest", "component_id", "leads", is_linked)
+    _, texts = _classify(docs, similarity, count_links=False)
+    texts = texts.select("digest", "component_id", "leads", is_linked)
     texts = materialize(texts.toDF(digest, keeper, "leads", "linked"))
     linked = texts.where("linked").select(digest)
     keyed = docs.withColumns({digest: text_digest("text"), keeper: F.col("doc_id").cast("long")})
@@ -94,7 +105,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return union_all(rows.drop(digest, keeper) for rows in (unique, spared, kept))
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _classify(
+    docs: DataFrame, similarity: Similarity, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of each document, and the class of each digest."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
     docs = docs.withColumn("digest", text_digest("text"))
@@ -107,23 +120,14 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     probes = members.select("digest", F.explode("probes").alias("shingle")).distinct()
     entries = shared_entries(_matrix_rows(docs, texts), probes, similarity.words, n_blocks)
     rows = materialize(_linkable_rows(entries, texts, similarity.percent))
-    twins = materialize(_twins(rows, similarity.percent))
+    twins = materialize(_twins(rows))
     rows = materialize(
         rows.join(twins.drop("copies"), "row", "left")
         .where(F.coalesce("root", "row") == F.col("row"))
         .withColumn("copies", F.coalesce("all_copies", "copies"))
         .drop("root", "all_copies")
     )
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        found = link_tile(tile, similarity.percent)
-        release_memory()
-        return found
-
-    # Rows that are already partitioned by block would keep all tiles of a block in one task.
-    tile = ("block", "first_strip", "second_strip")
-    tiles = _tiles(rows, similarity).repartition(*tile).groupBy(*tile)
-    links = materialize(tiles.applyInArrow(multiply, "row long, root long, links long"))
+    links = _find_links(rows, similarity, count_links)
     return members.select("doc_id", "digest"), _label(texts, links.union(_twin_links(twins, links)))
 
 
@@ -153,10 +157,16 @@ def _linkable_rows(entries: DataFrame, texts: DataFrame, percent: int) -> DataFr
     """The sparse vectors of rows that share enough to link, with the pivots of their prefixes.
 
     A partner overlaps a row in at least ``percent`` of the row's size. So from the rarest column
-    that both have, at least that weight remains in the row: the prefix is all such columns.
+    that both have, at least that weight remains in the row: the prefix is all such columns. A
+    partner that is no smaller needs more overlap, and that shorter prefix gives the ``homes``.
     """
     from_here = Window.partitionBy("row").orderBy(F.desc("frequency"), F.desc("column"))
     in_prefix = 100 * F.col("remaining") >= percent * F.col("n_shingles")
+    in_short_prefix = (100 + percent) * F.col("remaining") >= 2 * percent * F.col("n_shingles")
+
+    def pivots_of(chosen: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(chosen, F.col("pivot"))))
+
     return (
         entries.repartition("row")
         .groupBy("row", "column", "frequency", "pivot")
@@ -166,7 +176,8 @@ def _linkable_rows(entries: DataFrame, texts: DataFrame, percent: int) -> DataFr
         .groupBy("row", "n_shingles", "copies")
         .agg(
             F.collect_list(F.struct("column", "weight")).alias("vector"),
-            F.sort_array(F.collect_set(F.when(in_prefix, F.col("pivot")))).alias("pivots"),
+            pivots_of(in_prefix).alias("pivots"),
+            pivots_of(in_short_prefix).alias("homes"),
         )
         .where(F.size("pivots") > 0)
         .withColumns({"columns": F.col("vector.column"), "weights": F.col("vector.weight")})
@@ -174,12 +185,10 @@ def _linkable_rows(entries: DataFrame, texts: DataFrame, percent: int) -> DataFr
     )
 
 
-def _twins(rows: DataFrame, percent: int) -> DataFrame:
+def _twins(rows: DataFrame) -> DataFrame:
     """Rows that equal another in size and shared columns and link to it, with their ``root``."""
-    shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
     pattern = F.struct("n_shingles", F.xxhash64(F.sort_array("columns")), F.col("pivots")[0])
-    rows = rows.where((100 + percent) * shared >= 2 * percent * F.col("n_shingles"))
-    rows = rows.select("row", "copies", pattern.alias("pattern"))
+    rows = rows.where(F.size("homes") > 0).select("row", "copies", pattern.alias("pattern"))
     families = rows.groupBy("pattern").agg(
         F.min("row").alias("root"), F.sum("copies").alias("all_copies")
     )
@@ -194,58 +203,41 @@ def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
     return twins.join(found, "root", "left").select("row", "root", own.alias("links"))
 
 
-def _tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row in the tiles of its blocks; a tile is a pair of strips of bounded size.
+def _find_links(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """What the tiles report of each linked ``row``: a ``root`` that it reaches, and its ``links``.
 
-    A pair belongs to the block of the smallest pivot that it shares. So where the rows of a block
-    with the smallest first pivot have ``met`` in an earlier block, no tile pairs them again.
+    Without ``count_links`` the roots still connect whole classes, but the counts are only positive.
     """
-    placed = rows.withColumns({"block": F.explode("pivots"), "earliest": F.col("pivots")[0]})
     load = F.greatest(
         F.lit(1 / similarity.strip_rows), 4 * F.size("columns") / similarity.block_entries
-    )
-    groups = placed.groupBy("block", "earliest").agg(
-        F.count("*").alias("members"), F.sum(load.cast("decimal(20,9)")).alias("load")
-    )
+    ).cast("decimal(20,9)")
 
-    def strips(full_strips: Column) -> Column:
-        # Middling blocks get narrower strips than memory demands, to spread over more tasks.
-        return F.ceil(F.greatest(full_strips, 4 * F.sqrt(full_strips)))
-
-    met = F.nullif(F.min("earliest"), F.col("block"))
-    met_load = F.when(met.isNotNull(), F.min_by("load", "earliest")).otherwise(0)
-    blocks = groups.groupBy("block").agg(
-        F.sum("members").alias("members"),
-        met.alias("met"),
-        strips(met_load).alias("met_strips"),
-        strips(F.sum("load") - met_load).alias("new_strips"),
-    )
-    blocks = blocks.where((F.col("members") > 1) & (F.col("new_strips") > 0))
+    def multiply(tile: pa.Table) -> pa.Table:
+        found = link_tile(tile, similarity.percent)
+        release_memory()
+        return found
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        # Rows that are already partitioned by block would keep all tiles of a block in one task.
+        tile = ("block", "first_strip", "second_strip")
+        tiles = tiles.repartition(*tile).groupBy(*tile)
+        return materialize(tiles.applyInArrow(multiply, "row long, root long, links long"))
+
+    if count_links or (early := links_in(trial_tiles(rows, load))).isEmpty():
+        return links_in(all_tiles(rows.withColumn("component", F.lit(None).cast("long")), load))
+    rows = materialize(rows.join(_components(early), "row", "left"))
+    return early.union(links_in(all_tiles(rows, load)))
 
-    has_met, draw = F.col("earliest") == F.col("met"), F.xxhash64("row")
-    new_strips, met_strips = F.col("new_strips"), F.col("met_strips")
-    strip = F.when(has_met, new_strips + F.pmod(draw, met_strips))
-    partners = F.when(has_met, new_strips).otherwise(new_strips + met_strips)
-    return (
-        placed.join(blocks, "block")
-        .withColumn("strip", strip.otherwise(F.pmod(draw, new_strips)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            *rows.columns,
-            "block",
-            "strip",
-            F.least("strip", "partner").alias("first_strip"),
-            F.greatest("strip", "partner").alias("second_strip"),
-        )
-    )
+
+def _components(links: DataFrame) -> DataFrame:
+    forest = links.where(F.col("row") != F.col("root")).select("row", "root").toDF("a", "b")
+    return connected_components(forest.distinct()).withColumnRenamed("node", "row")
 
 
 def _label(texts: DataFrame, links: DataFrame) -> DataFrame:
     """The texts with ``component_id``, ``n_links`` and whether each ``leads`` its class."""
-    forest = links.where(F.col("row") != F.col("root")).select("row", "root").toDF("a", "b")
     nodes = materialize(
-        connected_components(forest.distinct())
-        .withColumnRenamed("node", "row")
+        _components(links)
         .join(links.groupBy("row").agg(F.sum("links").alias("links")), "row")
         .join(texts.select("row", "first_id"), "row")
     )

@@ -29,8 +29,8 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
 
     overlap = _product(_entries(left["columns"], left["weights"]), _entries(right["columns"]))
     linked = (100 + percent) * overlap >= percent * (size[in_left, None] + size[in_right])
-    earlier_pivots = (_entries(side["pivots"], below=block) for side in (left, right))
-    linked &= _product(*earlier_pivots) == 0
+    if linked.any():
+        linked &= _belong_to(block, left, right)
     a, b = np.nonzero(np.triu(linked, 1) if first == second else linked)
     a, b = in_left[a], in_right[b]
 
@@ -39,6 +39,20 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({name: values[links > 0] for name, values in result.items()})
 
 
+def _belong_to(block: int, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """For each pair: whether this is the first block that both are in and one is at home in."""
+
+    def at_home(side: pa.Table) -> np.ndarray:
+        homes = _entries(side["homes"])
+        return np.bincount(homes.row[homes.column == block], minlength=homes.height) > 0
+
+    def hosted_earlier(hosts: pa.Table, others: pa.Table) -> np.ndarray:
+        return _product(_entries(hosts["homes"], below=block), _entries(others["pivots"])) > 0
+
+    met = hosted_earlier(left, right) | hosted_earlier(right, left).T
+    return (at_home(left)[:, None] | at_home(right)) & ~met
+
+
 def _entries(
     columns: pa.ChunkedArray, values: pa.ChunkedArray | None = None, below: int | None = None
 ) -> _Entries:

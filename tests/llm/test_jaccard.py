@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.crosscheck import crosscheck_sql
+from ledgerloom.llm import jaccard
 from ledgerloom.llm.incidence import shared_entries, size_and_probes
 from ledgerloom.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from ledgerloom.llm.queries import near_duplicate_classes
@@ -61,6 +62,45 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, similarity):
     assert tuples(found) == tuples(list(all_pairs_classes(rows, similarity)))
 
 
+@pytest.mark.parametrize("similarity", [Similarity(strip_rows=3), Similarity(2, 40, strip_rows=5)])
+def test_classes_stay_whole_when_links_are_not_counted(spark, similarity):
+    rows = crowded_rows()
+    found = similarity_classes(documents(spark, rows), similarity, count_links=False)
+    assert tuples(found) == tuples([row[:3] for row in all_pairs_classes(rows, similarity)])
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows in each set of tiles that is laid out."""
+    sizes = []
+
+    def counted(lay_out):
+        def counting(*arguments):
+            sizes.append((tiles := lay_out(*arguments)).count())
+            return tiles
+
+        return counting
+
+    for name in ("trial_tiles", "all_tiles"):
+        monkeypatch.setattr(jaccard, name, counted(getattr(jaccard, name)))
+    return sizes
+
+
+def test_a_large_group_of_near_copies_is_not_paired_with_itself(spark, tile_rows):
+    rows = [(n, edited(prose("hot", 200), n, 2)) for n in range(3000)]
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(strip_rows=32))
+    assert tuples(kept, "doc_id") == [(0,)]
+    assert len(rows) < sum(tile_rows) < 3 * len(rows)
+
+
+def test_texts_that_share_too_little_to_link_meet_only_smaller_ones(spark, tile_rows):
+    passage = prose("passage", 84)
+    rows = [(0, passage), *((n, f"{passage} number{n} {prose(n, 19)}") for n in range(1, 2000))]
+    found = similarity_classes(documents(spark, rows), Similarity(strip_rows=32))
+    assert tuples(found, "component_id", "n_links") == tuples([(0, 1999), *[(0, 1)] * 1999])
+    assert sum(tile_rows) < 2 * len(rows)
+
+
 def test_a_shingle_of_every_document_is_spread_over_all_blocks(spark):
     rows = spark.range(8000).selectExpr("id AS row", "concat('a b c d e ', id) AS text")
     probes = rows.select(F.explode(size_and_probes(5, 2000)["probes"]).alias("shingle"))
