@@ -97,10 +97,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by the longest site ``rule`` or else by a ``pattern``."""
+def url_verdicts(spark: SparkSession, data_dir: str, filter_list: str | None = None) -> DataFrame:
+    """Whether each page is allowed, by the longest site ``rule`` or else by a ``pattern``.
+
+    The patterns of the file or folder ``filter_list`` are added to the built-in ones.
+    """
     sites = url_filter.site_rules(spark, SITE_RULES)
     rules = sites.union(url_filter.pattern_rules(spark, url_filter.LOW_VALUE_PATTERNS))
+    if filter_list:
+        rules = rules.union(url_filter.read_filter_list(spark, filter_list))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     is_site_rule = F.col("rule").isin(*SITE_RULES)
     return url_filter.judge_urls(pages, rules).select(

@@ -22,9 +22,16 @@ from ledgerloom.storage.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "rule string, pattern string, action string, priority long, match_case boolean"
 
+# Words that mark a host as one of advertising, gambling, pill selling or pornography.
+_SPAM_HOST_WORDS = "ads adult bets betting casino pills poker porn spam viagra xxx".split()
+
 # Pages that seldom hold prose worth training on, with the exceptions to them.
 LOW_VALUE_PATTERNS = {
-    "||ads.": BLOCK,
+    **{
+        form.format(word): BLOCK
+        for word in _SPAM_HOST_WORDS
+        for form in ("||{}.", "||{}-", "-{}.*/")
+    },
     "/adserver/": BLOCK,
     "^casino^": BLOCK,
     "^porn^": BLOCK,
@@ -45,11 +52,28 @@ _ANY_ADDRESS = ""
 _SEPARATOR = r"(?:[^A-Za-z0-9_.%-]|\z)"
 _DOMAIN_START = r"\A(?:[^/?#]*\.)?"
 
+# Lines of a filter list that are no patterns of the address: comments and headers, rules that hide
+# page elements, rules with request options, regular expressions, and rules anchored at the scheme.
+_OTHER_LINE = r"\A[!\[]|#[@?$]?#|\$|\A/.*[\\(\[{].*/\z|\A\|(?!\|)|://"
+
 
 def pattern_rules(spark: SparkSession, actions: Mapping[str, str]) -> DataFrame:
     """Rules from patterns that ignore case. Allowing beats blocking, and site rules beat both."""
-    rows = [(p, p, action, -1 if action == ALLOW else -2, False) for p, action in actions.items()]
-    return literal_table(spark, rows, RULE_SCHEMA)
+    return _as_rules(literal_table(spark, list(actions.items()), "pattern string, action string"))
+
+
+def read_filter_list(spark: SparkSession, path: str) -> DataFrame:
+    """``pattern_rules`` from ad-blocking lists of any size: a pattern a line, ``@@`` to allow.
+
+    Lines that need more than the address to decide, such as those with ``$`` options, are skipped.
+    """
+    line = F.btrim("value", F.lit(" \t\r"))
+    patterns = spark.read.text(path).select(
+        F.regexp_replace(line, r"\A@@", "").alias("pattern"),
+        F.when(line.startswith("@@"), ALLOW).otherwise(BLOCK).alias("action"),
+    )
+    pattern = F.col("pattern")
+    return _as_rules(patterns.where((pattern != "") & ~pattern.rlike(_OTHER_LINE)))
 
 
 def site_rules(spark: SparkSession, actions: Mapping[str, str]) -> DataFrame:
@@ -124,6 +148,16 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
+def _as_rules(patterns: DataFrame) -> DataFrame:
+    return patterns.select(
+        F.col("pattern").alias("rule"),
+        "pattern",
+        "action",
+        F.when(F.col("action") == ALLOW, -1).otherwise(-2).cast("long").alias("priority"),
+        F.lit(False).alias("match_case"),
+    )
+
+
 def _tokens(addresses: DataFrame) -> DataFrame:
     own = F.regexp_extract_all(ascii_lower("address"), F.lit(_TOKEN), 0)
     return addresses.withColumn("token", F.explode(F.array_union(own, F.lit([_ANY_ADDRESS]))))

@@ -78,6 +78,28 @@ def test_the_longest_fitting_site_rule_decides(spark, tmp_path):
         assert row.verdict == SITE_RULES.get(row.rule, row.verdict)
 
 
+def test_spam_hosts_are_blocked_and_a_filter_list_adds_its_patterns(spark, tmp_path):
+    usable = ["||tracker.test^", " /banner/*.gif|\r", "@@||tracker.test/about^"]
+    others = ["[List 2.0]", "! a note", "", "@@", "a.test##.ad", "||a.test^$script", r"/\d+/"]
+    others += ["|https:", "://a.test"]
+    filter_list = tmp_path / "filters.txt"
+    filter_list.write_text("\n".join(usable + others))
+    assert url_filter.read_filter_list(spark, str(filter_list)).count() == len(usable)
+
+    verdicts = {
+        "http://cdn.tracker.test/1": "block",
+        "http://tracker.test/about": "allow",
+        "http://a.test/banner/1.gif": "block",
+        "http://a.test/1": "allow",
+        "http://poker-room.test/": "block",
+        "http://www.best-pills.test/": "block",
+        "http://roads.test/stop-spam.html": "allow",
+    }
+    pages(spark, verdicts).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path), str(filter_list))
+    assert tuples(judged, "page_id", "verdict") == list(enumerate(verdicts.values()))
+
+
 def test_empty_tables_give_no_rows_or_the_default(spark):
     no_rules = url_filter.pattern_rules(spark, {})
     assert url_filter.judge_urls(pages(spark, []), no_rules).count() == 0
