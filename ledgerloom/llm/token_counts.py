@@ -31,9 +31,13 @@ class TokenCountCache:
             return literal_table(self.spark, [], _ENTRY)
         return self.spark.read.schema(_ENTRY).parquet(*batches)
 
-    def counts(self, tokenizer: SharedTokenizer) -> DataFrame:
-        """One count per content ``digest`` for this version of the tokenizer."""
+    def counts(self, tokenizer: SharedTokenizer, wanted: DataFrame) -> DataFrame:
+        """This tokenizer version's count for each stored ``digest`` that may be ``wanted``.
+
+        Hardly any other entry is shuffled, so a small job stays small beside a large cache.
+        """
         own = self.entries().where(F.col("tokenizer_digest") == tokenizer.digest)
+        own = possibly_among(own, wanted, ["digest"])
         return own.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     def append(self, tokenizer: SharedTokenizer, counts: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def count_tokens(
     contents = materialize(
         keys.groupBy("digest")
         .agg(F.count("*").alias("copies"))
-        .join(cache.counts(tokenizer), "digest", "left")
+        .join(cache.counts(tokenizer, keys), "digest", "left")
         .withColumn("missing", F.col("n_tokens").isNull())
     )
     counts = contents.where("NOT missing").select("digest", "n_tokens")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from ledgerloom.llm.columns import text_digest
 from ledgerloom.llm.token_counts import TokenCountCache, count_tokens
 from ledgerloom.llm.tokenizer import load_tokenizer, pack_ids
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file, tuples
@@ -58,6 +59,13 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, cache):
     assert cache.entries().count() == distinct + 2
 
 
+def test_entries_that_nobody_wants_are_left_in_the_scan(spark, cache):
+    tokenizer, docs = load_tokenizer(spark), documents(spark, ROWS)
+    count_tokens(docs, tokenizer, cache)
+    wanted = docs.where("text = 'one'").select(text_digest("text").alias("digest"))
+    assert tuples(cache.counts(tokenizer, wanted), "n_tokens") == [(1,)]
+
+
 def test_a_half_written_append_is_ignored(spark, cache):
     tokenizer, docs = load_tokenizer(spark), documents(spark, [(1, "two words")])
     count_tokens(docs, tokenizer, cache)
