@@ -8,6 +8,7 @@ from ledgerloom.llm import queries
 from ledgerloom.session import get_session
 
 JOBS = (
+    queries.quality_ledger,
     queries.quality_verdicts,
     queries.quality_rule_ablations,
     queries.near_duplicate_classes,

@@ -4,7 +4,8 @@ Everything here is built-in column expressions. Store the ledger, and any policy
 worked out from it without reading a text again.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +20,12 @@ _WORD_WITHOUT_LETTER = r"\s[^\s\p{L}]++(?!\S)"
 _BULLET_LINE = r"^\s*[-*•‣◦]\s"
 _CUT_LINE = r"(\.\.\.|…)\s*\z"
 
+# Common English insults: the words that the rule ``blocked_words`` counts unless given others.
+INSULTS = """
+    clown cretin disgusting dumb filthy fool garbage hate idiot imbecile jerk liar loser moron
+    pathetic scum stupid trash ugly useless vile worthless
+""".split()
+
 
 def _above(percent: int, part: str, whole: str) -> Callable[[Column], Column]:
     return lambda measured: 100 * measured[part] > percent * measured[whole]
@@ -38,6 +45,9 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "cut_lines": _above(30, "n_cut_lines", "n_lines"),
     "some_repeated_phrases": _above(20, "n_repeat_words", "n_words"),
     "some_repeated_lines": _above(30, "n_dup_lines", "n_lines"),
+    "blocked_words": lambda measured: (
+        measured["n_blocked_words"] > F.greatest(measured["n_words"] / 200, F.lit(1))
+    ),
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -74,17 +84,28 @@ STANDARD = Policy(
     ),
 )
 STRICT = Policy("v3", (*STANDARD.rules, "some_repeated_phrases", "some_repeated_lines"))
+CIVIL = Policy("v4", (*STANDARD.rules, "blocked_words"))
+POLICIES = {policy.version: policy for policy in (BASE, STANDARD, STRICT, CIVIL)}
+
 
+def policy_of(version: str | None) -> Policy:
+    """The published policy of this version, or the standard one."""
+    if version and version not in POLICIES:
+        raise ValueError(f"no policy {version}; there are {', '.join(POLICIES)}")
+    return POLICIES.get(version, STANDARD)
 
-def build_ledger(docs: DataFrame) -> DataFrame:
+
+def build_ledger(docs: DataFrame, blocked_words: Collection[str] = INSULTS) -> DataFrame:
     """``doc_id``, the measurements of its whole ``text``, and the ``failure_bits`` of all rules.
 
     Every input row gives one row, also if its id is null or it is repeated. A null or blank text
     measures zero throughout and fails only ``few_words``. A value exactly at a limit passes. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. ``blocked_words`` count as whole words in any
+    case, also with a final s.
     """
     # A generator keeps later filters from being pushed into the measurement and repeating it.
-    measured = docs.select("doc_id", F.explode(F.array(_measure("text"))).alias("measured"))
+    once = F.explode(F.array(_measure("text", blocked_words)))
+    measured = docs.select("doc_id", once.alias("measured"))
     bits = _failure_bits(F.col("measured")).alias("failure_bits")
     return measured.select("doc_id", "measured.*", bits)
 
@@ -102,9 +123,12 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
-def keep_accepted(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def keep_accepted(
+    docs: DataFrame, policy: Policy = STANDARD, blocked_words: Collection[str] = INSULTS
+) -> DataFrame:
     """The rows whose failure bits the policy accepts, with all their columns and no shuffle."""
-    return docs.where(policy.violations(bind(_measure("text"), _failure_bits)) == 0)
+    measured = _measure("text", blocked_words if "blocked_words" in policy.rules else ())
+    return docs.where(policy.violations(bind(measured, _failure_bits)) == 0)
 
 
 def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -141,7 +165,7 @@ def _failure_bits(measured: Column) -> Column:
     return reduce(Column.bitwiseOR, bits).cast("long")
 
 
-def _measure(column: str) -> Column:
+def _measure(column: str, blocked_words: Collection[str]) -> Column:
     text = or_empty(column)
     spaced = F.concat(F.lit(" "), text)
 
@@ -160,6 +184,7 @@ def _measure(column: str) -> Column:
             "n_letterless_words": F.regexp_count(spaced, F.lit(_WORD_WITHOUT_LETTER)),
             "n_bullet_lines": matching_lines(_BULLET_LINE),
             "n_cut_lines": matching_lines(_CUT_LINE),
+            "n_blocked_words": _occurrences(text, blocked_words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -168,6 +193,12 @@ def _measure(column: str) -> Column:
     return bind(all_words, lambda w: bind(worded_lines, lambda lines: measurements(w, lines)))
 
 
+def _occurrences(text: Column, words: Collection[str]) -> Column:
+    if not (listed := "|".join(re.escape(word) for word in words if word)):
+        return F.lit(0)
+    return F.regexp_count(text, F.lit(rf"(?<!\p{{L}})(?iu:(?:{listed})s?)(?!\p{{L}})"))
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of three that occurs twice; sorting brings those together."""
 

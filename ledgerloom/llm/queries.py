@@ -128,11 +128,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"))
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements, its failure bits and the standard policy's verdict."""
-    ledger = materialize(quality_rules.build_ledger(read_table(spark, data_dir, "documents")))
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements and failure bits, to be stored and judged by any policy."""
+    return quality_rules.build_ledger(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, policy: str | None = None, ledger_dir: str | None = None
+) -> DataFrame:
+    """Each document's measurements, its failure bits and the verdict of a ``policy`` version.
+
+    Given the ``ledger_dir`` of a stored ``quality_ledger``, no text is read.
+    """
+    chosen = quality_rules.policy_of(policy)
+    ledger = _stored_ledger(spark, data_dir, ledger_dir)
     base_failed = quality_rules.BASE.violations(F.col("failure_bits")) != 0
-    return quality_rules.apply_policy(ledger).select(
+    return quality_rules.apply_policy(ledger, chosen).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -147,7 +158,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rule_ablations(
+    spark: SparkSession, data_dir: str, policy: str | None = None, ledger_dir: str | None = None
+) -> DataFrame:
     """What each quality rule rejects, and what would change if the policy dropped or added it."""
-    docs = read_table(spark, data_dir, "documents")
-    return quality_rules.ablations(quality_rules.build_ledger(docs))
+    chosen = quality_rules.policy_of(policy)
+    return quality_rules.ablations(_stored_ledger(spark, data_dir, ledger_dir), chosen)
+
+
+def _stored_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None) -> DataFrame:
+    if ledger_dir:
+        return spark.read.parquet(ledger_dir)
+    return materialize(quality_ledger(spark, data_dir))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from ledgerloom.llm import quality_rules as rules
-from ledgerloom.llm.queries import quality_verdicts, read_table
+from ledgerloom.llm.queries import quality_rule_ablations, quality_verdicts, read_table
 from ledgerloom.storage.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, tuples, words_of
 
@@ -89,6 +89,31 @@ def test_ablations_equal_applying_each_changed_policy(ledger):
         assert row.docs_decided == abs(n_kept(enforced ^ {row.rule}) - row.docs_kept)
 
 
+def test_blocked_words_count_whole_and_reject_only_under_their_policy(spark):
+    rows = [
+        (1, f"{CLEAN} You IDIOTS, such a fool."),
+        (2, f"{CLEAN} One fool, and foolish trashcans in a décloWn."),
+        (3, f"{prose(0, 398)} fool fool"),
+        (4, None),
+    ]
+    docs = documents(spark, rows)
+    counts = tuples(rules.build_ledger(docs), "doc_id", "n_blocked_words")
+    assert counts == [(1, 2), (2, 1), (3, 2), (4, 0)]
+    assert tuples(rules.keep_accepted(docs), "doc_id") == [(1,), (2,), (3,)]
+    assert tuples(rules.keep_accepted(docs, rules.CIVIL), "doc_id") == [(2,), (3,)]
+    own_list = rules.keep_accepted(docs, rules.CIVIL, ["trashcan", "DÉCLOWN", "", "(a"])
+    assert tuples(own_list, "doc_id") == [(1,), (3,)]
+
+
+def test_a_stored_ledger_is_judged_without_the_texts(spark, ledger, tmp_path):
+    stored, no_corpus = str(tmp_path / "ledger"), str(tmp_path / "absent")
+    ledger.write.parquet(stored)
+    assert quality_verdicts(spark, no_corpus, "v1", stored).where("kept").count() == 11
+    assert quality_rule_ablations(spark, no_corpus, "v3", stored).first().docs_kept == 2
+    with pytest.raises(ValueError, match="no policy"):
+        quality_verdicts(spark, no_corpus, "v0", stored)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rules.ablations(rules.build_ledger(documents(spark, []))).count() == 0
 
