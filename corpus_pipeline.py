@@ -5,6 +5,8 @@ All but the last return the columns they were given, whatever these are called.
 rows returns none, ids may be null or repeated, and texts are always processed whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from ledgerloom.llm.packing import cut_pieces, pack_pieces
 from ledgerloom.llm.quality_rules import keep_accepted
 from ledgerloom.llm.queries import read_benchmark, read_table, size_batches_for_text
 from ledgerloom.llm.sanitization import sanitize
+from ledgerloom.llm.stages import files_digest, stored_once
 from ledgerloom.llm.tokenizer import load_tokenizer
-from ledgerloom.storage.scratch import materialize
+from ledgerloom.storage.scratch import temporary_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each one's result written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each one's result written as Parquet and read again.
+
+    The results go with the application unless a ``work_dir`` keeps them. A later call on the same
+    input files then starts at the first unfinished stage; other files start a new run.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    if work_dir:
+        folder = f"{work_dir}/run-{files_digest(docs, read_table(spark, sf_dir, 'benchmark'))}"
+    else:
+        folder = temporary_path(spark)
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
