@@ -7,6 +7,7 @@ import corpus_pipeline
 from ledgerloom.llm.tokenizer import load_tokenizer, pack_ids
 from ledgerloom.session import literal_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, tuples
+from tests.support import Stopped
 
 TEST_ITEM = f"{prose('question', 25)}? {prose('answer', 5)}."
 
@@ -49,6 +50,33 @@ def test_every_stage_takes_odd_and_empty_tables(spark, corpus_dir, name, stage,
     assert name == "packing" or result.dtypes == docs.dtypes
 
 
+def test_a_stopped_run_resumes_and_new_files_start_another(spark, tmp_path, monkeypatch):
+    folder, work_dir, calls = str(tmp_path), str(tmp_path / "work"), []
+
+    def stage_named(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise Stopped
+            return docs
+
+        return name, stage
+
+    def land(table, doc_id):
+        documents(spark, [(doc_id, "text")]).write.parquet(f"{folder}/{table}.parquet", "append")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_named("first"), stage_named("second")])
+    land("benchmark", 0)
+    land("documents", 1)
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, work_dir)
+    (next((tmp_path / "work").iterdir()) / "second" / "attempt-half-written").mkdir(parents=True)
+    assert tuples(corpus_pipeline.run(spark, folder, work_dir), "doc_id") == [(1,)]
+    assert calls == ["first", "second", "second"]
+    land("documents", 2)
+    assert tuples(corpus_pipeline.run(spark, folder, work_dir), "doc_id") == [(1,), (2,)]
+
+
 def test_hiding_personal_data_updates_the_length(spark, corpus_dir):
     docs = documents(spark, [(1, "to someone@mail.test")]).withColumn("n_chars", F.lit(20))
     hidden = corpus_pipeline.hide_personal_data(spark, docs, corpus_dir)
