@@ -100,6 +100,7 @@ class Relationship(Check):
         found = counts.join(keys.withColumn("found", F.lit(True)), self.column, "left")
         return found.where(F.col("found").isNull())
 
+
 CHECKS = (
     NotNull(SILVER, "bank_code"),
     AcceptedValues(SILVER, "bank_code", BANK_CODES),
