@@ -31,12 +31,30 @@ WORDINGS: dict[str, tuple[str, ...]] = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License. You may obtain a copy of the License at",
     ),
+    "BSL-1.0": (
+        "SPDX-License-Identifier: BSL-1.0",
+        "Distributed under the Boost Software License, Version 1.0.",
+    ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": (
+        "SPDX-License-Identifier: CC0-1.0",
+        "Dedicated to the public domain under CC0 1.0 Universal.",
+    ),
+    "EPL-2.0": (
+        "SPDX-License-Identifier: EPL-2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0 which is available at",
+    ),
+    "EUPL-1.2": (
+        "SPDX-License-Identifier: EUPL-1.2",
+        "Licensed under the European Union Public Licence (EUPL), version 1.2.",
+    ),
     "GPL-2.0": _gnu("GNU General Public License", "GPL", "2"),
     "GPL-3.0": _gnu("GNU General Public License", "GPL", "3"),
     "ISC": (
@@ -50,6 +68,7 @@ WORDINGS: dict[str, tuple[str, ...]] = {
     RIGHTS_RESERVED: ("All rights reserved.",),
     "LicenseRef-BSD": (
         "Licensed under the BSD License.",
+        "SPDX-License-Identifier: BSD-2-Clause",
         "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
@@ -65,6 +84,7 @@ WORDINGS: dict[str, tuple[str, ...]] = {
     ),
     "MPL-2.0": (
         "SPDX-License-Identifier: MPL-2.0",
+        "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
         "copy of the MPL was not distributed with this file, You can obtain one at",
     ),

@@ -79,5 +79,16 @@ def test_every_built_in_wording_finds_its_own_licence(spark):
     assert all(row.path == row.license for row in scan(spark, rows).collect())
 
 
+def test_notices_in_other_words_find_their_licence(spark):
+    notices = {
+        "MIT": "Released under the MIT License.",
+        "MPL-2.0": "This file is licensed under the Mozilla Public License 2.0.",
+        "EPL-2.0": "Provided under the terms of the Eclipse Public License, version 2.0.",
+        "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-only",
+    }
+    found = scan(spark, [(0, *notice) for notice in notices.items()])
+    assert tuples(found, "path", "license") == tuples([(name, name) for name in notices])
+
+
 def test_no_rows_give_no_rows(spark):
     assert scan(spark, []).count() == 0
