@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import year_month
 from ledgerloom.functions.text import wording
 from ledgerloom.models.silver import EXPENSE, INCOME, expense_amount, income_amount
-from ledgerloom.operators.frames import numbered_in_ranges
+from ledgerloom.operators.frames import numbered_in_ranges, splittable
 from ledgerloom.storage.scratch import materialize
 
 # The spread of log amounts assumed before any is seen, and how many movements it counts for.
@@ -50,8 +50,8 @@ def rank_unusual(silver: DataFrame, unexplained: DataFrame) -> DataFrame:
     share = F.least(F.col("amount").cast("double") / F.abs("net_flow"), F.lit(1.0))
     scored = (
         movements.join(months, [*_MONTH, "movement_type"])
-        .join(habits, _HABIT)
-        .join(holders, _HOLDER)
+        .join(splittable(habits), _HABIT)
+        .join(splittable(holders), _HOLDER)
         .withColumns({name: F.round(score, 3) for name, score in _scores().items()})
         .select(
             *_MONTH,

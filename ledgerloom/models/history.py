@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models import transfers
 from ledgerloom.models.silver import IDENTITY, movement_type
+from ledgerloom.operators.frames import splittable
 
 
 def type_history(rows: DataFrame) -> DataFrame:
@@ -35,6 +36,6 @@ def type_history(rows: DataFrame) -> DataFrame:
     )
     return (
         transfers.with_signature(movements)
-        .join(matches, transfers.SIGNATURE, "left")
+        .join(splittable(matches), transfers.SIGNATURE, "left")
         .select("holder_id", "row_hash", F.inline(periods))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.banks import BANK_CODES
 from ledgerloom.functions.dates import day_block, day_blocks
+from ledgerloom.operators.frames import splittable
 
 MAX_LAG_DAYS = 7
 DEBIT, CREDIT = "debit", "credit"
@@ -65,7 +66,7 @@ def flag_transfers(movements: DataFrame) -> DataFrame:
     matched = first_partners(movements, F.lit(True)).select(SIGNATURE).distinct()
     return (
         with_signature(movements)
-        .join(matched.withColumn("matched", F.lit(True)), SIGNATURE, "left")
+        .join(splittable(matched).withColumn("matched", F.lit(True)), SIGNATURE, "left")
         .select(*movements.columns, F.col("matched").isNotNull().alias("is_transfer"))
     )
 

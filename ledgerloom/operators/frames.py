@@ -21,6 +21,15 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """A summary by some key, such that Spark can split hot keys when it is joined back on that key.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. An aggregate
+    is already partitioned by its key, so all rows of a hot key would meet it in one task.
+    """
+    return summary.hint("rebalance")
+
+
 def top_per_group(
     rows: DataFrame,
     group: Sequence[str],

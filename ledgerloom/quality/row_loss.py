@@ -7,7 +7,7 @@ from ledgerloom.functions.amounts import or_zero, total
 from ledgerloom.models.bronze import filter_cause
 from ledgerloom.models.canonical import fingerprinted, typed_rows
 from ledgerloom.models.silver import copy_details
-from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.frames import splittable, union_all
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.storage.scratch import materialize
 
@@ -35,7 +35,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
     surplus = F.col("count") - (F.col("copy") == F.col("kept")).cast("int")
     repeated = (
-        variants.join(variants.groupBy(key).agg(F.max("copy").alias("kept")), key)
+        variants.join(splittable(variants.groupBy(key).agg(F.max("copy").alias("kept"))), key)
         .withColumns({"cause": F.lit("repeated"), "copies": surplus})
         .where(F.col("copies") > 0)
     )

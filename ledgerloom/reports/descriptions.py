@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.keywords import KEYWORD_SETS, any_of
 from ledgerloom.functions.text import wording
 from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.frames import splittable
 from ledgerloom.operators.near_texts import one_edit_links
 from ledgerloom.storage.scratch import materialize
 
@@ -47,4 +48,4 @@ def families(movements: DataFrame) -> DataFrame:
     names = members.groupBy("family").agg(
         most_used.alias("family_name"), F.count("*").alias("family_size")
     )
-    return members.join(names, "family").drop("family")
+    return members.join(splittable(names), "family").drop("family")

@@ -10,6 +10,7 @@ from ledgerloom.functions.keywords import Keywords
 from ledgerloom.operators.band_join import Band, Ratio, band_join
 from ledgerloom.operators.band_totals import band_totals, extreme_amounts
 from ledgerloom.operators.chains import chain_ends
+from ledgerloom.operators.frames import splittable
 from ledgerloom.reports import cycles
 from ledgerloom.storage.scratch import materialize
 
@@ -103,7 +104,7 @@ def placement_returns(movements: DataFrame) -> DataFrame:
         .groupBy(point)
         .agg(F.min(F.struct(off_term, "credit_date", "best.*")).alias("best"))
     )
-    return placed.join(best, point, "left").select(
+    return placed.join(splittable(best), point, "left").select(
         "holder_id", "debit_hash", "debit_date", "debit_amt", "best.credit_date", "best.credit_amt"
     )
 
@@ -118,7 +119,7 @@ def reinvestment_chains(movements: DataFrame) -> DataFrame:
         .groupBy(point)
         .agg(F.min(F.struct("debit_date", "best.debit_hash"))["debit_hash"].alias("next_hash"))
     )
-    linked = materialize(placed.join(successors, point, "left"))
+    linked = materialize(placed.join(splittable(successors), point, "left"))
 
     def node(row_hash: str) -> Column:
         filled = F.col(row_hash).isNotNull()

@@ -21,6 +21,7 @@ from ledgerloom.models.transfers import (
 from ledgerloom.operators.band_join import Band, Ratio
 from ledgerloom.operators.band_totals import band_totals
 from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.frames import splittable
 from ledgerloom.operators.leg_matching import match_one_to_one
 from ledgerloom.storage.scratch import materialize
 
@@ -78,7 +79,7 @@ def groups(movements: DataFrame) -> DataFrame:
         (F.count("*") > 2).alias("is_ambiguous"),
     )
     labelled = members.select("component", "holder_id", "row_hash")
-    return labelled.join(sizes, "component").drop("component")
+    return labelled.join(splittable(sizes), "component").drop("component")
 
 
 def one_to_one(movements: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def near_misses(silver: DataFrame, band: Band = NEAR_MISS) -> DataFrame:
         .groupBy(point)
         .agg(F.sum("partners").alias("candidates"), F.min(closeness).alias("best"))
     )
-    return income.join(candidates, point).select(
+    return income.join(splittable(candidates), point).select(
         "holder_id",
         "credit_hash",
         "credit_bank",

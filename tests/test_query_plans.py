@@ -11,6 +11,7 @@ from ledgerloom.models import queries as models
 from ledgerloom.models import silver
 from ledgerloom.models.canonical import canonical
 from ledgerloom.models.tables import SILVER
+from ledgerloom.models.transfers import flag_transfers
 from ledgerloom.operators.hot_keys import Split
 from ledgerloom.plans import build, load
 from ledgerloom.plans import queries as plans
@@ -136,3 +137,21 @@ def test_listing_landed_workbooks_decodes_none(spark, tmp_path, plan_of):
 
 def test_listing_pending_workbooks_reads_no_cells(spark, small_dir, plan_of):
     assert "sheets" not in plan_of(plans.pending_workbooks(spark, small_dir))
+
+
+def test_equal_movements_of_a_hot_holder_meet_their_flag_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    movements = session.range(0, 20_000, 1, 4).selectExpr(
+        "id",
+        "id div 19000 AS holder_id",
+        "if(id = 0, 'bbva', 'itau') AS bank_code",
+        "date_add(DATE '2024-01-01', int(id div 19500)) AS transaction_date",
+        "decimal(if(id = 0, 5, 0)) AS debit_amount",
+        "decimal(if(id = 0, 0, 5)) AS credit_amount",
+    )
+    flagged = flag_transfers(movements)
+    assert sum(row.is_transfer for row in flagged.collect()) == 19_000
+    assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
