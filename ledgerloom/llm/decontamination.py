@@ -66,8 +66,9 @@ def drop_contaminated(
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
     digest = unused_name(docs, "digest")
     leaks = _search(docs, text_digest("text"), items, search).select(F.col("key").alias(digest))
+    leaks = materialize(leaks.distinct())
     doubtful, clean = split_by_keys(docs.withColumn(digest, text_digest("text")), leaks, [digest])
-    return clean.unionByName(doubtful.join(leaks.distinct(), digest, "left_anti")).drop(digest)
+    return clean.unionByName(doubtful.join(leaks, digest, "left_anti")).drop(digest)
 
 
 def as_completion_items(passages: DataFrame) -> DataFrame:

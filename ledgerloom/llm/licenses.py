@@ -56,7 +56,8 @@ def scan_licenses(
     notices = scanned.select("file", F.explode("notices").alias("text"))
     notices = notices.withColumn("notice", text_digest("text"))
     matches = _closest_templates(notices.select("notice", "text").distinct(), templates, min_cosine)
-    own = notices.join(matches, "notice").groupBy("file").agg(F.min("match").alias("match"))
+    own = notices.join(materialize(matches), "notice")
+    own = own.groupBy("file").agg(F.min("match").alias("match"))
     judged = materialize(scanned.drop("notices").join(own, "file", "left"))
 
     declares = F.col("match").isNotNull() | F.col("is_license_file")
@@ -66,7 +67,7 @@ def scan_licenses(
         .when(declares, "header")
         .when(F.col("above").isNotNull(), "inherited")
     )
-    return judged.join(_nearest_declarations(judged), "directory", "left").select(
+    return judged.join(materialize(_nearest_declarations(judged)), "directory", "left").select(
         "doc_id",
         "path",
         source["license"].alias("license"),

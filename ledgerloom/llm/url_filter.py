@@ -121,7 +121,7 @@ def judge_urls(
     unmatched = F.when(F.col(address) == "", BLOCK).otherwise(default)
     verdict = F.coalesce(F.col(winner)["action"], unmatched)
     return (
-        pages.join(winners, address, "left")
+        pages.join(materialize(winners), address, "left")
         .withColumns({"rule": F.col(winner)["rule"], "verdict": verdict})
         .drop(address, winner)
     )
