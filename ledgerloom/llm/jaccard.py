@@ -190,9 +190,9 @@ def _twins(rows: DataFrame) -> DataFrame:
     pattern = F.struct("n_shingles", F.xxhash64(F.sort_array("columns")), F.col("pivots")[0])
     rows = rows.where(F.size("homes") > 0).select("row", "copies", pattern.alias("pattern"))
     families = rows.groupBy("pattern").agg(
-        F.min("row").alias("root"), F.sum("copies").alias("all_copies")
+        F.min("row").alias("root"), F.sum("copies").alias("all_copies"), F.count("*").alias("size")
     )
-    return rows.join(families, "pattern").where("all_copies > copies").drop("pattern")
+    return rows.join(materialize(families.where("size > 1")), "pattern").drop("pattern", "size")
 
 
 def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
@@ -200,7 +200,7 @@ def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
     found = links.groupBy(F.col("row").alias("root")).agg(F.sum("links").alias("found"))
     inherited = F.coalesce(F.when(F.col("row") != F.col("root"), F.col("found")), F.lit(0))
     own = F.col("all_copies") - F.col("copies") + inherited
-    return twins.join(found, "root", "left").select("row", "root", own.alias("links"))
+    return twins.join(materialize(found), "root", "left").select("row", "root", own.alias("links"))
 
 
 def _find_links(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -242,7 +242,7 @@ def _label(texts: DataFrame, links: DataFrame) -> DataFrame:
         .join(texts.select("row", "first_id"), "row")
     )
     seniority = F.struct(F.col("first_id").isNull(), "first_id", "row")
-    leaders = nodes.groupBy("component").agg(F.min(seniority).alias("leader"))
+    leaders = materialize(nodes.groupBy("component").agg(F.min(seniority).alias("leader")))
     labels = nodes.join(leaders, "component").select("row", "links", "leader")
     return texts.join(labels, "row", "left").select(
         "digest",

@@ -8,6 +8,8 @@ A pair belongs to the first block that has both rows and is a home to one of the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.storage.scratch import materialize
+
 # The first home of more strips than this is crowded, and its rows are tried in so many tiles each.
 _CROWDED_STRIPS = 4
 _TRIALS = 2
@@ -35,7 +37,7 @@ def all_tiles(rows: DataFrame, load: Column) -> DataFrame:
         _strips(inner_load).alias("inner_strips"),
         _strips(F.max("load") - inner_load).alias("outer_strips"),
     )
-    blocks = blocks.where((F.col("members") > 1) & (F.col("outer_strips") > 0))
+    blocks = materialize(blocks.where((F.col("members") > 1) & (F.col("outer_strips") > 0)))
 
     is_inner, draw = F.array_contains(_circles(), F.col("circle")), F.xxhash64("row")
     outer_strips, inner_strips = F.col("outer_strips"), F.col("inner_strips")
@@ -59,7 +61,7 @@ def trial_tiles(rows: DataFrame, load: Column) -> DataFrame:
     strips = F.col("strips")
     draws = (n * strips + F.pmod(F.xxhash64("row", F.lit(n)), strips) for n in range(_TRIALS))
     paired = (
-        placed.join(crowded.where(strips > _CROWDED_STRIPS), "block")
+        placed.join(materialize(crowded.where(strips > _CROWDED_STRIPS)), "block")
         .withColumn("strip", F.explode(F.array(*draws)))
         .withColumn("partner", F.col("strip"))
     )
