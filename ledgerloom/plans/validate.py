@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import CENT, total
 from ledgerloom.models import gold, tables
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.plans.build import MODELS, Model
 from ledgerloom.quality import checks
 from ledgerloom.quality.reconcile import Outcome
 from ledgerloom.session import in_parallel, literal_table
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -78,9 +80,50 @@ def validation_report(spark: SparkSession, results: Sequence[Validation]) -> Dat
 
 
 def _compare(stored: DataFrame, expected: DataFrame, key: Sequence[str]) -> tuple[int, ...]:
-    """Stored, expected, missing, extra and changed rows. A key's second stored row is extra."""
+    """Stored, expected, missing, extra and changed rows. A key's second stored row is extra.
+
+    Every row enters the checksum of its holder, or of its holder's quarter if it is dated. Only
+    the rows of groups that disagree are then shuffled and compared key by key.
+    """
     amounts = [name for name in expected.columns if name.startswith(("income_", "expense_"))]
     exact = [n for n in expected.columns if n.endswith(("_count", "movement_type", "ingested_at"))]
+    compared = [*key, *amounts, *exact]
+    group = {"owner": F.col("holder_id" if "holder_id" in key else key[0])}
+    if all("transaction_date" in rows.columns for rows in (stored, expected)):
+        group["period"] = F.trunc("transaction_date", "quarter")
+    both = union_all(
+        rows.withColumns(group).select(*compared, *group, F.lit(side).alias("is_stored"))
+        for rows, side in ((stored, True), (expected, False))
+    )
+    groups = materialize(_checksums(both, compared, list(group)))
+    stored_rows, expected_rows, disagreeing = groups.agg(
+        total("stored"), total("expected"), F.count_if(~F.col("agrees"))
+    ).first()
+    if not disagreeing:
+        return stored_rows, expected_rows, 0, 0, 0
+    doubtful = possibly_among(both, groups.where(~F.col("agrees")), list(group))
+    return stored_rows, expected_rows, *_differences(doubtful, key, amounts, exact)
+
+
+def _checksums(both: DataFrame, compared: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Per group, its stored and expected rows and whether the sum of their hashes ``agrees``."""
+    is_stored = F.col("is_stored")
+    # The hash skips nulls, so their places are hashed too. Its halves add up without overflow.
+    digest = F.xxhash64(*compared, *map(F.isnull, compared))
+    halves = F.shiftright(digest, 32), digest.bitwiseAND(2**32 - 1)
+    high, low = (F.sum(F.when(is_stored, half).otherwise(-half)) for half in halves)
+    stored, expected = F.count_if(is_stored), F.count_if(~is_stored)
+    return both.groupBy(*group).agg(
+        stored.alias("stored"),
+        expected.alias("expected"),
+        ((stored == expected) & (high == 0) & (low == 0)).alias("agrees"),
+    )
+
+
+def _differences(
+    both: DataFrame, key: Sequence[str], amounts: Sequence[str], exact: Sequence[str]
+) -> tuple[int, ...]:
+    """Missing, extra and changed rows."""
     is_stored = F.col("is_stored")
 
     def sides(name: str) -> tuple[Column, Column]:
@@ -91,20 +134,13 @@ def _compare(stored: DataFrame, expected: DataFrame, key: Sequence[str]) -> tupl
         F.coalesce(F.abs(old - new) >= CENT, ~old.eqNullSafe(new))
         for old, new in map(sides, amounts)
     ]
-    both = [
-        rows.select(*key, *amounts, *exact, F.lit(rows is stored).alias("is_stored"))
-        for rows in (stored, expected)
-    ]
-    keys = union_all(both).groupBy(*key)
-    keys = keys.agg(
+    keys = both.groupBy(*key).agg(
         F.count_if(is_stored).alias("stored"),
         F.count_if(~is_stored).alias("expected"),
         reduce(or_, differences, F.lit(False)).alias("differs"),
     )
     surplus = F.col("stored") - F.col("expected")
     return keys.agg(
-        total("stored"),
-        total("expected"),
         total(-surplus, surplus < 0),
         total(surplus, surplus > 0),
         F.count_if(F.col("differs") & (F.least("stored", "expected") > 0)),
