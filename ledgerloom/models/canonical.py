@@ -43,6 +43,23 @@ _FINGERPRINT_FIELDS = (
     "credit_amount",
 )
 
+# What the lines of a statement share comes first, where it compresses as one run in a shuffle.
+_DATED_COLUMNS = (
+    "holder_id",
+    "ingested_at",
+    "bank_code",
+    "source_stream",
+    "source_file",
+    "account_id_raw",
+    "reference_number",
+    "description",
+    "value_date",
+    "transaction_date",
+    "signed_credit",
+    "signed_debit",
+    "balance_amount",
+)
+
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Unified raw rows with dates and signed amounts parsed; unreadable values are null."""
@@ -59,12 +76,22 @@ def fingerprinted(typed: DataFrame) -> DataFrame:
     ).withColumn("row_hash", _fingerprint())
 
 
-def canonical(raw: DataFrame) -> DataFrame:
-    """The dated bronze rows in one typed schema, repeats included."""
+def dated_rows(raw: DataFrame) -> DataFrame:
+    """The dated bronze rows at their smallest: parsed, and not yet fingerprinted."""
     dated = typed_rows(bronze_rows(raw)).where(F.col("transaction_date").isNotNull())
+    return dated.selectExpr(*_DATED_COLUMNS)
+
+
+def as_canonical(dated: DataFrame) -> DataFrame:
+    """``dated_rows`` in the schema of ``canonical``."""
     return fingerprinted(dated).selectExpr(*CANONICAL_COLUMNS)
 
 
+def canonical(raw: DataFrame) -> DataFrame:
+    """The dated bronze rows in one typed schema, repeats included."""
+    return as_canonical(dated_rows(raw))
+
+
 def may_mention(*sets: Keywords) -> Column:
     """A filter on ``canonical`` rows that keeps every copy of a movement that the sets would find.
 

@@ -10,7 +10,7 @@ from ledgerloom.banks import bank_by_code
 from ledgerloom.functions.amounts import or_zero
 from ledgerloom.functions.dates import in_month
 from ledgerloom.models import transfers
-from ledgerloom.models.canonical import CANONICAL_COLUMNS, canonical
+from ledgerloom.models.canonical import CANONICAL_COLUMNS, as_canonical, dated_rows
 from ledgerloom.operators.hot_keys import Split, split_hot
 from ledgerloom.storage.scratch import materialize
 
@@ -116,7 +116,8 @@ def classified(rows: Split) -> DataFrame:
 
 def build_silver(raw: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     """The silver table for unified raw rows, less those ``DETAILS`` that are not wanted."""
-    return classified(by_holder(raw).map(lambda part: canonical(part).drop(*without)))
+    dated = split_hot(raw, "holder_id", shrink=dated_rows)
+    return classified(dated.map(lambda part: as_canonical(part).drop(*without)))
 
 
 def by_holder(rows: DataFrame) -> Split:

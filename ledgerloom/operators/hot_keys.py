@@ -27,27 +27,37 @@ class Split(NamedTuple):
         return Split(step(self.ordinary), None if self.hot is None else step(self.hot))
 
 
-def split_hot(rows: DataFrame, key: str) -> Split:
+def split_hot(
+    rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Split:
     """Split off the keys that would fill over half a partition and have enough rows to matter.
 
     Finding them reads only the key column, and there can be no more than two per partition.
+    Both parts pass through ``shrink``, a row-by-row step that keeps the key. It runs before the
+    shuffle, except on a table so small that a single task may be reading all of it.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS))
     counts = rows.rollup(key).count().where(F.col("count") > min_rows)
     largest = counts.orderBy(F.desc("count")).limit(2 * _max_partitions(spark) + 1).collect()
     if not largest:
-        return Split(rows.repartition(key), None)
+        return Split(shrink(rows.repartition(key)), None)
 
     # The rollup's grand total sorts first.
     total = largest[0]["count"]
     partitions = _partitions_for(spark, total)
     limit = total / partitions / 2
     hot = [value for value, count in largest if value is not None and count > limit]
+
+    def gathered(part: DataFrame) -> DataFrame:
+        if total <= _ROWS_PER_TASK:
+            return shrink(part.repartition(partitions, key))
+        return shrink(part).repartition(partitions, key)
+
     if not hot:
-        return Split(rows.repartition(partitions, key), None)
+        return Split(gathered(rows), None)
     is_hot = F.col(key).isNotNull() & F.col(key).isin(hot)
-    return Split(rows.where(~is_hot).repartition(partitions, key), rows.where(is_hot))
+    return Split(gathered(rows.where(~is_hot)), shrink(rows.where(is_hot)))
 
 
 def _max_partitions(spark: SparkSession) -> int:

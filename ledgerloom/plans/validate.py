@@ -6,15 +6,16 @@ arose and not in everything downstream.
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import CENT, total
-from ledgerloom.models import gold, tables
+from ledgerloom.models import gold, silver, tables
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.plans.build import MODELS, Model
@@ -26,6 +27,8 @@ from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_NOT_COMPARED = [name for name in silver.DETAILS if name != "ingested_at"]
+
 
 class Validation(NamedTuple):
     """How a stored model compares with its definition. After an ``ERROR`` the counts are null."""
@@ -42,17 +45,27 @@ class Validation(NamedTuple):
 
 def validate(warehouse: Warehouse, raw: DataFrame) -> list[Validation]:
     """Validate every model, whatever is found in the others and even if one cannot be read."""
-
-    def source_of(model: Model) -> DataFrame:
-        # These are defined on the facts; that a build adds them up from the months is a shortcut.
-        if model.table in (tables.QUARTERLY, tables.SEMESTER, tables.YEARLY):
-            return gold.monthly_cashflow(warehouse.read(tables.FACT))
-        return warehouse.read(model.source) if model.source else raw
+    summing = Lock()
+
+    @cache
+    def months_of_facts() -> DataFrame:
+        return materialize(gold.monthly_cashflow(warehouse.read(tables.FACT)))
+
+    def expected(model: Model) -> DataFrame:
+        # Details travel as one struct, from which Spark cannot prune those that nothing reads.
+        if model.table == tables.SILVER:
+            return silver.build_silver(raw, without=_NOT_COMPARED)
+        # These are defined on the facts; that a build adds some up from the months is a shortcut.
+        if model.table in (tables.MONTHLY, tables.QUARTERLY, tables.SEMESTER, tables.YEARLY):
+            with summing:
+                months = months_of_facts()
+            return months if model.table == tables.MONTHLY else model.compute(months)
+        return model.compute(warehouse.read(model.source) if model.source else raw)
 
     def run(model: Model) -> Validation:
         table = model.table
         try:
-            sizes = _compare(warehouse.read(table), model.compute(source_of(model)), model.key)
+            sizes = _compare(warehouse.read(table), expected(model), model.key)
             _, results = checks.check_table(warehouse.read, table)
         except Exception:
             logger.exception("%s could not be validated", table)

@@ -1,12 +1,16 @@
 """How much jobs shuffle and write. All rows here are made up for the tests."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from uuid import uuid4
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import hot_keys
 from ledgerloom.plans import validate
+from tests.support import assert_same, raw_row, rebuilt_silver, write_raw
 
 
 @contextmanager
@@ -47,3 +51,28 @@ def test_validation_shuffles_only_the_quarters_that_disagree(spark):
         sizes = validate._compare(stored, expected, ["row_hash", "holder_id"])
     assert tuple(sizes) == (7301, 7300, 2, 3, 1)
     assert 0 < volume["rows"] < 1000
+
+
+@pytest.fixture(scope="module")
+def history():
+    return [
+        raw_row("itau", day, f"{day * 37 + holder}.25", ref=str(day * 7919), holder_id=holder)
+        for holder in range(10)
+        for day in range(300)
+    ]
+
+
+@pytest.fixture(scope="module")
+def history_dir(tmp_path_factory, history):
+    return write_raw(tmp_path_factory.mktemp("history"), *history)
+
+
+def test_a_large_table_is_parsed_before_it_is_shuffled(
+    spark, skewed_spark, awkward_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(hot_keys, "_ROWS_PER_TASK", 10)
+    rows = rebuilt_silver(skewed_spark, awkward_dir)
+    rows.explain("formatted")
+    exchanged = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
+    assert exchanged and not any("_text" in columns for columns in exchanged)
+    assert_same(rows, rebuilt_silver(spark, awkward_dir))
