@@ -22,7 +22,7 @@ class Keywords:
         """Whether the text has one of the words or prefixes; null for a null text."""
         branches = [f"(?is:{_pattern(word)})" for word in self.words]
         branches += [rf"\A{re.escape(prefix)}" for prefix in self.prefixes]
-        return F.rlike(text, F.lit("|".join(branches)))
+        return F.rlike(text, F.lit(f"{_possible_start(self.words)}(?:{'|'.join(branches)})"))
 
 
 # The banks' wording for investments and retentions, one set for each report that looks for it.
@@ -53,6 +53,15 @@ def any_of(*sets: Keywords) -> Keywords:
     )
 
 
+def _possible_start(words: tuple[str, ...]) -> str:
+    """A look at two characters that spares trying every word at most places in a text."""
+    plain = [word for word in words if "%" not in word]
+    if not plain or min(map(len, plain)) < 2:
+        return ""
+    first, second = (re.escape("".join(sorted({word[n] for word in plain}))) for n in (0, 1))
+    return rf"(?=(?i:[{first}][{second}])|\A)"
+
+
 def _pattern(word: str) -> str:
     parts = [re.escape(part) for part in word.split("%")]
     if len(parts) == 1:

@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from ledgerloom.banks import ITAU
+from ledgerloom.functions import keywords
 from ledgerloom.models import tables
-from ledgerloom.models.silver import restrict
+from ledgerloom.models.silver import IDENTITY, restrict
 from ledgerloom.quality import reconcile
 from ledgerloom.reports import cycles, imbalance, investments
 from ledgerloom.session import in_parallel
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,6 +23,7 @@ def run_audit(
     """Write one bank's audit reports to a new folder and return the conclusions.
 
     The warehouse is only read. Later reports build on the written copies of earlier ones.
+    Descriptions are searched once for all keywords; each report picks its own among those found.
     """
     spark = warehouse.spark
     silver, fact, monthly = map(warehouse.read, (tables.SILVER, tables.FACT, tables.MONTHLY))
@@ -43,22 +46,24 @@ def run_audit(
     )
     report("2_row_flow", row_flow=reconcile.row_flow(raw, silver, fact, monthly, bank))
 
+    any_keyword = keywords.any_of(*keywords.KEYWORD_SETS.values())
+    worded = materialize(movements.where(any_keyword.found_in()).select(*IDENTITY, "description"))
     report(
         "3_exact_cycles",
-        descriptions=investments.descriptions(movements),
+        descriptions=investments.descriptions(worded),
         exact=cycles.exact_cycles(movements),
     )
     report("3_exact_cycles", tally=cycles.exact_tally(movements, written["exact"]))
 
     report(
         "4_keyword_cycles",
-        keyword=cycles.keyword_cycles(movements),
-        monthly_impact=cycles.monthly_impact(movements),
+        keyword=cycles.keyword_cycles(worded),
+        monthly_impact=cycles.monthly_impact(worded),
     )
 
     report(
         "5_deep_cycles",
-        frequency=investments.frequency(movements),
+        frequency=investments.frequency(worded),
         six_month=cycles.six_month_cycles(movements),
         open_ended=cycles.open_ended_cycles(movements),
     )
@@ -66,10 +71,10 @@ def run_audit(
     summary = cycles.deep_summary(movements, written["frequency"], counts, written["open_ended"])
     report("5_deep_cycles", summary=summary)
 
-    months = imbalance.account_months(movements)
+    months = materialize(imbalance.account_months(movements))
     report(
         "6_monthly_imbalance",
-        investments=investments.by_month(movements),
+        investments=investments.by_month(worded),
         recent_months=imbalance.recent_months(months),
         conclusions=imbalance.conclusions(
             months, written["keyword"], written["layers"], written["row_flow"]

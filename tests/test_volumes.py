@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import hot_keys
 from ledgerloom.plans import validate
+from ledgerloom.plans import queries as plans
+from ledgerloom.reports import investments
 from tests.support import assert_same, raw_row, rebuilt_silver, write_raw
 
 
@@ -76,3 +78,12 @@ def test_a_large_table_is_parsed_before_it_is_shuffled(
     exchanged = re.findall(r"\) Exchange\n(.*)", capsys.readouterr().out)
     assert exchanged and not any("_text" in columns for columns in exchanged)
     assert_same(rows, rebuilt_silver(spark, awkward_dir))
+
+
+def test_the_audit_hands_keyword_reports_only_rows_with_a_keyword(spark, tmp_path, monkeypatch):
+    texts = ["COMPRA", "PAGO", "mi Fondo", "DEB. VARIOS 1", "x VTO de LETRA"]
+    searched, frequency = [], investments.frequency
+    monkeypatch.setattr(investments, "frequency", lambda r: searched.append(r) or frequency(r))
+    folder = write_raw(tmp_path, *[raw_row("itau", 0, 5, text=text) for text in texts])
+    plans.full_period_audit(spark, folder)
+    assert {row.description for row in searched[0].collect()} == set(texts[2:])
