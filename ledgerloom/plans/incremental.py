@@ -5,6 +5,7 @@ only turn them into transfers, never back. So only that neighbourhood is looked
 changed rows are written, and the order of batches does not matter.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from ledgerloom.models import gold, silver
 from ledgerloom.models.tables import MONTHLY, MONTHLY_TOTAL, SILVER
 from ledgerloom.models.transfers import MAX_LAG_DAYS
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.prefilter import possibly_among
+from ledgerloom.operators.prefilter import possibly_among, split_by_keys
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Table, Warehouse, stored_month
 
@@ -83,6 +84,20 @@ def silver_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def differences_since(warehouse: Warehouse, batches: Collection[str]) -> DataFrame:
+    """``silver_differences`` of stored silver from its state before the first of these batches.
+
+    Only the account months that were written to since are joined. All others are unchanged.
+    """
+    written = _with_month(warehouse.written_since(SILVER, batches))
+    before = _with_month(warehouse.read_before(SILVER, batches))
+    touched, untouched = split_by_keys(before, written, MONTHLY.key)
+    after = warehouse.read(SILVER, lambda r: possibly_among(_with_month(r), written, MONTHLY.key))
+    differences = silver_differences(touched, after)
+    unchanged = {"previous_type": F.col("movement_type"), "change_kind": F.lit("unchanged")}
+    return differences.union(untouched.withColumns(unchanged).select(differences.columns))
+
+
 def refresh_monthly(warehouse: Warehouse, changes: DataFrame, batch: str) -> DataFrame:
     """Recompute the account months that ``merge_batch`` changed, or all if none is stored yet."""
     if warehouse.exists(MONTHLY):

@@ -172,8 +172,7 @@ def incremental_silver_merge(
     if not warehouse.exists(tables.SILVER):
         warehouse.replace(tables.SILVER, silver.build_silver(raw.where(loaded_before(since))))
     merge = incremental.merge_by_load_month(warehouse, canonical(raw.where(~loaded_before(since))))
-    before = warehouse.read_before(tables.SILVER, merge.batches)
-    return incremental.silver_differences(before, warehouse.read(tables.SILVER))
+    return incremental.differences_since(warehouse, merge.batches)
 
 
 def refresh_monthly_cashflow(

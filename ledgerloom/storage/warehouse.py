@@ -10,7 +10,7 @@ import json
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,6 +144,12 @@ class Warehouse:
         writes = list(takewhile(lambda write: write.batch not in batches, self._required(table)))
         return self._resolve(table, writes) if writes else self.read(table).limit(0)
 
+    def written_since(self, table: Table, batches: Collection[str]) -> DataFrame:
+        """Every version of a row that was written after the state which ``read_before`` gives."""
+        writes = dropwhile(lambda write: write.batch not in batches, self._required(table))
+        paths = [write.path for write in writes]
+        return self._scan(table, paths).drop(_SEQUENCE) if paths else self.read(table).limit(0)
+
     def read_versions(self, table: Table, months: Column | None = None) -> DataFrame:
         """The current rows and those they replaced since the last full copy, with no join."""
         parts = _base_and_batches(self._required(table))

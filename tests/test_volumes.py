@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 from uuid import uuid4
 
 import pytest
@@ -87,3 +88,14 @@ def test_the_audit_hands_keyword_reports_only_rows_with_a_keyword(spark, tmp_pat
     folder = write_raw(tmp_path, *[raw_row("itau", 0, 5, text=text) for text in texts])
     plans.full_period_audit(spark, folder)
     assert {row.description for row in searched[0].collect()} == set(texts[2:])
+
+
+def test_the_report_of_a_merge_shuffles_no_untouched_month(spark, history, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    late = raw_row("bbva", 1, None, "1.25", loaded=datetime(2025, 1, 5))
+    report = plans.incremental_silver_merge(session, write_raw(tmp_path, *history, late))
+    with shuffled(spark) as volume:
+        kinds = Counter(row.change_kind for row in report.collect())
+    assert kinds == {"unchanged": 2999, "reclassified": 1, "inserted": 1}
+    assert volume["rows"] < 300
