@@ -30,6 +30,9 @@ IDENTITY = [
     "credit_amount",
 ]
 
+# The same columns in an order that keeps a statement's rows together, so its lineage stores small.
+_BY_STATEMENT = [*IDENTITY[1:], IDENTITY[0]]
+
 # Carried along into the stored table; no rule or report looks at them.
 INCIDENTALS = (
     "source_file",
@@ -96,7 +99,7 @@ def fold_and_match(rows: Split, *aggregates: Column) -> DataFrame:
     they lie. Hot ones are parsed and folded once, and then matched on keys that keep them spread.
     """
     any_leg = F.bool_or("matched").alias("is_transfer")
-    movements = transfers.flag_legs(rows.ordinary).groupBy(IDENTITY).agg(*aggregates, any_leg)
+    movements = transfers.flag_legs(rows.ordinary).groupBy(_BY_STATEMENT).agg(*aggregates, any_leg)
     if rows.hot is None:
         return movements
     folded = materialize(rows.hot.groupBy(IDENTITY).agg(*aggregates, F.count("*").alias("copies")))

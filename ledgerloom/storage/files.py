@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Parquet options for rows with hex fingerprints, which Snappy cannot shrink and Zstandard halves.
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _COMMIT_MARKER = "_COMMITTED"
 
 

@@ -225,7 +225,7 @@ class Warehouse:
             if folders and not table.come_by_month:
                 stored = stored.hint("rebalance", _MONTH)
             stored = stored.sortWithinPartitions(_MONTH, table.dated_by)
-        stored.write.parquet(path, partitionBy=folders)
+        stored.write.options(**files.DENSE_PARQUET).parquet(path, partitionBy=folders)
         files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", stored.schema.json())
         files.commit(self.spark, path)
         self._register(table, rows.schema)

@@ -4,15 +4,19 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from urllib.parse import urlparse
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.models.tables import SILVER
 from ledgerloom.operators import hot_keys
 from ledgerloom.plans import validate
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import investments
+from ledgerloom.storage.warehouse import Warehouse
 from tests.support import assert_same, raw_row, rebuilt_silver, write_raw
 
 
@@ -99,3 +103,14 @@ def test_the_report_of_a_merge_shuffles_no_untouched_month(spark, history, tmp_p
         kinds = Counter(row.change_kind for row in report.collect())
     assert kinds == {"unchanged": 2999, "reclassified": 1, "inserted": 1}
     assert volume["rows"] < 300
+
+
+def bytes_per_fingerprint(stored):
+    files = [pq.read_metadata(urlparse(path).path) for path in stored.inputFiles()]
+    chunks = [f.row_group(0).column(f.schema.names.index("row_hash")) for f in files if f.num_rows]
+    return sum(chunk.total_compressed_size for chunk in chunks) / stored.count()
+
+
+def test_a_stored_fingerprint_takes_little_more_than_its_sixteen_bytes(spark):
+    stored = Warehouse.temporary(spark).replace(SILVER, typed_movements(spark))
+    assert 16 <= bytes_per_fingerprint(stored) < 20
