@@ -10,7 +10,8 @@ BRONZE = {bank: Table("bronze", bank.table) for bank in BANKS}
 RECEIPTS = Table("bronze", "file_receipts")
 
 # Typed movements. The hash fixes bank and date; as part of the key they let filters through.
-SILVER = Table("silver", "stg_movimientos", ("row_hash", "holder_id", "bank_code", _DATE), _DATE)
+_MOVEMENT = ("row_hash", "holder_id", "bank_code", _DATE)
+SILVER = Table("silver", "stg_movimientos", _MOVEMENT, dated_by=_DATE, written_by_task=True)
 TYPE_HISTORY = Table("silver", "movement_type_history")
 FIRST_SEEN = Table("silver", "first_seen_movements")
 TRANSFER_PAIRS = Table("silver", "transfer_pairs")
@@ -18,7 +19,7 @@ TRANSFER_PAIRS = Table("silver", "transfer_pairs")
 # Facts, dimensions and aggregates.
 DIM_BANK = Table("gold", "dim_bank")
 DIM_DATE = Table("gold", "dim_date")
-FACT = Table("gold", "fact_transactions", dated_by=_DATE, come_by_month=True)
+FACT = Table("gold", "fact_transactions", dated_by=_DATE, written_by_task=True)
 MONTHLY = Table("gold", "agg_monthly_cashflow", key=("holder_id", "year_month", "bank_code"))
 MONTHLY_TOTAL = Table("gold", "agg_monthly_cashflow_total", key=("holder_id", "year_month"))
 QUARTERLY = Table("gold", "agg_quarterly_cashflow")

@@ -47,14 +47,15 @@ class Table:
 
     A batch replaces all stored rows that share a ``key`` with one of its own; without a key it
     is appended. Full copies have a folder for each month of the column ``dated_by``, and files are
-    ordered by it. Rows are shuffled into their months unless they already ``come_by_month``.
+    ordered by it. Rows are shuffled into their months, unless the table is ``written_by_task``:
+    each task then writes its own file for each month, and only compaction gathers them.
     """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
-    come_by_month: bool = False
+    written_by_task: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -222,7 +223,7 @@ class Warehouse:
         folders = [_MONTH] if is_dated and is_whole else []
         if is_dated:
             stored = stored.withColumn(_MONTH, year_month(table.dated_by))
-            if folders and not table.come_by_month:
+            if folders and not (kind == _FULL and table.written_by_task):
                 stored = stored.hint("rebalance", _MONTH)
             stored = stored.sortWithinPartitions(_MONTH, table.dated_by)
         stored.write.options(**files.DENSE_PARQUET).parquet(path, partitionBy=folders)

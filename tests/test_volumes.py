@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.models import queries as models
 from ledgerloom.models.tables import SILVER
 from ledgerloom.operators import hot_keys
 from ledgerloom.plans import validate
@@ -114,3 +115,10 @@ def bytes_per_fingerprint(stored):
 def test_a_stored_fingerprint_takes_little_more_than_its_sixteen_bytes(spark):
     stored = Warehouse.temporary(spark).replace(SILVER, typed_movements(spark))
     assert 16 <= bytes_per_fingerprint(stored) < 20
+
+
+def test_silver_reaches_its_month_folders_in_one_shuffle(spark, history_dir):
+    with shuffled(spark) as volume:
+        stored = models.silver_movements(spark, history_dir)
+    assert len({path.split("/")[-2] for path in stored.inputFiles()}) == 10
+    assert stored.count() == 3000 <= volume["rows"] < 3300
