@@ -102,7 +102,8 @@ def fold_and_match(rows: Split, *aggregates: Column) -> DataFrame:
     movements = transfers.flag_legs(rows.ordinary).groupBy(_BY_STATEMENT).agg(*aggregates, any_leg)
     if rows.hot is None:
         return movements
-    folded = materialize(rows.hot.groupBy(IDENTITY).agg(*aggregates, F.count("*").alias("copies")))
+    folded = rows.hot.groupBy(IDENTITY).agg(*aggregates, F.count("*").alias("copies"))
+    folded = materialize(folded, dense=True)
     return movements.unionByName(transfers.flag_transfers(folded.drop("copies")))
 
 

@@ -48,7 +48,7 @@ def merge_by_load_month(warehouse: Warehouse, arrivals: DataFrame) -> Merge:
     """
     load_month = F.coalesce(dates.year_month("ingested_at"), F.lit("unknown"))
     staged = materialize(
-        arrivals.withColumn("load_month", load_month).sortWithinPartitions("load_month")
+        arrivals.withColumn("load_month", load_month).sortWithinPartitions("load_month"), dense=True
     )
     batches = dict(sorted(staged.groupBy("load_month").agg(_batch_name("load_month")).collect()))
     applied = set(warehouse.applied_batches(SILVER))
@@ -113,7 +113,7 @@ def restate_totals(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     Returns the changed months with their new and their published values. Months are chosen by the
     arrivals and not by the merge's changes, so it does not matter who merged them first.
     """
-    arrivals = materialize(arrivals)
+    arrivals = materialize(arrivals, dense=True)
     merge_batch(warehouse, arrivals, arrivals.agg(_batch_name(F.lit("refresh"))).first()[0])
     reached = arrivals.select("holder_id", _months_in_reach())
     totals = gold.monthly_total(gold.monthly_cashflow(_movements_of(warehouse, reached)))

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.storage.files import TemporaryFolder
+from ledgerloom.storage.files import DENSE_PARQUET, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,17 +36,17 @@ def temporary_path(spark: SparkSession) -> str:
     return TemporaryFolder(spark, _home(spark)).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage, and gives later
     steps column pruning and true sizes. It lasts until the enclosing ``scratch_scope`` or the
-    application ends.
+    application ends. A ``dense`` copy takes less room and a little more time.
     """
     spark = rows.sparkSession
     reader, folder = _scope.get() or (spark, TemporaryFolder(spark, _home(spark)))
     path = f"{folder.path}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**(DENSE_PARQUET if dense else {})).parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
 
 

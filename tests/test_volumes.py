@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.models import queries as models
 from ledgerloom.models.tables import SILVER
 from ledgerloom.operators import hot_keys
-from ledgerloom.plans import validate
+from ledgerloom.plans import incremental, validate
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import investments
 from ledgerloom.storage.warehouse import Warehouse
@@ -122,3 +122,15 @@ def test_silver_reaches_its_month_folders_in_one_shuffle(spark, history_dir):
         stored = models.silver_movements(spark, history_dir)
     assert len({path.split("/")[-2] for path in stored.inputFiles()}) == 10
     assert stored.count() == 3000 <= volume["rows"] < 3300
+
+
+def test_a_refresh_stages_its_arrivals_densely(spark, history_dir, monkeypatch):
+    sizes, merge_batch = [], incremental.merge_batch
+
+    def measured(warehouse, arrivals, batch):
+        sizes.append(bytes_per_fingerprint(arrivals))
+        return merge_batch(warehouse, arrivals, batch)
+
+    monkeypatch.setattr(incremental, "merge_batch", measured)
+    assert plans.refresh_monthly_cashflow(spark, history_dir, datetime(2024, 1, 1)).count() == 100
+    assert 16 <= sizes[0] < 20
