@@ -145,7 +145,8 @@ def rereadable_identities(spark: SparkSession, folder: str) -> DataFrame:
 
 def _computed_once(movements: DataFrame, folder: str, *extra_columns: str) -> DataFrame:
     rows = movements.select(*silver.IDENTITY, *extra_columns)
-    return rows if Warehouse(rows.sparkSession, folder).exists(SILVER) else materialize(rows)
+    is_stored = Warehouse(rows.sparkSession, folder).exists(SILVER)
+    return rows if is_stored else materialize(rows, dense=True)
 
 
 def _require_landed_files(spark: SparkSession, folder: str) -> None:

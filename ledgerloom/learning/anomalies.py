@@ -13,6 +13,7 @@ from ledgerloom.functions.dates import year_month
 from ledgerloom.functions.text import wording
 from ledgerloom.models.silver import EXPENSE, INCOME, expense_amount, income_amount
 from ledgerloom.operators.frames import numbered_in_ranges, splittable
+from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.storage.scratch import materialize
 
 # The spread of log amounts assumed before any is seen, and how many movements it counts for.
@@ -23,6 +24,7 @@ _MIN_USES_FOR_OWN_AMOUNTS = 4
 _HOLDER = ["holder_id", "movement_type"]
 _HABIT = [*_HOLDER, "wording"]
 _MONTH = ["holder_id", "bank_code", "year_month"]
+_SIDE = [*_MONTH, "movement_type"]
 _REASONS = ("amount", "description", "timing")
 
 
@@ -43,14 +45,15 @@ def rank_unusual(silver: DataFrame, unexplained: DataFrame) -> DataFrame:
     )
     holders = movements.groupBy(_HOLDER).agg(_moments().alias("overall"))
     heavy_side = F.when(F.col("net_flow") > 0, EXPENSE).otherwise(INCOME)
-    months = unexplained.select(*_MONTH, heavy_side.alias("movement_type"), "net_flow")
+    months = materialize(unexplained.select(*_MONTH, heavy_side.alias("movement_type"), "net_flow"))
+    # Features are derived anew after the join, which costs less than shuffling them.
+    suspects = _with_features(possibly_among(movements, months, _SIDE).join(months, _SIDE))
 
     scores = [F.col(f"{reason}_score") for reason in _REASONS]
     strongest = F.array_max(F.arrays_zip(F.array(*scores), F.lit(list(_REASONS)).alias("reason")))
     share = F.least(F.col("amount").cast("double") / F.abs("net_flow"), F.lit(1.0))
     scored = (
-        movements.join(months, [*_MONTH, "movement_type"])
-        .join(splittable(habits), _HABIT)
+        suspects.join(splittable(habits), _HABIT)
         .join(splittable(holders), _HOLDER)
         .withColumns({name: F.round(score, 3) for name, score in _scores().items()})
         .select(
@@ -68,7 +71,7 @@ def rank_unusual(silver: DataFrame, unexplained: DataFrame) -> DataFrame:
         )
     )
     priority = F.format_string("%.2e", F.col("score") * F.col("share_of_imbalance"))
-    scored = materialize(scored.withColumn("priority", priority.cast("double")))
+    scored = materialize(scored.withColumn("priority", priority.cast("double")), dense=True)
     ranges = F.struct(-F.col("priority"), F.substring("row_hash", 1, 2))
     return numbered_in_ranges(scored, _MONTH, ranges, "row_hash", rank="review_rank")
 

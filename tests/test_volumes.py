@@ -11,12 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.inputs import rereadable_silver
+from ledgerloom.learning.anomalies import rank_unusual
 from ledgerloom.models import queries as models
 from ledgerloom.models.tables import SILVER
 from ledgerloom.operators import hot_keys
 from ledgerloom.plans import incremental, validate
 from ledgerloom.plans import queries as plans
 from ledgerloom.reports import investments
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 from tests.support import assert_same, raw_row, rebuilt_silver, write_raw
 
@@ -134,3 +137,15 @@ def test_a_refresh_stages_its_arrivals_densely(spark, history_dir, monkeypatch):
     monkeypatch.setattr(incremental, "merge_batch", measured)
     assert plans.refresh_monthly_cashflow(spark, history_dir, datetime(2024, 1, 1)).count() == 100
     assert 16 <= sizes[0] < 20
+
+
+def test_only_movements_of_unexplained_months_are_shuffled_for_ranking(spark, history_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    movements = rereadable_silver(session, history_dir, "description")
+    month = session.range(1).selectExpr(
+        "id AS holder_id", "'itau' AS bank_code", "'2024-02' AS year_month", "5e4 AS net_flow"
+    )
+    with shuffled(spark) as volume:
+        assert len(rank_unusual(movements, materialize(month)).collect()) == 29
+    assert volume["rows"] < 1000
