@@ -19,6 +19,7 @@ from ledgerloom.models.tables import (
     SILVER,
 )
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.prefilter import possibly_among
 from ledgerloom.session import in_parallel, literal_table
 from ledgerloom.storage.warehouse import Table, Warehouse
 
@@ -58,7 +59,10 @@ class NotNull(Check):
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """No value comes twice among rows that agree in ``within``. Failures are values."""
+    """No value comes twice among rows that agree in ``within``. Failures are values.
+
+    Hashes are counted first, as they shuffle small. Values whose hash repeats are counted exactly.
+    """
 
     within: tuple[str, ...] = ()
 
@@ -66,7 +70,11 @@ class Unique(Check):
     counts_rows = False
 
     def offenders(self, read: TableReader) -> DataFrame:
-        counts = self._value_counts(read, F.col(self.column).isNotNull(), *self.within)
+        filled = F.col(self.column).isNotNull()
+        rows = read(self.table).withColumn("_digest", F.xxhash64(*self.within, self.column))
+        repeated = rows.where(filled).groupBy("_digest").count().where(F.col("count") > 1)
+        suspects = possibly_among(rows, repeated, ["_digest"])
+        counts = self._value_counts(lambda _: suspects, filled, *self.within)
         return counts.where(F.col("bad_rows") > 1)
 
 

@@ -18,6 +18,7 @@ from ledgerloom.models.tables import SILVER
 from ledgerloom.operators import hot_keys
 from ledgerloom.plans import incremental, validate
 from ledgerloom.plans import queries as plans
+from ledgerloom.quality.checks import Unique
 from ledgerloom.reports import investments
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
@@ -149,3 +150,13 @@ def test_only_movements_of_unexplained_months_are_shuffled_for_ranking(spark, hi
     with shuffled(spark) as volume:
         assert len(rank_unusual(movements, materialize(month)).collect()) == 29
     assert volume["rows"] < 1000
+
+
+def test_uniqueness_is_checked_without_shuffling_every_value(spark):
+    rows = typed_movements(spark)
+    other_holder = rows.where("id = 9").withColumn("holder_id", F.lit(99))
+    rows = rows.union(rows.where("id < 2")).union(other_holder)
+    with shuffled(spark) as volume:
+        found = Unique(SILVER, "row_hash", ("holder_id",)).offenders(lambda _: rows).collect()
+    assert [row.bad_rows for row in found] == [2, 2]
+    assert volume["bytes"] < 24 * 7300
