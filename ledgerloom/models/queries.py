@@ -70,12 +70,11 @@ def fact_transactions(
 ) -> DataFrame:
     """Store the fact table, and the two dimensions that its keys are checked against."""
     warehouse = Warehouse(spark, warehouse_dir)
-    star = {
-        tables.DIM_BANK: gold.dim_bank(spark),
-        tables.DIM_DATE: gold.dim_date(read_movements(spark, data_dir)),
-        tables.FACT: gold.fact_transactions(read_silver(spark, data_dir, without=())),
-    }
-    warehouse.replace_all(star)
+    movements = read_silver(spark, data_dir, without=())
+    facts = warehouse.replace(tables.FACT, gold.fact_transactions(movements))
+    warehouse.replace_all(
+        {tables.DIM_BANK: gold.dim_bank(spark), tables.DIM_DATE: gold.dim_date(facts)}
+    )
     return as_doubles(verified(warehouse, tables.FACT))
 
 

@@ -160,3 +160,10 @@ def test_uniqueness_is_checked_without_shuffling_every_value(spark):
         found = Unique(SILVER, "row_hash", ("holder_id",)).offenders(lambda _: rows).collect()
     assert [row.bad_rows for row in found] == [2, 2]
     assert volume["bytes"] < 24 * 7300
+
+
+def test_the_calendar_of_the_facts_needs_no_shuffle_of_its_own(spark, history_dir):
+    with shuffled(spark) as volume:
+        facts = models.fact_transactions(spark, history_dir)
+    # The rows are shuffled once to be matched, and their ids once to be checked.
+    assert 2 <= volume["rows"] / facts.count() < 3
