@@ -4,6 +4,8 @@ Movements are summed to days or months before any window, so a window's partitio
 calendar and not by a holder's traffic.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from ledgerloom.functions import dates
 from ledgerloom.functions.amounts import or_zero, total
 from ledgerloom.models.silver import TRANSFER, expense_amount, income_amount, is_type
 from ledgerloom.operators.frames import top_per_group
+from ledgerloom.storage.scratch import materialize
 
 BALANCED_LIMIT = 1_000
 RECENT_MONTHS = 12
@@ -19,6 +22,7 @@ TRAILING_DAYS = 30
 MIN_RECURRING_MONTHS = 6
 
 _ACCOUNT = ["holder_id", "bank_code"]
+_DAYS_PER_TASK = 500_000
 
 
 def recent_detail(monthly_total: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
@@ -110,7 +114,7 @@ def daily_series(silver: DataFrame) -> DataFrame:
         F.sum(income_amount()).alias("income"), F.sum(expense_amount()).alias("expense")
     )
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = active_days.withColumns(
+    totals = _spread_by_span(active_days).withColumns(
         {
             "running_net": F.sum(F.col("income") - F.col("expense")).over(so_far),
             "spent": F.sum("expense").over(so_far),
@@ -178,6 +182,18 @@ def recurring(
     )
 
 
+def _spread_by_span(active_days: DataFrame) -> DataFrame:
+    """The rows by holder, in enough tasks for all the days that their series will have.
+
+    Spark would size the tasks by the bytes of the active days, before the quiet ones are added.
+    """
+    active_days = materialize(active_days)
+    span = F.datediff(F.max("date_value"), F.min("date_value")) + 1
+    days = active_days.groupBy("holder_id").agg(span.alias("span")).agg(total("span")).first()[0]
+    cores = active_days.sparkSession.sparkContext.defaultParallelism
+    return active_days.repartition(max(cores, math.ceil(days / _DAYS_PER_TASK)), "holder_id")
+
+
 def _status(net_amount: Column) -> Column:
     return (
         F.when(net_amount > BALANCED_LIMIT, "Surplus")

@@ -20,6 +20,7 @@ from ledgerloom.plans import incremental, validate
 from ledgerloom.plans import queries as plans
 from ledgerloom.quality.checks import Unique
 from ledgerloom.reports import investments
+from ledgerloom.reports.queries import daily_cashflow
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 from tests.support import assert_same, raw_row, rebuilt_silver, write_raw
@@ -167,3 +168,10 @@ def test_the_calendar_of_the_facts_needs_no_shuffle_of_its_own(spark, history_di
         facts = models.fact_transactions(spark, history_dir)
     # The rows are shuffled once to be matched, and their ids once to be checked.
     assert 2 <= volume["rows"] / facts.count() < 3
+
+
+def test_tasks_of_a_daily_series_are_sized_by_its_quiet_days_too(spark, tmp_path):
+    rows = [raw_row("itau", day, 1, holder_id=n) for n in range(400) for day in (0, 14_999)]
+    series = daily_cashflow(spark, write_raw(tmp_path, *rows))
+    sizes = [row["count"] for row in series.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_000_000 and max(sizes) < 1_000_000
