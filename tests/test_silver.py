@@ -84,7 +84,7 @@ def test_transfers_are_exactly_the_rows_of_the_pairs(spark, awkward_dir):
 def test_dates_at_the_ends_of_the_calendar_can_be_stored(spark, tmp_path):
     days = ["0001-01-01", "9999-12-31"]
     rows = [raw_row(bank, day, 1, 1) for day in days for bank in ("itau", "bbva")]
-    stored = queries.silver_movements(spark, write_raw(tmp_path, *rows))
+    stored = queries.silver_movements(spark, write_raw(tmp_path, *rows), str(tmp_path / "named"))
     found = {(str(day), kind) for day, kind in rows_of(stored, "transaction_date", "movement_type")}
     assert found == {(day, OWN) for day in days}
     assert spark.table("silver.stg_movimientos").count() == 4
